@@ -1,0 +1,45 @@
+"""The few file system calls that Spark's own readers and writers do not offer."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session's Hadoop configuration can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._files = self._locate(".").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a plain file or nothing, at the path."""
+        return self._files.isDirectory(self._locate("."))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(".")))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry at the relative path ``name``."""
+        return self._files.exists(self._locate(name))
+
+    def create_text(self, name: str, text: str) -> None:
+        """Write a small new file; it is an error if it exists."""
+        stream = self._files.create(self._locate(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        stream = self._files.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _locate(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
