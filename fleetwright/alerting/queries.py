@@ -28,7 +28,7 @@ def mute_rules_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with the rules that silence it."""
     feeds = Feeds(spark, data_dir)
-    return suppression.verdict_columns(suppression.with_muting_rules(feeds.alerts, feeds.mute_rules))
+    return suppression.judge_alerts(feeds.alerts, feeds.mute_rules)
 
 
 def maintenance_alert_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Which alerts the mute rules silence."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.times import instant
 from fleetwright.operators.intervals import Timeline, summarize_covered_points, summarize_covering_intervals
-from fleetwright.operators.joins import join_totals
 
 # The alert column that each matcher label refers to.
 LABEL_COLUMNS = {"cluster": "cluster_tag", "Description": "description", "region": "region", "severity": "severity"}
 
+ALERT_SUMMARY = ("alert_id", "cluster_tag", "fired_at")
+
 
 def rule_conditions(mute_rules: DataFrame) -> DataFrame:
     """The rules that can match, each with the value that it demands per label, or null for any value.
@@ -20,43 +22,36 @@ def rule_conditions(mute_rules: DataFrame) -> DataFrame:
     or demands two values for one label.
     """
     matchers = F.col("label_matchers")
+    labels = matchers["label"]
 
     def demanded(label: str) -> Column:
-        return F.get(F.filter(matchers, lambda matcher: matcher["label"] == label), 0)["label_value"]
+        return F.get(matchers["label_value"], F.array_position(labels, label).cast("int") - 1)
 
     def can_hold(matcher: Column) -> Column:
-        agrees = F.lit(False)
-        for label, column in LABEL_COLUMNS.items():
-            agrees |= (matcher["label"] == label) & (matcher["label_value"] == F.col(column))
-        return agrees & (matcher["match_type"] == "EXACT")
-
-    return (
-        mute_rules.withColumns({column: demanded(label) for label, column in LABEL_COLUMNS.items()})
-        .where((F.size(matchers) > 0) & F.forall(matchers, can_hold))
-        .select("slug", "starts_at", "ends_at", *LABEL_COLUMNS.values())
+        is_known = matcher["label"].isin(*LABEL_COLUMNS)
+        return is_known & (matcher["match_type"] == "EXACT") & matcher["label_value"].isNotNull()
+
+    is_consistent = F.size(F.array_distinct(matchers)) == F.size(F.array_distinct(labels))
+    return mute_rules.where((F.size(matchers) > 0) & F.forall(matchers, can_hold) & is_consistent).select(
+        "slug", "starts_at", "ends_at", *[demanded(label).alias(column) for label, column in LABEL_COLUMNS.items()]
     )
 
 
-def with_muting_rules(alerts: DataFrame, mute_rules: DataFrame, timeline: Timeline | None = None) -> DataFrame:
-    """One row per alert with the number of rules that mute it, whether any does, and their least slug."""
-    distinct = alerts.distinct()
+def judge_alerts(
+    alerts: DataFrame, mute_rules: DataFrame, columns: Sequence[str] = ALERT_SUMMARY, timeline: Timeline | None = None
+) -> DataFrame:
+    """One row per alert: its ``columns``, the number of rules that mute it, whether any does, and their least slug."""
     rules = rule_conditions(mute_rules).withColumnRenamed("slug", "first_slug").withColumn("rule_count", F.lit(1))
-    muting = summarize_covering_intervals(
-        distinct,
+    judged = summarize_covering_intervals(
+        alerts,
         rules,
         list(LABEL_COLUMNS.values()),
         timeline or Timeline.of(alerts, "fired_at"),
-        "alert_id",
+        columns,
         {"rule_count": F.sum, "first_slug": F.min},
     )
-    return join_totals(distinct, "alert_id", muting).select(
-        *alerts.columns, "rule_count", (F.col("rule_count") > 0).alias("muted"), "first_slug"
-    )
-
-
-def verdict_columns(judged: DataFrame) -> DataFrame:
-    """Judged alerts without the labels that only the matching needs."""
-    return judged.select("alert_id", "cluster_tag", "fired_at", "rule_count", "muted", "first_slug")
+    count = F.coalesce("rule_count", F.lit(0))
+    return judged.select(*columns, count.alias("rule_count"), (count > 0).alias("muted"), "first_slug")
 
 
 def maintenance_leaks(operations: DataFrame, alerts: DataFrame, mute_rules: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,7 +61,7 @@ def maintenance_leaks(operations: DataFrame, alerts: DataFrame, mute_rules: Data
     """
     timeline = Timeline.of(alerts, "fired_at")
     leaked = ~F.col("muted")
-    judged = with_muting_rules(alerts.where(F.col("cluster_tag").isNotNull()), mute_rules, timeline).select(
+    judged = judge_alerts(alerts, mute_rules, timeline=timeline).select(
         "cluster_tag",
         "fired_at",
         F.lit(1).alias("alert_count"),
@@ -81,5 +76,5 @@ def maintenance_leaks(operations: DataFrame, alerts: DataFrame, mute_rules: Data
         F.coalesce(F.when(F.col("status") == "completed", F.col("updated_at")), instant(as_of)).alias("ends_at"),
     )
     measures = {"alert_count": F.sum, "muted_count": F.sum, "leaked_count": F.sum, "first_leak_at": F.min}
-    totals = summarize_covered_points(periods, judged, ["cluster_tag"], timeline, "operation_id", measures)
-    return join_totals(operations.select("operation_id", "cluster_tag"), "operation_id", totals)
+    identity = ["operation_id", "cluster_tag"]
+    return summarize_covered_points(periods, judged, ["cluster_tag"], timeline, identity, measures).fillna(0)

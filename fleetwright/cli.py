@@ -13,9 +13,10 @@ from fleetwright.alerting import mute_rules
 from fleetwright.catalog import QUERIES
 from fleetwright.errors import CheckFailed
 from fleetwright.health import daily, reports, results
+from fleetwright.inventory.jobs import current_jobs
 from fleetwright.monitoring import node_waits, rates
 from fleetwright.plans import balancer, capacity, changefeeds, exclusion, gates, operations, saved_instances, upgrade
-from fleetwright.plans.replacement import STAGES, NodeReplacement
+from fleetwright.plans.replacement import STAGES, run_replacements, run_stages
 from fleetwright.roles.provisioning import provision_roles
 from fleetwright.session import get_session
 from fleetwright.sinks.tables import Store, TableSpec
@@ -92,8 +93,9 @@ def _pre_check(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
 
 def _replace_nodes(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """Plan all stages of the running node replacements, or one stage."""
-    job = NodeReplacement(feeds, store, args.run_id)
-    return job.run_stage(args.stage) if args.stage else job.run()
+    if args.stage:
+        return run_stages(feeds, store, [args.stage], args.run_id)[args.stage]
+    return run_replacements(feeds, store, args.run_id)
 
 
 def _save_old_instances(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
@@ -109,7 +111,7 @@ def _save_changefeeds(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
 def _check_drift(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """List the changefeeds that drifted; with --operation, fail if any of its own did."""
     chosen = feeds.operations.where(F.col("operation_id") == args.operation) if args.operation else feeds.operations
-    drifted = changefeeds.drift_since_start(chosen, feeds.job_polls, feeds.as_of)
+    drifted = changefeeds.drift_since_start(chosen, feeds.job_polls, current_jobs(feeds.job_polls, feeds.as_of))
     if args.operation:
         changefeeds.require_no_drift(drifted, args.operation)
     return drifted

@@ -26,6 +26,12 @@ def is_true(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
+    """Exact whole-number division by a positive number, rounding down also below zero."""
+    number, divisor = as_column(number), F.lit(divisor)
+    return F.call_function("div", number - F.pmod(number, divisor), divisor)
+
+
 def sorted_set(value: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate the distinct values of the rows that meet ``where`` into an ascending list."""
     kept = value if where is None else F.when(where, as_column(value))

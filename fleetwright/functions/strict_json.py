@@ -28,9 +28,10 @@ def parse_strict(text: ColumnOrName, schema: str) -> Column:
 
     def unseal(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", _with_variant_leaves(declared)))
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", _cast_target(declared)))
 
-    return _evaluate_once(_evaluate_once(sealed, unseal), lambda value: _typed(value, declared))
+    value = _evaluate_once(sealed, unseal)
+    return _evaluate_once(value, lambda whole: _check_whole_numbers(whole, declared)).cast(schema)
 
 
 def json_text(value: Column) -> Column:
@@ -52,25 +53,34 @@ def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _with_variant_leaves(declared: T.DataType) -> str:
+def _cast_target(declared: T.DataType) -> str:
+    """The type to cast a variant to. Only a JSON string casts to binary; numbers are checked afterwards."""
     if isinstance(declared, T.StructType):
-        fields = ",".join(f"`{field.name}`:{_with_variant_leaves(field.dataType)}" for field in declared)
+        fields = ",".join(f"`{field.name}`:{_cast_target(field.dataType)}" for field in declared)
         return f"struct<{fields}>"
     if isinstance(declared, T.ArrayType):
-        return f"array<{_with_variant_leaves(declared.elementType)}>"
-    return "variant"
+        return f"array<{_cast_target(declared.elementType)}>"
+    if isinstance(declared, T.StringType):
+        return "binary"
+    if isinstance(declared, T.IntegralType | T.VariantType):
+        return "variant"
+    raise TypeError(f"JSON has no {declared.simpleString()} values")
 
 
-def _typed(value: Column, declared: T.DataType) -> Column:
+def _has_whole_numbers(declared: T.DataType) -> bool:
     if isinstance(declared, T.StructType):
-        fields = [_typed(value[field.name], field.dataType).alias(field.name) for field in declared]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return any(_has_whole_numbers(field.dataType) for field in declared)
     if isinstance(declared, T.ArrayType):
-        return F.transform(value, lambda element: _typed(element, declared.elementType))
-    if isinstance(declared, T.StringType):
-        return json_text(value)
-    if isinstance(declared, T.IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(declared))
-    if isinstance(declared, T.VariantType):
+        return _has_whole_numbers(declared.elementType)
+    return isinstance(declared, T.IntegralType)
+
+
+def _check_whole_numbers(value: Column, declared: T.DataType) -> Column:
+    if not _has_whole_numbers(declared):
         return value
-    raise TypeError(f"JSON has no {declared.simpleString()} values")
+    if isinstance(declared, T.StructType):
+        fields = [_check_whole_numbers(value[field.name], field.dataType).alias(field.name) for field in declared]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(declared, T.ArrayType):
+        return F.transform(value, lambda element: _check_whole_numbers(element, declared.elementType))
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(declared.simpleString()))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import ColumnOrName, as_column
+from fleetwright.functions.columns import ColumnOrName, as_column, floor_div
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -51,12 +51,6 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return instant(EPOCH) + duration(microseconds=1) * as_column(micros)
 
 
-def floor_div(number: ColumnOrName, divisor: int) -> Column:
-    """Exact whole-number division, rounding down also below zero."""
-    number = as_column(number)
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def period_number(moment: ColumnOrName, seconds: int) -> Column:
     """The number of the clock-aligned period of the given length that holds ``moment``."""
     return floor_div(epoch_seconds(moment), seconds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import duration, instant
-from fleetwright.inventory.jobs import current_changefeeds
+from fleetwright.inventory.jobs import current_jobs, is_changefeed
 
 # Limits in seconds: how far a running or a paused changefeed may lag, and how far past the
 # snapshot the end of a failed one may lie.
@@ -41,6 +41,7 @@ def job_verdict(as_of: datetime) -> Column:
 def job_verdicts(job_polls: DataFrame, as_of: datetime) -> DataFrame:
     """Every current changefeed with its verdict and the ``rung`` of the ladder that gave it."""
     rung = first_match(*[(condition, number) for number, (condition, _) in enumerate(_ladder(as_of), 1)])
-    return current_changefeeds(job_polls, as_of).select(
+    changefeeds = current_jobs(job_polls, as_of).where(is_changefeed())
+    return changefeeds.select(
         "cluster_tag", "job_id", "status", "latency", rung.alias("rung"), job_verdict(as_of).alias("verdict")
     )

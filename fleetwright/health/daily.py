@@ -14,7 +14,7 @@ from fleetwright.functions.strict_json import json_object
 from fleetwright.functions.times import instant
 from fleetwright.health import checks, state
 from fleetwright.health.reports import post_report
-from fleetwright.health.results import RESULT_COLUMNS, RESULTS, VERDICT_KEY, workflow_results
+from fleetwright.health.results import RESULTS, RESULT_COLUMNS, VERDICT_KEY, workflow_results
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds

@@ -6,6 +6,7 @@ seen few such cases. It is fitted by counting, so a rerun gives exactly the same
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fleetwright.functions.times import instant
 from fleetwright.health.history import CHECK_OF_CLUSTER, IN_RUN_ORDER, decided
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.sequences import with_neighbours
+from fleetwright.operators.skew import by_key_size
 from fleetwright.session import materialize
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -25,16 +27,19 @@ MODEL = TableSpec("models/check_failures")
 EVALUATION = TableSpec("models/check_failures_evaluation", file_format="json")
 
 
-def transitions(history: DataFrame) -> DataFrame:
+def transitions(check_attempts: DataFrame) -> DataFrame:
     """Count, per cluster and check, how often each context was followed by each ``next_result``.
 
     The context of the latest verdict is followed by null.
     """
-    results = history.withColumn("last_result", F.when(F.col("failed"), "fail").otherwise("pass"))
-    linked = with_neighbours(
-        results, CHECK_OF_CLUSTER, IN_RUN_ORDER, "last_result", {"result_before": -1, "next_result": 1}
-    )
-    return linked.fillna({"result_before": "none"}).groupBy("cluster_tag", *CONTEXT, "next_result").count()
+
+    def count(attempts: DataFrame, sliced: bool) -> DataFrame:
+        results = decided(attempts).withColumn("last_result", F.when(F.col("failed"), "fail").otherwise("pass"))
+        offsets = {"result_before": -1, "next_result": 1}
+        linked = with_neighbours(results, CHECK_OF_CLUSTER, IN_RUN_ORDER, "last_result", offsets, sliced)
+        return linked.fillna({"result_before": "none"}).groupBy("cluster_tag", *CONTEXT, "next_result").count()
+
+    return by_key_size(check_attempts, CHECK_OF_CLUSTER, partial(count, sliced=False), partial(count, sliced=True))
 
 
 def fit(counted: DataFrame) -> DataFrame:
@@ -74,14 +79,17 @@ def evaluate(scores: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def run_forecast(store: Store, verdicts: DataFrame, test_from: datetime) -> DataFrame:
+def run_forecast(store: Store, check_attempts: DataFrame, test_from: datetime) -> DataFrame:
     """Fit on the verdicts before ``test_from``, save the model, and forecast with the saved one.
 
     Later verdicts only serve the error report that is written beside the model.
     """
     is_history = F.col("exec_time") < instant(test_from)
-    counted = materialize(transitions(decided(verdicts).where(is_history)))
+    counted = materialize(transitions(check_attempts.where(is_history)))
     saved_model = store[MODEL].replace(fit(counted))
     scores = materialize(score(counted, saved_model))
-    store[EVALUATION].replace(evaluate(scores, decided(verdicts).where(~is_history)))
+    # A run that spans ``test_from`` is read whole, since only a key's first attempt is a verdict.
+    test_runs = check_attempts.where(~is_history).select("workflow_id").distinct()
+    recent = salted_join(check_attempts, test_runs, ["workflow_id"], ["cluster_tag"], "left_semi")
+    store[EVALUATION].replace(evaluate(scores, decided(recent).where(~is_history)))
     return scores.drop("baseline")

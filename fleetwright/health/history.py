@@ -1,35 +1,46 @@
 """Trends across the daily runs."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.health.results import first_verdicts
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.sequences import summarize_runs
+from fleetwright.operators.skew import by_key_size
 
 CHECK_OF_CLUSTER = ["cluster_tag", "check_type"]
 IN_RUN_ORDER = ["exec_time", "workflow_id"]
 
 
-def decided(verdicts: DataFrame) -> DataFrame:
+def decided(check_attempts: DataFrame) -> DataFrame:
     """The verdicts that are pass or fail, with the flag ``failed``; errors and skips say nothing."""
     result = F.col("check_result")
-    return verdicts.where(result.isin("pass", "fail")).select(
-        *CHECK_OF_CLUSTER, *IN_RUN_ORDER, (result == "fail").alias("failed")
-    )
+    # Narrowed to a flag first, the verdicts can be picked by hashing rather than by sorting.
+    flagged = check_attempts.withColumn("failed", F.when(result.isin("pass", "fail"), result == "fail"))
+    return first_verdicts(flagged).select(*CHECK_OF_CLUSTER, *IN_RUN_ORDER, "failed").dropna(subset="failed")
 
 
-def failure_streaks(verdicts: DataFrame) -> DataFrame:
+def failure_streaks(check_attempts: DataFrame) -> DataFrame:
     """Per cluster and check: how often it failed, how often it flipped, and its streaks of failures.
 
     A chronic problem shows as a long streak, a flapping check as many flips.
     """
+    return by_key_size(
+        check_attempts, CHECK_OF_CLUSTER, usual=partial(_streaks, sliced=False), hot=partial(_streaks, sliced=True)
+    )
+
+
+def _streaks(check_attempts: DataFrame, sliced: bool) -> DataFrame:
     failed, fails, ended = F.col("failed"), F.col("fails"), F.col("ended")
     runs = summarize_runs(
-        decided(verdicts),
+        decided(check_attempts),
         CHECK_OF_CLUSTER,
         IN_RUN_ORDER,
         goes_on=failed,
         measures={"fails": (F.sum, failed.cast("int")), "start": (F.min, F.struct(*IN_RUN_ORDER))},
+        sliced=sliced,
     )
     is_streak = fails > 0
     # A streak is entered by a flip unless it opens the history, and left by one unless it is still on.
@@ -58,7 +69,7 @@ def daily_scoreboard(verdicts: DataFrame, clusters: DataFrame) -> DataFrame:
     # Counting first keeps the subtotals from multiplying every single verdict.
     counted = dated.groupBy(*dated.columns).count()
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.sum(F.when(result == name, F.col("count")).otherwise(0))
 
     levels = [["deployment_env", "check_type"], ["deployment_env"], ["check_type"], []]

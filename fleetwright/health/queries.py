@@ -117,7 +117,7 @@ def workflow_failure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks and flips of every check on every cluster."""
-    return history.failure_streaks(_past_verdicts(spark, data_dir))
+    return history.failure_streaks(Feeds(spark, data_dir).check_attempts)
 
 
 def check_result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,9 @@ def check_result_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each check failing next, learnt from the days before the snapshot's."""
-    midnight = datetime.combine(Feeds(spark, data_dir).as_of, time.min)
-    return forecast.run_forecast(Store.scratch(spark), _past_verdicts(spark, data_dir), test_from=midnight)
+    feeds = Feeds(spark, data_dir)
+    midnight = datetime.combine(feeds.as_of, time.min)
+    return forecast.run_forecast(Store.scratch(spark), feeds.check_attempts, test_from=midnight)
 
 
 def _past_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

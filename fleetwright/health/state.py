@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.columns import first_match, is_true
 from fleetwright.functions.times import instant
 from fleetwright.operators.sequences import rows_before, time_slice
+from fleetwright.operators.skew import by_key_size
 from fleetwright.sinks.tables import Store, TableSpec
 
 # The steps of a run, in order.
@@ -34,52 +35,17 @@ RUN = ["workflow_id", "cluster_tag"]
 ATTEMPT_COLUMNS = [*RUN, "check_type", "exec_time", "step_status"]
 STEP_STATE = TableSpec("health/step_state", key=RUN)
 
+_STATE_TYPE = """struct<
+    check_type: string, exec_time: timestamp_ntz, status: string, retry_count: int, attempts_applied: bigint>"""
 
-def replay_attempts(check_attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
-    """The state that each run and cluster reaches through its attempts, taken in time order.
-
-    An attempt's effect depends only on the few attempts before it. So every time slice is replayed
-    on its own, and only the attempts near its edges are replayed again across slices.
-    """
-    reach = max_retries + 1
-    place, status = F.col("place"), F.col("step_status")
-    gives_up = (F.col("retry_count") > max_retries) | (status == "Failed")
-    in_slice = Window.partitionBy(*RUN, "slice_no").orderBy("exec_time")
-    in_run = Window.partitionBy(*RUN).orderBy("exec_time")
-
-    def failures_before(window: WindowSpec) -> Column:
-        clean = [~F.lag(status, back).over(window).eqNullSafe("Failure") for back in range(1, reach + 1)]
-        return first_match(*zip(clean, range(reach)), otherwise=reach)
 
-    def until_given_up(attempts: DataFrame, window: WindowSpec) -> DataFrame:
-        marked = attempts.withColumn("ignored", F.bool_or(gives_up).over(rows_before(window)))
-        return marked.where(~is_true("ignored"))
-
-    attempts = check_attempts.select(*ATTEMPT_COLUMNS).distinct().withColumn("slice_no", time_slice("exec_time"))
-    sliced = attempts.withColumns(
-        {
-            "place": F.row_number().over(in_slice),
-            "retry_count": failures_before(in_slice),
-            "near_end": F.lead("exec_time", reach).over(in_slice).isNull(),
-        }
-    )
-    edges = until_given_up(sliced, in_slice).where((place <= reach) | F.col("near_end") | gives_up)
-    repaired = edges.withColumns(
-        {
-            "retry_count": F.when(place <= reach, failures_before(in_run)).otherwise(F.col("retry_count")),
-            "stands_for": F.when(place > 1, place - F.lag(place).over(in_run)).otherwise(1),
-        }
-    )
-    return (
-        until_given_up(repaired, in_run)
-        .groupBy(*RUN)
-        .agg(
-            F.max_by("check_type", "exec_time").alias("check_type"),
-            F.max("exec_time").alias("exec_time"),
-            F.max_by(F.when(gives_up, "Failed").otherwise(status), "exec_time").alias("status"),
-            F.max_by("retry_count", "exec_time").alias("retry_count"),
-            F.sum("stands_for").alias("attempts_applied"),
-        )
+def replay_attempts(check_attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """The state that each run and cluster reaches through its distinct attempts, taken in time order."""
+    return by_key_size(
+        check_attempts.select(*ATTEMPT_COLUMNS),
+        RUN,
+        usual=lambda attempts: _replay_within_rows(attempts, max_retries),
+        hot=lambda attempts: _replay_by_slices(attempts, max_retries),
     )
 
 
@@ -126,7 +92,7 @@ def advance(state: DataFrame, broken_steps: Sequence[str], as_of: datetime) -> D
     """The new state of unfinished runs that went through their steps as far as the first broken one."""
     next_step = F.col("next_step")
     broken = sorted(STEPS.index(name) + 1 for name in broken_steps)
-    first_retry = F.when(F.col("status") == "Failure", F.col("retry_count") + 1).otherwise(0)
+    first_retry = _next_retry_count(F.col("status"), F.col("retry_count"))
     gives_up = first_retry > MAX_RETRIES
     last_step = first_match(
         (gives_up, next_step), *[(next_step <= number, number) for number in broken], otherwise=len(STEPS)
@@ -141,5 +107,68 @@ def advance(state: DataFrame, broken_steps: Sequence[str], as_of: datetime) -> D
     )
 
 
+def _next_retry_count(status: Column, retry_count: Column) -> Column:
+    return F.when(status == "Failure", retry_count + 1).otherwise(0)
+
+
 def _step_name(number: Column) -> Column:
     return F.element_at(F.lit(list(STEPS)), number)
+
+
+def _replay_within_rows(attempts: DataFrame, max_retries: int) -> DataFrame:
+    def apply(state: Column, attempt: Column) -> Column:
+        retries = _next_retry_count(state["status"], state["retry_count"])
+        status = F.when(retries > max_retries, "Failed").otherwise(attempt["step_status"])
+        after = F.struct(attempt["check_type"], attempt["exec_time"], status, retries, state["attempts_applied"] + 1)
+        return F.when(state["status"] == "Failed", state).otherwise(after.cast(_STATE_TYPE))
+
+    start = F.struct(*map(F.lit, (None, None, "InProgress", 0, 0))).cast(_STATE_TYPE)
+    history = F.sort_array(F.collect_set(F.struct("exec_time", "check_type", "step_status")))
+    return attempts.groupBy(*RUN).agg(F.aggregate(history, start, apply).alias("state")).select(*RUN, "state.*")
+
+
+def _replay_by_slices(check_attempts: DataFrame, max_retries: int) -> DataFrame:
+    """Replay every time slice on its own, then only the attempts near its edges again across slices.
+
+    That is enough because an attempt's effect depends only on the few attempts before it.
+    """
+    reach = max_retries + 1
+    place, status = F.col("place"), F.col("step_status")
+    gives_up = (F.col("retry_count") > max_retries) | (status == "Failed")
+    in_slice = Window.partitionBy(*RUN, "slice_no").orderBy("exec_time")
+    in_run = Window.partitionBy(*RUN).orderBy("exec_time")
+
+    def failures_before(window: WindowSpec) -> Column:
+        clean = [~F.lag(status, back).over(window).eqNullSafe("Failure") for back in range(1, reach + 1)]
+        return first_match(*zip(clean, range(reach)), otherwise=reach)
+
+    def until_given_up(attempts: DataFrame, window: WindowSpec) -> DataFrame:
+        marked = attempts.withColumn("ignored", F.bool_or(gives_up).over(rows_before(window)))
+        return marked.where(~is_true("ignored"))
+
+    attempts = check_attempts.distinct().withColumn("slice_no", time_slice("exec_time"))
+    sliced = attempts.withColumns(
+        {
+            "place": F.row_number().over(in_slice),
+            "retry_count": failures_before(in_slice),
+            "near_end": F.lead("exec_time", reach).over(in_slice).isNull(),
+        }
+    )
+    edges = until_given_up(sliced, in_slice).where((place <= reach) | F.col("near_end") | gives_up)
+    repaired = edges.withColumns(
+        {
+            "retry_count": F.when(place <= reach, failures_before(in_run)).otherwise(F.col("retry_count")),
+            "stands_for": F.when(place > 1, place - F.lag(place).over(in_run)).otherwise(1),
+        }
+    )
+    return (
+        until_given_up(repaired, in_run)
+        .groupBy(*RUN)
+        .agg(
+            F.max_by("check_type", "exec_time").alias("check_type"),
+            F.max("exec_time").alias("exec_time"),
+            F.max_by(F.when(gives_up, "Failed").otherwise(status), "exec_time").alias("status"),
+            F.max_by("retry_count", "exec_time").alias("retry_count"),
+            F.sum("stands_for").alias("attempts_applied"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.columns import is_true
 from fleetwright.functions.times import duration, instant, nanos_to_seconds, rounded_seconds
 from fleetwright.operators.as_of import as_of_join
-from fleetwright.operators.latest import latest_by_key
+from fleetwright.operators.latest import latest_rows
 from fleetwright.sinks.tables import Store, TableSpec
 
 JOB = ["job_id", "cluster_tag"]
@@ -60,7 +60,7 @@ def jobs_as_of(job_polls: DataFrame, as_of: datetime) -> DataFrame:
     now = instant(as_of)
     # The flag is set first, so that long descriptions need not be shuffled.
     polls = job_polls.where(F.col("polled_at") <= now).withColumn("is_initial_scan_only", is_initial_scan_only())
-    return latest_by_key(polls, JOB, "polled_at").withColumns(
+    return latest_rows(polls, JOB, "polled_at").withColumns(
         {"latency": latency(now), "finished_ago_seconds": finished_ago_seconds(now)}
     )
 
@@ -70,9 +70,9 @@ def jobs_at(requests: DataFrame, job_polls: DataFrame, at: str, keep: Column) ->
     return as_of_join(requests, job_polls, "cluster_tag", "job_id", at, "polled_at", keep)
 
 
-def current_changefeeds(job_polls: DataFrame, as_of: datetime) -> DataFrame:
-    """The changefeeds that were unfinished or recently finished at ``as_of``."""
-    return jobs_as_of(job_polls, as_of).where(is_changefeed() & is_recent(instant(as_of)))
+def current_jobs(job_polls: DataFrame, as_of: datetime) -> DataFrame:
+    """The jobs that were unfinished or recently finished at ``as_of``."""
+    return jobs_as_of(job_polls, as_of).where(is_recent(instant(as_of)))
 
 
 def active_jobs(job_polls: DataFrame, as_of: datetime) -> DataFrame:

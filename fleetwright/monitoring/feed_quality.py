@@ -1,12 +1,11 @@
 """How far the metric feed can be trusted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import is_true
-from fleetwright.functions.times import duration
+from fleetwright.functions.columns import is_true, sorted_set
+from fleetwright.functions.times import duration, period_number
 from fleetwright.monitoring.samples import is_finite
-from fleetwright.operators.sequences import time_slice
 
 LATE_SECONDS = 60
 LONG_GAP_SECONDS = 90
@@ -18,34 +17,38 @@ SERIES = ["node_id", *FEED]
 def feed_quality(metric_samples: DataFrame) -> DataFrame:
     """Count repeats, bad values, late arrivals and gaps per cluster, metric and scraper.
 
-    Gaps are found within time slices first and then between the slices' summaries, so no task
-    sorts a node's whole history.
+    Each node's samples are reduced hour by hour, which a scraper's pace keeps to a few hundred
+    instants, and only the hours' summaries are put in order to find the gaps between them.
     """
     long_gap = duration(seconds=LONG_GAP_SECONDS)
-    samples = metric_samples.groupBy(*SERIES, "ts").agg(
-        F.count("*").alias("copies"),
-        F.max(~is_true(is_finite())).alias("is_bad"),
-        F.max(F.col("received_at") > F.col("ts") + duration(seconds=LATE_SECONDS)).alias("is_late"),
-    )
-    slices = (
-        samples.withColumn("slice_no", time_slice("ts"))
-        .withColumn("gap", F.col("ts") - F.lag("ts").over(Window.partitionBy("slice_no", *SERIES).orderBy("ts")))
-        .groupBy("slice_no", *SERIES)
+    ts, times = F.col("ts"), F.col("times")
+
+    def count_distinct(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, ts)))
+
+    hours = (
+        metric_samples.groupBy(*SERIES, period_number(ts, 3600).alias("hour_no"))
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("sample_count"),
-            F.count_if("is_bad").alias("bad_count"),
-            F.count_if("is_late").alias("late_count"),
-            F.count_if(F.col("gap") > long_gap).alias("long_gaps_within"),
-            F.max("gap").alias("max_gap_within"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+            F.count("*").alias("row_count"),
+            sorted_set(ts).alias("times"),
+            count_distinct(~is_true(is_finite())).alias("bad_count"),
+            count_distinct(F.col("received_at") > ts + duration(seconds=LATE_SECONDS)).alias("late_count"),
+        )
+        .withColumn("gaps", F.transform(times, lambda moment, index: moment - F.get(times, index - 1)))
+        .withColumns(
+            {
+                "sample_count": F.size(times),
+                "long_gaps_within": F.size(F.filter("gaps", lambda gap: gap > long_gap)),
+                "max_gap_within": F.array_max("gaps"),
+                "first_ts": F.array_min(times),
+                "last_ts": F.array_max(times),
+            }
         )
     )
-    gap_before = F.col("first_ts") - F.lag("last_ts").over(Window.partitionBy(*SERIES).orderBy("slice_no"))
+    gap_before = F.col("first_ts") - F.lag("last_ts").over(Window.partitionBy(*SERIES).orderBy("hour_no"))
     max_gap = F.max(F.greatest("max_gap_within", "gap_before"))
     return (
-        slices.withColumn("gap_before", gap_before)
+        hours.withColumn("gap_before", gap_before)
         .groupBy(*FEED)
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -1,5 +1,7 @@
 """How far changefeeds fall behind over time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fleetwright.inventory import jobs
 from fleetwright.monitoring.cpu import PERCENTILE_ACCURACY
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.sequences import summarize_runs
+from fleetwright.operators.skew import by_key_size
 
 
 def changefeed_lags(job_polls: DataFrame) -> DataFrame:
@@ -30,8 +33,12 @@ def lag_episodes(job_polls: DataFrame, limit_seconds: int = RUNNING_LAG_LIMIT) -
         "ended_at": (F.max, F.when(~behind, polled_at)),
         "end_status": (F.max, F.when(~behind, F.col("status"))),
     }
-    runs = summarize_runs(changefeed_lags(job_polls), jobs.JOB, ["polled_at"], behind, measures)
-    return runs.where(F.col("poll_count") > 0).select("cluster_tag", "job_id", *measures)
+
+    def episodes(polls: DataFrame, sliced: bool) -> DataFrame:
+        runs = summarize_runs(changefeed_lags(polls), jobs.JOB, ["polled_at"], behind, measures, sliced)
+        return runs.where(F.col("poll_count") > 0).select("cluster_tag", "job_id", *measures)
+
+    return by_key_size(job_polls, jobs.JOB, partial(episodes, sliced=False), partial(episodes, sliced=True))
 
 
 def hourly_lag_percentiles(job_polls: DataFrame, clusters: DataFrame) -> DataFrame:

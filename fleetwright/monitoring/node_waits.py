@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.times import duration, floor_div
+from fleetwright.functions.columns import floor_div
+from fleetwright.functions.times import duration
 from fleetwright.inventory import machines
 from fleetwright.inventory.groups import node_counts
 from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, SQL_CONNECTIONS, samples_of

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.chat import chat_payload, field_section, text_section
-from fleetwright.functions.columns import first_match, is_true
+from fleetwright.functions.columns import first_match, floor_div, is_true
 from fleetwright.functions.settings import compare_settings, halved_rate, setting_number, setting_value
-from fleetwright.functions.times import duration, floor_div, from_epoch_seconds, instant
+from fleetwright.functions.times import duration, from_epoch_seconds, instant
 from fleetwright.monitoring.cpu import CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS, WINDOW_STEPS, step_means
-from fleetwright.monitoring.samples import CPU, samples_of
+from fleetwright.monitoring.samples import CPU, distinct_means, samples_of
 from fleetwright.operators.intervals import interval_join
 from fleetwright.plans.operations import with_cluster
 from fleetwright.session import in_parallel
@@ -162,16 +162,13 @@ def _loads_around_checks(operations: DataFrame, metric_samples: DataFrame) -> Da
     )
     step_no = floor_div((F.col("ts") - F.col("starts_at")).cast("bigint"), STEP_SECONDS)
     is_before = F.col("step_no") < WINDOW_STEPS
+    samples = interval_join(samples_of(metric_samples, CPU), watched, ["cluster_tag"], "ts")
     return (
-        interval_join(samples_of(metric_samples, CPU), watched, ["cluster_tag"], "ts")
-        .select("operation_id", step_no.alias("step_no"), "node_id", "ts", "metric_value")
-        .distinct()
-        .groupBy("operation_id", "step_no")
-        .agg(F.avg("metric_value").alias("mean_cpu"))
+        distinct_means(samples, "operation_id", step_no.alias("step_no"))
         .groupBy("operation_id")
         .agg(
-            F.min(F.when(is_before, F.col("mean_cpu"))).alias("load_first"),
-            F.min(F.when(~is_before, F.col("mean_cpu"))).alias("load_second"),
+            F.min(F.when(is_before, F.col("mean"))).alias("load_first"),
+            F.min(F.when(~is_before, F.col("mean"))).alias("load_second"),
         )
     )
 

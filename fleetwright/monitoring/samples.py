@@ -9,6 +9,9 @@ APPLIED_SNAPSHOTS = "range.snapshots.applied-initial"
 SQL_CONNECTIONS = "sql.conns"
 SCRAPE_JOB = "db"
 
+# A bundle holds the samples of at most 2**8 nodes.
+BUNDLE_NODE_BITS = 8
+
 
 def is_finite() -> Column:
     """Whether a sample's value is a number; Spark orders NaN above infinity."""
@@ -19,3 +22,23 @@ def samples_of(metric_samples: DataFrame, metric: str) -> DataFrame:
     """The finite samples of one metric, repeats included."""
     wanted = (F.col("metric") == metric) & (F.col("scrape_job") == SCRAPE_JOB) & is_finite()
     return metric_samples.where(wanted).select("cluster_tag", "node_id", "ts", "metric_value")
+
+
+def distinct_values(samples: DataFrame, *group: Column | str) -> DataFrame:
+    """Bundle samples by ``group``, which must span only a short time, into lists of ``values`` without repeats.
+
+    Compared with ``distinct`` this shuffles a row per bundle instead of one per sample. A bundle covers
+    a limited range of node ids, so it stays small however large its cluster is.
+    """
+    sample = F.struct("node_id", "ts", "metric_value")
+    return samples.groupBy(*group, F.shiftright("node_id", BUNDLE_NODE_BITS).alias("node_range")).agg(
+        F.collect_set(sample)["metric_value"].alias("values")
+    )
+
+
+def distinct_means(samples: DataFrame, *group: Column | str) -> DataFrame:
+    """The ``sample_count`` and ``mean`` of the distinct samples in each short ``group``."""
+    bundles = distinct_values(samples, *group)
+    count = F.sum(F.size("values"))
+    total = F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value))
+    return bundles.groupBy(*bundles.columns[: len(group)]).agg(count.alias("sample_count"), (total / count).alias("mean"))

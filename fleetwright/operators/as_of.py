@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.joins import salted_join
-from fleetwright.operators.latest import latest_by_key
+from fleetwright.operators.latest import latest_rows
 from fleetwright.operators.sequences import with_neighbours
 
 
@@ -20,7 +20,7 @@ def as_of_join(
     asked = requests.groupBy(group).agg(F.min(at).alias("_first_asked"), F.max(at).alias("_last_asked"))
     relevant = salted_join(history, asked, [group], [entity], where=F.col(seen_at) <= F.col("_last_asked"))
     # Of the rows before a group's first request only the latest matters, so they collapse into one.
-    versions = latest_by_key(
+    versions = latest_rows(
         relevant.select(*history.columns, F.greatest(seen_at, "_first_asked").alias("_valid_from")),
         [entity, group, "_valid_from"],
         seen_at,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.operators.joins import salted_join
+from fleetwright.operators.skew import by_key_size
 from fleetwright.session import materialize
 
 SHORT_CHAIN_LINKS = 256
@@ -19,13 +19,13 @@ def walk_chains(links: DataFrame, chain: str, start: str, short_links: int = SHO
     Chains of up to ``short_links`` links are walked inside one row each. Longer ones are never
     gathered: they take a number of joins that grows with the logarithm of their length.
     """
-    links = materialize(links.select(chain, "link", "next_link"))
-    long_chains = links.groupBy(chain).count().where(F.col("count") > short_links).select(chain)
-    if long_chains.isEmpty():
-        return _walk_within_rows(links, chain, start)
-    short = salted_join(links, long_chains, [chain], ["link"], "left_anti")
-    long = salted_join(links, long_chains, [chain], ["link"], "left_semi")
-    return _walk_within_rows(short, chain, start).unionByName(_walk_by_doubling(long, chain, start))
+    return by_key_size(
+        materialize(links.select(chain, "link", "next_link")),
+        [chain],
+        usual=lambda short: _walk_within_rows(short, chain, start),
+        hot=lambda long: _walk_by_doubling(long, chain, start),
+        max_rows=short_links,
+    )
 
 
 def _walk_within_rows(links: DataFrame, chain: str, start: str) -> DataFrame:

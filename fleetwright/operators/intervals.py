@@ -8,7 +8,7 @@ the pairs, so their work stays linear however many intervals overlap.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import epoch_micros, period_number
@@ -17,8 +17,8 @@ from fleetwright.operators.sequences import Aggregate, rows_before
 JOIN_CELL_SECONDS = 300
 JOIN_CELLS = 512
 
-# The widest cell of a sweep is 2**31 microseconds, about 36 minutes.
-WIDEST_LEVEL = 31
+# The widest cell of a sweep is 2**33 microseconds, about 2.4 hours.
+WIDEST_LEVEL = 33
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, key: Sequence[str], at: str) -> DataFrame:
@@ -61,44 +61,33 @@ def summarize_covering_intervals(
     intervals: DataFrame,
     labels: Sequence[str],
     timeline: Timeline,
-    point_id: str,
+    identity: Sequence[str],
     measures: Mapping[str, Aggregate],
 ) -> DataFrame:
-    """For each covered point, aggregate columns of the intervals that cover it and match its labels.
+    """For each point, aggregate columns of the intervals that cover it and match its labels.
 
-    A null label of an interval matches anything. The most selective label should come first.
-    ``measures`` maps columns of ``intervals`` to ``F.sum``, ``F.min`` or ``F.max``.
+    A null label of an interval matches anything; the most selective label should come first.
+    ``measures`` maps columns of ``intervals`` to ``F.sum``, ``F.min`` or ``F.max``, and they are null
+    for a point that nothing covers. Points equal in the ``identity`` columns are copies and count once.
     """
-    anchor = labels[0]
     tested = sum(F.col(label).isNotNull().cast("int") * 2**bit for bit, label in enumerate(labels))
-    edges = _edges(intervals, timeline).withColumn("_tested", tested)
-    # A point is probed only in the ways in which some interval nearby tests it.
-    shapes = edges.groupBy(F.array(anchor).alias("_anchor"), "_wide_cell").agg(
-        F.collect_set(F.struct("_tested", "_level")).alias("_shapes")
-    )
-    anchors = F.array_distinct(F.array(F.array(anchor), F.array(F.lit(None))))
-    probes = (
-        _place(points, timeline)
-        .withColumn("_anchor", F.explode(anchors))
-        .join(shapes, ["_wide_cell", "_anchor"])
-        .select(point_id, "_at", *labels, F.inline("_shapes"))
-        .withColumns(
-            {name: F.when(F.getbit("_tested", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(labels)}
-        )
-    )
-    earlier, later = _sweeps(["_tested", *labels])
+    tests = intervals.select("starts_at", "ends_at", *measures, tested.alias("_tested"), F.struct(*labels).alias("_labels"))
+    edges = _edges(tests, timeline)
+    probes = _label_probes(_place(points, timeline), edges, labels)
+    probes = probes.select(*identity, "_at", "_level", "_tested", "_labels").distinct()
+    earlier, later = _sweeps(["_tested", "_labels"])
     opens = F.col("_opens")
-    swept = edges.unionByName(probes, allowMissingColumns=True).select(
-        point_id,
-        F.array(
-            *[
-                F.struct(*[fold(F.when(covers, F.col(name))).over(side).alias(name) for name, fold in measures.items()])
-                for covers, side in ((opens, earlier), (~opens, later))
-            ]
-        ).alias("_sides"),
+
+    def fold_side(covers: Column, side: WindowSpec) -> Column:
+        return F.struct(*[fold(F.when(covers, F.col(name))).over(side).alias(name) for name, fold in measures.items()])
+
+    found = (
+        edges.unionByName(probes, allowMissingColumns=True)
+        .withColumn("_sides", F.array(fold_side(opens, earlier), fold_side(~opens, later)))
+        .where(opens.isNull())
+        .select(*identity, F.inline("_sides"))
     )
-    found = swept.where(F.col(point_id).isNotNull()).select(point_id, F.inline("_sides"))
-    return _total(found.dropna(how="all", subset=list(measures)), point_id, measures)
+    return _total(points, found, identity, measures)
 
 
 def summarize_covered_points(
@@ -106,26 +95,45 @@ def summarize_covered_points(
     points: DataFrame,
     key: Sequence[str],
     timeline: Timeline,
-    interval_id: str,
+    identity: Sequence[str],
     measures: Mapping[str, Aggregate],
 ) -> DataFrame:
-    """For each interval that covers points of its key, aggregate columns of those points.
+    """For each interval, known by its ``identity`` columns, aggregate the points of its key that it covers.
 
-    ``measures`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``.
+    ``measures`` maps columns of ``points`` to ``F.sum``, ``F.min`` or ``F.max``, and they are null for
+    an interval that covers nothing.
     """
     edges = _edges(intervals, timeline)
     levels = edges.select(*key, "_wide_cell", "_level").distinct()
     probes = _place(points, timeline).join(levels, ["_wide_cell", *key])
     earlier, later = _sweeps(key)
-    swept = edges.unionByName(probes, allowMissingColumns=True).select(
-        interval_id,
-        *[
-            F.when(F.col("_opens"), fold(name).over(later)).otherwise(fold(name).over(earlier)).alias(name)
-            for name, fold in measures.items()
-        ],
+    opens = F.col("_opens")
+    covered = {
+        name: F.when(opens, fold(name).over(later)).otherwise(fold(name).over(earlier)) for name, fold in measures.items()
+    }
+    swept = edges.unionByName(probes, allowMissingColumns=True).withColumns(covered)
+    return _total(intervals, swept.where(opens.isNotNull()), identity, measures)
+
+
+def _label_probes(points: DataFrame, edges: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A copy of each point for every way in which a nearby interval tests it, with just those ``_labels``.
+
+    Nearby means in the same widest cell, with the point's first label or none. A 64-bit signature of
+    the label values asked for there turns away most of the copies that could match nothing.
+    """
+    any_anchor = F.lit("*")
+    asked_anchor = F.coalesce(F.concat(F.lit("="), F.col("_labels")[labels[0]]), any_anchor)
+    signature = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("_labels"), F.lit(64)))
+    ways = edges.groupBy("_wide_cell", asked_anchor.alias("_anchor"), "_tested", "_level").agg(
+        F.bit_or(signature).alias("_signatures")
+    )
+    tested = [F.when(F.getbit("_tested", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(labels)]
+    return (
+        points.withColumn("_anchor", F.explode(F.array(F.concat(F.lit("="), labels[0]), any_anchor)))
+        .join(ways, ["_wide_cell", "_anchor"])
+        .withColumn("_labels", F.struct(*tested))
+        .where(F.col("_signatures").bitwiseAND(signature) != 0)
     )
-    found = swept.where(F.col(interval_id).isNotNull())
-    return _total(found.dropna(how="all", subset=list(measures)), interval_id, measures)
 
 
 def _edges(intervals: DataFrame, timeline: Timeline) -> DataFrame:
@@ -169,12 +177,15 @@ def _cell_of(micros: Column) -> Column:
     return F.call_function("shiftright", micros, F.col("_level"))
 
 
-def _sweeps(key: Sequence[str]) -> tuple:
+def _sweeps(key: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """Frames over the rows before and after a row in its cell; edges precede points at one instant."""
     cell = Window.partitionBy(_cell_of(F.col("_at")), "_level", *key)
     is_point = F.col("_opens").isNull()
     return rows_before(cell.orderBy("_at", is_point)), rows_before(cell.orderBy(F.desc("_at"), is_point.desc()))
 
 
-def _total(rows: DataFrame, key: str, measures: Mapping[str, Aggregate]) -> DataFrame:
-    return rows.groupBy(key).agg(*[fold(name).alias(name) for name, fold in measures.items()])
+def _total(subjects: DataFrame, found: DataFrame, identity: Sequence[str], measures: Mapping[str, Aggregate]) -> DataFrame:
+    """One row per subject, merging whatever the sweeps ``found`` for it."""
+    parts = found.select(*identity, *measures).dropna(how="all", subset=list(measures))
+    everything = subjects.select(*identity).unionByName(parts, allowMissingColumns=True)
+    return everything.groupBy(*identity).agg(*[fold(name).alias(name) for name, fold in measures.items()])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+SALTS_SETTING = "spark.fleetwright.salts"
 SALTS = 8
 OCCURRING_SALTS = 1024
 
@@ -24,18 +25,21 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts``, which has few rows per key, onto ``rows``, where a key may be hot.
 
-    A key's rows are dealt over ``SALTS`` tasks by the hash of ``spread_by``, which is the same
-    when a task is retried. Because no neighbouring step shares the salted partitioning, adaptive
-    execution is free to split those parts further. ``how`` is inner, left, left_semi or left_anti.
+    A key's rows are dealt into ``spark.fleetwright.salts`` parts by the hash of ``spread_by``, which
+    is the same when a task is retried. Adaptive execution then splits any part that is still too
+    large, which it would not do for a plain join next to an aggregate on the same key.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     renamed = {name: f"_fact_{name}" for name in key}
-    salts = F.explode(F.lit(list(range(SALTS)))).alias("_fact_salt")
-    copies = facts.withColumnsRenamed(renamed).select("*", salts)
+    salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(SALTS)))
+    facts = facts.withColumnsRenamed(renamed)
+    # Unlike explode, unpivot multiplies the size estimate too, which keeps Spark's broadcast check honest.
+    copies = facts.unpivot(facts.columns, [F.expr(f"{salt} AS salt{salt}") for salt in range(salts)], "_copy", "_fact_salt")
     conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    conditions.append(F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int") == F.col("_fact_salt"))
+    conditions.append(F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int") == F.col("_fact_salt"))
     if where is not None:
         conditions.append(where)
-    return rows.join(copies, conditions, how).drop("_fact_salt", *renamed.values())
+    return rows.join(copies, conditions, how).drop("_copy", "_fact_salt", *renamed.values())
 
 
 def with_group_minimum(

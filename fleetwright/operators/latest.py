@@ -1,12 +1,12 @@
 """One row per key, chosen by an ordering.
 
-These are aggregates, so a hot key shrinks to one row per task before the shuffle, and columns that
-nobody reads afterwards are pruned from the scan.
+In every function here a hot key shrinks inside each task before the shuffle, and columns that nobody
+reads afterwards are pruned from the scan.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,15 @@ def earliest_by_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFram
     return _pick(rows, key, order, F.min_by)
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str], order: str, with_ties: bool = False) -> DataFrame:
+    """Like ``latest_by_key``, but faster for wide rows and able to keep ties; not for streams.
+
+    Spark plans the filter on the rank as a limit per key that runs before the shuffle too.
+    """
+    rank = (F.rank() if with_ties else F.row_number()).over(Window.partitionBy(*key).orderBy(F.desc(order)))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def _pick(rows: DataFrame, key: Sequence[str], order: str, choose: Callable[..., Column]) -> DataFrame:
     chosen = [choose(name, order).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*chosen).select(*rows.columns)

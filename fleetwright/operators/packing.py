@@ -1,9 +1,10 @@
 """Packing ordered lines into pages of limited length.
 
-Where a page ends depends on all the lines before it, yet a group need not pass through one task.
-Its lines are cut into blocks. Everything before a block only decides which of the block's first
-few lines opens a new page, so each block is packed for every such choice, and then just the blocks'
-outcomes are chained to find the choice that applies.
+Think of the pages as one tape, on which a ``cursor`` counts the characters used or skipped so far.
+Where a line lands depends on all lines before it, yet a group need not pass through one task. Its
+lines are cut into blocks, and all that the past decides for a block is how many of its first lines
+still fit on the open page. So each block is packed for every such case, in parallel, and only these
+small outcomes are then chained to find the cursor at which each block really starts.
 """
 
 from collections.abc import Sequence
@@ -11,120 +12,102 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.times import floor_div
+from fleetwright.functions.columns import floor_div
 from fleetwright.operators.ranking import sort_into_slices
+from fleetwright.session import materialize
 
-BLOCK_LINES = 50_000
+# A block has at most 2**14 lines.
+BLOCK_BITS = 14
 
 
-def pack_lines(lines: DataFrame, group: str, order: Sequence[str], block_lines: int = BLOCK_LINES) -> DataFrame:
+def pack_lines(lines: DataFrame, group: str, order: Sequence[str], block_bits: int = BLOCK_BITS) -> DataFrame:
     """Fill pages greedily with each group's ``line`` texts, in ``order``.
 
     ``room``, the same on all rows of a group, is the number of characters on a page. Lines must not
     be empty; one that is longer than a page gets a page of its own. The result has one row per page:
     ``group``, ``page_no`` from 1, ``line_count`` and the concatenated ``text``.
     """
-    placed = sort_into_slices(lines.select(group, *order, "line", "room"), [group, *order])
-    placed = placed.withColumn("block_no", floor_div("position", block_lines))
-    sizes = F.sort_array(F.collect_list(F.struct("position", F.length("line").alias("size"))))["size"]
-    blocks = placed.groupBy(group, "block_no").agg(
-        sizes.alias("sizes"), F.min("position").alias("first_position"), F.min("room").alias("room")
+    # Range partitioning reads its input twice, so the lines are fixed first.
+    fixed = materialize(lines.select(group, *order, "line", F.greatest("room", F.lit(1)).alias("room")))
+    blocks = (
+        sort_into_slices(fixed, [group, *order])
+        .groupBy(group, "room", F.shiftright("position", block_bits).alias("block_no"))
+        .agg(_in_order("position", "line").alias("lines"), F.min("position").alias("first_position"))
+        .withColumn("sizes", F.transform("lines", lambda line: F.least(F.length(line), "room")))
     )
-    pages = _page_of_each_line(blocks.join(_first_openers(blocks, group), [group, "block_no"]))
-    texts = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    # A block that starts between two block boundaries is the first of its group.
+    may_continue = (F.col("first_position") > 0) & (F.col("first_position") == F.shiftleft("block_no", block_bits))
+    starts = _start_cursors(blocks.withColumn("outcomes", _outcomes(may_continue)), group)
     return (
-        placed.join(pages, "position")
+        _page_parts(blocks.join(starts, [group, "block_no"]))
         .groupBy(group, "page_no")
-        .agg(F.count("*").alias("line_count"), F.array_join(texts, "").alias("text"))
+        .agg(F.sum("line_count").alias("line_count"), F.array_join(_in_order("block_no", "text"), "").alias("text"))
     )
 
 
-def _pack_from(first_opener: Column) -> Column:
-    """Pack a block from the line at index ``first_opener``: the lines that open pages, and the room left."""
+def _in_order(order: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
-    def state(index: Column, left: Column, openers: Column) -> Column:
-        return F.struct(index.alias("index"), left.alias("left"), openers.alias("openers"))
 
-    def place(packed: Column, size: Column) -> Column:
-        index, left, openers = packed["index"], packed["left"], packed["openers"]
-        return F.when(size <= left, state(index + 1, left - size, openers)).otherwise(
-            state(index + 1, F.col("room") - size, F.array_append(openers, index))
-        )
+def _left_on_page(cursor: Column) -> Column:
+    return F.pmod(-cursor, "room")
 
-    rest = F.slice("sizes", first_opener + 1, F.size("sizes"))
-    return F.aggregate(rest, state(first_opener, F.lit(0), F.array().cast("array<int>")), place)
 
+def _place(cursor: Column, size: Column) -> Column:
+    """The cursor after a line, which skips to the next page if it does not fit."""
+    left = _left_on_page(cursor)
+    return cursor + size + F.when(size > left, left).otherwise(0)
 
-def _outcomes() -> Column:
-    """Per number of leading lines that could still join an open page: what they need and what follows."""
+
+def _outcomes(may_continue: Column) -> Column:
+    """Per number of first lines that could join an open page: the room they ``need``, and what the rest ``take``."""
 
     def extend(needs: Column, size: Column) -> Column:
         so_far = F.element_at(needs, -1)
-        return F.when(so_far <= F.col("room"), F.array_append(needs, so_far + size)).otherwise(needs)
-
-    def outcome(need: Column, first_opener: Column) -> Column:
-        return F.transform(
-            F.array(_pack_from(first_opener)),
-            lambda packed: F.struct(
-                need.alias("need"),
-                first_opener.alias("first_opener"),
-                F.size(packed["openers"]).alias("opened"),
-                packed["left"].alias("left"),
-            ),
-        )[0]
-
-    return F.transform(F.aggregate("sizes", F.array(F.lit(0)), extend), outcome)
-
-
-def _first_openers(blocks: DataFrame, group: str) -> DataFrame:
-    """Chain each group's blocks: which line first opens a page in each, and after how many pages."""
-
-    def entry(block_no: Column, first_opener: Column, before: Column, after: Column, left: Column) -> Column:
-        return F.struct(
-            block_no.alias("block_no"),
-            first_opener.alias("first_opener"),
-            before.alias("pages_before"),
-            after.alias("pages_after"),
-            left.alias("left"),
-        )
-
-    def enter(entries: Column, block: Column) -> Column:
-        last = F.element_at(entries, -1)
-        taken = F.element_at(F.filter(block["outcomes"], lambda outcome: outcome["need"] <= last["left"]), -1)
-        left = F.when(taken["opened"] > 0, F.greatest(taken["left"], F.lit(0))).otherwise(last["left"] - taken["need"])
-        pages = last["pages_after"]
-        return F.array_append(entries, entry(block["block_no"], taken["first_opener"], pages, pages + taken["opened"], left))
-
-    nothing_yet = F.array(entry(F.lit(None).cast("bigint"), *[F.lit(0)] * 4))
-    in_order = F.sort_array(F.collect_list(F.struct("block_no", "outcomes")))
-    return (
-        blocks.withColumn("outcomes", _outcomes())
-        .groupBy(group)
-        .agg(in_order.alias("blocks"))
-        .select(group, F.inline(F.aggregate("blocks", nothing_yet, enter)))
+        return F.when(may_continue & (so_far < F.col("room")), F.array_append(needs, so_far + size)).otherwise(needs)
+
+    def outcome(need: Column) -> Column:
+        return F.struct(need.alias("need"), F.aggregate("sizes", -need, _place).alias("take"))
+
+    return F.transform(F.aggregate("sizes", F.array(F.lit(0).cast("bigint")), extend), outcome)
+
+
+def _start_cursors(blocks: DataFrame, group: str) -> DataFrame:
+    def pass_block(cursors: Column, outcomes: Column) -> Column:
+        cursor = F.element_at(cursors, -1)
+        left = _left_on_page(cursor)
+        case = F.array_max(F.filter(outcomes, lambda outcome: outcome["need"] <= left))
+        return F.array_append(cursors, cursor + F.when(case["take"] > 0, left + case["take"]).otherwise(case["need"]))
+
+    cursors = F.aggregate(_in_order("block_no", "outcomes"), F.array(F.lit(0).cast("bigint")), pass_block)
+    chained = blocks.groupBy(group, "room").agg(
+        F.sort_array(F.collect_list("block_no")).alias("block_no"), cursors.alias("cursor")
     )
+    return chained.select(group, F.inline(F.arrays_zip("block_no", "cursor")))
+
+
+def _page_parts(blocks: DataFrame) -> DataFrame:
+    """Cut each block where its lines open pages. Part 0 finishes the page that was open before it."""
+
+    def progress(cursor: Column, index: Column, cuts: Column) -> Column:
+        return F.struct(cursor.alias("cursor"), index.alias("index"), cuts.alias("cuts"))
+
+    def read(done: Column, size: Column) -> Column:
+        opens_page = size > _left_on_page(done["cursor"])
+        cuts = F.when(opens_page, F.array_append(done["cuts"], done["index"])).otherwise(done["cuts"])
+        return progress(_place(done["cursor"], size), done["index"] + 1, cuts)
+
+    def parts(done: Column) -> Column:
+        def part(first: Column, number: Column) -> Column:
+            count = F.coalesce(F.get(done["cuts"], number + 1), done["index"]) - first
+            return F.struct(count.alias("line_count"), F.array_join(F.slice("lines", first + 1, count), "").alias("text"))
 
+        return F.transform(done["cuts"], part)
 
-def _page_of_each_line(blocks: DataFrame) -> DataFrame:
-    bounds, part = F.col("bounds"), F.col("part")
-    # Part 0 holds the lines that finish the previous block's last page; it may be empty.
+    outset = progress(F.col("cursor"), F.lit(0), F.array(F.lit(0)).cast("array<int>"))
+    pages_before = floor_div(F.col("cursor") + F.col("room") - 1, F.col("room"))
     return (
-        blocks.select(
-            "first_position",
-            "pages_before",
-            F.array_append(_pack_from(F.col("first_opener"))["openers"], F.size("sizes")).alias("bounds"),
-        )
-        .select(
-            "first_position",
-            "pages_before",
-            F.posexplode(F.arrays_zip(F.array_prepend(bounds, 0).alias("start"), bounds.alias("end"))).alias(
-                "part_no", "part"
-            ),
-        )
-        .where(part["start"] < part["end"])
-        .withColumn("index", F.explode(F.sequence(part["start"], part["end"] - 1)))
-        .select(
-            (F.col("first_position") + F.col("index")).alias("position"),
-            (F.col("pages_before") + F.col("part_no")).alias("page_no"),
-        )
+        blocks.select("*", F.posexplode(F.aggregate("sizes", outset, read, parts)).alias("part_no", "part"))
+        .select("*", "part.*", (pages_before + F.col("part_no")).cast("int").alias("page_no"))
+        .where(F.col("line_count") > 0)
     )

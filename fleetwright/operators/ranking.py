@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import ColumnOrName, as_column
-from fleetwright.functions.times import floor_div
+from fleetwright.functions.columns import ColumnOrName, as_column, floor_div
 from fleetwright.session import materialize
 
 

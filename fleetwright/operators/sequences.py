@@ -1,7 +1,8 @@
 """Order-dependent work on the history of a key, without giving one task the whole history.
 
 A history is cut into time slices that are worked on independently. Only the few rows at the edges
-of each slice are then brought together to repair what crosses a cut.
+of each slice are then brought together to repair what crosses a cut. That costs a second shuffle,
+which ``sliced=False`` saves for keys that ``skew.by_key_size`` has found to be small.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,12 +29,20 @@ def rows_before(window: WindowSpec) -> WindowSpec:
 
 
 def with_neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, offsets: Mapping[str, int]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    offsets: Mapping[str, int],
+    sliced: bool = True,
 ) -> DataFrame:
     """Add, for each ``name: offset``, the ``value`` of the key's row that many places later.
 
     A negative offset looks back. ``order`` starts with a timestamp and leaves no ties.
     """
+    if not sliced:
+        history = Window.partitionBy(*key).orderBy(*order)
+        return rows.withColumns({name: F.lead(value, offset).over(history) for name, offset in offsets.items()})
     reach = max(abs(offset) for offset in offsets.values())
     in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
 
@@ -65,6 +74,7 @@ def summarize_runs(
     order: Sequence[str],
     goes_on: Column,
     measures: Mapping[str, tuple[Aggregate, Column]],
+    sliced: bool = True,
 ) -> DataFrame:
     """Reduce each key's history to runs: rows where ``goes_on`` holds, and the row that ends them.
 
@@ -73,10 +83,10 @@ def summarize_runs(
     is ``(F.sum | F.min | F.max, value)``. ``order`` starts with a timestamp and leaves no ties.
     """
 
-    def merge_adjacent(pieces: DataFrame, scope: str, sequence: Sequence[str]) -> DataFrame:
-        earlier = rows_before(Window.partitionBy(*key, scope).orderBy(*sequence))
+    def merge_adjacent(pieces: DataFrame, scope: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+        earlier = rows_before(Window.partitionBy(*key, *scope).orderBy(*sequence))
         numbered = pieces.withColumn("_run", F.count_if("ended").over(earlier))
-        return numbered.groupBy(*key, scope, "_run").agg(
+        return numbered.groupBy(*key, *scope, "_run").agg(
             F.bool_or("ended").alias("ended"),
             *[merge(name).alias(name) for name, (merge, _) in measures.items()],
         )
@@ -88,8 +98,10 @@ def summarize_runs(
         (~is_true(goes_on)).alias("ended"),
         *[value.alias(name) for name, (_, value) in measures.items()],
     )
+    if not sliced:
+        return merge_adjacent(single_rows, [], order).drop("_run")
     # Only a slice's first run and its open last run can cross a cut; they share the null scope.
-    local_runs = merge_adjacent(single_rows, "_slice", order).withColumn(
+    local_runs = merge_adjacent(single_rows, ["_slice"], order).withColumn(
         "_inner_slice", F.when((F.col("_run") > 0) & F.col("ended"), F.col("_slice"))
     )
-    return merge_adjacent(local_runs, "_inner_slice", ["_slice", "_run"]).drop("_inner_slice", "_run")
+    return merge_adjacent(local_runs, ["_inner_slice"], ["_slice", "_run"]).drop("_inner_slice", "_run")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import first_match, is_true, sorted_set
-from fleetwright.functions.times import floor_div
+from fleetwright.functions.columns import first_match, floor_div, is_true, sorted_set
 from fleetwright.inventory.groups import ZONE_COUNT, ZONE_LETTERS, member_counts, node_counts
 from fleetwright.inventory.machines import group_members
 from fleetwright.operators.joins import join_totals, salted_join

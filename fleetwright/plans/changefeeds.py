@@ -1,4 +1,7 @@
-"""Keeping changefeeds safe while the nodes under them are replaced."""
+"""Keeping changefeeds safe while the nodes under them are replaced.
+
+An argument called ``current`` holds the fleet's jobs as ``inventory.jobs.current_jobs`` returns them.
+"""
 
 from datetime import datetime
 
@@ -13,7 +16,7 @@ from fleetwright.inventory.machines import flag_old_nodes, retiring_clusters
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.ranking import number_rows
 from fleetwright.plans.operations import running
-from fleetwright.session import in_parallel
+from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 
 SNAPSHOTS = TableSpec("plans/changefeed_snapshots", key=["job_id", "operation_id", "cluster_tag"])
@@ -48,9 +51,9 @@ def snapshot_at_start(operations: DataFrame, job_polls: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_now(operations: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
+def snapshot_now(operations: DataFrame, current: DataFrame, as_of: datetime) -> DataFrame:
     """The live changefeeds of each operation's cluster at ``as_of``."""
-    live = jobs.current_changefeeds(job_polls, as_of).where(jobs.is_alive())
+    live = current.where(jobs.is_changefeed() & jobs.is_alive())
     saves = operations.select("operation_id", "cluster_tag", instant(as_of).alias("saved_at"))
     return salted_join(live, saves, ["cluster_tag"], ["job_id"]).select(*SNAPSHOT_COLUMNS)
 
@@ -62,7 +65,7 @@ def save_snapshots(store: Store, operations: DataFrame, job_polls: DataFrame, as
     """
     table = store[SNAPSHOTS]
     table.insert(snapshot_at_start(running(operations), job_polls))
-    table.upsert(snapshot_now(running(operations), job_polls, as_of))
+    table.upsert(snapshot_now(running(operations), jobs.current_jobs(job_polls, as_of), as_of))
     return table.read()
 
 
@@ -82,9 +85,10 @@ def drift(saved: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def drift_since_start(operations: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
-    """The changefeeds that have drifted between each running operation's creation and ``as_of``."""
-    troubled = jobs.current_changefeeds(job_polls, as_of).where(F.col("status").isin("paused", *jobs.DEAD_STATUSES))
+def drift_since_start(operations: DataFrame, job_polls: DataFrame, current: DataFrame) -> DataFrame:
+    """The changefeeds that have drifted since each running operation was created."""
+    is_troubled = jobs.is_changefeed() & F.col("status").isin("paused", *jobs.DEAD_STATUSES)
+    troubled = materialize(current.where(is_troubled).select(*jobs.JOB, "status"))
     # Only the few jobs that are in trouble now need to be looked up in the past.
     their_polls = job_polls.join(troubled, jobs.JOB, "left_semi")
     return drift(snapshot_at_start(running(operations), their_polls), troubled)
@@ -98,7 +102,7 @@ def require_no_drift(drifted: DataFrame, operation_id: str) -> None:
         raise CheckFailed(f"changefeeds of operation {operation_id} have drifted: {summary}")
 
 
-def pause_resume_plan(clusters: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
+def pause_resume_plan(clusters: DataFrame, current: DataFrame) -> DataFrame:
     """The statements that pause and resume changefeeds in clusters with machines to retire.
 
     ``pause_all`` covers every changefeed, ``pause_for_move`` the live ones, ``resume_paused`` the paused.
@@ -110,21 +114,19 @@ def pause_resume_plan(clusters: DataFrame, job_polls: DataFrame, as_of: datetime
     )
     verb = F.when(F.col("plan_mode") == "resume_paused", "RESUME").otherwise("PAUSE")
     return (
-        _changefeeds_of(retiring_clusters(clusters), job_polls, as_of)
+        _changefeeds_of(retiring_clusters(clusters), current)
         .select("cluster_tag", "job_id", F.explode(F.array_compact(modes)).alias("plan_mode"), "status")
         .withColumn("sql_text", F.concat(verb, F.lit(" JOB "), "job_id", F.lit(";")))
     )
 
 
-def coordinator_moves(
-    clusters: DataFrame, instances: DataFrame, nodes: DataFrame, job_polls: DataFrame, as_of: datetime
-) -> DataFrame:
+def coordinator_moves(clusters: DataFrame, instances: DataFrame, nodes: DataFrame, current: DataFrame) -> DataFrame:
     """Deal each retiring cluster's live changefeeds out to its new nodes in turn, both ordered by id."""
     retiring = retiring_clusters(clusters)
     flagged = flag_old_nodes(
         retiring, instances, salted_join(nodes, retiring, ["cluster_tag"], ["node_id"], "left_semi")
     )
-    live = _changefeeds_of(retiring, job_polls, as_of).where(jobs.is_alive()).select(*jobs.JOB, "coordinator_id")
+    live = _changefeeds_of(retiring, current).where(jobs.is_alive()).select(*jobs.JOB, "coordinator_id")
     new_nodes = flagged.where(~F.col("is_old")).select("cluster_tag", F.col("node_id").alias("target_node_id"))
     queue, seats = in_parallel(
         clusters.sparkSession,
@@ -142,6 +144,5 @@ def coordinator_moves(
     )
 
 
-def _changefeeds_of(clusters: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
-    polls = salted_join(job_polls, clusters.select("cluster_tag"), ["cluster_tag"], ["job_id"], "left_semi")
-    return jobs.current_changefeeds(polls, as_of)
+def _changefeeds_of(clusters: DataFrame, current: DataFrame) -> DataFrame:
+    return salted_join(current.where(jobs.is_changefeed()), clusters, ["cluster_tag"], ["job_id"], "left_semi")

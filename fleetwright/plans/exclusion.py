@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import distinct_entries, is_true
+from fleetwright.functions.columns import distinct_entries, floor_div, is_true
 from fleetwright.functions.hosts import address_ip, address_port, locality_value
-from fleetwright.functions.times import floor_div, instant
+from fleetwright.functions.times import instant
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.sinks.tables import Store, Table, TableSpec
 

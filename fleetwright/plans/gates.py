@@ -1,17 +1,15 @@
 """The gates that must all be clear before a cluster's nodes are replaced."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.errors import CheckFailed
 from fleetwright.functions.columns import first_match
-from fleetwright.functions.times import instant
 from fleetwright.inventory import jobs, ranges
 from fleetwright.inventory.machines import group_members
 from fleetwright.operators.joins import join_totals
 from fleetwright.plans.changefeeds import SNAPSHOTS, snapshot_now
+from fleetwright.session import materialize
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
 
@@ -37,20 +35,13 @@ JOB_GATES = {
 PRE_CHECK = TableSpec("plans/pre_check", key=["cluster_tag"])
 
 
-def pre_check(
-    clusters: DataFrame, instances: DataFrame, nodes: DataFrame, job_polls: DataFrame, as_of: datetime
-) -> DataFrame:
+def pre_check(clusters: DataFrame, instances: DataFrame, nodes: DataFrame, current_jobs: DataFrame) -> DataFrame:
     """Every gate of every cluster, true where it is closed, with the first closed one."""
-    job_gates = (
-        jobs.jobs_as_of(job_polls, as_of)
-        .where(jobs.is_recent(instant(as_of)))
-        .groupBy("cluster_tag")
-        .agg(
-            *[
-                F.bool_or((F.col("job_type") == job_type) & (F.col("status") == status)).alias(gate)
-                for gate, (job_type, status) in JOB_GATES.items()
-            ]
-        )
+    job_gates = current_jobs.groupBy("cluster_tag").agg(
+        *[
+            F.bool_or((F.col("job_type") == job_type) & (F.col("status") == status)).alias(gate)
+            for gate, (job_type, status) in JOB_GATES.items()
+        ]
     )
     group_gate = (
         group_members(instances)
@@ -69,12 +60,12 @@ def pre_check(
 
 def run_pre_check(feeds: Feeds, store: Store, operation_id: str | None = None) -> DataFrame:
     """Judge the gates, and save the changefeeds of the clusters that pass under ``operation_id``."""
-    verdicts = pre_check(feeds.clusters, feeds.instances, feeds.nodes, feeds.job_polls, feeds.as_of)
-    stored = store[PRE_CHECK].replace(verdicts)
+    current = materialize(jobs.current_jobs(feeds.job_polls, feeds.as_of))
+    stored = store[PRE_CHECK].upsert(pre_check(feeds.clusters, feeds.instances, feeds.nodes, current))
     passing = stored.where("passed").select(
         F.lit(operation_id or f"pre-check-{feeds.as_of.isoformat()}").alias("operation_id"), "cluster_tag"
     )
-    store[SNAPSHOTS].upsert(snapshot_now(passing, feeds.job_polls, feeds.as_of))
+    store[SNAPSHOTS].upsert(snapshot_now(passing, current, feeds.as_of))
     return stored
 
 

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.columns import floor_div
 from fleetwright.functions.names import stable_id
 from fleetwright.functions.strict_json import json_object
-from fleetwright.functions.times import epoch_micros, floor_div, instant, local_log_time
+from fleetwright.functions.times import epoch_micros, instant, local_log_time
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, TableSpec

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwright.inventory.jobs import current_jobs
 from fleetwright.plans import (
     balancer,
     capacity,
@@ -10,18 +11,18 @@ from fleetwright.plans import (
     exclusion,
     gates,
     operations,
+    replacement,
     retirement,
     saved_instances,
     upgrade,
 )
-from fleetwright.plans.replacement import NodeReplacement
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
 
 
 def node_replacement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole replacement job; returns one summary row per running replacement."""
-    return NodeReplacement(Feeds(spark, data_dir), Store.scratch(spark)).run()
+    return replacement.run_replacements(Feeds(spark, data_dir), Store.scratch(spark))
 
 
 def repave_pre_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +40,20 @@ def save_changefeed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def changefeed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changefeeds that paused, failed or were canceled during a running operation."""
     feeds = Feeds(spark, data_dir)
-    return changefeeds.drift_since_start(feeds.operations, feeds.job_polls, feeds.as_of)
+    return changefeeds.drift_since_start(feeds.operations, feeds.job_polls, current_jobs(feeds.job_polls, feeds.as_of))
 
 
 def changefeed_pause_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pause and resume statements for clusters with machines to retire."""
     feeds = Feeds(spark, data_dir)
-    return changefeeds.pause_resume_plan(feeds.clusters, feeds.job_polls, feeds.as_of)
+    return changefeeds.pause_resume_plan(feeds.clusters, current_jobs(feeds.job_polls, feeds.as_of))
 
 
 def changefeed_coordinator_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new node that each changefeed is to be resumed on."""
     feeds = Feeds(spark, data_dir)
-    return changefeeds.coordinator_moves(feeds.clusters, feeds.instances, feeds.nodes, feeds.job_polls, feeds.as_of)
+    current = current_jobs(feeds.job_polls, feeds.as_of)
+    return changefeeds.coordinator_moves(feeds.clusters, feeds.instances, feeds.nodes, current)
 
 
 def save_old_instances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,131 +4,134 @@ Stages are judged on the feeds as given, so they run side by side. A stage is fi
 is written; starting the same run again reads finished stages back and computes only the others.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.alerting.mute_rules import create_rules
+from fleetwright.inventory.jobs import current_jobs
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait, wait_outcomes
-from fleetwright.operators.joins import join_totals
+from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.plans import balancer, capacity, changefeeds, gates, retirement
 from fleetwright.plans.operations import post_change_log, running, with_cluster
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
 
-STAGES = (
-    "gates",
-    "change_log",
-    "mute_rules",
-    "capacity",
-    "hydration",
-    "balancer",
-    "coordinators",
-    "drain",
-    "retirement",
-    "drift",
-)
 
+class _Replacements:
+    """The part of the fleet that is being replaced, read from the feeds once for all stages."""
 
-class NodeReplacement:
-    """One run of the job. Unless given, ``run_id`` follows from the feeds' instant and scope."""
-
-    def __init__(self, feeds: Feeds, store: Store, run_id: str | None = None):
+    def __init__(self, feeds: Feeds, store: Store):
         self.feeds = feeds
         self.store = store
-        self.run_id = run_id or "-".join([f"{feeds.as_of:%Y%m%dT%H%M%S}", *feeds.scope.values()])
         replacements = running(feeds.operations, "repave")
-        self.operations = with_cluster(replacements, feeds.clusters.select("cluster_tag"))
-        self.clusters = feeds.clusters.join(replacements, "cluster_tag", "left_semi")
-
-    def run_stage(self, name: str) -> DataFrame:
-        """The stored table of one stage, computing it first if this run has not finished it."""
-        if name not in STAGES:
-            raise ValueError(f"unknown stage {name!r}; choose from {', '.join(STAGES)}")
-        table = self.store[TableSpec(f"replacements/{quote(self.run_id, safe='')}/{name}")]
-        return table.read() if table.exists() else table.replace(getattr(self, f"_{name}")())
-
-    def run(self) -> DataFrame:
-        """Finish all stages and sum them up in one row per operation."""
-        tables = in_parallel(self.feeds.spark, *[partial(self.run_stage, name) for name in STAGES])
-        stage = dict(zip(STAGES, tables))
-
-        def count(name: str, key: str, alias: str, where: Column | None = None) -> DataFrame:
-            rows = stage[name] if where is None else stage[name].where(where)
-            return rows.groupBy(key).agg(F.count("*").alias(alias))
-
-        def pick(name: str, column: str, alias: str) -> DataFrame:
-            return stage[name].select("operation_id", F.col(column).alias(alias))
-
-        per_cluster = join_totals(
-            stage["gates"].select("cluster_tag", F.col("first_failed_gate").alias("failed_gate")),
-            "cluster_tag",
-            count("balancer", "cluster_tag", "balancer_changes"),
-            count("coordinators", "cluster_tag", "coordinator_moves"),
-            count("retirement", "cluster_tag", "retire_steps_ready", F.col("readiness") == "ready"),
-        )
-        per_operation = join_totals(
-            stage["capacity"].select("operation_id", "cluster_tag", F.col("action").alias("capacity_action")),
-            "operation_id",
-            pick("hydration", "outcome", "hydration_outcome"),
-            pick("drain", "outcome", "drain_outcome"),
-            count("drift", "operation_id", "drifted_jobs"),
-        )
-        return (
-            with_cluster(per_operation, per_cluster)
-            .fillna("not_started", ["hydration_outcome", "drain_outcome"])
-            .select(
-                "operation_id",
-                "cluster_tag",
-                "failed_gate",
-                "capacity_action",
-                "hydration_outcome",
-                "balancer_changes",
-                "coordinator_moves",
-                "drain_outcome",
-                "retire_steps_ready",
-                "drifted_jobs",
-            )
-        )
-
-    def _gates(self) -> DataFrame:
-        feeds = self.feeds
-        verdicts = materialize(gates.pre_check(self.clusters, feeds.instances, feeds.nodes, feeds.job_polls, feeds.as_of))
-        cleared = with_cluster(self.operations, verdicts.where("passed").select("cluster_tag"))
-        self.store[changefeeds.SNAPSHOTS].upsert(changefeeds.snapshot_now(cleared, feeds.job_polls, feeds.as_of))
-        return verdicts
-
-    def _change_log(self) -> DataFrame:
-        return post_change_log(self.store, self.operations, self.feeds.clusters)
-
-    def _mute_rules(self) -> DataFrame:
-        return create_rules(self.store, self.operations, self.feeds.clusters, self.feeds.as_of)
 
-    def _capacity(self) -> DataFrame:
-        return capacity.capacity_plan(self.operations, self.clusters, self.feeds.instances, self.feeds.nodes)
+        def own(rows: DataFrame, spread_by: str) -> DataFrame:
+            return salted_join(rows, replacements, ["cluster_tag"], [spread_by], "left_semi")
 
-    def _hydration(self) -> DataFrame:
-        return self._wait(HYDRATION)
-
-    def _balancer(self) -> DataFrame:
-        return balancer.refresh_plan(self.clusters, self.feeds.instances)
-
-    def _coordinators(self) -> DataFrame:
-        feeds = self.feeds
-        return changefeeds.coordinator_moves(self.clusters, feeds.instances, feeds.nodes, feeds.job_polls, feeds.as_of)
-
-    def _drain(self) -> DataFrame:
-        return self._wait(DRAIN)
-
-    def _retirement(self) -> DataFrame:
-        return retirement.retire_plan(self.clusters, self.feeds.instances, self.feeds.nodes)
+        clusters = feeds.clusters.select(
+            "cluster_tag", "cluster_name", "deployment_env", "region", "old_instance_ids", "balancer_members"
+        )
+        parts = [
+            with_cluster(replacements, clusters, "left_semi"),
+            clusters.join(replacements, "cluster_tag", "left_semi"),
+            own(feeds.instances.select("cluster_tag", "instance_id", "private_ip", "lifecycle_state"), "instance_id"),
+            own(feeds.nodes.select("cluster_tag", "node_id", "address", "stores"), "node_id"),
+            own(current_jobs(feeds.job_polls, feeds.as_of), "job_id"),
+        ]
+        self.operations, self.clusters, self.instances, self.nodes, self.jobs = in_parallel(
+            feeds.spark, *[partial(materialize, part) for part in parts]
+        )
 
-    def _drift(self) -> DataFrame:
-        return changefeeds.drift_since_start(self.operations, self.feeds.job_polls, self.feeds.as_of)
 
-    def _wait(self, wait: NodeWait) -> DataFrame:
-        feeds = self.feeds
-        return wait_outcomes(wait, self.operations, feeds.clusters, feeds.instances, feeds.nodes, feeds.metric_samples)
+def _gates(fleet: _Replacements) -> DataFrame:
+    verdicts = materialize(gates.pre_check(fleet.clusters, fleet.instances, fleet.nodes, fleet.jobs))
+    cleared = with_cluster(fleet.operations, verdicts.where("passed"), "left_semi")
+    fleet.store[changefeeds.SNAPSHOTS].upsert(changefeeds.snapshot_now(cleared, fleet.jobs, fleet.feeds.as_of))
+    return verdicts
+
+
+def _wait(wait: NodeWait, fleet: _Replacements) -> DataFrame:
+    samples = fleet.feeds.metric_samples
+    return wait_outcomes(wait, fleet.operations, fleet.clusters, fleet.instances, fleet.nodes, samples)
+
+
+STAGES: dict[str, Callable[[_Replacements], DataFrame]] = {
+    "gates": _gates,
+    "change_log": lambda fleet: post_change_log(fleet.store, fleet.operations, fleet.clusters),
+    "mute_rules": lambda fleet: create_rules(fleet.store, fleet.operations, fleet.clusters, fleet.feeds.as_of),
+    "capacity": lambda fleet: capacity.capacity_plan(fleet.operations, fleet.clusters, fleet.instances, fleet.nodes),
+    "hydration": partial(_wait, HYDRATION),
+    "balancer": lambda fleet: balancer.refresh_plan(fleet.clusters, fleet.instances),
+    "moves": lambda fleet: changefeeds.coordinator_moves(fleet.clusters, fleet.instances, fleet.nodes, fleet.jobs),
+    "drain": partial(_wait, DRAIN),
+    "retirement": lambda fleet: retirement.retire_plan(fleet.clusters, fleet.instances, fleet.nodes),
+    "drift": lambda fleet: changefeeds.drift_since_start(fleet.operations, fleet.feeds.job_polls, fleet.jobs),
+}
+
+
+def run_stages(feeds: Feeds, store: Store, names: Sequence[str], run_id: str | None = None) -> dict[str, DataFrame]:
+    """The stored tables of the named stages, computing those that this run has not finished yet.
+
+    Unless given, ``run_id`` follows from the feeds' instant and scope.
+    """
+    if unknown := set(names) - set(STAGES):
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
+    run_id = run_id or "-".join([f"{feeds.as_of:%Y%m%dT%H%M%S}", *feeds.scope.values()])
+    tables = {name: store[TableSpec(f"replacements/{quote(run_id, safe='')}/{name}")] for name in names}
+    if unfinished := [name for name in names if not tables[name].exists()]:
+        fleet = _Replacements(feeds, store)
+
+        def finish(name: str) -> None:
+            tables[name].replace(STAGES[name](fleet))
+
+        in_parallel(feeds.spark, *[partial(finish, name) for name in unfinished])
+    return {name: table.read() for name, table in tables.items()}
+
+
+def run_replacements(feeds: Feeds, store: Store, run_id: str | None = None) -> DataFrame:
+    """Finish all stages and sum them up in one row per running replacement."""
+    return _summary(run_stages(feeds, store, list(STAGES), run_id))
+
+
+def _summary(stages: Mapping[str, DataFrame]) -> DataFrame:
+    def count(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    def outcome(wait: str) -> DataFrame:
+        return stages[wait].select("operation_id", F.col("outcome").alias(f"{wait}_outcome"))
+
+    per_cluster = join_totals(
+        stages["gates"].select("cluster_tag", F.col("first_failed_gate").alias("failed_gate")),
+        "cluster_tag",
+        count(stages["balancer"], "cluster_tag", "balancer_changes"),
+        count(stages["moves"], "cluster_tag", "coordinator_moves"),
+        count(stages["retirement"].where(F.col("readiness") == "ready"), "cluster_tag", "retire_steps_ready"),
+    )
+    per_operation = join_totals(
+        stages["capacity"].select("operation_id", "cluster_tag", F.col("action").alias("capacity_action")),
+        "operation_id",
+        outcome("hydration"),
+        outcome("drain"),
+        count(stages["drift"], "operation_id", "drifted_jobs"),
+    )
+    return (
+        with_cluster(per_operation, per_cluster)
+        .fillna("not_started", ["hydration_outcome", "drain_outcome"])
+        .select(
+            "operation_id",
+            "cluster_tag",
+            "failed_gate",
+            "capacity_action",
+            "hydration_outcome",
+            "balancer_changes",
+            "coordinator_moves",
+            "drain_outcome",
+            "retire_steps_ready",
+            "drifted_jobs",
+        )
+    )

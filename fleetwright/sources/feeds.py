@@ -1,6 +1,7 @@
 """The landed feeds of a fleet: one Parquet file or folder per feed, named ``<feed>.parquet``."""
 
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ AS_OF_SETTING = "spark.fleetwright.asOf"
 DEFAULT_AS_OF = "2025-03-14 12:00:00"
 
 
-def _feed(name: str) -> property:
-    return property(lambda feeds: feeds.read(name), doc=f"The ``{name}`` feed.")
+def _feed(name: str) -> cached_property:
+    return cached_property(lambda feeds: feeds.read(name))
 
 
 class Feeds:
     """Reads the feeds under ``data_dir`` with their declared schemas.
 
+    A feed's files are listed when its attribute is first used, so all steps of a job see the same data.
+
     ``as_of`` is the instant at which the snapshots were taken. It stands in for "now" in every job,
     so that reruns agree, and defaults to the session setting ``spark.fleetwright.asOf``.
 

@@ -5,17 +5,18 @@ returns the table. Stored rows remember when they were ``seen``, so batches may
 twice, and an older answer never replaces a newer one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import instant
 from fleetwright.inventory.machines import is_data_volume, is_live
 from fleetwright.operators.joins import salted_join
-from fleetwright.operators.latest import latest_by_key
+from fleetwright.operators.latest import latest_by_key, latest_rows
+from fleetwright.operators.skew import Transform
 from fleetwright.session import cached, in_parallel
 from fleetwright.sinks.tables import Store, Table, TableSpec
 from fleetwright.sources import responses
@@ -30,8 +31,6 @@ BALANCER_MEMBERS = TableSpec("inventory/balancer_members")
 METRIC_READINGS = TableSpec("inventory/metric_readings", key=["page_id", "series_no"])
 POLLED_MUTE_RULES = TableSpec("inventory/mute_rules", key=["slug"])
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def ingest_scaling_groups(store: Store, api_pages: DataFrame) -> DataFrame:
     """The members of every scaling group; a group's newest entry replaces all its earlier members."""
@@ -128,13 +127,11 @@ def _merging(table: Table, flatten: Transform, newest: Transform | None = None)
         rows = flatten(pages)
         if table.exists():
             rows = rows.unionByName(table.read())
-        return table.replace(newest(rows) if newest else latest_by_key(rows, table.key, "seen"))
+        return table.replace(newest(rows) if newest else latest_rows(rows, table.key, "seen"))
 
     return write
 
 
 def _newest_listing(key: Sequence[str]) -> Transform:
     """Keep all rows of each owner's newest listing; ``key`` is the owner and the row's number in it."""
-    # Spark applies a filter on rank inside every task before the shuffle, so often-listed owners stay cheap.
-    age = F.rank().over(Window.partitionBy(*key[:-1]).orderBy(F.desc("seen")))
-    return lambda rows: rows.withColumn("age", age).where(F.col("age") == 1).drop("age").distinct()
+    return lambda rows: latest_rows(rows, key[:-1], "seen", with_ties=True).distinct()

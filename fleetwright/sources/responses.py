@@ -7,10 +7,10 @@ newest: by fetch time, then page id, then place in the page.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import ColumnOrName
+from fleetwright.functions.columns import ColumnOrName, floor_div
 from fleetwright.functions.hosts import address_ip
 from fleetwright.functions.strict_json import json_number, json_text
-from fleetwright.functions.times import floor_div, from_epoch_micros, parse_iso_instant, parse_zulu
+from fleetwright.functions.times import from_epoch_micros, parse_iso_instant, parse_zulu
 from fleetwright.sources.pages import Endpoint
 
 CLUSTER_TAG_KEY = "db_cluster_name"

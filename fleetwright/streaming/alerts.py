@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwright.alerting.suppression import with_muting_rules
+from fleetwright.alerting.suppression import judge_alerts
 from fleetwright.functions.times import epoch_seconds
 from fleetwright.session import cached
 from fleetwright.sinks.tables import Store, TableSpec
@@ -36,7 +36,7 @@ def follow_alerts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
         with cached(batch.select(*alerts.columns)) as arrived:
-            judged = store[JUDGED_ALERTS].append(with_muting_rules(arrived, mute_rules), label)
+            judged = store[JUDGED_ALERTS].append(judge_alerts(arrived, mute_rules, alerts.columns), label)
         store[UNMUTED_ALERTS].append(judged.where(~F.col("muted")).select(*alerts.columns), label)
 
     return follow(firsts, store, "alerts", apply_batch, every)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwright.functions.times import floor_div, period_number
+from fleetwright.functions.columns import floor_div
+from fleetwright.functions.times import period_number
 from fleetwright.monitoring import cpu, node_waits
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.samples import CPU, samples_of

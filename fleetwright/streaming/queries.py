@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.alerting.suppression import verdict_columns
+from fleetwright.alerting.suppression import ALERT_SUMMARY
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
@@ -51,7 +51,7 @@ def stream_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with the rules that silence it."""
     feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
     alerts.follow_alerts(feeds.stream("alerts"), feeds.mute_rules, store).awaitTermination()
-    return verdict_columns(store[alerts.JUDGED_ALERTS].read())
+    return store[alerts.JUDGED_ALERTS].read().select(*ALERT_SUMMARY, "rule_count", "muted", "first_slug")
 
 
 def stream_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

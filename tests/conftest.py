@@ -42,8 +42,12 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep even tiny inputs spread over all shuffle partitions, and broadcast nothing."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Treat tiny inputs as large: spread over all shuffle partitions, never broadcast, and with hot keys."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.fleetwright.hotKeyRows": "12",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
