@@ -9,7 +9,7 @@ from fleetwright.functions.columns import is_true
 from fleetwright.functions.names import stable_id
 from fleetwright.functions.strict_json import json_object, parse_strict
 from fleetwright.functions.times import format_zulu, instant
-from fleetwright.plans.operations import running, with_cluster
+from fleetwright.inventory.operations import running, with_cluster
 from fleetwright.session import in_parallel
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -75,11 +75,8 @@ def create_rules(store: Store, operations: DataFrame, clusters: DataFrame, as_of
         lambda: store[OPERATION_SLUGS].insert(replacements.select("operation_id", "slugs")),
     )
     times = [format_zulu(name).alias(name) for name in ("starts_at", "ends_at")]
-    request = F.struct(
-        F.col("label_matchers").cast("array<struct<name: string, type: string, value: string>>").alias("label_matchers"),
-        F.col("rule_name").alias("name"),
-        *times,
-    )
+    sent_matchers = F.col("label_matchers").cast("array<struct<name: string, type: string, value: string>>")
+    request = F.struct(sent_matchers.alias("label_matchers"), F.col("rule_name").alias("name"), *times)
     return rules.select(
         "operation_id",
         (F.col("index") + 1).alias("rule_no"),

@@ -111,7 +111,11 @@ def _save_changefeeds(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
 def _check_drift(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """List the changefeeds that drifted; with --operation, fail if any of its own did."""
     chosen = feeds.operations.where(F.col("operation_id") == args.operation) if args.operation else feeds.operations
-    drifted = changefeeds.drift_since_start(chosen, feeds.job_polls, current_jobs(feeds.job_polls, feeds.as_of))
+    current = current_jobs(feeds.job_polls, feeds.as_of)
+    if args.saved:
+        drifted = changefeeds.drift(store[changefeeds.SNAPSHOTS].read(), current)
+    else:
+        drifted = changefeeds.drift_since_start(chosen, feeds.job_polls, current)
     if args.operation:
         changefeeds.require_no_drift(drifted, args.operation)
     return drifted
@@ -243,7 +247,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--stage", choices=STAGES)
     sub.add_argument("--run-id", help="the run to start or take up again")
     command(_save_changefeeds, scope=["--cluster"])
-    command(_check_drift, scope=["--cluster"]).add_argument("--operation")
+    sub = command(_check_drift, scope=["--cluster"])
+    sub.add_argument("--operation")
+    sub.add_argument("--saved", action="store_true", help="compare with the stored snapshots, not with past polls")
     for handler in (
         _failure_notices,
         _save_old_instances,

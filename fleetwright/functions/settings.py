@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import ColumnOrName, first_match
 
+# The two snapshot rates, which are always changed together.
+REBALANCE_RATE = "kv.snapshot_rebalance.max_rate"
+RECOVERY_RATE = "kv.snapshot_recovery.max_rate"
+RATE_VARIABLES = (REBALANCE_RATE, RECOVERY_RATE)
+
 _BYTE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
 _BYTE_SIZE = r"\A([0-9]{1,18}(?:\.[0-9]{1,6})?) (\w+)\z"
 

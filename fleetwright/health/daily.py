@@ -75,7 +75,7 @@ def resume_health_checks(feeds: Feeds, store: Store, workflow_id: str | None = N
     The verdict is null where a check does not apply to the cluster.
     """
     chosen = F.lit(True) if workflow_id is None else F.col("workflow_id") == workflow_id
-    states = state.save_replayed_state(store, feeds.check_attempts.where(chosen)).where(chosen)
+    states = state.load_state(store, feeds.check_attempts.where(chosen)).where(chosen)
     if feeds.scope:
         states = states.join(feeds.clusters, "cluster_tag", "left_semi")
     _finish_runs(feeds, store, states)

@@ -17,7 +17,7 @@ MAX_MESSAGE_CHARS = 3900
 REPORT_OUTBOX = "health_reports"
 NOTICE_OUTBOX = "failure_notices"
 
-# RFC 4180 quoting. A fixed line separator keeps carriage returns inside fields from being rewritten.
+# RFC 4180 quoting, with every default switched off that would alter spaces, carriage returns or NULs.
 FAILED_CHECKS_CSV = TableSpec(
     "exports/failed_checks",
     key=VERDICT_KEY,
@@ -25,6 +25,7 @@ FAILED_CHECKS_CSV = TableSpec(
     options={
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",

@@ -10,5 +10,6 @@ WITH ranked AS (
                 WHEN status = 'running' AND contains(running_status, 'retryable error') THEN 8
                 ELSE 9 END AS rung
     FROM {{current_changefeeds}})
-SELECT *, CASE WHEN rung <= 2 THEN 'PASS' WHEN rung = 3 THEN 'WARN' WHEN rung <= 8 THEN 'FAIL' ELSE 'ELSE' END AS verdict
+SELECT *, CASE WHEN rung <= 2 THEN 'PASS' WHEN rung = 3 THEN 'WARN' WHEN rung <= 8 THEN 'FAIL' ELSE 'ELSE' END
+       AS verdict
 FROM ranked

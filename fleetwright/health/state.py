@@ -50,13 +50,20 @@ def replay_attempts(check_attempts: DataFrame, max_retries: int = MAX_RETRIES) -
 
 
 def save_replayed_state(store: Store, check_attempts: DataFrame) -> DataFrame:
-    """Upsert the state that the attempts lead to, unless the stored one is newer; return the table."""
+    """Upsert the state that the attempts lead to, and return the whole table."""
+    table = store[STEP_STATE]
+    table.upsert(replay_attempts(check_attempts))
+    return table.read()
+
+
+def load_state(store: Store, check_attempts: DataFrame) -> DataFrame:
+    """The saved state, first brought up to date wherever the attempts have got further than it."""
     table = store[STEP_STATE]
     replayed = replay_attempts(check_attempts)
     if table.exists():
-        stored = table.read().select(*RUN, F.col("exec_time").alias("stored_time"))
-        is_stale = is_true(F.col("exec_time") < F.col("stored_time"))
-        replayed = replayed.join(stored, RUN, "left").where(~is_stale).drop("stored_time")
+        saved = table.read().select(*RUN, F.col("attempts_applied").alias("saved_attempts"))
+        is_further = F.col("attempts_applied") > F.coalesce("saved_attempts", F.lit(0))
+        replayed = replayed.join(saved, RUN, "left").where(is_further).drop("saved_attempts")
     table.upsert(replayed)
     return table.read()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import distinct_entries
@@ -65,7 +65,7 @@ def settings_drift(clusters: DataFrame) -> DataFrame:
     """
     variables = F.col("settings.variable")
 
-    def first_entry(name):
+    def first_entry(name: Column) -> Column:
         return F.struct(name, F.element_at("settings.setting_value", F.array_position(variables, name).cast("int")))
 
     readable = clusters.where(F.col("settings").isNotNull()).select(

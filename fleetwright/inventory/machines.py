@@ -87,6 +87,11 @@ def old_instances(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     return instances.join(saved_instance_ids(clusters), BY_INSTANCE, "left_semi")
 
 
+def staying_members(clusters: DataFrame, instances: DataFrame) -> DataFrame:
+    """The group members that their cluster has not saved for retirement."""
+    return group_members(instances).join(saved_instance_ids(clusters), BY_INSTANCE, "left_anti")
+
+
 def flag_old_nodes(clusters: DataFrame, instances: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``is_old`` to nodes: true on a machine saved for retirement, false on a new one."""
     old_ips = instance_ips(old_instances(clusters, instances)).withColumn("is_old", F.lit(True))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwright.functions.settings import RATE_VARIABLES
 from fleetwright.inventory import clusters, groups, jobs, machines, ranges
-from fleetwright.monitoring.rates import RATE_VARIABLES
 from fleetwright.sinks.tables import Store
 from fleetwright.sources import responses
 from fleetwright.sources.feeds import Feeds

@@ -14,10 +14,10 @@ from fleetwright.functions.columns import floor_div
 from fleetwright.functions.times import duration
 from fleetwright.inventory import machines
 from fleetwright.inventory.groups import node_counts
+from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, SQL_CONNECTIONS, samples_of
 from fleetwright.operators.intervals import interval_join
 from fleetwright.operators.joins import join_totals
-from fleetwright.plans.operations import with_cluster
 
 MAX_SNAPSHOTS_PER_SECOND = 0.75
 MAX_DRAINED_CONNECTIONS = 1
@@ -37,11 +37,6 @@ class NodeWait:
     calm_minutes: int
 
 
-def _staying_members(clusters: DataFrame, instances: DataFrame) -> DataFrame:
-    saved = machines.saved_instance_ids(clusters)
-    return machines.group_members(instances).join(saved, machines.BY_INSTANCE, "left_anti")
-
-
 def _takes_few_snapshots() -> Column:
     previous = F.lag("reading", 1, 0.0).over(Window.partitionBy("operation_id", "node_id").orderBy("minute"))
     return (F.col("reading") - previous) / 60 < MAX_SNAPSHOTS_PER_SECOND
@@ -51,8 +46,22 @@ def _has_no_clients() -> Column:
     return F.col("reading") <= MAX_DRAINED_CONNECTIONS
 
 
-HYDRATION = NodeWait("hydration", "hydration_from", APPLIED_SNAPSHOTS, _staying_members, _takes_few_snapshots, 2)
-DRAIN = NodeWait("drain", "drain_from", SQL_CONNECTIONS, machines.old_instances, _has_no_clients, 1)
+HYDRATION = NodeWait(
+    name="hydration",
+    start_column="hydration_from",
+    metric=APPLIED_SNAPSHOTS,
+    watched_instances=machines.staying_members,
+    is_calm=_takes_few_snapshots,
+    calm_minutes=2,
+)
+DRAIN = NodeWait(
+    name="drain",
+    start_column="drain_from",
+    metric=SQL_CONNECTIONS,
+    watched_instances=machines.old_instances,
+    is_calm=_has_no_clients,
+    calm_minutes=1,
+)
 
 
 def watched_nodes(wait: NodeWait, clusters: DataFrame, instances: DataFrame, nodes: DataFrame) -> DataFrame:

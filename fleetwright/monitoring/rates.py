@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.chat import chat_payload, field_section, text_section
 from fleetwright.functions.columns import first_match, floor_div, is_true
-from fleetwright.functions.settings import compare_settings, halved_rate, setting_number, setting_value
+from fleetwright.functions.settings import (
+    RATE_VARIABLES,
+    REBALANCE_RATE,
+    RECOVERY_RATE,
+    compare_settings,
+    halved_rate,
+    setting_number,
+    setting_value,
+)
 from fleetwright.functions.times import duration, from_epoch_seconds, instant
+from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.cpu import CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS, WINDOW_STEPS, step_means
 from fleetwright.monitoring.samples import CPU, distinct_means, samples_of
 from fleetwright.operators.intervals import interval_join
-from fleetwright.plans.operations import with_cluster
 from fleetwright.session import in_parallel
 from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
 
-# The two settings, which are always changed together, and the number at which halving stops.
-REBALANCE_RATE = "kv.snapshot_rebalance.max_rate"
-RECOVERY_RATE = "kv.snapshot_recovery.max_rate"
-RATE_VARIABLES = (REBALANCE_RATE, RECOVERY_RATE)
+# A rate whose number is this low is not halved again.
 RATE_FLOOR = 8
 
 CPU_WATCH = TableSpec("monitoring/cpu_watch", key=["operation_id"])
@@ -102,12 +107,11 @@ def run_cpu_watch(feeds: Feeds, store: Store) -> DataFrame:
     """The CPU watch for the clusters in scope: store its verdicts and new settings, and post its alerts."""
     watch = store[CPU_WATCH].replace(cpu_watch(feeds.operations, feeds.clusters, feeds.metric_samples))
     action = F.col("action")
+    headline = F.when(action == "alert_mismatch", _RATES_DIFFER).otherwise(_HIGH_CPU)
     alerts = (
         with_cluster(watch.where(action.contains("alert")), snapshot_rates(feeds.clusters))
         .withColumns({rate: F.coalesce("new_rate", rate) for rate in ("rebalance_rate", "recovery_rate")})
-        .select(
-            "operation_id", "cluster_tag", _alert(F.when(action == "alert_mismatch", _RATES_DIFFER).otherwise(_HIGH_CPU))
-        )
+        .select("operation_id", "cluster_tag", _alert(headline))
     )
     _record(store, watch, alerts)
     return watch

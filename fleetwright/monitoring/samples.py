@@ -41,4 +41,5 @@ def distinct_means(samples: DataFrame, *group: Column | str) -> DataFrame:
     bundles = distinct_values(samples, *group)
     count = F.sum(F.size("values"))
     total = F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value))
-    return bundles.groupBy(*bundles.columns[: len(group)]).agg(count.alias("sample_count"), (total / count).alias("mean"))
+    group_names = bundles.columns[: len(group)]
+    return bundles.groupBy(*group_names).agg(count.alias("sample_count"), (total / count).alias("mean"))

@@ -1,4 +1,5 @@
-WITH loads AS (SELECT cluster_tag, date_trunc('minute', ts) AS tick, avg(metric_value) AS y FROM {{cpu_samples}} GROUP BY ALL),
+WITH loads AS (SELECT cluster_tag, date_trunc('minute', ts) AS tick,
+    avg(metric_value) AS y FROM {{cpu_samples}} GROUP BY ALL),
 counters AS (
     SELECT cluster_tag, node_id, date_trunc('minute', ts) AS tick, arg_max(metric_value, ts) AS counter
     FROM {{finite_samples}} WHERE metric = 'range.snapshots.applied-initial' GROUP BY ALL),

@@ -71,8 +71,8 @@ def summarize_covering_intervals(
     for a point that nothing covers. Points equal in the ``identity`` columns are copies and count once.
     """
     tested = sum(F.col(label).isNotNull().cast("int") * 2**bit for bit, label in enumerate(labels))
-    tests = intervals.select("starts_at", "ends_at", *measures, tested.alias("_tested"), F.struct(*labels).alias("_labels"))
-    edges = _edges(tests, timeline)
+    tests = intervals.withColumns({"_tested": tested, "_labels": F.struct(*labels)})
+    edges = _edges(tests.select("starts_at", "ends_at", "_tested", "_labels", *measures), timeline)
     probes = _label_probes(_place(points, timeline), edges, labels)
     probes = probes.select(*identity, "_at", "_level", "_tested", "_labels").distinct()
     earlier, later = _sweeps(["_tested", "_labels"])
@@ -109,7 +109,8 @@ def summarize_covered_points(
     earlier, later = _sweeps(key)
     opens = F.col("_opens")
     covered = {
-        name: F.when(opens, fold(name).over(later)).otherwise(fold(name).over(earlier)) for name, fold in measures.items()
+        name: F.when(opens, fold(name).over(later)).otherwise(fold(name).over(earlier))
+        for name, fold in measures.items()
     }
     swept = edges.unionByName(probes, allowMissingColumns=True).withColumns(covered)
     return _total(intervals, swept.where(opens.isNotNull()), identity, measures)
@@ -184,7 +185,9 @@ def _sweeps(key: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     return rows_before(cell.orderBy("_at", is_point)), rows_before(cell.orderBy(F.desc("_at"), is_point.desc()))
 
 
-def _total(subjects: DataFrame, found: DataFrame, identity: Sequence[str], measures: Mapping[str, Aggregate]) -> DataFrame:
+def _total(
+    subjects: DataFrame, found: DataFrame, identity: Sequence[str], measures: Mapping[str, Aggregate]
+) -> DataFrame:
     """One row per subject, merging whatever the sweeps ``found`` for it."""
     parts = found.select(*identity, *measures).dropna(how="all", subset=list(measures))
     everything = subjects.select(*identity).unionByName(parts, allowMissingColumns=True)

@@ -33,8 +33,9 @@ def salted_join(
     renamed = {name: f"_fact_{name}" for name in key}
     salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(SALTS)))
     facts = facts.withColumnsRenamed(renamed)
+    each_salt = [F.expr(f"{salt} AS salt{salt}") for salt in range(salts)]
     # Unlike explode, unpivot multiplies the size estimate too, which keeps Spark's broadcast check honest.
-    copies = facts.unpivot(facts.columns, [F.expr(f"{salt} AS salt{salt}") for salt in range(salts)], "_copy", "_fact_salt")
+    copies = facts.unpivot(facts.columns, each_salt, "_copy", "_fact_salt")
     conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
     conditions.append(F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int") == F.col("_fact_salt"))
     if where is not None:

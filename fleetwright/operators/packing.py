@@ -100,7 +100,8 @@ def _page_parts(blocks: DataFrame) -> DataFrame:
     def parts(done: Column) -> Column:
         def part(first: Column, number: Column) -> Column:
             count = F.coalesce(F.get(done["cuts"], number + 1), done["index"]) - first
-            return F.struct(count.alias("line_count"), F.array_join(F.slice("lines", first + 1, count), "").alias("text"))
+            text = F.array_join(F.slice("lines", first + 1, count), "")
+            return F.struct(count.alias("line_count"), text.alias("text"))
 
         return F.transform(done["cuts"], part)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.errors import CheckFailed
 from fleetwright.functions.columns import distinct_entries, sorted_set
-from fleetwright.inventory.machines import BY_INSTANCE, group_members, saved_instance_ids
+from fleetwright.inventory.machines import BY_INSTANCE, staying_members
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -16,7 +16,7 @@ def membership_diff(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Per balancer, the staying members that it lacks and the machines that it should not hold."""
     balanced = _with_balancer(clusters)
     differences = (
-        _one_sided(_staying_members(balanced, instances), _held_ids(balanced))
+        _one_sided(_wanted_ids(balanced, instances), _held_ids(balanced))
         .groupBy("cluster_tag")
         .agg(
             sorted_set("instance_id", F.col("on_left")).alias("missing_ids"),
@@ -31,7 +31,7 @@ def membership_diff(clusters: DataFrame, instances: DataFrame) -> DataFrame:
 def refresh_plan(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Register the staying members that a balancer lacks; where there are any, remove all that it held."""
     balanced = _with_balancer(clusters).where(F.col("deployment_env") != "staging")
-    additions = _staying_members(balanced, instances).join(_held_ids(balanced), BY_INSTANCE, "left_anti")
+    additions = _wanted_ids(balanced, instances).join(_held_ids(balanced), BY_INSTANCE, "left_anti")
     removals = _held_ids(_changed(balanced, additions))
     return additions.withColumn("action", F.lit("register")).unionByName(
         removals.withColumn("action", F.lit("deregister"))
@@ -67,10 +67,9 @@ def _held_ids(clusters: DataFrame) -> DataFrame:
     return clusters.select("cluster_tag", held.alias("instance_id"))
 
 
-def _staying_members(clusters: DataFrame, instances: DataFrame) -> DataFrame:
-    members = group_members(instances).select(*BY_INSTANCE)
-    own = salted_join(members, clusters.select("cluster_tag"), ["cluster_tag"], ["instance_id"], "left_semi")
-    return own.join(saved_instance_ids(clusters), BY_INSTANCE, "left_anti")
+def _wanted_ids(clusters: DataFrame, instances: DataFrame) -> DataFrame:
+    staying = staying_members(clusters, instances).select(*BY_INSTANCE)
+    return salted_join(staying, clusters, ["cluster_tag"], ["instance_id"], "left_semi")
 
 
 def _one_sided(left: DataFrame, right: DataFrame) -> DataFrame:

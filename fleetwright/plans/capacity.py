@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetwright.functions.columns import first_match, floor_div, is_true, sorted_set
 from fleetwright.inventory.groups import ZONE_COUNT, ZONE_LETTERS, member_counts, node_counts
 from fleetwright.inventory.machines import group_members
+from fleetwright.inventory.operations import running, with_cluster
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.operators.ranking import batch_number, number_rows
-from fleetwright.plans.operations import running, with_cluster
 from fleetwright.plans.saved_instances import saved_lists
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec

@@ -13,9 +13,9 @@ from fleetwright.functions.columns import first_match, is_true
 from fleetwright.functions.times import instant
 from fleetwright.inventory import jobs
 from fleetwright.inventory.machines import flag_old_nodes, retiring_clusters
+from fleetwright.inventory.operations import running
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.ranking import number_rows
-from fleetwright.plans.operations import running
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 

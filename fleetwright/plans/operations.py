@@ -9,7 +9,8 @@ from fleetwright.functions.columns import floor_div
 from fleetwright.functions.names import stable_id
 from fleetwright.functions.strict_json import json_object
 from fleetwright.functions.times import epoch_micros, instant, local_log_time
-from fleetwright.operators.joins import join_totals, salted_join
+from fleetwright.inventory.operations import with_cluster
+from fleetwright.operators.joins import join_totals
 from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -20,17 +21,6 @@ CHANGE_LOG_OUTBOX = "change_log"
 _CLUSTER_COLUMNS = ["cluster_name", "deployment_env", "region"]
 
 
-def running(operations: DataFrame, *operation_types: str) -> DataFrame:
-    """The running operations, of the given types or of any."""
-    active = operations.where(F.col("status") == "running")
-    return active.where(F.col("operation_type").isin(*operation_types)) if operation_types else active
-
-
-def with_cluster(operations: DataFrame, cluster_facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join operations to a table with one row per cluster; by default those on unknown clusters drop out."""
-    return salted_join(operations, cluster_facts, ["cluster_tag"], ["operation_id"], how)
-
-
 def register_operations(
     store: Store,
     clusters: DataFrame,

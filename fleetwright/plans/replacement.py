@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from fleetwright.alerting.mute_rules import create_rules
 from fleetwright.inventory.jobs import current_jobs
+from fleetwright.inventory.operations import running, with_cluster
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait, wait_outcomes
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.plans import balancer, capacity, changefeeds, gates, retirement
-from fleetwright.plans.operations import post_change_log, running, with_cluster
+from fleetwright.plans.operations import post_change_log
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import sorted_set
 from fleetwright.inventory.machines import group_members
+from fleetwright.inventory.operations import running
 from fleetwright.operators.joins import join_totals, salted_join
-from fleetwright.plans.operations import running
 from fleetwright.sinks.tables import Store, Table, TableSpec
 
 SAVED_INSTANCES = TableSpec("plans/saved_instances", key=["cluster_tag"])

@@ -5,7 +5,8 @@ SELECT o.operation_id, o.cluster_tag, gates.first_failed_gate AS failed_gate, ca
 FROM operations o
 JOIN {{repave_pre_check}} gates USING (cluster_tag)
 LEFT JOIN (SELECT cluster_tag, count(*) AS n FROM {{balancer_refresh_plan}} GROUP BY ALL) balancer USING (cluster_tag)
-LEFT JOIN (SELECT cluster_tag, count(*) AS n FROM {{changefeed_coordinator_moves}} GROUP BY ALL) moves USING (cluster_tag)
+LEFT JOIN (SELECT cluster_tag, count(*) AS n FROM {{changefeed_coordinator_moves}} GROUP BY ALL) moves
+    USING (cluster_tag)
 LEFT JOIN (SELECT cluster_tag, count(*) AS n FROM {{retire_plan}} WHERE readiness = 'ready' GROUP BY ALL) retire
     USING (cluster_tag)
 LEFT JOIN (SELECT operation_id, count(*) AS n FROM {{changefeed_drift}} GROUP BY ALL) drifted USING (operation_id)

@@ -12,5 +12,6 @@ steps AS (
     FROM saved s LEFT JOIN instances i ON i.cluster_tag = s.cluster_tag AND i.instance_id = s.instance_id)
 SELECT cluster_tag, instance_id, step_no, step_name, (turn + 11) // 12 AS detach_batch, node_id,
        CASE WHEN NOT is_known THEN 'no_instance' WHEN step_no IN (2, 4) AND node_id IS NULL THEN 'no_node'
-            WHEN step_no IN (4, 5) AND cluster_tag IN {{unhealthy_clusters}} THEN 'blocked' ELSE 'ready' END AS readiness
+            WHEN step_no IN (4, 5) AND cluster_tag IN {{unhealthy_clusters}} THEN 'blocked' ELSE 'ready' END
+                AS readiness
 FROM steps

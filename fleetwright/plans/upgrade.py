@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from fleetwright.functions.columns import first_match
 from fleetwright.functions.hosts import architecture
 from fleetwright.inventory.machines import with_machine
+from fleetwright.inventory.operations import running, with_cluster
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.ranking import number_rows
 from fleetwright.plans.capacity import min_capacity_plan
-from fleetwright.plans.operations import running, with_cluster
 from fleetwright.session import in_parallel
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
@@ -29,7 +29,8 @@ def upgrade_plan(operations: DataFrame, clusters: DataFrame, instances: DataFram
     affected = salted_join(nodes, upgrades, ["cluster_tag"], ["node_id"], "left_semi")
     placed = with_machine(affected, instances).select("cluster_tag", "node_id", "instance_id", "instance_type")
     build = architecture("instance_type", unknown="linux-arm64")
-    return salted_join(number_rows(placed, ["cluster_tag"], ["node_id"]), upgrades, ["cluster_tag"], ["node_id"]).select(
+    turns = number_rows(placed, ["cluster_tag"], ["node_id"])
+    return salted_join(turns, upgrades, ["cluster_tag"], ["node_id"]).select(
         "operation_id",
         "node_id",
         "cluster_tag",
@@ -45,7 +46,7 @@ def upgrade_plan(operations: DataFrame, clusters: DataFrame, instances: DataFram
 def node_steps(plan: DataFrame) -> DataFrame:
     """The ordered steps of every node in an upgrade plan. A node without a machine holds up no other."""
     readiness = first_match(
-        ((F.col("step_name") == "lower_minimum"), F.when(F.col("lowers_min"), "ready").otherwise("not_needed")),
+        (F.col("step_name") == "lower_minimum", F.when(F.col("lowers_min"), "ready").otherwise("not_needed")),
         (F.col("instance_id").isNull(), "no_instance"),
         otherwise="ready",
     )

@@ -1,6 +1,6 @@
 """Finding a role's client certificate in the secret listings, by its tags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import distinct_entries, is_true
@@ -20,10 +20,10 @@ ARN_SUFFIX_LENGTH = 7
 def certificates(api_pages: DataFrame, link_format: str = LINK_FORMAT) -> DataFrame:
     """Per role key: how many certificates that are not deprecated carry its tags, and the first one's link."""
 
-    def each_value(key: str):
+    def each_value(key: str) -> Column:
         return F.explode(distinct_entries(tag_values("tags", key)))
 
-    def without_last(text: str, count: int):
+    def without_last(text: str, count: int) -> Column:
         return F.left(text, F.length(text) - count)
 
     tagged = (

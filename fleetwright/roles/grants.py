@@ -98,10 +98,7 @@ def requested_privileges(role_files: DataFrame) -> DataFrame:
 
 
 def grant_statements(roles: DataFrame) -> DataFrame:
-    """The numbered SQL statements that create each role and grant its type's privileges.
-
-    They are to be run in order in a session on ``database_name``.
-    """
+    """The numbered SQL statements that create each role and grant its type's privileges."""
     role, database = quote_identifier("role_name"), quote_identifier("database_name")
     templates = first_match(
         *[(F.col("role_type") == name, F.lit(_templates(name, scopes))) for name, scopes in PRIVILEGES.items()]
@@ -135,8 +132,8 @@ def _templates(role_type: str, scopes: Mapping[str, tuple[str, ...]]) -> list[st
         if scope == "database":
             statements.append(f"{grant} DATABASE %2$s TO %1$s;")
         elif scope == "tables":
-            statements.append(f"{grant} TABLE * TO %1$s;")
+            statements.append(f"USE %2$s; {grant} TABLE * TO %1$s;")
         else:
             objects = scope.removeprefix("default_").upper()
-            statements.append(f"ALTER DEFAULT PRIVILEGES FOR ALL ROLES {grant} {objects} TO %1$s;")
+            statements.append(f"USE %2$s; ALTER DEFAULT PRIVILEGES FOR ALL ROLES {grant} {objects} TO %1$s;")
     return statements

@@ -1,7 +1,8 @@
 WITH secrets AS (
     SELECT account_name, region, page_id, place, entry ->> 'ARN' AS arn,
            list_transform(json_extract(entry, '$.Tags[*]'),
-                          lambda t: [t ->> 'Key', if(json_type(t, '$.Value') = 'VARCHAR', t ->> '$.Value', NULL)]) AS tags
+                          lambda t: [t ->> 'Key', if(json_type(t, '$.Value') = 'VARCHAR', t ->> '$.Value', NULL)])
+                              AS tags
     FROM {{page_entries}}
     WHERE endpoint = 'secrets' AND json_type(entry, '$.ARN') = 'VARCHAR'
       AND NOT starts_with(coalesce(entry ->> 'Description', ''), 'DEPRECATED')),
@@ -15,5 +16,6 @@ matches AS (
                                  ['environment', deployment_env], ['client', role_name]])
     GROUP BY ALL)
 SELECT bucket_name, object_key, role_name, match_count, left(first_arn, -7) AS secret_name,
-       'https://' || region || '.console.example/secret?name=' || secret_name || '&region=' || region AS certificate_path
+       'https://' || region || '.console.example/secret?name=' || secret_name || '&region=' || region
+           AS certificate_path
 FROM matches

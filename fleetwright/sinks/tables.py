@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwright.folders import Folder
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import scratch_folder
-from fleetwright.sinks.folders import Folder
 
 # An upsert writes only its own rows; after this many of them the table is written out whole again.
 MAX_PENDING_UPSERTS = 16

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.sinks.folders import Folder
+from fleetwright.folders import Folder
 from fleetwright.sources.schemas import FEED_SCHEMAS
 
 AS_OF_SETTING = "spark.fleetwright.asOf"

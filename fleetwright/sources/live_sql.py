@@ -22,16 +22,18 @@ from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.session import in_parallel
 from fleetwright.sinks.tables import Store, TableSpec
 
-AS_OF_CLAUSE = "AS OF SYSTEM TIME '{as_of}'"
+PAST_RELATION = "{relation} AS OF SYSTEM TIME '{as_of}'"
 BATCH_ROWS = 5000
-TASKS_PER_CORE = 2
+
+Connect = Callable[[dict[str, Any]], Any]
 
 
 class LiveTable(NamedTuple):
-    """A table or view that every cluster has, with the DDL of the columns to read from it."""
+    """A table or view that every cluster has: the DDL of the columns to read, and a whole-number one to split by."""
 
     relation: str
     columns: str
+    split_by: str | None = None
 
 
 LIVE_TABLES = {
@@ -39,86 +41,91 @@ LIVE_TABLES = {
         "jobs",
         """job_id bigint, job_type string, status string, running_status string, error string, description string,
            high_water_timestamp decimal(38,10), finished timestamp_ntz, coordinator_id bigint""",
+        split_by="job_id",
     ),
     "nodes": LiveTable(
         "node_status",
         """node_id bigint, address string, locality string, server_version string, build_tag string,
            started_at timestamp_ntz, updated_at timestamp_ntz""",
+        split_by="node_id",
     ),
     "settings": LiveTable("cluster_settings", "variable string, setting_value string, setting_type string"),
     "schedules": LiveTable("schedules", "label string, schedule_status string"),
 }
 
 
-def landed_table(name: str, as_of: datetime) -> TableSpec:
+def landed_table(name: str, as_of: datetime, *partition_by: str) -> TableSpec:
     """Where the snapshot taken at ``as_of`` keeps the live table ``name``, or its ``unreachable`` clusters."""
-    return TableSpec(f"live/{as_of:%Y%m%dT%H%M%S}/{name}")
+    return TableSpec(f"live/{as_of:%Y%m%dT%H%M%S}/{name}", partition_by=partition_by)
 
 
 def snapshot_databases(
     store: Store,
     clusters: DataFrame,
-    connect: Callable[[dict[str, Any]], Any],
+    connect: Connect,
     as_of: datetime,
     tables: Mapping[str, LiveTable] = LIVE_TABLES,
-    as_of_clause: str = AS_OF_CLAUSE,
+    past_relation: str = PAST_RELATION,
 ) -> DataFrame:
     """Land the live tables of all clusters; return per cluster its row counts, or why it was unreachable.
 
     ``connect`` is called on the executors with a row of ``clusters`` as a dict, and returns a DB-API
-    connection; it is where host names, credentials and timeouts belong. Every statement ends in
-    ``as_of_clause``, so all tables, and a task that is retried, see the same instant. A cluster
-    that fails part-way lands no rows at all.
+    connection; it is where host names, credentials and timeouts belong. A large cluster may have a
+    ``part_count`` above 1, and is then read over that many connections, each with its ``part_no``.
+
+    ``past_relation`` is how the database names a table as it was at ``as_of``, so that all tables,
+    parts and retried tasks see the same instant. A cluster that fails part-way lands no rows at all.
     """
-    suffix = as_of_clause.format(as_of=as_of.isoformat(sep=" "))
-    statements = {
-        name: f"SELECT {', '.join(StructType.fromDDL(table.columns).names)} FROM {table.relation} {suffix}"
-        for name, table in tables.items()
-    }
-    spread = clusters.repartition(store.spark.sparkContext.defaultParallelism * TASKS_PER_CORE, "cluster_tag")
-    fetched = store[landed_table("fetched", as_of)].replace(
-        spread.mapInArrow(_fetcher(connect, statements), "cluster_tag string, source string, record string")
+    if "part_count" not in clusters.columns:
+        clusters = clusters.withColumn("part_count", F.lit(1))
+    parts = clusters.withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)))
+    # The rows are tiny but each is much work, so their number of tasks is not left to adaptive execution.
+    spread = parts.repartition(store.spark.sparkContext.defaultParallelism, "cluster_tag", "part_no")
+    fetch = _fetcher(connect, tables, partial(past_relation.format, as_of=as_of.isoformat(sep=" ")))
+    fetched = store[landed_table("fetched", as_of, "source")].replace(
+        spread.mapInArrow(fetch, "cluster_tag string, record string, source string")
     )
-    failures = fetched.where(F.col("source").isNull()).select("cluster_tag", F.col("record").alias("error"))
-    records = salted_join(fetched, failures, ["cluster_tag"], ["record"], "left_anti")
+    failures = fetched.where(F.col("source").isNull()).groupBy("cluster_tag").agg(F.min("record").alias("error"))
+    unreachable = store[landed_table("unreachable", as_of)].replace(failures)
 
-    def land(name: str) -> None:
+    def land(name: str) -> DataFrame:
+        records = salted_join(fetched.where(F.col("source") == name), unreachable, ["cluster_tag"], ["record"], "anti")
         parsed = F.from_json("record", tables[name].columns, {"mode": "FAILFAST"})
-        rows = records.where(F.col("source") == name).select("cluster_tag", F.inline(F.array(parsed)))
-        store[landed_table(name, as_of)].replace(rows)
+        landed = store[landed_table(name, as_of)].replace(records.select("cluster_tag", F.inline(F.array(parsed))))
+        return landed.groupBy("cluster_tag").agg(F.count("*").alias(f"{name}_rows"))
 
-    in_parallel(
-        store.spark,
-        lambda: store[landed_table("unreachable", as_of)].replace(failures),
-        *[partial(land, name) for name in tables],
-    )
-    counts = records.groupBy("cluster_tag").agg(
-        *[F.count_if(F.col("source") == name).alias(f"{name}_rows") for name in tables]
-    )
-    return join_totals(clusters.select("cluster_tag"), "cluster_tag", failures, counts).withColumns(
+    counts = in_parallel(store.spark, *[partial(land, name) for name in tables])
+    return join_totals(clusters.select("cluster_tag"), "cluster_tag", unreachable, *counts).withColumns(
         {"as_of": instant(as_of), "reachable": F.col("error").isNull()}
     )
 
 
-def _fetcher(connect: Callable[[dict[str, Any]], Any], statements: Mapping[str, str]) -> Callable:
-    """The task that turns clusters into JSON records; a failure becomes a record without a source."""
+def _fetcher(connect: Connect, tables: Mapping[str, LiveTable], name_past: Callable[..., str]) -> Callable:
+    """The task that turns parts of clusters into JSON records; a failure becomes a record without a source."""
+    selects = {
+        name: (
+            f"SELECT {', '.join(StructType.fromDDL(table.columns).names)} FROM {name_past(relation=table.relation)}",
+            table.split_by or "0",
+        )
+        for name, table in tables.items()
+    }
 
-    def records_of(cluster: dict[str, Any]) -> Iterator[tuple]:
+    def records_of(part: dict[str, Any]) -> Iterator[tuple]:
+        encode = json.JSONEncoder(default=str).encode
         try:
-            with closing(connect(cluster)) as connection, closing(connection.cursor()) as cursor:
-                for source, statement in statements.items():
-                    cursor.execute(statement)
+            with closing(connect(part)) as connection, closing(connection.cursor()) as cursor:
+                for source, (select, split_by) in selects.items():
+                    cursor.execute(f"{select} WHERE abs({split_by} % {part['part_count']}) = {part['part_no']}")
                     names = [column[0] for column in cursor.description]
                     while rows := cursor.fetchmany(BATCH_ROWS):
-                        for row in rows:
-                            yield cluster["cluster_tag"], source, json.dumps(dict(zip(names, row)), default=str)
+                        yield from ((part["cluster_tag"], encode(dict(zip(names, row))), source) for row in rows)
         except Exception as error:
-            yield cluster["cluster_tag"], None, f"{type(error).__name__}: {error}"
+            yield part["cluster_tag"], f"{type(error).__name__}: {error}", None
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for cluster in batch.to_pylist() for record in records_of(cluster))
+        records = (record for batch in batches for part in batch.to_pylist() for record in records_of(part))
         while chunk := list(islice(records, BATCH_ROWS)):
             columns = [pa.array(column, pa.string()) for column in zip(*chunk)]
-            yield pa.record_batch(columns, ["cluster_tag", "source", "record"])
+            yield pa.record_batch(columns, ["cluster_tag", "record", "source"])
 
     return fetch

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import from_epoch_micros
+
 
 def read_role_folder(
     spark: SparkSession,
@@ -16,22 +18,21 @@ def read_role_folder(
 ) -> DataFrame:
     """Read one bucket's files, each named by its object key, in the shape of the ``role_files`` feed.
 
-    Contents are kept byte for byte. As everywhere in Spark, files without any content and files
-    whose names start with a dot or an underscore are passed over.
+    Contents are kept byte for byte, and are null if they are not UTF-8. As everywhere in Spark, files
+    whose names start with a dot or an underscore count as hidden.
     """
-    # The name arrives percent-encoded, but unlike in a query string a plus sign is not a space.
-    object_key = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.lit(bucket_name).alias("bucket_name"),
-            object_key.alias("object_key"),
-            F.lit(deployment_env).alias("deployment_env"),
-            F.lit(region).alias("region"),
-            F.lit(account_name).alias("account_name"),
-            F.lit(is_service).alias("is_service"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-            F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("modified_at"),
-        )
+    files = spark.read.format("binaryFile").load(path)
+    contents = files.select(F.col("_metadata.file_name").alias("name"), "content", "modificationTime")
+    # Spark lists empty files but gives no row for them, so the names come from its listing.
+    names = spark.createDataFrame([(uri.rpartition("/")[2],) for uri in files.inputFiles()], "name string")
+    return names.join(contents, "name", "left").select(
+        F.lit(bucket_name).alias("bucket_name"),
+        # Names are percent-encoded, but unlike in a query string a plus sign is not a space.
+        F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))).alias("object_key"),
+        F.lit(deployment_env).alias("deployment_env"),
+        F.lit(region).alias("region"),
+        F.lit(account_name).alias("account_name"),
+        F.lit(is_service).alias("is_service"),
+        F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit(""))).alias("content"),
+        from_epoch_micros(F.unix_micros("modificationTime")).alias("modified_at"),
     )

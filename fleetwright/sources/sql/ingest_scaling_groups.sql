@@ -7,7 +7,8 @@ numbered AS (
     SELECT *, members[member_no] AS m
     FROM (SELECT *, unnest(range(least(len(members), 1), len(members) + 1))::INT AS member_no FROM newest))
 SELECT account_name, region, group_name, member_no,
-       if(json_type(entry, '$.DesiredCapacity') LIKE '%INT', try_cast(entry ->> '$.DesiredCapacity' AS INT), NULL) AS desired_capacity,
+       if(json_type(entry, '$.DesiredCapacity') LIKE '%INT', try_cast(entry ->> '$.DesiredCapacity' AS INT), NULL)
+           AS desired_capacity,
        if(json_type(m, '$.InstanceId') = 'VARCHAR', m ->> '$.InstanceId', NULL) AS instance_id,
        if(json_type(m, '$.LifecycleState') = 'VARCHAR', m ->> '$.LifecycleState', NULL) AS lifecycle_state,
        if(json_type(m, '$.HealthStatus') = 'VARCHAR', m ->> '$.HealthStatus', NULL) AS health_status,

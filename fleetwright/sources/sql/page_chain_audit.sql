@@ -1,5 +1,6 @@
 WITH RECURSIVE pages AS MATERIALIZED (
-    SELECT crawl_id, page_token, if(json_type(doc, '$.NextToken') = 'VARCHAR', doc ->> '$.NextToken', NULL) AS next_token
+    SELECT crawl_id, page_token,
+           if(json_type(doc, '$.NextToken') = 'VARCHAR', doc ->> '$.NextToken', NULL) AS next_token
     FROM {{usable_pages}}
     QUALIFY row_number() OVER (PARTITION BY crawl_id, page_token ORDER BY page_id DESC) = 1),
 visited AS (

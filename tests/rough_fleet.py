@@ -9,13 +9,15 @@ import json
 import random
 from decimal import Decimal
 
+from fleetwright.functions.settings import RATE_VARIABLES
 from fleetwright.health.state import STEPS
-from fleetwright.monitoring.rates import RATE_VARIABLES
 from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, CPU, SQL_CONNECTIONS
 from fleetwright.sources.responses import STORE_METRICS
 from tests.support import at, nanos
 
-NAMES = ["hot", "test", "order_ledger", "billing_flow_x ", "Ünï😀", "long_" * 7 + "a", "long_" * 7 + "b", *"abcdefghijklm"]
+NAMES = [
+    "hot", "test", "order_ledger", "billing_flow_x ", "Ünï😀", "long_" * 7 + "a", "long_" * 7 + "b", *"abcdefghijklm"
+]
 TAGS = [f"{name}_prod" for name in NAMES]
 REGIONS = ["us-west-2", "us-west-2", "us-west-2", "eu-west-1", "ap-south-1"]
 IPS = [f"10.0.0.{number}" for number in range(5)]
@@ -81,7 +83,9 @@ def _cluster(dice, name, instances):
     own = [row["instance_id"] for row in instances if row["cluster_tag"] == f"{name}_prod"] + ["i-0", "i-gone"]
     rate = dice.choice(RATES)
     rates = [dict(variable=variable, setting_value=dice.of(rate, rate, rate, "32 MiB")) for variable in RATE_VARIABLES]
-    others = dice.several(lambda: dice.record(variable=dice.of("x", "y", *RATE_VARIABLES), setting_value=dice.of("1", "")))
+    others = dice.several(
+        lambda: dice.record(variable=dice.of("x", "y", *RATE_VARIABLES), setting_value=dice.of("1", ""))
+    )
     return dict(
         cluster_tag=f"{name}_prod",
         cluster_name=name,
@@ -96,7 +100,9 @@ def _cluster(dice, name, instances):
         ),
         raw_config_sql=dice.of(None, "", "a,\n\tnum_replicas = 5", "num_replicas=5", 'num_replicas = 51 "\\'),
         settings=dice.maybe(rates[: dice.of(1, 2, 2, 2)] + (others or [])),
-        schedules=dice.several(lambda: dice.record(label="backup_schedule", schedule_status=dice.of("ACTIVE", "ACTIVE", "x"))),
+        schedules=dice.several(
+            lambda: dice.record(label="backup_schedule", schedule_status=dice.of("ACTIVE", "ACTIVE", "x"))
+        ),
         protected_ts=dice.several(
             lambda: dice.record(ts_nanos=nanos(dice.of(-90_000, -90_000.5, 60)) - Decimal(dice.of("0", "1e-9")))
         ),
@@ -147,7 +153,9 @@ def _node(dice):
         build_tag=dice.of(*["v23.1.11"] * 12, "v23.1", "v24", ""),
         updated_at=at(dice.seconds(-28, -8, 10) + dice.of(0, 0, 0, 60)),
         stores=dice.several(lambda: dice.record(replicas=5, unavailable=dice.of(*[0] * 12, 1), applied_snapshots=2)),
-        crontab=dice.maybe("\n".join(dice.choices(["* a", "* a \t\r", "# b", " # b", "", " ", "* c", "run.sh"], k=3)), 0.3),
+        crontab=dice.maybe(
+            "\n".join(dice.choices(["* a", "* a \t\r", "# b", " # b", "", " ", "* c", "run.sh"], k=3)), 0.3
+        ),
         script_files=dice.several(lambda: dice.of("run.sh", "a.shx", "b.SH", "key.pem")),
     )
 
@@ -190,7 +198,9 @@ def _poll(dice):
         status=dice.choice(statuses),
         running_status=dice.of(None, "ok", "a retryable error"),
         description=dice.of(None, "x", "WITH initial_scan = 'only'"),
-        high_water_timestamp=dice.maybe(nanos(dice.of(0, time) - dice.of(0, 300, 301, 1799.5, 1799.500001, 9000, 9000)), 0.2),
+        high_water_timestamp=dice.maybe(
+            nanos(dice.of(0, time) - dice.of(0, 300, 301, 1799.5, 1799.500001, 9000, 9000)), 0.2
+        ),
         finished=dice.maybe(at(dice.of(-12 * HOUR, -12 * HOUR + 1, -20 * HOUR, 259_200, 259_201, -0.5)), 0.7),
     )
 
@@ -227,7 +237,9 @@ def _attempt(dice):
 
 
 def _alert(dice, number):
-    labels = dice.record(cluster_tag=dice.tag(), region="r", description=dice.of("down", "down ", "Down"), severity="high")
+    labels = dice.record(
+        cluster_tag=dice.tag(), region="r", description=dice.of("down", "down ", "Down"), severity="high"
+    )
     time = dice.of(dice.seconds(-2400, 0, 30), dice.seconds(-14 * 24 * HOUR, 0, HOUR))
     return dict(alert_id=number, fired_at=at(time), **labels)
 
@@ -235,7 +247,11 @@ def _alert(dice, number):
 def _rule(dice, number):
     def matcher():
         label, value = dice.of(
-            *[("cluster", dice.tag())] * 4, ("Description", "down"), ("region", "r"), ("severity", "high"), ("team", "x")
+            *[("cluster", dice.tag())] * 4,
+            ("Description", "down"),
+            ("region", "r"),
+            ("severity", "high"),
+            ("team", "x"),
         )
         return dice.record(label=label, match_type=dice.of(*["EXACT"] * 12, "REGEX"), label_value=value)
 
@@ -252,7 +268,9 @@ def _rule(dice, number):
 
 def _role_file(dice):
     def line():
-        parts = [dice.of("readonly", "readonly", "app", "dba", "ui", "Mode", ""), dice.of("d", "d", "e"), _role_name(dice)]
+        parts = [
+            dice.of("readonly", "readonly", "app", "dba", "ui", "Mode", ""), dice.of("d", "d", "e"), _role_name(dice)
+        ]
         return dice.of(*[":".join(parts)] * 8, "", "# note", "a:b", "a:b:c:d")
 
     is_service = dice.of(True, False)
@@ -292,13 +310,20 @@ def _bodies(dice):
             "LifecycleState": "InService",
             "State": {"Name": dice.of("running", "shutting-down", "terminated")},
             "Placement": {"AvailabilityZone": "z"},
-            "LaunchTime": dice.of("2025-03-09T02:30:00Z", "2025-03-01T00:00:00.25+02:00", "2025-02-30T00:00:00Z", "2025"),
+            "LaunchTime": dice.of(
+                "2025-03-09T02:30:00Z", "2025-03-01T00:00:00.25+02:00", "2025-02-30T00:00:00Z", "2025"
+            ),
             "Tags": tags(team="x", db_cluster_name=dice.tag()) + tags(db_cluster_name="second"),
         }
 
     def group():
         name = dice.choice(NAMES) + dice.of("_prod-g", "_prod-g", "_prod-x_prod-y", "")
-        return {"AutoScalingGroupName": name, "DesiredCapacity": 3, "Instances": some(machine), "Tags": tags(db_cluster_name="")}
+        return {
+            "AutoScalingGroupName": name,
+            "DesiredCapacity": 3,
+            "Instances": some(machine),
+            "Tags": tags(db_cluster_name=""),
+        }
 
     def volume():
         return {
@@ -339,7 +364,9 @@ def _bodies(dice):
         return {"ActivityId": dice.of(*"ab"), "StatusCode": dice.of(*["Successful"] * 6, "Failed", "InProgress")}
 
     times = ["2025-03-14T12:00:00Z", "2025-03-09T02:30:00Z", "2025-03-14T12:00:00.1Z", "2025-13-01T00:00:00Z", "soon"]
-    rule = {"name": "n", "comment": "c", "label_matchers": some(dict), "starts_at": times[1], "ends_at": dice.choice(times)}
+    rule = {
+        "name": "n", "comment": "c", "label_matchers": some(dict), "starts_at": times[1], "ends_at": dice.choice(times)
+    }
     return {
         "scaling_groups": lambda: {"AutoScalingGroups": some(group)},
         "instances": lambda: {"Reservations": some(lambda: {"Instances": some(machine)})},
@@ -347,7 +374,9 @@ def _bodies(dice):
         "secrets": lambda: {"SecretList": some(secret)},
         "nodes": lambda: {"nodes": some(node)},
         "node_detail": lambda: {"desc": {"nodeId": dice.randrange(4)}, "storeStatuses": some(store)},
-        "balancer_health": lambda: {"InstanceStates": some(lambda: {"InstanceId": dice.of(*"abc"), "State": dice.of(*"xy")})},
+        "balancer_health": lambda: {
+            "InstanceStates": some(lambda: {"InstanceId": dice.of(*"abc"), "State": dice.of(*"xy")})
+        },
         "activities": lambda: {"Activities": some(activity)},
         "metric_query": lambda: {"status": dice.of("success", "success", "error"), "data": {"result": some(series)}},
         "mute_rule": lambda: {"muting_rule": rule},
@@ -361,7 +390,9 @@ def _damaged(dice, value):
     if isinstance(value, list):
         return [_damaged(dice, element) for element in value]
     if isinstance(value, dict):
-        return {(key.swapcase() if dice.random() < 0.03 else key): _damaged(dice, field) for key, field in value.items()}
+        return {
+            (key.swapcase() if dice.random() < 0.03 else key): _damaged(dice, field) for key, field in value.items()
+        }
     return value
 
 
@@ -378,7 +409,9 @@ def _page(dice, number):
         fetched_at=at(dice.seconds(-100, 0, 25)),
         page_token=dice.of(None, "", "t", "u"),
         http_status=dice.of(*[200] * 15, 404, 500, None),
-        body=dice.of(*[body] * 40, f" {body}\n", None, "", "<html>", body[:-1], body + body, body + "]", f"[{body}]", "{'a': 1}"),
+        body=dice.of(
+            *[body] * 40, f" {body}\n", None, "", "<html>", body[:-1], body + body, body + "]", f"[{body}]", "{'a': 1}"
+        ),
     )
 
 
@@ -387,6 +420,12 @@ def _long_listing(dice):
     tokens = [None, *[f"p{number}" for number in range(1, 300)]]
     links = [*zip(tokens, [*tokens[1:], dice.choice(tokens[1:])]), ("stray", "p5")]
     return [
-        dict(page_id=10_000 + place, crawl_id=999, endpoint="volumes", page_token=token, body=json.dumps({"NextToken": after}))
+        dict(
+            page_id=10_000 + place,
+            crawl_id=999,
+            endpoint="volumes",
+            page_token=token,
+            body=json.dumps({"NextToken": after}),
+        )
         for place, (token, after) in enumerate(links)
     ]

@@ -1,8 +1,10 @@
 """Building small feeds and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -43,11 +45,20 @@ DEFAULTS = {
         updated_at=AS_OF,
     ),
     "metric_samples": dict(
-        cluster_tag="a_prod", node_id=1, metric="sys_cpu_combined_percent_normalized", scrape_job="db", received_at=AS_OF
+        cluster_tag="a_prod",
+        node_id=1,
+        metric="sys_cpu_combined_percent_normalized",
+        scrape_job="db",
+        received_at=AS_OF,
     ),
     "job_polls": dict(cluster_tag="a_prod", job_id=1, polled_at=AS_OF, job_type="CHANGEFEED", status="running"),
     "operations": dict(
-        operation_id="op", cluster_tag="a_prod", operation_type="repave", status="running", created_at=AS_OF, timeout_mins=5
+        operation_id="op",
+        cluster_tag="a_prod",
+        operation_type="repave",
+        status="running",
+        created_at=AS_OF,
+        timeout_mins=5,
     ),
     "check_attempts": dict(
         workflow_id="run", cluster_tag="a_prod", check_type="ptr_health_check", exec_time=AS_OF, step_status="Success"
@@ -97,7 +108,8 @@ def land(folder: Path, feed: str, rows: list[dict]) -> None:
     """Add one more file to a feed that arrives as a folder of files."""
     target = folder / f"{feed}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(feed, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(_arrow(feed, rows), target / "_arriving")
+    (target / "_arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -114,6 +126,13 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan of a result."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare two collections of tuples, ignoring order and the last digits of floating-point numbers."""
     actual, expected = _sorted(actual), _sorted(expected)

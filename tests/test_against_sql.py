@@ -1,10 +1,12 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+import re
+
 import pytest
 
 from fleetwright.catalog import QUERIES
 from fleetwright.sql import has_sql, load_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATED = [name for name in QUERIES if has_sql(name)]
 
@@ -17,4 +19,6 @@ def test_on_the_sample_fleet(spark, data_root, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_a_rough_fleet_spread_over_many_tasks(spark, rough_dir, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, rough_dir), load_sql(name), rough_dir)
+    result = QUERIES[name](spark, rough_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", physical_plan(result))
+    assert_matches_sql(result, load_sql(name), rough_dir)
