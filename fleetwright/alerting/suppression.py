@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import instant
+from fleetwright.inventory.operations import completed_at
 from fleetwright.operators.intervals import Timeline, summarize_covered_points, summarize_covering_intervals
 
 # The alert column that each matcher label refers to.
@@ -73,7 +74,7 @@ def maintenance_leaks(operations: DataFrame, alerts: DataFrame, mute_rules: Data
         "operation_id",
         "cluster_tag",
         F.col("created_at").alias("starts_at"),
-        F.coalesce(F.when(F.col("status") == "completed", F.col("updated_at")), instant(as_of)).alias("ends_at"),
+        F.coalesce(completed_at(), instant(as_of)).alias("ends_at"),
     )
     measures = {"alert_count": F.sum, "muted_count": F.sum, "leaked_count": F.sum, "first_leak_at": F.min}
     identity = ["operation_id", "cluster_tag"]

@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -224,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetwright", description=__doc__)
     parser.add_argument("--feeds", required=True, help="folder that holds <feed>.parquet for each feed")
     parser.add_argument("--store", required=True, help="folder for tables, outboxes and stream checkpoints")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="when the snapshots were taken, in UTC")
+    parser.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the snapshots' instant, in UTC")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -286,6 +287,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fleetwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     scope = {name: getattr(args, name, None) for name in (*SCOPE_OPTIONS.values(), "bucket_name", "account_name")}
     try:

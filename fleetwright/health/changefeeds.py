@@ -45,3 +45,23 @@ def job_verdicts(job_polls: DataFrame, as_of: datetime) -> DataFrame:
     return changefeeds.select(
         "cluster_tag", "job_id", "status", "latency", rung.alias("rung"), job_verdict(as_of).alias("verdict")
     )
+
+
+def findings(job_polls: DataFrame, as_of: datetime) -> DataFrame:
+    """The changefeeds that did not pass, with all that their last poll says about why."""
+    return (
+        current_jobs(job_polls, as_of)
+        .withColumn("verdict", job_verdict(as_of))
+        .where(is_changefeed() & (F.col("verdict") != "PASS"))
+        .select(
+            "cluster_tag",
+            "job_id",
+            "verdict",
+            "status",
+            "latency",
+            "is_initial_scan_only",
+            "finished_ago_seconds",
+            "running_status",
+            "error",
+        )
+    )

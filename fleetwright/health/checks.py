@@ -15,9 +15,9 @@ from fleetwright.functions.columns import distinct_entries, first_match, sorted_
 from fleetwright.functions.hosts import architecture, tag_version
 from fleetwright.functions.times import instant, nanos_to_seconds, rounded_seconds
 from fleetwright.health.changefeeds import job_verdict
-from fleetwright.inventory import jobs, machines
+from fleetwright.inventory import jobs, machines, volumes
 from fleetwright.inventory.groups import ZONE_LETTERS, node_counts
-from fleetwright.operators.joins import join_totals, salted_join
+from fleetwright.operators.joins import join_totals
 from fleetwright.operators.latest import earliest_by_key
 
 # The fleet runs in two regions; a cluster outside the first is judged by the zones of the second.
@@ -208,28 +208,20 @@ def check_scaling_group(clusters: DataFrame, instances: DataFrame) -> DataFrame:
 
 
 def check_volumes(
-    clusters: DataFrame, instances: DataFrame, types: Sequence[str] = machines.DATA_VOLUME_TYPES
+    clusters: DataFrame, instances: DataFrame, types: Sequence[str] = volumes.DATA_VOLUME_TYPES
 ) -> DataFrame:
     """Fail where a member's data volume differs from the cluster's first one in size or speed.
 
     Clusters without data volumes get no row.
     """
-    volumes = (
-        machines.group_members(instances)
-        .select("cluster_tag", "instance_id", F.posexplode("volumes").alias("place", "volume"))
-        .select("cluster_tag", "instance_id", "place", "volume.*")
-        .where(machines.is_data_volume(types))
-        .select("cluster_tag", "instance_id", "place", F.struct("size_gib", "iops", "throughput").alias("spec"))
-    )
-    firsts = volumes.groupBy("cluster_tag").agg(
-        F.count("*").alias("volume_count"), F.min(F.struct("instance_id", "place", "spec")).alias("first")
-    )
+    found = volumes.data_volumes(instances, types)
+    firsts = volumes.first_volumes(found).join(clusters, "cluster_tag", "left_semi")
     mismatches = (
-        salted_join(volumes, firsts, ["cluster_tag"], ["instance_id"], where=F.col("spec") != F.col("first.spec"))
+        volumes.mismatched_volumes(found)
         .groupBy("cluster_tag")
         .agg(F.count("*").alias("mismatch_count"), sorted_set("instance_id").alias("mismatched_instance_ids"))
     )
-    return join_totals(firsts.join(clusters, "cluster_tag", "left_semi"), "cluster_tag", mismatches).select(
+    return join_totals(firsts, "cluster_tag", mismatches).select(
         "cluster_tag",
         _result(F.col("mismatch_count") > 0),
         "volume_count",

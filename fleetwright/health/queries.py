@@ -89,6 +89,12 @@ def changefeed_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changefeeds.job_verdicts(feeds.job_polls, feeds.as_of)
 
 
+def changefeed_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changefeeds that failed, warned or fit no rule, with their status texts and errors."""
+    feeds = Feeds(spark, data_dir)
+    return changefeeds.findings(feeds.job_polls, feeds.as_of)
+
+
 def check_retry_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step state of every run and cluster, replayed from the attempts and stored."""
     return state.save_replayed_state(Store.scratch(spark), Feeds(spark, data_dir).check_attempts)

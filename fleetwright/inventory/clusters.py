@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import distinct_entries
+from fleetwright.functions.hosts import tag_version
 from fleetwright.functions.names import dashed, normalize_cluster_name
 from fleetwright.functions.settings import setting_bytes, setting_number, setting_value
 from fleetwright.operators.joins import salted_join
@@ -97,3 +98,18 @@ def settings_drift(clusters: DataFrame) -> DataFrame:
             F.when(own_value.isNull(), "missing").otherwise("differs").alias("finding"),
         )
     )
+
+
+def build_rollout(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per cluster and build, how many nodes run it and since when, beside the cluster's ``version`` setting.
+
+    A build ``is_finalized`` once that setting has reached its major and minor version; until then
+    the upgrade can still be rolled back. The flag is null where either version is unknown.
+    """
+    builds = nodes.groupBy("cluster_tag", "build_tag").agg(
+        F.count("*").alias("node_count"), F.min("started_at").alias("running_since")
+    )
+    versions = clusters.select("cluster_tag", setting_value("settings", "version").alias("cluster_version"))
+    return builds.join(versions, "cluster_tag").withColumn(
+        "is_finalized", F.col("cluster_version") == tag_version("build_tag")
+    )

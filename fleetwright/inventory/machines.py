@@ -11,10 +11,6 @@ from fleetwright.operators.latest import earliest_by_key
 
 GONE_STATES = ("shutting-down", "terminated")
 
-# Data volumes are those of these types, apart from the root disk, which is known by its size.
-DATA_VOLUME_TYPES = ("gp2", "io1", "io2", "st1", "sc1")
-ROOT_DISK_GIB = 8
-
 TagFilters = Sequence[tuple[str, str | None]]
 
 TAG_FILTER_SETS: Mapping[str, TagFilters] = {
@@ -32,11 +28,6 @@ def is_live() -> Column:
     return ~is_true(F.col("instance_state").isin(*GONE_STATES))
 
 
-def is_data_volume(types: Sequence[str] = DATA_VOLUME_TYPES) -> Column:
-    """Whether a row with ``volume_type`` and ``size_gib`` is a data volume."""
-    return F.col("volume_type").isin(*types) & (F.col("size_gib") != ROOT_DISK_GIB)
-
-
 def live_instances(instances: DataFrame) -> DataFrame:
     """The live instances that name a cluster."""
     return instances.where(F.col("cluster_tag").isNotNull() & ~F.col("instance_state").isin(*GONE_STATES))

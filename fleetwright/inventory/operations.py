@@ -1,11 +1,16 @@
 """Selecting maintenance operations and placing them in their clusters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.joins import salted_join
 
 
+def completed_at() -> Column:
+    """When an operation was completed; null if it has not been, or did not record it."""
+    return F.when(F.col("status") == "completed", F.col("updated_at"))
+
+
 def running(operations: DataFrame, *operation_types: str) -> DataFrame:
     """The running operations, of the given types or of any."""
     active = operations.where(F.col("status") == "running")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.functions.settings import RATE_VARIABLES
-from fleetwright.inventory import clusters, groups, jobs, machines, ranges
+from fleetwright.inventory import clusters, groups, jobs, machines, ranges, volumes
 from fleetwright.sinks.tables import Store
 from fleetwright.sources import responses
 from fleetwright.sources.feeds import Feeds
@@ -58,3 +58,14 @@ def setting_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def settings_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings that are missing or unusual for their environment."""
     return clusters.settings_drift(Feeds(spark, data_dir).clusters)
+
+
+def volume_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data volume that differs from its cluster's first, beside the expected size and speed."""
+    return volumes.mismatched_volumes(volumes.data_volumes(Feeds(spark, data_dir).instances))
+
+
+def build_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each build has spread in each cluster, and whether the cluster has been finalized on it."""
+    feeds = Feeds(spark, data_dir)
+    return clusters.build_rollout(feeds.clusters, feeds.nodes)

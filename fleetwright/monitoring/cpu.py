@@ -62,8 +62,9 @@ def breach_series(metric_samples: DataFrame, threshold: float = CPU_THRESHOLD) -
 def hourly_percentiles(metric_samples: DataFrame) -> DataFrame:
     """Each cluster's median, 95th and 99th percentile of CPU per hour, from mergeable sketches."""
     percentiles = F.percentile_approx("metric_value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
+    hour = period_number("ts", 3600).alias("hour_start")
     return (
-        distinct_values(samples_of(metric_samples, CPU), period_number("ts", 3600).alias("hour_start"), "cluster_tag")
+        distinct_values(samples_of(metric_samples, CPU), period_number("ts", WINDOW_SECONDS), hour, "cluster_tag")
         .select("cluster_tag", "hour_start", F.explode("values").alias("metric_value"))
         .groupBy("cluster_tag", "hour_start")
         .agg(

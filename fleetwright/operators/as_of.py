@@ -18,7 +18,7 @@ def as_of_join(
     Rows equal in group, entity and ``seen_at`` must be copies.
     """
     asked = requests.groupBy(group).agg(F.min(at).alias("_first_asked"), F.max(at).alias("_last_asked"))
-    relevant = salted_join(history, asked, [group], [entity], where=F.col(seen_at) <= F.col("_last_asked"))
+    relevant = salted_join(history, asked, [group], [entity, seen_at], where=F.col(seen_at) <= F.col("_last_asked"))
     # Of the rows before a group's first request only the latest matters, so they collapse into one.
     versions = latest_rows(
         relevant.select(*history.columns, F.greatest(seen_at, "_first_asked").alias("_valid_from")),

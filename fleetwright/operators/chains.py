@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.operators.skew import by_key_size
-from fleetwright.session import materialize
+from fleetwright.session import materialize, materialize_as_table
 
 SHORT_CHAIN_LINKS = 256
 
@@ -59,16 +59,16 @@ def _walk_within_rows(links: DataFrame, chain: str, start: str) -> DataFrame:
 def _walk_by_doubling(links: DataFrame, chain: str, start: str) -> DataFrame:
     """After n passes ``jumps`` leads 2**n links ahead, and ``wanted`` holds the first 2**n names."""
     key = [chain, "link"]
-    links = materialize(links)
+    links = materialize_as_table(links)
     jumps = links.where(F.col("next_link").isNotNull())
-    wanted = materialize(links.select(chain, F.lit(start).alias("link")).distinct())
+    wanted = materialize_as_table(links.select(chain, F.lit(start).alias("link")).distinct())
     known, found = 0, wanted.count()
     while found > known:
         further = jumps.join(wanted, key).select(chain, F.col("next_link").alias("link"))
-        wanted = materialize(wanted.union(further).distinct())
+        wanted = materialize_as_table(wanted.union(further).distinct())
         onward = jumps.toDF(chain, "next_link", "after_next")
         doubled = jumps.join(onward, [chain, "next_link"])
-        jumps = materialize(doubled.select(*key, F.col("after_next").alias("next_link")))
+        jumps = materialize_as_table(doubled.select(*key, F.col("after_next").alias("next_link")))
         known, found = found, wanted.count()
 
     exists, is_wanted = F.col("exists"), F.col("is_wanted")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import floor_div
 from fleetwright.operators.ranking import sort_into_slices
+from fleetwright.operators.skew import by_key_size
 from fleetwright.session import materialize
 
 # A block has at most 2**14 lines.
@@ -27,13 +28,28 @@ def pack_lines(lines: DataFrame, group: str, order: Sequence[str], block_bits: i
     be empty; one that is longer than a page gets a page of its own. The result has one row per page:
     ``group``, ``page_no`` from 1, ``line_count`` and the concatenated ``text``.
     """
-    # Range partitioning reads its input twice, so the lines are fixed first.
     fixed = materialize(lines.select(group, *order, "line", F.greatest("room", F.lit(1)).alias("room")))
+    return by_key_size(
+        fixed,
+        [group],
+        usual=lambda short: _pack_as_one_block(short, group, order),
+        hot=lambda long: _pack_in_blocks(long, group, order, block_bits),
+        max_rows=2**block_bits,
+    )
+
+
+def _pack_as_one_block(lines: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    blocks = lines.groupBy(group, "room").agg(_in_order("line", *order).alias("lines"))
+    pages = _page_parts(blocks.withColumns({"sizes": _sizes(), "cursor": F.lit(0).cast("bigint")}))
+    return pages.select(group, "page_no", "line_count", "text")
+
+
+def _pack_in_blocks(lines: DataFrame, group: str, order: Sequence[str], block_bits: int) -> DataFrame:
     blocks = (
-        sort_into_slices(fixed, [group, *order])
+        sort_into_slices(lines, [group, *order])
         .groupBy(group, "room", F.shiftright("position", block_bits).alias("block_no"))
-        .agg(_in_order("position", "line").alias("lines"), F.min("position").alias("first_position"))
-        .withColumn("sizes", F.transform("lines", lambda line: F.least(F.length(line), "room")))
+        .agg(_in_order("line", "position").alias("lines"), F.min("position").alias("first_position"))
+        .withColumn("sizes", _sizes())
     )
     # A block that starts between two block boundaries is the first of its group.
     may_continue = (F.col("first_position") > 0) & (F.col("first_position") == F.shiftleft("block_no", block_bits))
@@ -41,12 +57,16 @@ def pack_lines(lines: DataFrame, group: str, order: Sequence[str], block_bits: i
     return (
         _page_parts(blocks.join(starts, [group, "block_no"]))
         .groupBy(group, "page_no")
-        .agg(F.sum("line_count").alias("line_count"), F.array_join(_in_order("block_no", "text"), "").alias("text"))
+        .agg(F.sum("line_count").alias("line_count"), F.array_join(_in_order("text", "block_no"), "").alias("text"))
     )
 
 
-def _in_order(order: str, value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+def _in_order(value: str, *order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*order, value)))[value]
+
+
+def _sizes() -> Column:
+    return F.transform("lines", lambda line: F.least(F.length(line), "room"))
 
 
 def _left_on_page(cursor: Column) -> Column:
@@ -79,7 +99,7 @@ def _start_cursors(blocks: DataFrame, group: str) -> DataFrame:
         case = F.array_max(F.filter(outcomes, lambda outcome: outcome["need"] <= left))
         return F.array_append(cursors, cursor + F.when(case["take"] > 0, left + case["take"]).otherwise(case["need"]))
 
-    cursors = F.aggregate(_in_order("block_no", "outcomes"), F.array(F.lit(0).cast("bigint")), pass_block)
+    cursors = F.aggregate(_in_order("outcomes", "block_no"), F.array(F.lit(0).cast("bigint")), pass_block)
     chained = blocks.groupBy(group, "room").agg(
         F.sort_array(F.collect_list("block_no")).alias("block_no"), cursors.alias("cursor")
     )

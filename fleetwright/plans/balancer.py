@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.errors import CheckFailed
-from fleetwright.functions.columns import distinct_entries, sorted_set
-from fleetwright.inventory.machines import BY_INSTANCE, staying_members
+from fleetwright.functions.columns import distinct_entries, first_match, sorted_set
+from fleetwright.inventory.machines import BY_INSTANCE, group_members, staying_members
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -38,6 +38,35 @@ def refresh_plan(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     )
 
 
+def repair_plan(clusters: DataFrame, instances: DataFrame) -> DataFrame:
+    """The daily upkeep of the balancers outside staging, as the fewest calls that achieve it.
+
+    A member that is not in service is registered again. Where the group has healthy members, those
+    that the balancer lacks are registered, and machines in service that are not among them are removed.
+    """
+    balanced = _with_balancer(clusters).where(F.col("deployment_env") != "staging")
+    healthy = group_members(instances).where(F.col("health_status") == "Healthy").select(*BY_INSTANCE)
+    held = (
+        join_totals(balanced, "cluster_tag", healthy.groupBy("cluster_tag").agg(F.lit(True).alias("any_healthy")))
+        .select("cluster_tag", "any_healthy", F.inline("balancer_members"))
+        .where(F.col("instance_id").isNotNull())
+        .withColumn("in_service", F.col("member_state").eqNullSafe("InService"))
+    )
+    wanted = salted_join(healthy, balanced, ["cluster_tag"], ["instance_id"], "left_semi")
+    in_service = F.bool_and("in_service")
+    action = first_match(
+        (in_service.isNull(), "register"),
+        (~in_service, "register_again"),
+        (F.bool_or("any_healthy") & (F.count("is_healthy") == 0), "deregister"),
+    )
+    return (
+        held.unionByName(wanted.withColumn("is_healthy", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*BY_INSTANCE)
+        .agg(action.alias("action"))
+        .where(F.col("action").isNotNull())
+    )
+
+
 def plan_violations(clusters: DataFrame, plan: DataFrame) -> DataFrame:
     """The ids by which a changed balancer would differ, after the plan, from those registered with it."""
     registered = plan.where(F.col("action") == "register").select(*BY_INSTANCE)

@@ -9,7 +9,7 @@ from fleetwright.functions.columns import floor_div
 from fleetwright.functions.names import stable_id
 from fleetwright.functions.strict_json import json_object
 from fleetwright.functions.times import epoch_micros, instant, local_log_time
-from fleetwright.inventory.operations import with_cluster
+from fleetwright.inventory.operations import completed_at, with_cluster
 from fleetwright.operators.joins import join_totals
 from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, TableSpec
@@ -18,6 +18,16 @@ STATUSES = ("running", "paused", "completed")
 OPERATIONS = TableSpec("operations/entries", key=["operation_id"])
 CHANGE_LOG_OUTBOX = "change_log"
 
+# The moments that an operation records, in their usual order, which also settles ties.
+EVENT_COLUMNS = {
+    "created": "created_at",
+    "hydration_began": "hydration_from",
+    "cpu_checked": "cpu_check_at",
+    "pause_began": "pause_from",
+    "resume_began": "resume_from",
+    "drain_began": "drain_from",
+}
+
 _CLUSTER_COLUMNS = ["cluster_name", "deployment_env", "region"]
 
 
@@ -60,12 +70,34 @@ def register_operations(
     return register.append(in_full).select(*entries.columns)
 
 
+def operation_events(operations: DataFrame) -> DataFrame:
+    """Each operation's history, one row per moment that it recorded, with the time until the next."""
+    moments = {name: F.col(column) for name, column in EVENT_COLUMNS.items()} | {"completed": completed_at()}
+    recorded = [
+        F.when(moment.isNotNull(), F.struct(moment.alias("at"), F.lit(place), F.lit(name).alias("name")))
+        for place, (name, moment) in enumerate(moments.items())
+    ]
+    next_at = F.get("history", F.col("index") + 1)["at"]
+    return (
+        operations.withColumn("history", F.sort_array(F.array_compact(F.array(*recorded))))
+        .select("*", F.posexplode("history").alias("index", "event"))
+        .select(
+            "operation_id",
+            (F.col("index") + 1).alias("event_no"),
+            "cluster_tag",
+            "operation_type",
+            "operator_name",
+            F.col("event.name").alias("event"),
+            F.col("event.at").alias("happened_at"),
+            (next_at - F.col("event.at")).cast("bigint").alias("seconds_to_next"),
+        )
+    )
+
+
 def change_log_events(operations: DataFrame, clusters: DataFrame, service_name: str = "database-fleet") -> DataFrame:
     """The change log records for the start and the completion of node replacements outside staging."""
     logged = clusters.where(F.col("deployment_env") != "staging").select("cluster_tag", "cluster_name")
-    moments = F.create_map(
-        F.lit("started"), "created_at", F.lit("completed"), F.when(F.col("status") == "completed", F.col("updated_at"))
-    )
+    moments = F.create_map(F.lit("started"), "created_at", F.lit("completed"), completed_at())
     events = (
         with_cluster(operations.where(F.col("operation_type") == "repave"), logged)
         .select("*", F.explode(moments).alias("event_kind", "happened_at"))

@@ -95,6 +95,12 @@ def balancer_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return balancer.run_refresh_plan(Store.scratch(spark), feeds.clusters, feeds.instances)
 
 
+def balancer_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that bring each export load balancer in line with its group's healthy members."""
+    feeds = Feeds(spark, data_dir)
+    return balancer.repair_plan(feeds.clusters, feeds.instances)
+
+
 def balancer_membership_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each load balancer's members differ from the machines that are to stay."""
     feeds = Feeds(spark, data_dir)
@@ -156,6 +162,11 @@ def register_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.register_operations(Store.scratch(spark), feeds.clusters, feeds.operations, feeds.as_of)
 
 
+def operation_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered events of every operation, and how long it stayed at each."""
+    return operations.operation_events(Feeds(spark, data_dir).operations)
+
+
 def change_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log records of node replacements outside staging."""
     feeds = Feeds(spark, data_dir)

@@ -42,6 +42,7 @@ def _parsed(role_files: DataFrame, texts: Column) -> DataFrame:
             *about,
             "cluster_name",
             (F.col("index") + 1).alias("line_no"),
+            "text",
             *[F.when(is_well_formed, F.get(parts, place)).alias(name) for place, name in enumerate(REQUEST_PARTS)],
         )
     )

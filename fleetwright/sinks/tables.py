@@ -7,6 +7,7 @@ A table is meant to be written by one application at a time.
 """
 
 import json
+import logging
 import re
 import threading
 from collections.abc import Mapping, Sequence
@@ -28,6 +29,7 @@ MAX_PENDING_UPSERTS = 16
 _WRITE_NAME = re.compile(r"(\d{8})-(whole|append|upsert)(?:-(.+))?")
 _SCHEMA_FILE = "_schema.json"
 _numbering = threading.Lock()
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -150,6 +152,7 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(f"{self.path}/{name}", mode="append", partitionBy=list(self.spec.partition_by) or None)
         )
+        _log.info("wrote %s/%s", self.path, name)
         return _Write(name, number, kind, label)
 
     def _load(self, *writes: _Write) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import instant
-from fleetwright.inventory.machines import is_data_volume, is_live
+from fleetwright.inventory.machines import is_live
+from fleetwright.inventory.volumes import is_data_volume
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.latest import latest_by_key, latest_rows
 from fleetwright.operators.skew import Transform

@@ -59,6 +59,11 @@ def landed_table(name: str, as_of: datetime, *partition_by: str) -> TableSpec:
     return TableSpec(f"live/{as_of:%Y%m%dT%H%M%S}/{name}", partition_by=partition_by)
 
 
+def split_into_parts(clusters: DataFrame) -> DataFrame:
+    """Give each cluster as many rows as its ``part_count``, so that a large one is read by that many tasks."""
+    return clusters.withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)))
+
+
 def snapshot_databases(
     store: Store,
     clusters: DataFrame,
@@ -70,15 +75,13 @@ def snapshot_databases(
     """Land the live tables of all clusters; return per cluster its row counts, or why it was unreachable.
 
     ``connect`` is called on the executors with a row of ``clusters`` as a dict, and returns a DB-API
-    connection; it is where host names, credentials and timeouts belong. A large cluster may have a
-    ``part_count`` above 1, and is then read over that many connections, each with its ``part_no``.
+    connection; it is where host names, credentials and timeouts belong. Each cluster is read over one
+    connection, unless the rows come from ``split_into_parts``.
 
     ``past_relation`` is how the database names a table as it was at ``as_of``, so that all tables,
     parts and retried tasks see the same instant. A cluster that fails part-way lands no rows at all.
     """
-    if "part_count" not in clusters.columns:
-        clusters = clusters.withColumn("part_count", F.lit(1))
-    parts = clusters.withColumn("part_no", F.explode(F.sequence(F.lit(0), F.col("part_count") - 1)))
+    parts = clusters if "part_no" in clusters.columns else split_into_parts(clusters.withColumn("part_count", F.lit(1)))
     # The rows are tiny but each is much work, so their number of tasks is not left to adaptive execution.
     spread = parts.repartition(store.spark.sparkContext.defaultParallelism, "cluster_tag", "part_no")
     fetch = _fetcher(connect, tables, partial(past_relation.format, as_of=as_of.isoformat(sep=" ")))
@@ -89,13 +92,16 @@ def snapshot_databases(
     unreachable = store[landed_table("unreachable", as_of)].replace(failures)
 
     def land(name: str) -> DataFrame:
-        records = salted_join(fetched.where(F.col("source") == name), unreachable, ["cluster_tag"], ["record"], "anti")
+        records = salted_join(
+            fetched.where(F.col("source") == name), unreachable, ["cluster_tag"], ["record"], "left_anti"
+        )
         parsed = F.from_json("record", tables[name].columns, {"mode": "FAILFAST"})
         landed = store[landed_table(name, as_of)].replace(records.select("cluster_tag", F.inline(F.array(parsed))))
         return landed.groupBy("cluster_tag").agg(F.count("*").alias(f"{name}_rows"))
 
     counts = in_parallel(store.spark, *[partial(land, name) for name in tables])
-    return join_totals(clusters.select("cluster_tag"), "cluster_tag", unreachable, *counts).withColumns(
+    asked = parts.where(F.col("part_no") == 0).select("cluster_tag")
+    return join_totals(asked, "cluster_tag", unreachable, *counts).withColumns(
         {"as_of": instant(as_of), "reachable": F.col("error").isNull()}
     )
 

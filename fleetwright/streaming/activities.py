@@ -21,7 +21,7 @@ def follow_activities(api_pages: DataFrame, store: Store, every: str | None = No
 
     def apply_batch(pages: DataFrame, batch_id: int) -> None:
         with cached(pages):
-            quarantine.append(rejected(pages), label=f"batch{batch_id}")
+            quarantine.insert(rejected(pages).distinct())
             statuses = backlog.add(activity_statuses(activity_reports(usable(pages))), batch_id)
         table.upsert(activity_rollup(statuses))
 

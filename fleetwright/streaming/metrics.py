@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.functions.columns import floor_div
-from fleetwright.functions.times import period_number
+from fleetwright.functions.times import from_epoch_seconds, period_number
 from fleetwright.monitoring import cpu, node_waits
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.samples import CPU, samples_of
@@ -51,8 +51,12 @@ def _revised_steps(stored: DataFrame, means: DataFrame) -> DataFrame:
         return placed.join(periods.distinct(), ["cluster_tag", "period"], "left_semi").select(*rows.columns)
 
     stored_step = period_number("step_start", cpu.STEP_SECONDS)
+    first, last = means.agg(F.min("step_no") - 2 * cpu.WINDOW_STEPS, F.max("step_no") + 2 * cpu.WINDOW_STEPS).first()
+    in_reach = F.col("step_start").between(
+        *[from_epoch_seconds(F.lit(n).cast("bigint") * cpu.STEP_SECONDS) for n in (first, last)]
+    )
     unchanged = (
-        near_changes(stored, stored_step, (-1, 0, 1))
+        near_changes(stored.where(in_reach), stored_step, (-1, 0, 1))
         .withColumn("step_no", stored_step)
         .join(means, ["cluster_tag", "step_no"], "left_anti")
     )

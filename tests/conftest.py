@@ -5,7 +5,7 @@ import pytest
 
 from fleetwright import Store, get_session
 from tests.rough_fleet import rough_fleet
-from tests.support import write_feeds
+from tests.support import AS_IF_LARGE, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -42,14 +42,8 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def many_tasks(spark):
-    """Treat tiny inputs as large: spread over all shuffle partitions, never broadcast, and with hot keys."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.fleetwright.hotKeyRows": "12",
-    }
-    for name, value in settings.items():
+    for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_LARGE:
         spark.conf.unset(name)

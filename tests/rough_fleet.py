@@ -84,7 +84,7 @@ def _cluster(dice, name, instances):
     rate = dice.choice(RATES)
     rates = [dict(variable=variable, setting_value=dice.of(rate, rate, rate, "32 MiB")) for variable in RATE_VARIABLES]
     others = dice.several(
-        lambda: dice.record(variable=dice.of("x", "y", *RATE_VARIABLES), setting_value=dice.of("1", ""))
+        lambda: dice.record(variable=dice.of("x", "version", *RATE_VARIABLES), setting_value=dice.of("23.1", ""))
     )
     return dict(
         cluster_tag=f"{name}_prod",
@@ -196,6 +196,7 @@ def _poll(dice):
         polled_at=at(time),
         job_type=dice.choice(["CHANGEFEED"] * 20 + others),
         status=dice.choice(statuses),
+        coordinator_id=dice.maybe(dice.randrange(8)),
         running_status=dice.of(None, "ok", "a retryable error"),
         description=dice.of(None, "x", "WITH initial_scan = 'only'"),
         high_water_timestamp=dice.maybe(

@@ -18,6 +18,13 @@ from fleetwright.sources.schemas import FEED_SCHEMAS
 
 AS_OF = datetime(2025, 3, 14, 12)
 
+# Settings that treat tiny inputs as large: spread over all shuffle partitions, never broadcast, with hot keys.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.fleetwright.hotKeyRows": "12",
+}
+
 # Values for the columns that are never null; a test names only those that it is about.
 DEFAULTS = {
     "clusters": dict(

@@ -1,24 +1,45 @@
-"""Every query that has a SQL statement returns what the statement does."""
+"""Every query that has a SQL statement returns what the statement does, and none trips over empty feeds."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fleetwright.catalog import QUERIES
 from fleetwright.sql import has_sql, load_sql
-from tests.support import assert_matches_sql, physical_plan
-
-STATED = [name for name in QUERIES if has_sql(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_fleet(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), load_sql(name), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_rough_fleet_spread_over_many_tasks(spark, rough_dir, many_tasks, name):
-    result = QUERIES[name](spark, rough_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", physical_plan(result))
-    assert_matches_sql(result, load_sql(name), rough_dir)
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, write_feeds
+
+CASES = [(fleet, name) for fleet in ("sample", "rough") for name in QUERIES if has_sql(name)]
+CASES += [("empty", name) for name in QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, rough_dir, tmp_path_factory):
+    """The selected cases, running a few at a time, since one small query leaves most cores idle."""
+    spread_out = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        spread_out.conf.set(setting, value)
+    fleets = {
+        "sample": (spark, str(data_root / "sf0.01")),
+        "rough": (spread_out, rough_dir),
+        "empty": (spark, write_feeds(tmp_path_factory.mktemp("empty"))),
+    }
+
+    def compare(fleet, name):
+        session, data_dir = fleets[fleet]
+        result = QUERIES[name](session, data_dir)
+        if fleet == "empty":
+            assert result.isEmpty()
+        else:
+            assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", physical_plan(result))
+            assert_matches_sql(result, load_sql(name), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["fleet"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("fleet", "name"), CASES)
+def test_query(comparisons, fleet, name):
+    comparisons[fleet, name].result()

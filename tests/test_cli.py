@@ -4,7 +4,7 @@ from fleetwright.cli import main
 from fleetwright.health.results import RESULTS
 from fleetwright.roles.provisioning import ROLES
 from fleetwright.sinks.tables import TableSpec
-from tests.support import at, values, write_feeds
+from tests.support import AS_OF, at, values, write_feeds
 
 
 @pytest.fixture
@@ -16,7 +16,8 @@ def run(spark, store, tmp_path):
         job_polls=[dict(polled_at=at(-60)), dict(status="paused")],
         role_files=[dict(content="app:d:r"), dict(bucket_name="other", content="app:d:s")],
     )
-    return lambda command: main(["--feeds", folder, "--store", store.root, *command.split()])
+    common = ["--feeds", folder, "--store", store.root, "--as-of", AS_OF.isoformat()]
+    return lambda command: main([*common, *command.split()])
 
 
 def test_a_closed_gate_fails_only_the_command_for_that_cluster(run, capsys):

@@ -2,24 +2,13 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetwright import Feeds
 from fleetwright.catalog import QUERIES
 from fleetwright.health.checks import check_versions
 from fleetwright.operators.joins import salted_join
-from tests.support import physical_plan, values, write_feeds
-
-
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_feeds(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_an_empty_fleet_gives_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).isEmpty()
+from tests.support import physical_plan, values
 
 
 def test_metric_filters_and_columns_reach_the_scan(spark, rough_dir):

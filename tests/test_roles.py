@@ -31,7 +31,9 @@ def test_the_role_job_from_a_folder_of_files(spark, store, tmp_path):
     link = "https://us-west-2.console.example/secret?name=cert&region=us-west-2"
     stored = values(store[provisioning.ROLES].read(), "role_name", "certificate_path")
     assert stored == [("old", None), ("r", link), ("s", None)]
-    assert values(store[provisioning.REJECTED_REQUESTS].read(), "line_no") == [3, 4, 7]
+    assert values(
+        store[provisioning.REJECTED_REQUESTS].read(), "line_no", "text"
+    ) == [(3, "app:e:r"), (4, "boss:d:x"), (7, "")]
     assert values(store[provisioning.PLANNED_GRANTS].read().groupBy("role_name").count()) == [("r", 7), ("s", 8)]
 
 

@@ -70,7 +70,7 @@ def test_live_databases_land_whole_or_not_at_all(spark, store, tmp_path):
         return sqlite3.connect(f"file:{tmp_path / cluster['cluster_tag']}?mode=ro", uri=True)
 
     parts = [("good", 3), ("partial", 1), ("absent", 2)]
-    clusters = spark.createDataFrame(parts, "cluster_tag string, part_count int")
+    clusters = live_sql.split_into_parts(spark.createDataFrame(parts, "cluster_tag string, part_count int"))
     past = "(SELECT * FROM {relation} WHERE written <= '{as_of}')"
     summary = live_sql.snapshot_databases(store, clusters, connect, AS_OF, tables, past)
     assert values(summary, "cluster_tag", "reachable", "jobs_rows", "tags_rows") == [
