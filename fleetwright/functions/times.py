@@ -12,13 +12,13 @@ from fleetwright.functions.columns import ColumnOrName, as_column, floor_div
 
 EPOCH = datetime(1970, 1, 1)
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ZULU_SECONDS = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
 def instant(moment: datetime) -> Column:
     """A naive UTC ``datetime`` as a literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def duration(**parts: float) -> Column:
@@ -27,18 +27,16 @@ def duration(**parts: float) -> Column:
 
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
-    """Whole seconds since 1970; the fraction is dropped."""
-    return F.unix_timestamp(moment)
-
-
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact number of microseconds from ``start`` to ``end``."""
-    return ((as_column(end) - as_column(start)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    """Whole seconds since 1970, rounded down."""
+    moment = as_column(moment)
+    # unix_timestamp is by far the fastest way, but before 1970 it would round up.
+    exact = F.floor((moment - instant(EPOCH)).cast("decimal(20,6)")).cast("bigint")
+    return F.when(moment >= instant(EPOCH), F.unix_timestamp(moment)).otherwise(exact)
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    return micros_between(instant(EPOCH), moment)
+    return ((as_column(moment) - instant(EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
@@ -69,7 +67,8 @@ def nanos_to_seconds(nanos: ColumnOrName) -> Column:
 def parse_iso_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 time with a zone, in UTC; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_INSTANT), from_epoch_micros(F.unix_micros(text.try_cast("timestamp"))))
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    return F.when(text.rlike(_ISO_INSTANT), from_epoch_micros(F.unix_micros(with_seconds.try_cast("timestamp"))))
 
 
 def parse_zulu(text: ColumnOrName) -> Column:

@@ -88,8 +88,5 @@ def run_forecast(store: Store, check_attempts: DataFrame, test_from: datetime) -
     counted = materialize(transitions(check_attempts.where(is_history)))
     saved_model = store[MODEL].replace(fit(counted))
     scores = materialize(score(counted, saved_model))
-    # A run that spans ``test_from`` is read whole, since only a key's first attempt is a verdict.
-    test_runs = check_attempts.where(~is_history).select("workflow_id").distinct()
-    recent = salted_join(check_attempts, test_runs, ["workflow_id"], ["cluster_tag"], "left_semi")
-    store[EVALUATION].replace(evaluate(scores, decided(recent).where(~is_history)))
+    store[EVALUATION].replace(evaluate(scores, decided(check_attempts).where(~is_history)))
     return scores.drop("baseline")

@@ -45,7 +45,7 @@ def load_past_verdicts(store: Store, check_attempts: DataFrame) -> DataFrame:
     results.append(results.not_stored(verdicts.select(*RESULT_COLUMNS)).sortWithinPartitions("workflow_id"))
     stored = results.read()
 
-    answered = check_attempts.where(F.col("check_result").isNotNull())
-    quarantine.insert(answered.join(stored, quarantine.key, "left_anti").distinct())
+    answered = check_attempts.where(F.col("check_result").isNotNull()).dropDuplicates(quarantine.key)
+    quarantine.insert(answered.join(stored, quarantine.key, "left_anti"))
     refused = quarantine.read().groupBy(*VERDICT_KEY).agg(F.count("*").alias("refused_count"))
     return join_totals(stored, VERDICT_KEY, refused).drop("region", "account_name")

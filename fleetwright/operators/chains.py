@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.columns import ColumnOrName
 from fleetwright.operators.skew import by_key_size
 from fleetwright.session import materialize, materialize_as_table
 
@@ -57,25 +58,33 @@ def _walk_within_rows(links: DataFrame, chain: str, start: str) -> DataFrame:
 
 
 def _walk_by_doubling(links: DataFrame, chain: str, start: str) -> DataFrame:
-    """After n passes ``jumps`` leads 2**n links ahead, and ``wanted`` holds the first 2**n names."""
-    key = [chain, "link"]
-    links = materialize_as_table(links)
-    jumps = links.where(F.col("next_link").isNotNull())
-    wanted = materialize_as_table(links.select(chain, F.lit(start).alias("link")).distinct())
-    known, found = 0, wanted.count()
+    """After n passes each link's ``jump`` leads 2**n links ahead, and the first 2**n links are ``visited``."""
+    visited, nothing = F.col("visited"), F.lit(None)
+
+    def news(link: ColumnOrName, jump: ColumnOrName, is_visited: Column) -> Column:
+        return F.struct(link, jump, is_visited).cast("struct<link: string, jump: string, visited: boolean>")
+
+    state = links.withColumns({"jump": F.col("next_link"), "visited": F.col("link") == start})
+    known, found = -1, 0
     while found > known:
-        further = jumps.join(wanted, key).select(chain, F.col("next_link").alias("link"))
-        wanted = materialize_as_table(wanted.union(further).distinct())
-        onward = jumps.toDF(chain, "next_link", "after_next")
-        doubled = jumps.join(onward, [chain, "next_link"])
-        jumps = materialize_as_table(doubled.select(*key, F.col("after_next").alias("next_link")))
-        known, found = found, wanted.count()
-
-    exists, is_wanted = F.col("exists"), F.col("is_wanted")
-    marked = links.withColumn("exists", F.lit(True)).join(wanted.withColumn("is_wanted", F.lit(True)), key, "full")
-    return marked.groupBy(chain).agg(
-        F.count(exists).alias("link_count"),
-        F.count_if(exists & is_wanted).alias("visited_count"),
-        (F.count_if(exists & is_wanted & F.col("next_link").isNull()) > 0).alias("ended"),
-        F.max(F.when(exists.isNull(), F.col("link"))).alias("missing_link"),
+        hops = state.join(state.select(chain, "link", "jump").toDF(chain, "jump", "onward"), [chain, "jump"])
+        # Every hop tells its source where to jump next, and its target whether it has been reached.
+        told = hops.select(chain, F.inline(F.array(news("link", "onward", nothing), news("jump", nothing, visited))))
+        state = materialize_as_table(
+            state.drop("jump")
+            .unionByName(told, allowMissingColumns=True)
+            .groupBy(chain, "link")
+            .agg(*[F.max(name).alias(name) for name in ("next_link", "jump", "visited")])
+        )
+        known, found = found, state.where(visited).count()
+
+    open_ends = state.where(visited).join(
+        state.select(chain, "link").toDF(chain, "next_link"), [chain, "next_link"], "left_anti"
+    )
+    totals = state.groupBy(chain).agg(
+        F.count("*").alias("link_count"),
+        F.count_if(visited).alias("visited_count"),
+        F.bool_or(visited & F.col("next_link").isNull()).alias("ended"),
     )
+    missing = F.when(F.col("visited_count") == 0, start).otherwise(F.col("next_link"))
+    return totals.join(open_ends, chain, "left").select(*totals.columns, missing.alias("missing_link"))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwright.functions.times import epoch_micros, period_number
+from fleetwright.functions.times import epoch_micros, from_epoch_micros, period_number
 from fleetwright.operators.sequences import Aggregate, rows_before
 
 JOIN_CELL_SECONDS = 300
@@ -55,6 +55,11 @@ class Timeline(NamedTuple):
         first, last = points.agg(epoch_micros(F.min(column)), epoch_micros(F.max(column))).first()
         return cls(column, first or 0, last or 0)
 
+    def spans(self) -> Column:
+        """Whether a row's instant lies within the timeline."""
+        first, last = (from_epoch_micros(F.lit(micros)) for micros in (self.first, self.last))
+        return F.col(self.column).between(first, last)
+
 
 def summarize_covering_intervals(
     points: DataFrame,

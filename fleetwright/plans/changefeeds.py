@@ -90,7 +90,7 @@ def drift_since_start(operations: DataFrame, job_polls: DataFrame, current: Data
     is_troubled = jobs.is_changefeed() & F.col("status").isin("paused", *jobs.DEAD_STATUSES)
     troubled = materialize(current.where(is_troubled).select(*jobs.JOB, "status"))
     # Only the few jobs that are in trouble now need to be looked up in the past.
-    their_polls = job_polls.join(troubled, jobs.JOB, "left_semi")
+    their_polls = salted_join(job_polls, troubled, jobs.JOB, ["polled_at"], "left_semi")
     return drift(snapshot_at_start(running(operations), their_polls), troubled)
 
 

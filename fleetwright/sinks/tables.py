@@ -108,22 +108,25 @@ class Table:
 
         The keys in ``delete``, which must be others, are removed in the same step.
         """
-        pending = [write.kind for write in self._current_writes()]
-        if not pending:
+        if not self.exists():
             return self.replace(rows)
         changes = rows.withColumn("_deleted", F.lit(None).cast("boolean"))
         if delete is not None:
             gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         written = self._load(self._write(changes, "upsert"))
-        if pending.count("upsert") + 1 >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        self.compact(MAX_PENDING_UPSERTS)
         return written.where(F.col("_deleted").isNull()).drop("_deleted")
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys; unknown keys are ignored."""
         self.upsert(self.read().where(F.lit(False)), delete=keys)
 
+    def compact(self, max_writes: int) -> None:
+        """Write the table out whole if a read takes in more than ``max_writes``. No other write may be under way."""
+        if len(self._current_writes()) > max_writes:
+            self.replace(self.read())
+
     def _all_writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]

@@ -5,38 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.alerting.suppression import judge_alerts
-from fleetwright.functions.times import epoch_seconds
-from fleetwright.session import cached
+from fleetwright.operators.intervals import Timeline
 from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.streaming.runner import follow
+from fleetwright.streaming.runner import append_batch, follow
 
 JUDGED_ALERTS = TableSpec("streams/alerts/judged", key=["alert_id"])
 UNMUTED_ALERTS = TableSpec("outbox/alerts", key=["alert_id"], file_format="json")
 
 
-def follow_alerts(
-    alerts: DataFrame,
-    mute_rules: DataFrame,
-    store: Store,
-    every: str | None = None,
-    max_lateness: str | None = None,
-) -> StreamingQuery:
+def follow_alerts(alerts: DataFrame, mute_rules: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Judge each alert once, into ``JUDGED_ALERTS``, and pass the unmuted ones on to their outbox.
 
-    To recognise a repeated delivery the stream remembers every alert id. Where alerts are known
-    never to be later than ``max_lateness``, such as ``"2 days"``, older ids are forgotten, and alerts
-    that are later after all are dropped.
+    A repeated delivery is recognised in the table itself, among the alerts that fired in the batch's
+    time span. That holds however late it comes, and needs no ever-growing state in the executors.
     """
-    if max_lateness:
-        timed = alerts.withColumn("event_time", F.timestamp_seconds(epoch_seconds("fired_at")))
-        firsts = timed.withWatermark("event_time", max_lateness).dropDuplicatesWithinWatermark(["alert_id"])
-    else:
-        firsts = alerts.dropDuplicates(["alert_id"])
+    table = store[JUDGED_ALERTS]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        with cached(batch.select(*alerts.columns)) as arrived:
-            judged = store[JUDGED_ALERTS].append(judge_alerts(arrived, mute_rules, alerts.columns), label)
-        store[UNMUTED_ALERTS].append(judged.where(~F.col("muted")).select(*alerts.columns), label)
-
-    return follow(firsts, store, "alerts", apply_batch, every)
+        timeline = Timeline.of(batch, "fired_at")
+        judged = judge_alerts(batch, mute_rules, batch.columns, timeline)
+        if table.exists():
+            judged = judged.join(table.read().where(timeline.spans()), "alert_id", "left_anti")
+        unmuted = append_batch(table, judged, batch_id).where(~F.col("muted")).select(*batch.columns)
+        store[UNMUTED_ALERTS].append(unmuted, label=f"batch{batch_id}")
+
+    return follow(alerts, store, "alerts", apply_batch, every)

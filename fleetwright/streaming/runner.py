@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwright.sinks.tables import Store
+from fleetwright.operators.joins import salted_join
+from fleetwright.sinks.tables import Store, Table, TableSpec
 
+MAX_LOOSE_BATCHES = 500
 MAX_SKIP_VALUES = 1000
 
 
@@ -34,6 +36,12 @@ def follow(
     )
 
 
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows just once, however often it is replayed, and keep small files from piling up."""
+    table.compact(MAX_LOOSE_BATCHES)
+    return table.append(rows, label=f"batch{batch_id}")
+
+
 class Backlog:
     """The rows that a stream has seen, for results that a late row can change retroactively.
 
@@ -44,22 +52,18 @@ class Backlog:
     """
 
     def __init__(self, store: Store, name: str, key: Sequence[str], skip_by: str):
-        self.spark = store.spark
-        self.path = store.path(f"streams/{name}/backlog")
+        self.table = store[TableSpec(f"streams/{name}/backlog")]
         self.key = list(key)
         self.skip_by = skip_by
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Remember a batch, and return all rows so far that share a key with it. Rows may come twice."""
-        own_folder = f"{self.path}/batch={batch_id}"
-        rows.write.mode("append").parquet(own_folder)
-        new = self.spark.read.schema(rows.schema).parquet(own_folder)
-        if batch_id == 0:
+        earlier = self.table.read() if self.table.exists() else None
+        new = append_batch(self.table, rows, batch_id)
+        if earlier is None:
             return new
-        earlier = self.spark.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(self.path)
-        earlier = earlier.where(F.col("batch") < batch_id)
         values = [row[0] for row in new.select(self.skip_by).distinct().take(MAX_SKIP_VALUES + 1)]
         if len(values) <= MAX_SKIP_VALUES:
             earlier = earlier.where(F.col(self.skip_by).isin(values))
         touched = new.select(*self.key).distinct()
-        return new.unionByName(earlier.join(touched, self.key, "left_semi").drop("batch"))
+        return new.unionByName(salted_join(earlier, touched, self.key, rows.columns, "left_semi"))

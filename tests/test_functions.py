@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -31,10 +31,17 @@ def test_nanoseconds_round_exactly(check):
     check(times.nanos_to_seconds, [(Decimal(text), wanted) for text, wanted in cases], "decimal(38,10)")
 
 
+def test_instants_round_the_same_way_before_and_after_1970(check):
+    moments = [datetime(1970, 1, 1) + timedelta(seconds=seconds) for seconds in (10.5, -10, -10.5, -10.500001)]
+    check(times.rounded_seconds, list(zip(moments, (11, -10, -10, -11))), "timestamp_ntz")
+    check(lambda x: times.period_number(x, 10), list(zip(moments, (1, -1, -2, -2))), "timestamp_ntz")
+
+
 def test_iso_instants_need_a_zone(check):
     cases = [
         ("2025-03-09T02:30:00Z", datetime(2025, 3, 9, 2, 30)),
         ("2025-03-09T02:30:00.25-01:00", datetime(2025, 3, 9, 3, 30, 0, 250000)),
+        ("2025-03-09T02:30+01", datetime(2025, 3, 9, 1, 30)),
         ("2025-03-09T02:30:00", None),
         ("2025-02-30T00:00:00Z", None),
         ("2025", None),

@@ -80,11 +80,12 @@ def test_a_late_poll_takes_a_job_out_of_a_wait(spark, store, tmp_path):
         query.stop()
 
 
-def test_alert_ids_are_forgotten_once_no_repeat_can_come(spark, store, tmp_path):
-    for alert in (dict(alert_id=1), dict(alert_id=1), dict(alert_id=2, fired_at=at(86_400))):
+def test_a_very_late_repeat_is_recognised_also_after_compaction(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_LOOSE_BATCHES", 1)
+    for alert in (dict(alert_id=1), dict(alert_id=2, fired_at=at(30 * 86_400)), dict(alert_id=1)):
         land(tmp_path, "alerts", [alert])
-        stream = Feeds(spark, str(tmp_path)).stream("alerts")
-        query = alerts.follow_alerts(stream, frame(spark, "mute_rules", []), store, max_lateness="1 hour")
-        query.awaitTermination()
-    assert values(store[alerts.UNMUTED_ALERTS].read(), "alert_id") == [1, 2]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    stream = Feeds(spark, str(tmp_path)).stream("alerts", max_files_per_batch=1)
+    alerts.follow_alerts(stream, frame(spark, "mute_rules", []), store).awaitTermination()
+    judged = store[alerts.JUDGED_ALERTS].read()
+    assert values(judged, "alert_id") == values(store[alerts.UNMUTED_ALERTS].read(), "alert_id") == [1, 2]
+    assert any("whole" in name for name in judged.inputFiles())
