@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import floor_div
 from fleetwright.functions.times import from_epoch_seconds, period_number
-from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, CPU, distinct_means, distinct_values, samples_of
+from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, CPU, distinct_samples, period_means, samples_of
 from fleetwright.sinks.tables import TableSpec
 
 STEP_SECONDS = 10
@@ -28,8 +28,7 @@ _STEPS_PER_DAY = 86_400 // STEP_SECONDS
 
 def step_means(cpu_samples: DataFrame) -> DataFrame:
     """The count and mean of each cluster's distinct samples in each step, numbered since 1970."""
-    step_no = period_number("ts", STEP_SECONDS).alias("step_no")
-    return distinct_means(cpu_samples, step_no, "cluster_tag").withColumnRenamed("mean", "mean_cpu")
+    return period_means(cpu_samples, STEP_SECONDS).withColumnsRenamed({"period_no": "step_no", "mean": "mean_cpu"})
 
 
 def with_floor(means: DataFrame, threshold: float = CPU_THRESHOLD) -> DataFrame:
@@ -62,11 +61,9 @@ def breach_series(metric_samples: DataFrame, threshold: float = CPU_THRESHOLD) -
 def hourly_percentiles(metric_samples: DataFrame) -> DataFrame:
     """Each cluster's median, 95th and 99th percentile of CPU per hour, from mergeable sketches."""
     percentiles = F.percentile_approx("metric_value", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
-    hour = period_number("ts", 3600).alias("hour_start")
     return (
-        distinct_values(samples_of(metric_samples, CPU), period_number("ts", WINDOW_SECONDS), hour, "cluster_tag")
-        .select("cluster_tag", "hour_start", F.explode("values").alias("metric_value"))
-        .groupBy("cluster_tag", "hour_start")
+        distinct_samples(samples_of(metric_samples, CPU))
+        .groupBy("cluster_tag", period_number("ts", 3600).alias("hour_start"))
         .agg(
             F.count("*").alias("sample_count"),
             F.max("metric_value").alias("max_cpu"),
@@ -83,7 +80,7 @@ def cpu_cost_of_snapshots(metric_samples: DataFrame) -> DataFrame:
     Clusters with too few minutes, or with the same gain in all of them, have no line.
     """
     minute = period_number("ts", 60).alias("minute")
-    load = distinct_means(samples_of(metric_samples, CPU), minute, "cluster_tag").withColumnRenamed("mean", "load")
+    load = period_means(samples_of(metric_samples, CPU), 60).withColumnsRenamed({"period_no": "minute", "mean": "load"})
     by_node = Window.partitionBy("node_id", "cluster_tag").orderBy("minute")
     follows_directly = F.lag("minute").over(by_node) == F.col("minute") - 1
     traffic = (

@@ -7,6 +7,7 @@ from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import duration
 from fleetwright.inventory import jobs
 from fleetwright.operators.intervals import interval_join
+from fleetwright.operators.skew import without_hot_copies
 
 WAIT_SECONDS = 300
 
@@ -28,7 +29,7 @@ def job_wait_outcomes(operations: DataFrame, job_polls: DataFrame, wait_seconds:
         .where(start.isNotNull())
         .withColumns({"just_before": start - tick, "ends_at": start + duration(seconds=wait_seconds) + tick})
     )
-    polls = job_polls.select(*POLL_COLUMNS)
+    polls = without_hot_copies(job_polls.select(*POLL_COLUMNS), jobs.JOB)
     covered = jobs.jobs_at(
         waits, polls, "just_before", keep=jobs.is_changefeed() & jobs.is_alive() & F.col("finished").isNull()
     )

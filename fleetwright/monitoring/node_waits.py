@@ -18,6 +18,7 @@ from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, SQL_CONNECTIONS, samples_of
 from fleetwright.operators.intervals import interval_join
 from fleetwright.operators.joins import join_totals
+from fleetwright.operators.skew import without_hot_copies
 
 MAX_SNAPSHOTS_PER_SECOND = 0.75
 MAX_DRAINED_CONNECTIONS = 1
@@ -86,11 +87,11 @@ def with_node_counts(periods: DataFrame, clusters: DataFrame, watched: DataFrame
     return with_cluster(periods, join_totals(clusters.select("cluster_tag"), "cluster_tag", node_counts(watched)))
 
 
-def minute_readings(wait: NodeWait, periods: DataFrame, watched: DataFrame, metric_samples: DataFrame) -> DataFrame:
+def minute_readings(periods: DataFrame, watched: DataFrame, samples: DataFrame) -> DataFrame:
     """Each watched node's latest sample in each minute of each wait. The samples may be a stream."""
     minute = floor_div((F.col("ts") - F.col("starts_at")).cast("bigint"), 60) + 1
     return (
-        interval_join(samples_of(metric_samples, wait.metric), periods, ["cluster_tag"], "ts")
+        interval_join(samples, periods, ["cluster_tag"], "ts")
         .join(watched, ["cluster_tag", "node_id"], "left_semi")
         .withColumn("minute", minute.cast("int"))
         .groupBy(*READING)
@@ -134,5 +135,6 @@ def wait_outcomes(
     """How the wait ended for every operation that has reached it."""
     watched = watched_nodes(wait, clusters, instances, nodes)
     periods = wait_periods(wait, operations)
-    readings = minute_readings(wait, periods, watched, metric_samples)
+    samples = without_hot_copies(samples_of(metric_samples, wait.metric), ["cluster_tag", "node_id"])
+    readings = minute_readings(periods, watched, samples)
     return judge(wait, with_node_counts(periods, clusters, watched), readings)

@@ -17,7 +17,7 @@ from fleetwright.functions.settings import (
 from fleetwright.functions.times import duration, from_epoch_seconds, instant
 from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.cpu import CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS, WINDOW_STEPS, step_means
-from fleetwright.monitoring.samples import CPU, distinct_means, samples_of
+from fleetwright.monitoring.samples import CPU, distinct_samples, samples_of
 from fleetwright.operators.intervals import interval_join
 from fleetwright.session import in_parallel
 from fleetwright.sinks.outbox import post
@@ -166,9 +166,10 @@ def _loads_around_checks(operations: DataFrame, metric_samples: DataFrame) -> Da
     )
     step_no = floor_div((F.col("ts") - F.col("starts_at")).cast("bigint"), STEP_SECONDS)
     is_before = F.col("step_no") < WINDOW_STEPS
-    samples = interval_join(samples_of(metric_samples, CPU), watched, ["cluster_tag"], "ts")
+    samples = interval_join(distinct_samples(samples_of(metric_samples, CPU)), watched, ["cluster_tag"], "ts")
     return (
-        distinct_means(samples, "operation_id", step_no.alias("step_no"))
+        samples.groupBy("operation_id", step_no.alias("step_no"))
+        .agg(F.avg("metric_value").alias("mean"))
         .groupBy("operation_id")
         .agg(
             F.min(F.when(is_before, F.col("mean"))).alias("load_first"),

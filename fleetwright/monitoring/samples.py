@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import period_number
+
 # Metric names, and the scraper whose samples count.
 CPU = "sys_cpu_combined_percent_normalized"
 APPLIED_SNAPSHOTS = "range.snapshots.applied-initial"
 SQL_CONNECTIONS = "sql.conns"
 SCRAPE_JOB = "db"
 
-# A bundle holds the samples of at most 2**8 nodes.
+# A bundle holds the samples of at most 2**8 nodes and five minutes.
 BUNDLE_NODE_BITS = 8
+BUNDLE_SECONDS = 300
 
 
 def is_finite() -> Column:
@@ -24,22 +27,25 @@ def samples_of(metric_samples: DataFrame, metric: str) -> DataFrame:
     return metric_samples.where(wanted).select("cluster_tag", "node_id", "ts", "metric_value")
 
 
-def distinct_values(samples: DataFrame, *group: Column | str) -> DataFrame:
-    """Bundle samples by ``group``, which must span only a short time, into lists of ``values`` without repeats.
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """The samples of one metric without repeats."""
+    return _bundles(samples, BUNDLE_SECONDS).select("cluster_tag", F.inline("samples"))
+
+
+def period_means(samples: DataFrame, seconds: int) -> DataFrame:
+    """The ``sample_count`` and ``mean`` of each cluster's distinct samples per short, clock-aligned ``period_no``."""
+    count = F.sum(F.size("samples"))
+    total = F.sum(F.aggregate("samples.metric_value", F.lit(0.0), lambda so_far, value: so_far + value))
+    periods = _bundles(samples, seconds).groupBy("period_no", "cluster_tag")
+    return periods.agg(count.alias("sample_count"), (total / count).alias("mean"))
+
+
+def _bundles(samples: DataFrame, seconds: int) -> DataFrame:
+    """Gather samples into sets, which drops repeats while shuffling a row per set instead of one per sample.
 
-    Compared with ``distinct`` this shuffles a row per bundle instead of one per sample. A bundle covers
-    a limited range of node ids, so it stays small however large its cluster is.
+    A set covers a short period and a limited range of node ids, so it stays small however large its cluster is.
     """
+    period_no = period_number("ts", seconds).alias("period_no")
+    node_range = F.shiftright("node_id", BUNDLE_NODE_BITS)
     sample = F.struct("node_id", "ts", "metric_value")
-    return samples.groupBy(*group, F.shiftright("node_id", BUNDLE_NODE_BITS).alias("node_range")).agg(
-        F.collect_set(sample)["metric_value"].alias("values")
-    )
-
-
-def distinct_means(samples: DataFrame, *group: Column | str) -> DataFrame:
-    """The ``sample_count`` and ``mean`` of the distinct samples in each short ``group``."""
-    bundles = distinct_values(samples, *group)
-    count = F.sum(F.size("values"))
-    total = F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value))
-    group_names = bundles.columns[: len(group)]
-    return bundles.groupBy(*group_names).agg(count.alias("sample_count"), (total / count).alias("mean"))
+    return samples.groupBy(period_no, "cluster_tag", node_range).agg(F.collect_set(sample).alias("samples"))

@@ -15,7 +15,7 @@ def as_of_join(
 
     Entities whose latest row fails ``keep`` are left out. The history is first turned into periods
     of validity, so that a request meets each entity once instead of once per row of its history.
-    Rows equal in group, entity and ``seen_at`` must be copies.
+    Rows equal in group, entity and ``seen_at`` must be copies; see ``skew.without_hot_copies``.
     """
     asked = requests.groupBy(group).agg(F.min(at).alias("_first_asked"), F.max(at).alias("_last_asked"))
     relevant = salted_join(history, asked, [group], [entity, seen_at], where=F.col(seen_at) <= F.col("_last_asked"))

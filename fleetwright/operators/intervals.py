@@ -78,8 +78,8 @@ def summarize_covering_intervals(
     tested = sum(F.col(label).isNotNull().cast("int") * 2**bit for bit, label in enumerate(labels))
     tests = intervals.withColumns({"_tested": tested, "_labels": F.struct(*labels)})
     edges = _edges(tests.select("starts_at", "ends_at", "_tested", "_labels", *measures), timeline)
-    probes = _label_probes(_place(points, timeline), edges, labels)
-    probes = probes.select(*identity, "_at", "_level", "_tested", "_labels").distinct()
+    probes = _label_probes(_place(points.distinct(), timeline), edges, labels)
+    probes = probes.select(*identity, "_at", "_level", "_tested", "_labels")
     earlier, later = _sweeps(["_tested", "_labels"])
     opens = F.col("_opens")
 

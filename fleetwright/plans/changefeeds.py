@@ -16,6 +16,7 @@ from fleetwright.inventory.machines import flag_old_nodes, retiring_clusters
 from fleetwright.inventory.operations import running
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.ranking import number_rows
+from fleetwright.operators.skew import without_hot_copies
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -64,7 +65,7 @@ def save_snapshots(store: Store, operations: DataFrame, job_polls: DataFrame, as
     The second save replaces and adds rows by key. A job that has died in between keeps its first row.
     """
     table = store[SNAPSHOTS]
-    table.insert(snapshot_at_start(running(operations), job_polls))
+    table.insert(snapshot_at_start(running(operations), without_hot_copies(job_polls, jobs.JOB)))
     table.upsert(snapshot_now(running(operations), jobs.current_jobs(job_polls, as_of), as_of))
     return table.read()
 
@@ -90,7 +91,7 @@ def drift_since_start(operations: DataFrame, job_polls: DataFrame, current: Data
     is_troubled = jobs.is_changefeed() & F.col("status").isin("paused", *jobs.DEAD_STATUSES)
     troubled = materialize(current.where(is_troubled).select(*jobs.JOB, "status"))
     # Only the few jobs that are in trouble now need to be looked up in the past.
-    their_polls = salted_join(job_polls, troubled, jobs.JOB, ["polled_at"], "left_semi")
+    their_polls = salted_join(without_hot_copies(job_polls, jobs.JOB), troubled, jobs.JOB, ["polled_at"], "left_semi")
     return drift(snapshot_at_start(running(operations), their_polls), troubled)
 
 

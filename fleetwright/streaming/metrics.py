@@ -93,5 +93,5 @@ def follow_node_wait(
             evidence = evidence.join(touched, "operation_id", "left_semi")
         outcomes.upsert(node_waits.judge(wait, due, evidence))
 
-    changes = node_waits.minute_readings(wait, periods, watched, metric_samples)
+    changes = node_waits.minute_readings(periods, watched, samples_of(metric_samples, wait.metric))
     return follow(changes, store, wait.name, apply_batch, every, output_mode="update")

@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from fleetwright.catalog import QUERIES
 from fleetwright.cli import main
 from fleetwright.health.results import RESULTS
 from fleetwright.roles.provisioning import ROLES
@@ -85,3 +88,8 @@ def test_any_query_can_be_stored(run, store):
 )
 def test_commands_run(run, command):
     assert run(command) == 0
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []
