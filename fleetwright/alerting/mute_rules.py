@@ -95,7 +95,7 @@ def extend_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
     Also reports the running operations that have no rule left, which need no further extension.
     """
     table = store[RULES]
-    before = _open_rules(store, mute_rules, operations)
+    before = _open_rules(store, mute_rules, operations, as_of)
     wanted = named_slugs(running(operations))
     extended = before.join(wanted, "slug").withColumns(
         {"rule_comment": F.coalesce("rule_comment", F.lit("")), "ends_at": instant(as_of + RULE_LIFETIME)}
@@ -118,18 +118,21 @@ def extend_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
 def delete_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_of: datetime) -> DataFrame:
     """Delete the rules that completed operations name; return the remaining ones, flagged if expired."""
     table = store[RULES]
-    _open_rules(store, mute_rules, operations)
+    _open_rules(store, mute_rules, operations, as_of)
     table.delete(named_slugs(operations.where(F.col("status") == "completed")))
     return table.read().select("slug", "starts_at", "ends_at", is_expired(as_of).alias("expired"))
 
 
-def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame) -> DataFrame:
-    """Report unreadable slug lists and return the stored rules, which take in ``mute_rules`` just once."""
+def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_of: datetime) -> DataFrame:
+    """Report unreadable slug lists and return the stored rules.
+
+    A snapshot's new ``mute_rules`` are taken in just once, so that rules deleted since do not come back.
+    """
     table = store[RULES]
     invalid = with_slugs(operations).where(F.col("mute_slugs").isNotNull() & F.col("slugs").isNull())
     in_parallel(
         store.spark,
-        lambda: table.append(table.not_stored(mute_rules), label="imported"),
+        lambda: table.append(table.not_stored(mute_rules), label=f"snapshot{as_of:%Y%m%dT%H%M%S}"),
         lambda: store[INVALID_SLUG_LISTS].replace(invalid.select("operation_id", "status", "mute_slugs")),
     )
     return table.read()

@@ -22,7 +22,7 @@ from fleetwright.roles.provisioning import provision_roles
 from fleetwright.session import get_session
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources import discovery, ingest, live_sql
-from fleetwright.sources.feeds import AS_OF_SETTING, Feeds
+from fleetwright.sources.feeds import AS_OF_SETTING, SCOPE_COLUMNS, Feeds
 from fleetwright.sources.role_files import read_role_folder
 from fleetwright.streaming import activities, alerts, health, jobs, metrics
 
@@ -290,7 +290,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
-    scope = {name: getattr(args, name, None) for name in (*SCOPE_OPTIONS.values(), "bucket_name", "account_name")}
+    scope = {name: getattr(args, name, None) for name in SCOPE_COLUMNS}
     try:
         result = args.handler(Feeds(spark, args.feeds, args.as_of, **scope), Store(spark, args.store), args)
     except CheckFailed as failure:

@@ -42,13 +42,13 @@ def register_operations(
 ) -> DataFrame:
     """Append an operation for every cluster that has none running or paused; return the new entries.
 
-    Those of ``operations`` that the register does not hold yet are taken into it first.
+    The register first takes in ``operations``, so a cluster is free again once they show its work completed.
     """
     if status not in STATUSES:
         raise ValueError(f"an operation's status is one of {', '.join(STATUSES)}, not {status!r}")
     places = clusters.select("cluster_tag", *_CLUSTER_COLUMNS)
     register = store[OPERATIONS]
-    register.insert(with_cluster(operations, places, "left"))
+    register.upsert(with_cluster(operations, places, "left"))
     stored = register.read()
     history = stored.groupBy("cluster_tag").agg(
         F.count("*").alias("earlier_count"), F.bool_or(F.col("status").isin("running", "paused")).alias("is_busy")

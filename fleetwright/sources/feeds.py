@@ -11,6 +11,7 @@ from fleetwright.sources.schemas import FEED_SCHEMAS
 
 AS_OF_SETTING = "spark.fleetwright.asOf"
 DEFAULT_AS_OF = "2025-03-14 12:00:00"
+SCOPE_COLUMNS = ("cluster_tag", "deployment_env", "region", "account_name", "bucket_name")
 
 
 def _feed(name: str) -> cached_property:
@@ -43,6 +44,8 @@ class Feeds:
     api_pages = _feed("api_pages")
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime | None = None, **scope: str | None):
+        if unknown := set(scope) - set(SCOPE_COLUMNS):
+            raise ValueError(f"cannot narrow the fleet by {sorted(unknown)}; choose from {', '.join(SCOPE_COLUMNS)}")
         as_of = as_of or datetime.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")

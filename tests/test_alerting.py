@@ -33,6 +33,13 @@ def test_rules_are_created_extended_and_deleted(spark, store):
     assert values(mute_rules.extend_rules(store, others, running, AS_OF), "slug") == slugs[:1]
 
 
+def test_a_later_snapshot_brings_its_new_rules(spark, store):
+    for seconds, slugs in ((0, ["first"]), (600, ["first", "second"])):
+        rules = frame(spark, "mute_rules", [dict(slug=slug) for slug in slugs])
+        stored = mute_rules.extend_rules(store, rules, frame(spark, "operations", []), at(seconds))
+        assert values(stored, "slug") == slugs
+
+
 def test_unreadable_and_exhausted_slug_lists_are_reported(spark, store):
     lists = {"good": '["kept", "gone"]', "gone": '["gone"]', "cut": '["kept"', "mixed": '["kept", 1]', "absent": None}
     operations = frame(spark, "operations", [dict(operation_id=name, mute_slugs=text) for name, text in lists.items()])

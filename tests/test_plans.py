@@ -133,6 +133,8 @@ def test_operations_are_registered_once_for_free_clusters(spark, store):
     assert values(operations.register_operations(*arguments), "cluster_tag") == ["done", "new"]
     assert operations.register_operations(*arguments).isEmpty()
     assert len(set(values(store[operations.OPERATIONS].read(), "operation_id"))) == 4
+    later = frame(spark, "operations", [dict(status="completed")])
+    assert values(operations.register_operations(store, clusters, later, at(60)), "cluster_tag") == ["a_prod"]
 
 
 def test_a_stopped_replacement_goes_on_with_its_unfinished_stages(fleet, store, monkeypatch):

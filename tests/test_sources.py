@@ -51,6 +51,11 @@ def test_the_snapshot_instant_is_taken_in_utc(spark):
     assert Feeds(spark, "feeds", datetime.fromisoformat("2025-03-14T13:00:00+01:00")).as_of == AS_OF
 
 
+def test_a_misspelt_scope_does_not_widen_to_the_whole_fleet(spark):
+    with pytest.raises(ValueError, match="cluster_tag"):
+        Feeds(spark, "feeds", cluster="a_prod")
+
+
 def test_live_databases_land_whole_or_not_at_all(spark, store, tmp_path):
     tables = {
         "jobs": live_sql.LiveTable("jobs", "job_id bigint, finished timestamp_ntz", split_by="job_id"),
