@@ -121,7 +121,7 @@ def _page_parts(blocks: DataFrame) -> DataFrame:
         def part(first: Column, number: Column) -> Column:
             count = F.coalesce(F.get(done["cuts"], number + 1), done["index"]) - first
             text = F.array_join(F.slice("lines", first + 1, count), "")
-            return F.struct(count.alias("line_count"), text.alias("text"))
+            return F.struct(count.cast("bigint").alias("line_count"), text.alias("text"))
 
         return F.transform(done["cuts"], part)
 

@@ -149,9 +149,9 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare a result's columns and rows with those of a DuckDB statement."""
+    """Compare a result's columns, types and rows with those of a DuckDB statement."""
     cursor = duck(data_dir).execute(sql)
-    assert result.columns == [column[0] for column in cursor.description]
+    assert result.dtypes == [(name, _spark_type(str(sql_type))) for name, sql_type, *_ in cursor.description]
     assert_same_rows(values(result), cursor.fetchall())
 
 
@@ -160,6 +160,12 @@ def _arrow(feed: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist([DEFAULTS[feed] | row for row in rows], schema)
 
 
+def _spark_type(sql_type: str) -> str:
+    if sql_type.endswith("[]"):
+        return f"array<{_spark_type(sql_type.removesuffix('[]'))}>"
+    return {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}.get(sql_type, sql_type.lower())
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
