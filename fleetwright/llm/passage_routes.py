@@ -102,18 +102,23 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def _settle(parts: list[_Windows], width: int) -> tuple[_Windows, np.ndarray]:
-    """One window of the smallest document for each fingerprint, and routes from the other documents to it."""
+    """Each fingerprint's windows in its smallest document, and routes from the other documents to that one.
+
+    Of those windows the first and the last stay, since a later route from their document must span them all.
+    """
     windows = _Windows(*map(np.concatenate, zip(*parts)))
     order = np.argsort(windows.prints)
     starts = _run_starts(windows.prints[order])
     sizes = np.diff(starts, append=len(order))
     repeated = order[np.repeat(sizes > 1, sizes)]
-    repeated = repeated[np.lexsort((repeated, windows.docs[repeated], windows.prints[repeated]))]
+    repeated = repeated[np.lexsort(windows.take(repeated)[::-1])]
     sizes = sizes[sizes > 1]
     leaders = np.repeat(repeated[np.cumsum(sizes) - sizes], sizes)
     later = windows.docs[repeated] != windows.docs[leaders]
+    is_last = np.zeros(len(repeated), bool)
+    is_last[_run_starts(leaders, later) - 1] = True
     stays = np.ones(len(order), bool)
-    stays[repeated[repeated != leaders]] = False
+    stays[repeated] = (repeated == leaders) | (is_last & ~later)
     return windows.take(stays), _routes(windows.take(repeated[later]), windows.take(leaders[later]), width)
 
 

@@ -34,7 +34,7 @@ def with_words_changed(rng: random.Random, words: list[str], changes: int) -> li
     """A near copy of ``words``."""
     copy = list(words)
     for _ in range(changes):
-        place = rng.randrange(len(copy))
+        place = rng.randrange(max(len(copy), 1))
         copy[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1))
     return copy
 
