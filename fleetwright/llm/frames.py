@@ -58,6 +58,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast.
+
+    Spark would judge it by its compressed files, which say little about the memory that it needs.
+    """
+    return rows.hint("merge")
+
+
 def extend(rows: DataFrame, fields: Column) -> DataFrame:
     """``rows`` with the fields of a struct as further columns, which replace columns of the same name."""
     return _with_fields(rows, rows.columns, fields)
@@ -72,7 +80,7 @@ def extend_from(
     """
     name = f"fact_{uuid.uuid4().hex}"
     same_key = [F.col(name)[key] == value for key, value in on.items()]
-    joined = rows.join(facts.select(F.struct("*").alias(name)), same_key, "left")
+    joined = rows.join(growing(facts.select(F.struct("*").alias(name))), same_key, "left")
     return _with_fields(joined, rows.columns, fields(F.col(name)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.edit_distance import banded_edit_distance
-from fleetwright.llm.frames import column, extend_from, let, stage
+from fleetwright.llm.frames import column, extend_from, growing, let, stage
 
 
 def deduplicate_lines(
@@ -101,7 +101,8 @@ def _probes(length: Column, edits: int) -> list[_Probe]:
 
 def _exact_repeats(prints: DataFrame) -> DataFrame:
     firsts = prints.groupBy("hash", "crc").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    return prints.join(stage(firsts.where("copies > 1")), ["hash", "crc"]).where("place > first").select("place")
+    repeated = growing(stage(firsts.where("copies > 1")))
+    return prints.join(repeated, ["hash", "crc"]).where("place > first").select("place")
 
 
 def _suspects(lines: DataFrame, prints: DataFrame, edits: int) -> DataFrame:
@@ -115,7 +116,8 @@ def _suspects(lines: DataFrame, prints: DataFrame, edits: int) -> DataFrame:
     index = stage(index.agg(F.min("hash").alias("indexed"), (F.min("hash") != F.max("hash")).alias("several")))
     met = probes.join(index, "key").where("several or hash != indexed")
     hashes = stage(met.select(F.explode(F.array("hash", "indexed")).alias("hash")).distinct())
-    distinct = lines.join(hashes, "hash", "left_semi").groupBy("line", "length").agg(F.min("place").alias("place"))
+    distinct = lines.join(growing(hashes), "hash", "left_semi").groupBy("line", "length")
+    distinct = distinct.agg(F.min("place").alias("place"))
     return stage(distinct.withColumn("parity", _character_parity(F.col("line"))))
 
 
