@@ -18,7 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.llm.components import connected_components
-from fleetwright.llm.frames import Batches, column, long_batches, map_batches, rows_of, stage, text_of, text_slices
+from fleetwright.llm.frames import (
+    Batches,
+    column,
+    growing,
+    long_batches,
+    map_batches,
+    rows_of,
+    stage,
+    text_of,
+    text_slices,
+)
 from fleetwright.llm.signature_tree import link_similar_sets
 from fleetwright.llm.words import Words, hash_windows, offsets_of
 
@@ -56,12 +66,12 @@ def near_duplicate_components(
     profiles = stage(_profiles(texts, _commonness(texts, shingle_words, sketch_cells), shingle_words, exact))
     linkable = profiles.where("id is not null and size > 0")
     firsts = stage(linkable.groupBy("digest").agg(F.min("id").alias("first"), F.min("serial").alias("first_serial")))
-    copies = linkable.join(firsts, "digest")
+    copies = linkable.join(growing(firsts), "digest")
 
     members = _neighbourhoods(
         copies.where("serial = first_serial").select(F.col("first").alias("id"), "size", "prefix"), exact
     )
-    sets = stage(_shingle_table(texts.join(members, "id", "left_semi").distinct(), shingle_words))
+    sets = stage(_shingle_table(texts.join(growing(members), "id", "left_semi").distinct(), shingle_words))
     links = _links(members, sets, exact, tree_shingles).union(copies.select("id", "first"))
     components = connected_components(links).withColumnRenamed("node", "id")
     return profiles.join(components, "id", "left").select(
@@ -81,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     leaders = stage(components.where(column(id_col) == F.col("component_id")).select("component_id").distinct())
     rows = docs.select(column(id_col).alias("component_id"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("component_id").orderBy(F.xxhash64(F.to_json("row")).desc()))
-    kept = rows.withColumn("place", place).where("place = 1").join(leaders, "component_id", "left_semi")
+    kept = rows.withColumn("place", place).where("place = 1").join(growing(leaders), "component_id", "left_semi")
     return kept.select("row.*").union(docs.where(column(id_col).isNull()))
 
 
@@ -177,7 +187,8 @@ def _neighbourhoods(distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("id", "size", F.xxhash64("shingle", "size_class").alias("key"))
     )
     shared = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("sets")).where("sets > 1")
-    return stage(entries.join(stage(shared.drop("sets")), "key").select("anchor", "id", "size").distinct())
+    anchors = growing(stage(shared.drop("sets")))
+    return stage(entries.join(anchors, "key").select("anchor", "id", "size").distinct())
 
 
 def _shingle_table(texts: DataFrame, width: int) -> DataFrame:
@@ -229,7 +240,7 @@ def _search_trees(dealt: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
             tokens = [np.frombuffer(packed, np.uint64) for packed in shingles]
             yield from zip(anchors, ids, link_similar_sets(tokens, labels, threshold).tolist())
 
-    trees = dealt.join(sets, "id").select("anchor", "tree", "id", "root", "shingles")
+    trees = dealt.join(growing(sets), "id").select("anchor", "tree", "id", "root", "shingles")
     return map_batches(
         trees.repartition("anchor", "tree").sortWithinPartitions("anchor", "tree"),
         lambda batches: long_batches(roots(batches), ["anchor", "id", "root"]),

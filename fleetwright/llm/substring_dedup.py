@@ -21,6 +21,7 @@ from fleetwright.llm.frames import (
     Batches,
     column,
     extend_from,
+    growing,
     let,
     long_batches,
     map_batches,
@@ -109,7 +110,7 @@ def _excerpts(texts: DataFrame, routes: DataFrame) -> DataFrame:
         return F.transform("wanted", cut)
 
     parts = let(F.regexp_extract_all("text", F.lit(WORD), 0), cut_all)
-    excerpts = texts.join(wanted, "id").select("id", F.xxhash64("text").alias("version"), F.inline(parts))
+    excerpts = texts.join(growing(wanted), "id").select("id", F.xxhash64("text").alias("version"), F.inline(parts))
     return excerpts.where(F.col("words") != "").distinct()
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.frames import Batches, ascii_lower, extend_from, map_batches, rows_of, stage, text_of
+from fleetwright.llm.frames import Batches, ascii_lower, extend_from, growing, map_batches, rows_of, stage, text_of
 
 MAX_WORD_LENGTH = 24
 
@@ -88,7 +88,7 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         .select("key", "ahead", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("length"))
         .select("key", F.left("ahead", "length").alias("word"))
     )
-    known = substrings.join(word_counts, "word").groupBy("key")
+    known = substrings.join(growing(word_counts), "word").groupBy("key")
     known = known.agg(F.collect_set(F.struct("word", "count")).alias("known"))
 
     def split(batches: Batches) -> Batches:
