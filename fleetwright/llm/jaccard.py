@@ -3,9 +3,11 @@
 Signature trees (see ``signature_tree``) find the links. One tree over a whole corpus would fit in no task
 and its upper bitmaps would be all ones, so the documents are first dealt into neighbourhoods, each with a
 tree of its own. Any two similar documents share one: their rarest shingles must overlap (the prefix filter).
+The trees are traversed twice: with small signatures alone, and then, for what is left, with the sets.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import groupby
@@ -29,12 +31,13 @@ from fleetwright.llm.frames import (
     text_of,
     text_slices,
 )
-from fleetwright.llm.signature_tree import link_similar_sets
+from fleetwright.llm.signature_tree import link_signatures, link_similar_sets, signature, signature_width
 from fleetwright.llm.words import Words, hash_windows, offsets_of
 
 _SKETCH_PARTS = 256
 # What a member of a tree costs beyond its shingles, in shingles.
 _MEMBER_WEIGHT = 256
+_SMALL_SIGNATURE_BITS = 2
 
 
 def near_duplicate_components(
@@ -68,9 +71,9 @@ def near_duplicate_components(
     firsts = stage(linkable.groupBy("digest").agg(F.min("id").alias("first"), F.min("serial").alias("first_serial")))
     copies = linkable.join(growing(firsts), "digest")
 
-    members = _neighbourhoods(
-        copies.where("serial = first_serial").select(F.col("first").alias("id"), "size", "prefix"), exact
-    )
+    distinct = copies.where("serial = first_serial").select(F.col("first").alias("id"), "size", "prefix", "bitmap")
+    distinct = stage(distinct)
+    members = stage(_narrow_down(_neighbourhoods(distinct, exact), distinct, exact, tree_shingles))
     sets = stage(_shingle_table(texts.join(growing(members), "id", "left_semi").distinct(), shingle_words))
     links = _links(members, sets, exact, tree_shingles).union(copies.select("id", "first"))
     components = connected_components(links).withColumnRenamed("node", "id")
@@ -148,8 +151,9 @@ def _commonness(texts: DataFrame, width: int, n_cells: int) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, commonness: np.ndarray, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's set as its size, its digest, and so many of its rarest shingles that a similar set has one.
+    """Each row's set as its size, digest, signature and prefix.
 
+    The prefix holds so many of its rarest shingles that any similar set has one of them.
     Among equally ranked shingles the longer count as rarer.
     """
     ranks = texts.sparkSession.sparkContext.broadcast(commonness)
@@ -165,14 +169,16 @@ def _profiles(texts: DataFrame, commonness: np.ndarray, width: int, threshold: F
             sizes = pa.array(map(len, sets), pa.int64())
             digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
             prefixes = pa.array(list(map(prefix, sets)), pa.list_(pa.int64()))
-            yield pa.record_batch([batch["id"], sizes, digests, prefixes], names=["id", "size", "digest", "prefix"])
+            bitmaps = [signature(own, signature_width(len(own), _SMALL_SIGNATURE_BITS)).tobytes() for own in sets]
+            columns = [batch["id"], sizes, digests, prefixes, pa.array(bitmaps)]
+            yield pa.record_batch(columns, names=["id", "size", "digest", "prefix", "bitmap"])
 
-    profiles = map_batches(texts, profile, "id long, size long, digest binary, prefix array<long>")
+    profiles = map_batches(texts, profile, "id long, size long, digest binary, prefix array<long>, bitmap binary")
     return profiles.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _neighbourhoods(distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(anchor, id, size) for each set that shares a prefix shingle with another of a fitting size.
+    """(anchor, size class, id, size) for each set that shares a prefix shingle with another of a fitting size.
 
     The anchor is the smallest id that has the shingle. Near copies share many shingles but few anchors,
     so each is sent to few trees.
@@ -181,14 +187,40 @@ def _neighbourhoods(distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
     smallest_partner = F.greatest(F.floor(size * float(threshold)), F.lit(1))
     size_classes = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2(size)))
     entries = (
-        stage(distinct_sets)
-        .select("id", "size", "prefix", F.explode(size_classes).alias("size_class"))
+        distinct_sets.select("id", "size", "prefix", F.explode(size_classes).alias("size_class"))
         .select("id", "size", "size_class", F.explode("prefix").alias("shingle"))
-        .select("id", "size", F.xxhash64("shingle", "size_class").alias("key"))
+        .select("id", "size", "size_class", F.xxhash64("shingle", "size_class").alias("key"))
     )
     shared = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("sets")).where("sets > 1")
     anchors = growing(stage(shared.drop("sets")))
-    return stage(entries.join(anchors, "key").select("anchor", "id", "size").distinct())
+    return stage(entries.join(anchors, "key").select("anchor", "size_class", "id", "size").distinct())
+
+
+def _narrow_down(members: DataFrame, distinct_sets: DataFrame, threshold: Fraction, tree_shingles: int) -> DataFrame:
+    """Split each neighbourhood into the parts that signatures cannot tell apart, each with its own anchor.
+
+    Most members merely share a passage. They drop out here, at a twentieth of the cost of moving their sets.
+    A neighbourhood that is too large even for a tree of signatures goes on as it is.
+    """
+
+    def parts(batches: Batches) -> Iterator[tuple[int, int, int]]:
+        for _, rows in groupby(rows_of(batches), key=lambda row: row[:2]):
+            _, _, ids, sizes, bitmaps = zip(*rows)
+            signatures = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+            anchors = link_signatures(signatures, sizes, ids, threshold).tolist()
+            company = Counter(anchors)
+            yield from (row for row in zip(anchors, ids, sizes) if company[row[0]] > 1)
+
+    tree = ["anchor", "size_class"]
+    weight = F.sum(F.col("size") * _SMALL_SIGNATURE_BITS / 16 + _MEMBER_WEIGHT)
+    too_large = stage(members.groupBy(*tree).agg(weight.alias("weight")).where(F.col("weight") > tree_shingles))
+    signed = members.drop("size").join(too_large, tree, "left_anti").join(growing(distinct_sets), "id")
+    trees = signed.select(*tree, "id", "size", "bitmap").repartition(*tree).sortWithinPartitions(*tree)
+    unsplit = members.join(too_large, tree, "left_semi").select("anchor", "id", "size")
+    split = map_batches(
+        trees, lambda batches: long_batches(parts(batches), ["anchor", "id", "size"]), "anchor long, id long, size long"
+    )
+    return split.union(unsplit).distinct()
 
 
 def _shingle_table(texts: DataFrame, width: int) -> DataFrame:

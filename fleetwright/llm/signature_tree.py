@@ -1,6 +1,6 @@
 """Link the similar sets among a bounded number of them, by traversing a signature tree against itself."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -28,40 +28,65 @@ class _Level(NamedTuple):
         return _Level(*(combine.reduceat(values, starts) for combine, values in zip(combiners, self)))
 
 
+def signature(tokens: np.ndarray, width: int) -> np.ndarray:
+    """The bitmap of a set of 64-bit hashes. ``width`` is a power of two, and at least 64."""
+    bits = np.zeros(width, bool)
+    bits[(tokens >> 16) % width] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def signature_width(size: int, bits_per_token: int) -> int:
+    """The least width that gives each of ``size`` tokens more than ``bits_per_token`` bits."""
+    return max(1 << (size * bits_per_token).bit_length(), 64)
+
+
 def link_similar_sets(sets: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction) -> np.ndarray:
     """For each set, the smallest label it reaches over equal labels and Jaccard similarities of ``threshold``.
 
     Sets are sorted, non-empty arrays of distinct 64-bit hashes. Sets that are already connected are not
     compared, so a crowd of near copies costs about one comparison each.
     """
-    order = np.argsort([len(tokens) for tokens in sets], kind="stable")
-    sets, labels = [sets[place] for place in order], np.array(labels, np.int64)[order]
-    for left, right in _candidates(_build(sets), labels, threshold):
-        if labels[left] != labels[right]:
-            common = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
-            if _is_enough(common, len(sets[left]) + len(sets[right]), threshold):
-                low, high = sorted((labels[left], labels[right]))
-                labels[labels == high] = low
-    return labels[np.argsort(order)]
 
+    def are_similar(left: int, right: int) -> bool:
+        common = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
+        return _is_enough(common, sizes[left] + sizes[right], threshold)
 
-def _is_enough(common, both_sizes, threshold: Fraction):
+    sizes = [len(tokens) for tokens in sets]
+    width = signature_width(max(sizes), _BITS_PER_TOKEN)
+    return _link([signature(tokens, width) for tokens in sets], sizes, labels, threshold, are_similar)
+
+
+def link_signatures(
+    bitmaps: Sequence[np.ndarray], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction
+) -> np.ndarray:
+    """Like ``link_similar_sets`` without the sets: any two that their signatures cannot tell apart are linked."""
+    narrowest = min(map(len, bitmaps))
+    folded = [np.bitwise_or.reduce(bitmap.reshape(-1, narrowest)) for bitmap in bitmaps]
+    return _link(folded, sizes, labels, threshold, lambda left, right: True)
+
+
+def _is_enough(common: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
     return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
 
 
-def _build(sets: Sequence[np.ndarray]) -> list[_Level]:
-    """The levels of the tree, from the sets themselves up to the root."""
-    sizes = np.array([len(tokens) for tokens in sets])
-    width = 64 * (int(sizes.max()) * _BITS_PER_TOKEN // 64 + 1)
-    bitmaps = np.empty((len(sets), width // 64), np.uint64)
-    for bitmap, tokens in zip(bitmaps, sets):
-        bits = np.zeros(width, bool)
-        bits[(tokens >> 16) % width] = True
-        bitmap[:] = np.packbits(bits).view(np.uint64)
+def _link(
+    bitmaps: Sequence[np.ndarray],
+    sizes: Sequence[int],
+    labels: Sequence[int],
+    threshold: Fraction,
+    confirm: Callable[[int, int], bool],
+) -> np.ndarray:
+    """Build the tree over the sets in order of size, and join the labels of the candidates that are confirmed."""
+    order = np.argsort(sizes, kind="stable")
+    bitmaps, sizes, labels = (np.array(values)[order] for values in (bitmaps, sizes, labels))
     levels = [_Level(bitmaps, sizes, sizes, sizes - _count_bits(bitmaps))]
     while len(levels[-1].hidden) > 1:
         levels.append(levels[-1].parents())
-    return levels
+    for left, right in _candidates(levels, labels, threshold):
+        if labels[left] != labels[right] and confirm(order[left], order[right]):
+            low, high = sorted((labels[left], labels[right]))
+            labels[labels == high] = low
+    return labels[np.argsort(order)]
 
 
 def _candidates(levels: list[_Level], labels: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, int]]:

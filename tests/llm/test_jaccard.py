@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetwright.llm import signature_tree
 from fleetwright.llm.components import connected_components
 from fleetwright.llm.jaccard import drop_near_duplicates, near_duplicate_components
-from fleetwright.llm.signature_tree import link_similar_sets
+from fleetwright.llm.signature_tree import link_signatures, link_similar_sets, signature, signature_width
 from fleetwright.llm.words import mix
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, with_words_changed
 
@@ -44,6 +44,9 @@ def test_the_tree_loses_no_link(threshold):
         sets = [rng.choice(bases) ^ set(rng.sample(range(400, 410), rng.randint(0, 5))) for _ in range(rng.randint(1, 70))]
         found = link_similar_sets(list(map(hashed, sets)), range(len(sets)), threshold)
         assert found.tolist() == list(smallest_reachable(dict(enumerate(sets)), threshold).values())
+        bitmaps = [signature(hashed(tokens), signature_width(len(tokens), 2)) for tokens in sets]
+        possible = link_signatures(bitmaps, list(map(len, sets)), range(len(sets)), threshold)
+        assert (possible[found] == possible).all()
 
 
 def test_the_tree_compares_neither_strangers_nor_all_pairs_of_a_crowd(monkeypatch):
