@@ -3,6 +3,8 @@
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
+from functools import wraps
 from itertools import islice
 from pathlib import Path
 
@@ -19,6 +21,8 @@ SLICE_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -49,6 +53,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
+    _interim_tables.get([]).append(path)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -58,6 +63,25 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keeps_only_its_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage what ``function`` returns, and then remove the tables that it staged on the way there."""
+
+    @wraps(function)
+    def run(*arguments, **named) -> DataFrame:
+        made: list[str] = []
+        outer = _interim_tables.set(made)
+        try:
+            rows = function(*arguments, **named)
+        finally:
+            _interim_tables.reset(outer)
+        result, context = stage(rows), rows.sparkSession.sparkContext
+        for table in map(context._jvm.org.apache.hadoop.fs.Path, made):
+            table.getFileSystem(context._jsc.hadoopConfiguration()).delete(table, True)
+        return result
+
+    return run
+
+
 def growing(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the corpus, so that it is never broadcast.
 

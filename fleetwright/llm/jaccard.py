@@ -24,6 +24,7 @@ from fleetwright.llm.frames import (
     Batches,
     column,
     growing,
+    keeps_only_its_result,
     long_batches,
     map_batches,
     rows_of,
@@ -40,6 +41,7 @@ _MEMBER_WEIGHT = 256
 _SMALL_SIGNATURE_BITS = 2
 
 
+@keeps_only_its_result
 def near_duplicate_components(
     docs: DataFrame,
     shingle_words: int = 5,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.edit_distance import banded_edit_distance
-from fleetwright.llm.frames import column, extend_from, growing, let, stage
+from fleetwright.llm.frames import column, extend_from, growing, keeps_only_its_result, let, stage
 
 
 def deduplicate_lines(
@@ -46,22 +46,9 @@ def deduplicate_lines(
         .select(F.struct("doc", "version", "number").alias("place"), "line", F.xxhash64("line").alias("hash"))
         .withColumn("length", F.length("line"))
     )
-    long_enough = F.col("length") >= min_length
-    keys = [probe.key(F.lit(0), F.col("line")) for probe in _probes(F.col("length"), max_edits)]
-    prints = stage(
-        lines.select("place", "hash", F.crc32("line").alias("crc"), F.when(long_enough, F.array(*keys)).alias("keys"))
-    )
-    suspects = _suspects(lines.where(long_enough), prints, max_edits)
-    near = stage(_near_repeats(suspects, max_edits, bucket_size))
-    dropped = (
-        _exact_repeats(prints)
-        .select("place.*", F.lit(True).alias("exact"))
-        .unionByName(near.select("place.*", F.lit(False).alias("exact")))
-        .groupBy("doc", "version")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"), F.count_if(~F.col("exact")).alias("n_near"))
-    )
+    dropped = _dropped_lines(lines, max_edits, min_length, bucket_size)
     on = {"doc": column(id_col), "version": version}
-    return extend_from(docs, stage(dropped), on, lambda found: _cleaned(text_col, found))
+    return extend_from(docs, dropped, on, lambda found: _cleaned(text_col, found))
 
 
 class _Probe(NamedTuple):
@@ -99,6 +86,25 @@ def _probes(length: Column, edits: int) -> list[_Probe]:
     return sorted(probes, key=lambda probe: not probe.is_own_segment)
 
 
+@keeps_only_its_result
+def _dropped_lines(lines: DataFrame, max_edits: int, min_length: int, bucket_size: int) -> DataFrame:
+    """For each document that loses lines, their ``numbers``, and how many are no exact copies."""
+    long_enough = F.col("length") >= min_length
+    keys = [probe.key(F.lit(0), F.col("line")) for probe in _probes(F.col("length"), max_edits)]
+    prints = stage(
+        lines.select("place", "hash", F.crc32("line").alias("crc"), F.when(long_enough, F.array(*keys)).alias("keys"))
+    )
+    suspects = _suspects(lines.where(long_enough), prints, max_edits)
+    near = stage(_near_repeats(suspects, max_edits, bucket_size))
+    return (
+        _exact_repeats(prints)
+        .select("place.*", F.lit(True).alias("exact"))
+        .unionByName(near.select("place.*", F.lit(False).alias("exact")))
+        .groupBy("doc", "version")
+        .agg(F.sort_array(F.collect_set("number")).alias("numbers"), F.count_if(~F.col("exact")).alias("n_near"))
+    )
+
+
 def _exact_repeats(prints: DataFrame) -> DataFrame:
     firsts = prints.groupBy("hash", "crc").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     repeated = growing(stage(firsts.where("copies > 1")))

@@ -22,6 +22,7 @@ from fleetwright.llm.frames import (
     column,
     extend_from,
     growing,
+    keeps_only_its_result,
     let,
     long_batches,
     map_batches,
@@ -65,17 +66,7 @@ def remove_repeated_passages(
     """
     doc_id, text = column(id_col).cast("long"), text_of(text_col)
     texts = docs.select(doc_id.alias("id"), text.alias("text")).where(F.col("id").isNotNull())
-    routes = stage(find_routes(texts, min_words))
-    excerpts = stage(_excerpts(texts, routes))
-    references = excerpts.where("source is null").withColumn("source", F.col("id"))
-    readers = excerpts.where("source is not null")
-
-    popular = _most_read(references, shard_words)
-    is_popular = F.col("source").isin(popular)
-    spans = _match_broadcast(references.where(is_popular), readers.where(is_popular), min_words).union(
-        _match_dealt(references.where(~is_popular), readers.where(~is_popular), min_words, shard_words)
-    )
-    by_document = stage(spans.groupBy("id", "version").agg(F.collect_set(F.array("first", "end")).alias("spans")))
+    by_document = _repeated_spans(texts, min_words, shard_words)
     cut = text_function(docs.sparkSession, _cut, _RESULT)
 
     def result(found: Column) -> Column:
@@ -90,6 +81,22 @@ def remove_repeated_passages(
     return extend_from(docs, by_document, {"id": doc_id, "version": F.xxhash64(text)}, result)
 
 
+@keeps_only_its_result
+def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+    """The ranges of words that each text loses; they may overlap. A text is known by its id and its hash."""
+    routes = stage(find_routes(texts, min_words))
+    excerpts = stage(_excerpts(texts, routes))
+    references = excerpts.where("source is null").withColumn("source", F.col("id"))
+    readers = excerpts.where("source is not null")
+
+    popular = _most_read(references, shard_words)
+    is_popular = F.col("source").isin(popular)
+    spans = _match_broadcast(references.where(is_popular), readers.where(is_popular), min_words).union(
+        _match_dealt(references.where(~is_popular), readers.where(~is_popular), min_words, shard_words)
+    )
+    return spans.groupBy("id", "version").agg(F.collect_set(F.array("first", "end")).alias("spans"))
+
+
 def _excerpts(texts: DataFrame, routes: DataFrame) -> DataFrame:
     """The words of each route's reader, and of each source the one stretch that covers all its routes.
 
