@@ -1,11 +1,13 @@
 """Find, for each document, earlier ones that between them hold every window of words that it repeats.
 
 Every window of the corpus is fingerprinted. There are as many as there are words, so they cross the
-network as packed arrays of some ten bytes a window, not as rows.
+network as packed arrays of some ten bytes a window, not as rows. The routes that they give are merged
+by reader in the same way, and only then become rows.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -17,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.frames import Batches, map_batches, rows_of, text_slices
-from fleetwright.llm.words import Words, whole_windows
+from fleetwright.llm.words import Words, mix, whole_windows
 
 _ROUTE = ["reader", "source", "first", "end", "source_first", "source_end"]
+_NO_ROUTES = np.zeros((0, len(_ROUTE)), np.int64)
+# A parcel holds packed windows, or routes if it is settled.
+_PARCEL = "bucket long, settled boolean, payload binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 20
+_ROUTES_AT_ONCE = 1 << 18
 
 
 class _Windows(NamedTuple):
@@ -66,26 +72,39 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
             words = Words.split(batch["text"])
             owners, places, prints = whole_windows(words.hashes(), words.counts, width)
             firsts, routes = _settle([_Windows(prints, batch["id"].to_numpy()[owners], places)], width)
-            parcels = [(to, False, firsts.take(own).pack()) for to, own in _deal(firsts.prints >> 1, buckets)]
-            parcels += [(to, True, routes[own].tobytes()) for to, own in _deal(routes[:, 0], buckets)]
-            if parcels:
-                yield pa.record_batch(list(map(list, zip(*parcels))), names=["bucket", "settled", "payload"])
+            yield _parcels([(to, False, firsts.take(own).pack()) for to, own in _deal(firsts.prints >> 1, buckets)])
+            yield by_reader(routes)
 
-    def gather(batches: Batches) -> Batches:
-        for (_, settled), parcels in groupby(rows_of(batches), key=itemgetter(0, 1)):
+    def by_reader(routes: np.ndarray) -> pa.RecordBatch:
+        readers = mix(routes[:, 0].astype(np.uint64))
+        return _parcels([(to, True, routes[own].tobytes()) for to, own in _deal(readers, buckets)])
+
+    def routes_in(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+        for (_, settled), parcels in groupby(rows, key=itemgetter(0, 1)):
             payloads = map(itemgetter(2), parcels)
-            for routes in _passed_on(payloads) if settled else _settle_stream(payloads, width):
-                yield pa.record_batch(list(routes.T), names=_ROUTE)
+            yield from _unpack_routes(payloads) if settled else _settle_stream(payloads, width)
+
+    def settle(batches: Batches) -> Batches:
+        for some in _in_lots(routes_in(rows_of(batches))):
+            yield by_reader(_merge(some))
+
+    def merge(batches: Batches) -> Batches:
+        for _, rows in groupby(rows_of(batches), key=itemgetter(0)):
+            routes = reduce(lambda merged, more: _merge([merged, *more]), _in_lots(routes_in(rows)), _NO_ROUTES)
+            yield pa.record_batch(list(routes.T), names=_ROUTE)
 
     # The sorts make a task that is run again choose the same routes, whatever order its rows arrive in.
-    parcels = map_batches(
-        texts.sortWithinPartitions("id", "text"), scatter, "bucket long, settled boolean, payload binary"
-    )
-    ordered = parcels.repartition("bucket").sortWithinPartitions("bucket", "settled", "payload")
-    routes = map_batches(ordered, gather, ", ".join(f"{name} long" for name in _ROUTE))
-    return routes.groupBy("reader", "source").agg(
-        *(widest(name).alias(name) for widest, name in zip((F.min, F.max) * 2, _ROUTE[2:]))
-    )
+    def exchange(parcels: DataFrame) -> DataFrame:
+        return parcels.repartition("bucket").sortWithinPartitions("bucket", "settled", "payload")
+
+    windows = map_batches(texts.sortWithinPartitions("id", "text"), scatter, _PARCEL)
+    partial_routes = map_batches(exchange(windows), settle, _PARCEL)
+    return map_batches(exchange(partial_routes), merge, ", ".join(f"{name} long" for name in _ROUTE))
+
+
+def _parcels(parcels: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
+    fields = pa.struct({"bucket": pa.int64(), "settled": pa.bool_(), "payload": pa.binary()})
+    return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
 
 
 def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,17 +138,30 @@ def _settle(parts: list[_Windows], width: int) -> tuple[_Windows, np.ndarray]:
     is_last[_run_starts(leaders, later) - 1] = True
     stays = np.ones(len(order), bool)
     stays[repeated] = (repeated == leaders) | (is_last & ~later)
-    return windows.take(stays), _routes(windows.take(repeated[later]), windows.take(leaders[later]), width)
+    readers, sources = windows.take(repeated[later]), windows.take(leaders[later])
+    spans = [side.places + reach for side in (readers, sources) for reach in (0, width)]
+    return windows.take(stays), _merge([np.stack([readers.docs, sources.docs, *spans], axis=1)])
+
+
+def _merge(parts: list[np.ndarray]) -> np.ndarray:
+    """One route for each reader and source, spanning all of theirs."""
+    routes = np.concatenate(parts)
+    columns = routes[np.lexsort((routes[:, 1], routes[:, 0]))].T
+    starts = _run_starts(columns[0], columns[1])
+    widest = (np.minimum, np.maximum) * 3
+    return np.stack([fold.reduceat(values, starts) for fold, values in zip(widest, columns)], axis=1)
 
 
-def _routes(readers: _Windows, sources: _Windows, width: int) -> np.ndarray:
-    order = np.lexsort((sources.docs, readers.docs))
-    readers, sources = readers.take(order), sources.take(order)
-    starts = _run_starts(readers.docs, sources.docs)
-    columns = [readers.docs[starts], sources.docs[starts]]
-    for places in (readers.places, sources.places):
-        columns += [np.minimum.reduceat(places, starts), np.maximum.reduceat(places, starts) + width]
-    return np.stack(columns, axis=1)
+def _in_lots(parts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    lot, size = [], 0
+    for routes in parts:
+        lot.append(routes)
+        size += len(routes)
+        if size > _ROUTES_AT_ONCE:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
 
 
 def _settle_stream(payloads: Iterator[bytes], width: int) -> Iterator[np.ndarray]:
@@ -145,6 +177,6 @@ def _settle_stream(payloads: Iterator[bytes], width: int) -> Iterator[np.ndarray
     yield _settle(parts, width)[1]
 
 
-def _passed_on(payloads: Iterator[bytes]) -> Iterator[np.ndarray]:
+def _unpack_routes(payloads: Iterator[bytes]) -> Iterator[np.ndarray]:
     while joined := b"".join(islice(payloads, 1000)):
         yield np.frombuffer(joined, np.int64).reshape(-1, len(_ROUTE))
