@@ -58,6 +58,8 @@ class Chunker:
         kinds = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(kinds)] = kinds == 1
+        # What follows a text's last byte belongs to the next text.
+        is_cut[offsets - 1] = False
         is_cut[1 : len(kinds) + 1] |= kinds == 2
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
