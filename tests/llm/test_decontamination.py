@@ -49,13 +49,15 @@ def test_odd_rows_agree_with_brute_force_in_one_shard_and_in_several(spark):
     docs = [(n, " ".join(rng.choices(["A,", "b", "ab", "é", "É"], k=40))) for n in range(40)]
     docs += [*enumerate(ODD_TEXTS, 100), (None, "x école"), docs[0], (200, " ".join(prose(rng, 300_000) + ["x"]))]
     expected = in_any_order(brute_force(docs, items, 5))
+    benchmark = spark.createDataFrame(items, ITEMS)
     for limit in (1 << 20, 200):
-        found = find_contamination(documents(spark, docs), spark.createDataFrame(items, ITEMS), 5, max_automaton_bytes=limit)
+        found = find_contamination(documents(spark, docs), benchmark, 5, max_automaton_bytes=limit)
         assert findings(found) == expected
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = documents(spark, [(1, "some words")]).withColumns({"N_HIT": F.lit("old"), "a.b": F.lit(5), "spans": F.lit(0)})
+    extra = {"N_HIT": F.lit("old"), "a.b": F.lit(5), "spans": F.lit(0)}
+    docs = documents(spark, [(1, "some words")]).withColumns(extra)
     found = find_contamination(docs, spark.createDataFrame([], ITEMS))
     assert findings(found) == [(1, 2, 0, [], False)]
     assert found.first()["a.b"] == 5
@@ -65,9 +67,10 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_query_agrees_with_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
+    benchmark = read_table(spark, data_dir, "benchmark").collect()
     expected = [
         (doc_id, n_words, n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), contaminated)
-        for doc_id, n_words, n_hit, items, contaminated in brute_force(docs, read_table(spark, data_dir, "benchmark").collect())
+        for doc_id, n_words, n_hit, items, contaminated in brute_force(docs, benchmark)
     ]
     assert any(row[-1] for row in expected)
     assert in_any_order(benchmark_contamination(spark, data_dir).collect()) == in_any_order(expected)

@@ -41,7 +41,8 @@ def test_the_tree_loses_no_link(threshold):
     rng = random.Random(7)
     for _ in range(40):
         bases = [set(rng.sample(range(400), rng.choice([1, 3, 10, 40, 120]))) for _ in range(6)]
-        sets = [rng.choice(bases) ^ set(rng.sample(range(400, 410), rng.randint(0, 5))) for _ in range(rng.randint(1, 70))]
+        count = rng.randint(1, 70)
+        sets = [rng.choice(bases) ^ set(rng.sample(range(400, 410), rng.randint(0, 5))) for _ in range(count)]
         found = link_similar_sets(list(map(hashed, sets)), range(len(sets)), threshold)
         assert found.tolist() == list(smallest_reachable(dict(enumerate(sets)), threshold).values())
         bitmaps = [signature(hashed(tokens), signature_width(len(tokens), 2)) for tokens in sets]
@@ -64,7 +65,8 @@ def test_components_of_long_paths_and_stars(spark):
     path, star = nodes[:60], nodes[60:]
     links = [*zip(path, path[1:]), *((max(star), node) for node in star), (path[1], path[0])]
     expected = [(node, min(group)) for group in (path, star) for node in group if node != min(group)]
-    assert in_any_order(connected_components(spark.createDataFrame(links, "a long, b long")).collect()) == in_any_order(expected)
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert in_any_order(found.collect()) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("width, threshold, tree_shingles", [(3, 0.9, 2_000_000), (5, 0.8, 4000), (1, 0.3, 9000)])

@@ -59,4 +59,5 @@ def test_a_full_cache_still_answers():
 def test_query_agrees_with_the_tokenizer_library(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     expected = library_counts(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
-    assert in_any_order(token_counts(spark, data_dir).collect()) == in_any_order((*row, row[2] > 512) for row in expected)
+    found = token_counts(spark, data_dir).collect()
+    assert in_any_order(found) == in_any_order((*row, row[2] > 512) for row in expected)

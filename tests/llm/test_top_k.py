@@ -29,13 +29,15 @@ def test_the_traversal_agrees_with_brute_force(spread, dimensions):
     ids, vectors = random.permutation(700) - 50, random.integers(-spread, spread + 1, (700, dimensions))
     vectors[::3] = vectors[0]
     found = DualTreeSearch(ids[:90], vectors[:90], ids, vectors, k=4, leaf_size=5).results()
-    expected = [(query, other, score) for query, _, other, score in brute_force(ids[:90], vectors[:90], ids, vectors, 4)]
+    ranked = brute_force(ids[:90], vectors[:90], ids, vectors, 4)
+    expected = [(query, other, score) for query, _, other, score in ranked]
     assert list(zip(*(values.tolist() for values in found))) == expected
 
 
 def test_clustered_data_is_mostly_pruned():
     random = np.random.default_rng(1)
-    vectors = random.integers(-1000, 1000, (40, 16))[random.integers(40, size=8000)] + random.integers(-9, 9, (8000, 16))
+    centres = random.integers(-1000, 1000, (40, 16))
+    vectors = centres[random.integers(40, size=8000)] + random.integers(-9, 9, (8000, 16))
     search = DualTreeSearch(np.arange(400), vectors[:400], np.arange(8000), vectors, k=5, leaf_size=8)
     assert search.pairs_scored < 0.2 * 400 * 8000
 
