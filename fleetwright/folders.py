@@ -1,5 +1,8 @@
 """The few file system calls that Spark's own readers and writers do not offer."""
 
+import uuid
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -15,29 +18,39 @@ class Folder:
         """Whether there is a folder, and not a plain file or nothing, at the path."""
         return self._files.isDirectory(self._locate("."))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(".")))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._locate(pattern))]
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Name, size and modification time in milliseconds of each file, listed as they are asked for."""
+        entries = self._files.listStatusIterator(self._locate("."))
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry at the relative path ``name``."""
         return self._files.exists(self._locate(name))
 
-    def create_text(self, name: str, text: str) -> None:
-        """Write a small new file; it is an error if it exists."""
-        stream = self._files.create(self._locate(name), False)
+    def create_text(self, name: str, pieces: Iterable[str]) -> None:
+        """Write a new file that appears whole or not at all; it is an error if it exists."""
+        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            for piece in pieces:
+                stream.write(piece.encode())
         finally:
             stream.close()
+        if self.has(name) or not self._files.rename(draft, self._locate(name)):
+            raise FileExistsError(f"{self.path}/{name}")
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         """Read a small file."""
         stream = self._files.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,21 +1,20 @@
 """Keyed result tables on plain files.
 
-Every write goes to a new numbered folder inside the table's folder, and counts only once Spark has
-left its success marker there. Nothing is ever overwritten or deleted, so a job that is stopped
-half-way leaves the table as it was, and a DataFrame that was read earlier stays valid.
+Every write goes to a new folder inside the table's folder, and counts only once a new numbered version
+file lists it. Nothing is ever overwritten or deleted, so a job that is stopped half-way leaves the table
+as it was, and a DataFrame that was read earlier stays valid.
 A table is meant to be written by one application at a time.
 """
 
 import json
 import logging
-import re
 import threading
-from collections.abc import Mapping, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,31 +22,28 @@ from fleetwright.folders import Folder
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import scratch_folder
 
-# An upsert writes only its own rows; after this many of them the table is written out whole again.
+# An upsert writes only its own rows; a partition that has had this many is written out whole again.
 MAX_PENDING_UPSERTS = 16
+REMEMBERED_LABELS = 16
 
-_WRITE_NAME = re.compile(r"(\d{8})-(whole|append|upsert)(?:-(.+))?")
-_SCHEMA_FILE = "_schema.json"
-_numbering = threading.Lock()
+_WRITE_NUMBER = r"/(\d{8})-\w+-\w+(/part=[^/]+)?/[^/]+$"
+_committing = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in a store, its key, which is never null, and its file format."""
+    """A table's place in a store, its key, which is never null, and its file format.
+
+    ``partition`` is a SQL expression whose value never changes for a key. Rows are kept in a folder per
+    value, in files sorted by key, and each such partition is read and compacted without the others.
+    """
 
     name: str
     key: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
-
-
-class _Write(NamedTuple):
-    name: str
-    number: int
-    kind: str
-    label: str | None
+    partition: str | None = None
 
 
 class Table:
@@ -62,36 +58,40 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current_writes())
+        return self._folder.has(_version_file(1))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        writes = self._current_writes()
-        if not writes:
+    def read(self, touching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the returned DataFrame.
+
+        With ``touching``, only the partitions into which those rows would fall are read.
+        """
+        number, version = self._latest()
+        if not number:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        first_upsert = next((i for i, write in enumerate(writes) if write.kind == "upsert"), len(writes))
-        base = self._load(*writes[:first_upsert])
-        changes = [self._load(write).withColumn("_write", F.lit(write.number)) for write in writes[first_upsert:]]
-        if not changes:
-            return base
-        changed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes)
-        if len(changes) > 1:
-            changed = latest_by_key(changed, self.key, "_write")
-        untouched = base.join(changed, self.key, "left_anti").select(*base.columns)
-        return untouched.union(changed.where(F.col("_deleted").isNull()).select(*base.columns))
+        parts = version["parts"]
+        if touching is not None and self.spec.partition:
+            parts = [f"part={row[0]}" for row in touching.select(self._partition()).distinct().collect()]
+        return self._merge(version, parts)
+
+    def replace(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._load(self._write(rows, "whole"))
+        With ``within``, they take the place of just the stored rows that agree with one of its rows.
+        """
+        if within is None or not self.exists():
+            return self._write(rows, "whole")
+        stale = self.read().join(within, within.columns, "left_semi").join(rows, self.key, "left_anti")
+        return self.upsert(rows, delete=stale)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are known to be new, and return them as stored.
 
-        An append with the ``label`` of a finished one is not repeated; the earlier rows are returned.
+        An append with the ``label`` of a recent one is not repeated; the earlier rows are returned.
         """
-        labelled = [write for write in self._all_writes() if write.label == label] if label else []
-        earlier = next(filter(self._is_finished, labelled), None)
-        return self._load(earlier or self._write(rows, "append", label))
+        version = self._latest()[1] if label else None
+        if label and label in version["labels"]:
+            return self._load(StructType.fromJson(version["schema"]), version["labels"][label])
+        return self._write(rows, "append", label)
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose keys are not stored yet, and return just those, as stored."""
@@ -101,7 +101,7 @@ class Table:
         """Those of ``rows`` whose keys the table does not hold."""
         if not self.exists():
             return rows
-        return rows.join(self.read(), self.key, "left_anti").select(*rows.columns)
+        return rows.join(self.read(touching=rows), self.key, "left_anti").select(*rows.columns)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` by key, and return them as stored.
@@ -112,9 +112,9 @@ class Table:
             return self.replace(rows)
         changes = rows.withColumn("_deleted", F.lit(None).cast("boolean"))
         if delete is not None:
-            gone = delete.select(*self.key, F.lit(True).alias("_deleted"))
+            gone = delete.select(*set(delete.columns) & set(rows.columns), F.lit(True).alias("_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        written = self._load(self._write(changes, "upsert"))
+        written = self._write(changes, "upsert")
         self.compact(MAX_PENDING_UPSERTS)
         return written.where(F.col("_deleted").isNull()).drop("_deleted")
 
@@ -123,45 +123,78 @@ class Table:
         self.upsert(self.read().where(F.lit(False)), delete=keys)
 
     def compact(self, max_writes: int) -> None:
-        """Write the table out whole if a read takes in more than ``max_writes``. No other write may be under way."""
-        if len(self._current_writes()) > max_writes:
-            self.replace(self.read())
-
-    def _all_writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
-
-    def _is_finished(self, write: _Write) -> bool:
-        return self._folder.has(f"{write.name}/_SUCCESS")
-
-    def _current_writes(self) -> list[_Write]:
-        """The finished writes from the last whole one on, oldest first."""
-        current = []
-        for write in filter(self._is_finished, reversed(self._all_writes())):
-            current.append(write)
-            if write.kind == "whole":
-                break
-        return current[::-1]
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> _Write:
-        schema = rows.schema.json()
-        with _numbering:
-            number = 1 + max((write.number for write in self._all_writes()), default=0)
-            name = "-".join(filter(None, [f"{number:08d}", kind, label]))
-            self._folder.create_text(f"{name}/{_SCHEMA_FILE}", schema)
-        (
-            rows.write.format(self.spec.file_format)
-            .options(**self.spec.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{name}", mode="append", partitionBy=list(self.spec.partition_by) or None)
-        )
+        """Write out whole the partitions that lie in more than ``max_writes``. No other write may be under way."""
+        _, version = self._latest()
+        if crowded := [part for part, writes in version["parts"].items() if len(writes) > max_writes]:
+            self._write(self._merge(version, crowded), "whole", folded=crowded)
+
+    def _partition(self) -> Column:
+        """A row's partition, as a name that is safe in any path."""
+        text = F.coalesce(F.nullif(F.expr(self.spec.partition).cast("string"), F.lit("")), F.lit("_"))
+        return F.regexp_replace(F.left(text, F.lit(100)), r"[^\w.-]", "_")
+
+    def _latest(self) -> tuple[int, dict]:
+        """The newest version and its number, which is 0 if there is none. The older ones are never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        if is_missing(1):
+            return 0, {"parts": {}, "labels": {}}
+        beyond = 2
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return number, json.loads(self._folder.read_bytes(_version_file(number)))
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None, folded: Sequence[str] = ()) -> DataFrame:
+        name = f"{self._latest()[0] + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write
+        if self.spec.partition:
+            dealt = rows.withColumn("part", self._partition()).hint("rebalance", "part")
+            writer = dealt.sortWithinPartitions("part", *self.key).write.partitionBy("part")
+        writer.format(self.spec.file_format).options(**self.spec.options).save(f"{self.path}/{name}")
+        parts = Folder(self.spark, f"{self.path}/{name}").names("part=*") if self.spec.partition else [""]
+        folders = [f"{name}/{part}" for part in parts]
+        with _committing:
+            number, version = self._latest()
+            if not number or (kind == "whole" and not folded):
+                version.update(schema=rows.schema.jsonValue(), parts={})
+            for part in folded:
+                del version["parts"][part]
+            for part in parts:
+                version["parts"].setdefault(part, []).append(name)
+            if label:
+                version["labels"] = dict([*version["labels"].items(), (label, folders)][-REMEMBERED_LABELS:])
+            self._folder.create_text(_version_file(number + 1), [json.dumps(version)])
         _log.info("wrote %s/%s", self.path, name)
-        return _Write(name, number, kind, label)
+        return self._load(rows.schema, folders)
+
+    def _merge(self, version: dict, parts: Iterable[str]) -> DataFrame:
+        """The rows of some partitions, with the writes from each one's first upsert on applied in order."""
+        settled, pending = [], []
+        for part in parts:
+            writes = version["parts"].get(part, [])
+            first_upsert = next((i for i, write in enumerate(writes) if "-upsert-" in write), len(writes))
+            settled += [f"{write}/{part}" for write in writes[:first_upsert]]
+            pending += [f"{write}/{part}" for write in writes[first_upsert:]]
+        base = self._load(StructType.fromJson(version["schema"]), settled)
+        if not pending:
+            return base
+        changed = self._load(StructType.fromJson(version["schema"]).add("_deleted", "boolean"), pending)
+        if len({folder.partition("/")[0] for folder in pending}) > 1:
+            numbered = changed.withColumn("_write", F.regexp_extract("_metadata.file_path", _WRITE_NUMBER, 1))
+            changed = latest_by_key(numbered, self.key, "_write")
+        untouched = base.join(changed, self.key, "left_anti").select(*base.columns)
+        return untouched.union(changed.where(F.col("_deleted").isNull()).select(*base.columns))
 
-    def _load(self, *writes: _Write) -> DataFrame:
-        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{writes[0].name}/{_SCHEMA_FILE}")))
+    def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.spec.file_format).options(**self.spec.options).schema(schema)
-        return reader.load([f"{self.path}/{write.name}" for write in writes])
+        return reader.load([f"{self.path}/{folder}" for folder in folders])
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from fleetwright.sources.pages import Endpoint, usable_pages
 from fleetwright.sources.responses import CLUSTER_TAG_KEY, SCALING_GROUPS
 
 AREA = ["deployment_env", "region"]
-CLUSTER_LISTS = TableSpec("inventory/cluster_lists", file_format="text", partition_by=AREA)
+CLUSTER_LISTS = TableSpec(
+    "inventory/cluster_lists", [*AREA, "cluster_name"], "json", partition="concat_ws('-', deployment_env, region)"
+)
 
 _GROUP_NAMES = Endpoint(
     SCALING_GROUPS.name,
@@ -18,10 +20,11 @@ _GROUP_NAMES = Endpoint(
 
 
 def discover_clusters(store: Store, api_pages: DataFrame) -> DataFrame:
-    """Number the cluster names of each environment and region in order, and write them as JSON lists.
+    """Number the cluster names of each environment and region in order, and write them as JSON lines.
 
     A database's group is tagged as such and named ``<cluster>_<environment>-<suffix>``. A long list
-    is written by many tasks: its part files, joined in name order, make one JSON array.
+    is written by many tasks, so each line carries its ``list_no``. The lists of other environments and
+    regions than those of the pages stay as they are.
     """
     name = F.col("AutoScalingGroupName")
     separator = F.concat(F.lit("_"), "deployment_env", F.lit("-"))
@@ -32,11 +35,7 @@ def discover_clusters(store: Store, api_pages: DataFrame) -> DataFrame:
         .groupBy(*AREA, F.split_part(name, separator, F.lit(1)).alias("cluster_name"))
         .agg(F.count_distinct(name).alias("group_count"))
     )
-    numbered = number_rows(names, AREA, ["cluster_name"])
-    row_no = F.col("row_no")
-    quoted = F.to_json(F.col("cluster_name").cast("variant"))
-    line = F.concat(
-        F.when(row_no == 1, "[").otherwise(" "), quoted, F.when(row_no == F.col("group_size"), "]").otherwise(",")
-    )
-    store[CLUSTER_LISTS].replace(numbered.orderBy(*AREA, row_no).select(line.alias("value"), *AREA))
-    return numbered.select(*names.columns, row_no.alias("list_no"))
+    numbered = number_rows(names, AREA, ["cluster_name"]).select(*names.columns, F.col("row_no").alias("list_no"))
+    listed_areas = api_pages.where(F.col("endpoint") == SCALING_GROUPS.name).select(*AREA).distinct()
+    store[CLUSTER_LISTS].replace(numbered, within=listed_areas)
+    return numbered

@@ -1,5 +1,6 @@
 """The landed feeds of a fleet: one Parquet file or folder per feed, named ``<feed>.parquet``."""
 
+from copy import copy
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -52,6 +53,21 @@ class Feeds:
         self.as_of = as_of.astimezone(UTC).replace(tzinfo=None) if as_of.tzinfo else as_of
         self.scope = {column: value for column, value in scope.items() if value is not None}
 
+    @property
+    def clusters_in_scope(self) -> DataFrame | None:
+        """The tags of the clusters whose stored rows a job may replace; None stands for the whole fleet."""
+        return self.clusters.select("cluster_tag") if self.scope else None
+
+    def whole_fleet(self) -> "Feeds":
+        """The same folder and instant without the scope."""
+        return Feeds(self.spark, self.data_dir, self.as_of)
+
+    def with_tables(self, **tables: DataFrame) -> "Feeds":
+        """A copy in which the given tables stand in for the feeds of those names."""
+        feeds = copy(self)
+        vars(feeds).update(tables)
+        return feeds
+
     def read(self, name: str) -> DataFrame:
         """One feed as a table."""
         return self._scoped(self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet"))

@@ -54,9 +54,9 @@ LIVE_TABLES = {
 }
 
 
-def landed_table(name: str, as_of: datetime, *partition_by: str) -> TableSpec:
+def landed_table(name: str, as_of: datetime, partition: str | None = None) -> TableSpec:
     """Where the snapshot taken at ``as_of`` keeps the live table ``name``, or its ``unreachable`` clusters."""
-    return TableSpec(f"live/{as_of:%Y%m%dT%H%M%S}/{name}", partition_by=partition_by)
+    return TableSpec(f"live/{as_of:%Y%m%dT%H%M%S}/{name}", partition=partition)
 
 
 def split_into_parts(clusters: DataFrame) -> DataFrame:

@@ -55,6 +55,26 @@ def test_upserts_are_folded_in_once_they_pile_up(store, pairs, monkeypatch):
     assert all("00000004-whole" in name for name in store[PAIRS].read().inputFiles())
 
 
+def test_untouched_partitions_are_neither_read_nor_rewritten(store, pairs):
+    table = store[TableSpec("by_letter", key=["k"], partition="left(k, 1)")]
+    table.replace(pairs(a1=0, a2=0, b1=0, c1=0))
+    cold = table.read(touching=pairs(b9=0)).inputFiles()
+    for number in range(20):
+        table.upsert(pairs(a1=number))
+    table.delete(pairs(c1=0))
+    assert values(table.read()) == [("a1", 19), ("a2", 0), ("b1", 0)]
+    assert table.read(touching=pairs(b9=0)).inputFiles() == cold
+    hot = table.read(touching=pairs(a1=0)).inputFiles()
+    assert len(hot) == 5 and all("part=a" in name for name in hot)
+    assert table.read(touching=pairs(z1=0)).isEmpty()
+
+
+def test_replacing_within_a_scope_leaves_the_other_rows(store, pairs):
+    store[PAIRS].replace(pairs(a=1, b=1, c=2))
+    store[PAIRS].replace(pairs(a=1, d=1), within=pairs(any=1).select("v"))
+    assert values(store[PAIRS].read()) == [("a", 1), ("c", 2), ("d", 1)]
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(store, pairs):
     with pytest.raises(FileNotFoundError):
         store[PAIRS].read()
