@@ -11,7 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwright.functions.columns import ColumnOrName, as_column
+from fleetwright.functions.columns import ColumnOrName, as_column, first_match
+
+# Set on a session, this lets an object repeat a key, as JSON allows; the last value counts.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# The limits of Spark's JSON parser.
+_MAX_TEXT_CHARS = 20_000_000
+_MAX_KEY_CHARS = 50_000
+_MAX_NUMBER_CHARS = 1000
+_MAX_DEPTH = 999
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_strict(text: ColumnOrName, schema: str) -> Column:
@@ -34,6 +45,29 @@ def parse_strict(text: ColumnOrName, schema: str) -> Column:
     return _evaluate_once(value, lambda whole: _check_whole_numbers(whole, declared)).cast(schema)
 
 
+def exceeded_limit(text: ColumnOrName) -> Column:
+    """For a text that did not parse: the parser's limit that may be to blame, or null if the text itself is."""
+    text = as_column(text)
+
+    def nest(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    def limit(outside_strings: Column) -> Column:
+        brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
+        depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), nest)
+        strings = F.regexp_extract_all(text, F.lit(_STRING + r"(?:\s*:)?"), 0)
+        return first_match(
+            (~outside_strings.rlike(r"(?s)\A\s*\{.*\}\s*\z") | (depths[0] != 0), None),
+            (depths[1] > _MAX_DEPTH, f"nesting deeper than {_MAX_DEPTH}"),
+            (F.length(text) > _MAX_TEXT_CHARS, f"more than {_MAX_TEXT_CHARS} characters"),
+            (outside_strings.rlike(rf"[\d.eE+-]{{{_MAX_NUMBER_CHARS + 1}}}"), "an overlong number"),
+            (F.exists(strings, lambda one: one.endswith(":") & (F.length(one) > _MAX_KEY_CHARS)), "an overlong key"),
+        )
+
+    return _evaluate_once(F.regexp_replace(text, _STRING, " "), limit)
+
+
 def json_text(value: Column) -> Column:
     """A variant as text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -13,6 +13,7 @@ from fleetwright.functions.columns import ColumnOrName, as_column, floor_div
 EPOCH = datetime(1970, 1, 1)
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_BASIC_FORM = r"\A(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(\d\d)"
 _ZULU_SECONDS = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
 
@@ -66,7 +67,7 @@ def nanos_to_seconds(nanos: ColumnOrName) -> Column:
 
 def parse_iso_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 time with a zone, in UTC; null for any other text."""
-    text = as_column(text)
+    text = F.regexp_replace(text, _ISO_BASIC_FORM, "$1-$2-$3:$4:$5")
     with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
     return F.when(text.rlike(_ISO_INSTANT), from_epoch_micros(F.unix_micros(with_seconds.try_cast("timestamp"))))
 

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
-from fleetwright.functions.strict_json import parse_strict
+from fleetwright.functions.strict_json import REPEATED_KEYS_SETTING, exceeded_limit, parse_strict
 from fleetwright.operators.chains import walk_chains
 from fleetwright.operators.joins import join_totals
 from fleetwright.operators.latest import latest_by_key
@@ -28,10 +28,18 @@ class Endpoint(NamedTuple):
 def parse_bodies(api_pages: DataFrame, fields: str) -> DataFrame:
     """Add each page's parsed ``content``, or the ``problem`` that makes it unusable.
 
-    A usable page has status 200 and a body that is one whole JSON object.
+    A usable page has status 200 and a body that is one whole JSON object. One that looks whole but is
+    beyond the parser's limits fails the job, since setting it aside would silently shorten an inventory.
     """
+    api_pages.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     is_ok = F.col("http_status").eqNullSafe(200)
-    content = F.when(is_ok, parse_strict("body", f"struct<{fields}>"))
+
+    def refuse(limit: Column) -> Column:
+        error = F.raise_error(F.format_string("cannot parse page %d: it has %s", "page_id", limit))
+        return F.when(limit.isNotNull(), error).otherwise(F.lit(None).cast(f"struct<{fields}>"))
+
+    unparsed = F.transform(F.array(exceeded_limit("body")), refuse)[0]
+    content = F.when(is_ok, F.coalesce(parse_strict("body", f"struct<{fields}>"), unparsed))
     problem = first_match(
         (~is_ok, "http_error"),
         (F.col("content").isNotNull(), None),
@@ -54,7 +62,7 @@ def usable(pages: DataFrame) -> DataFrame:
 
 def usable_pages(api_pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The usable pages of one endpoint with their ``content``."""
-    return parse_pages(api_pages, endpoint).where(F.col("content").isNotNull())
+    return usable(parse_pages(api_pages, endpoint))
 
 
 def rejected(pages: DataFrame) -> DataFrame:

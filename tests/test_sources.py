@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwright import Feeds
 from fleetwright.sources import discovery, ingest, live_sql, responses
+from fleetwright.sources.role_files import read_role_folder
 from fleetwright.sql import load_sql
 from tests.support import AS_OF, assert_matches_sql, frame, values
 
@@ -39,11 +40,39 @@ def test_unusable_pages_are_quarantined_once_with_the_reason(spark, store):
     assert values(quarantined, "page_id", "http_status", "body", "problem") == answers
 
 
-def test_the_parts_of_a_cluster_list_make_one_sorted_json_array(spark, rough_dir, store, many_tasks):
-    found = discovery.discover_clusters(store, Feeds(spark, rough_dir).api_pages).where("deployment_env = 'prod'")
-    parts = sorted(Path(store[discovery.CLUSTER_LISTS].path).glob("*/deployment_env=prod/region=us-west-2/part-*"))
-    assert len(parts) > 1
-    assert json.loads("".join(part.read_text() for part in parts)) == values(found, "cluster_name")
+def test_a_repeated_key_is_no_reason_to_lose_a_page(spark, store):
+    # A made-up response.
+    body = '{"x": 1, "x": 2, "Reservations": [{"Instances": [{"InstanceId": "i"}]}]}'
+    pages = frame(spark, "api_pages", [dict(page_id=1, endpoint="instances", body=body)])
+    assert values(ingest.ingest_instances(store, pages), "instance_id") == ["i"]
+
+
+@pytest.mark.parametrize("reason", ["nesting", "number", "characters"])
+def test_a_page_beyond_the_parsers_limits_fails_the_load(spark, store, reason):
+    # Made-up responses, oversized on purpose.
+    value = {"nesting": "[" * 1100 + "]" * 1100, "number": "1" * 1500, "characters": f'"{"a" * 21_000_000}"'}[reason]
+    pages = frame(spark, "api_pages", [dict(page_id=7, endpoint="instances", body=f'{{"x": {value}}}')])
+    with pytest.raises(Exception, match=f"cannot parse page 7: .*{reason}"):
+        ingest.ingest_instances(store, pages)
+    assert not store[ingest.INSTANCES].exists()
+
+
+def test_every_cluster_list_file_parses_alone_and_other_areas_keep_theirs(spark, rough_dir, store, many_tasks):
+    pages = Feeds(spark, rough_dir).api_pages
+    found = values(discovery.discover_clusters(store, pages))
+    files = Path(store[discovery.CLUSTER_LISTS].path).glob("*/part=*/part-*")
+    lines = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+    assert sorted(tuple(line.values()) for line in lines) == found
+    discovery.discover_clusters(store, pages.withColumn("region", F.lit("elsewhere")))
+    assert values(store[discovery.CLUSTER_LISTS].read().where("region != 'elsewhere'")) == found != []
+
+
+def test_every_file_in_a_role_folder_is_read_whatever_its_name(spark, tmp_path):
+    contents = {"a_d_r": "app:d:r", "_d_r": "dba:d:r", ".x_d_r": "ui:d:é", "_k=v": "x", "empty": "", "a+b %41": "y"}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    origin = dict(bucket_name="b", deployment_env="prod", region="r", account_name="x", is_service=False)
+    assert values(read_role_folder(spark, str(tmp_path), **origin), "object_key", "content") == sorted(contents.items())
 
 
 def test_the_snapshot_instant_is_taken_in_utc(spark):
