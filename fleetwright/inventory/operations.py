@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.operators.joins import salted_join
-
 
 def completed_at() -> Column:
     """When an operation was completed; null if it has not been, or did not record it."""
@@ -19,4 +17,5 @@ def running(operations: DataFrame, *operation_types: str) -> DataFrame:
 
 def with_cluster(operations: DataFrame, cluster_facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join operations to a table with one row per cluster; by default those on unknown clusters drop out."""
-    return salted_join(operations, cluster_facts, ["cluster_tag"], ["operation_id"], how)
+    joined = operations.join(cluster_facts, "cluster_tag", how)
+    return joined.select(*operations.columns, *joined.columns[len(operations.columns) :])

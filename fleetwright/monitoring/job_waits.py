@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import duration
 from fleetwright.inventory import jobs
-from fleetwright.operators.intervals import interval_join
-from fleetwright.operators.skew import without_hot_copies
+from fleetwright.operators.intervals import interval_join, near_intervals
 
 WAIT_SECONDS = 300
 
@@ -29,15 +28,16 @@ def job_wait_outcomes(operations: DataFrame, job_polls: DataFrame, wait_seconds:
         .where(start.isNotNull())
         .withColumns({"just_before": start - tick, "ends_at": start + duration(seconds=wait_seconds) + tick})
     )
-    polls = without_hot_copies(job_polls.select(*POLL_COLUMNS), jobs.JOB)
+    polls = job_polls.select(*POLL_COLUMNS)
     covered = jobs.jobs_at(
         waits, polls, "just_before", keep=jobs.is_changefeed() & jobs.is_alive() & F.col("finished").isNull()
     )
     ends_wait = F.when(is_pause, ~status.isin("running", "pause-requested")).otherwise(
         status.isin("running", *jobs.DEAD_STATUSES)
     )
+    during = near_intervals(polls.select(*jobs.JOB, "polled_at", status), waits, ["cluster_tag"], "polled_at")
     endings = (
-        interval_join(polls, waits, ["cluster_tag"], "polled_at")
+        interval_join(during.distinct(), waits, ["cluster_tag"], "polled_at")
         .where(ends_wait)
         .groupBy(*WAITED_JOB)
         .agg(F.min_by(status, "polled_at").alias("end_status"), F.min("polled_at").alias("ended_at"))

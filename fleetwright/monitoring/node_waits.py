@@ -16,9 +16,8 @@ from fleetwright.inventory import machines
 from fleetwright.inventory.groups import node_counts
 from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.samples import APPLIED_SNAPSHOTS, SQL_CONNECTIONS, samples_of
-from fleetwright.operators.intervals import interval_join
+from fleetwright.operators.intervals import interval_join, near_intervals
 from fleetwright.operators.joins import join_totals
-from fleetwright.operators.skew import without_hot_copies
 
 MAX_SNAPSHOTS_PER_SECOND = 0.75
 MAX_DRAINED_CONNECTIONS = 1
@@ -88,14 +87,18 @@ def with_node_counts(periods: DataFrame, clusters: DataFrame, watched: DataFrame
 
 
 def minute_readings(periods: DataFrame, watched: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each watched node's latest sample in each minute of each wait. The samples may be a stream."""
+    """Each watched node's latest sample in each minute of each wait, as its ``reading`` and ``ts``.
+
+    Samples are cut to the waits' times and nodes, and repeats merged, before any is paired with a wait.
+    """
+    nearby = near_intervals(samples, periods, ["cluster_tag"], "ts")
+    relevant = nearby.join(watched, ["cluster_tag", "node_id"], "left_semi").distinct()
     minute = floor_div((F.col("ts") - F.col("starts_at")).cast("bigint"), 60) + 1
     return (
-        interval_join(samples, periods, ["cluster_tag"], "ts")
-        .join(watched, ["cluster_tag", "node_id"], "left_semi")
+        interval_join(relevant, periods, ["cluster_tag"], "ts")
         .withColumn("minute", minute.cast("int"))
         .groupBy(*READING)
-        .agg(F.max_by("metric_value", "ts").alias("reading"))
+        .agg(F.max_by("metric_value", "ts").alias("reading"), F.max("ts").alias("ts"))
     )
 
 
@@ -135,6 +138,5 @@ def wait_outcomes(
     """How the wait ended for every operation that has reached it."""
     watched = watched_nodes(wait, clusters, instances, nodes)
     periods = wait_periods(wait, operations)
-    samples = without_hot_copies(samples_of(metric_samples, wait.metric), ["cluster_tag", "node_id"])
-    readings = minute_readings(periods, watched, samples)
+    readings = minute_readings(periods, watched, samples_of(metric_samples, wait.metric))
     return judge(wait, with_node_counts(periods, clusters, watched), readings)

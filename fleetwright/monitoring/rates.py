@@ -18,7 +18,7 @@ from fleetwright.functions.times import duration, from_epoch_seconds, instant
 from fleetwright.inventory.operations import with_cluster
 from fleetwright.monitoring.cpu import CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS, WINDOW_STEPS, step_means
 from fleetwright.monitoring.samples import CPU, distinct_samples, samples_of
-from fleetwright.operators.intervals import interval_join
+from fleetwright.operators.intervals import interval_join, near_intervals
 from fleetwright.session import in_parallel
 from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, TableSpec
@@ -105,7 +105,8 @@ def cpu_watch(
 
 def run_cpu_watch(feeds: Feeds, store: Store) -> DataFrame:
     """The CPU watch for the clusters in scope: store its verdicts and new settings, and post its alerts."""
-    watch = store[CPU_WATCH].replace(cpu_watch(feeds.operations, feeds.clusters, feeds.metric_samples))
+    verdicts = cpu_watch(feeds.operations, feeds.clusters, feeds.metric_samples)
+    watch = store[CPU_WATCH].replace(verdicts, feeds.clusters_in_scope)
     action = F.col("action")
     headline = F.when(action == "alert_mismatch", _RATES_DIFFER).otherwise(_HIGH_CPU)
     alerts = (
@@ -166,7 +167,8 @@ def _loads_around_checks(operations: DataFrame, metric_samples: DataFrame) -> Da
     )
     step_no = floor_div((F.col("ts") - F.col("starts_at")).cast("bigint"), STEP_SECONDS)
     is_before = F.col("step_no") < WINDOW_STEPS
-    samples = interval_join(distinct_samples(samples_of(metric_samples, CPU)), watched, ["cluster_tag"], "ts")
+    nearby = near_intervals(samples_of(metric_samples, CPU), watched, ["cluster_tag"], "ts")
+    samples = interval_join(distinct_samples(nearby), watched, ["cluster_tag"], "ts")
     return (
         samples.groupBy("operation_id", step_no.alias("step_no"))
         .agg(F.avg("metric_value").alias("mean"))

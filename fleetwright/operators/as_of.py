@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.columns import floor_div
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.latest import latest_rows
 from fleetwright.operators.sequences import with_neighbours
@@ -15,17 +16,25 @@ def as_of_join(
 
     Entities whose latest row fails ``keep`` are left out. The history is first turned into periods
     of validity, so that a request meets each entity once instead of once per row of its history.
-    Rows equal in group, entity and ``seen_at`` must be copies; see ``skew.without_hot_copies``.
+    The span of a group's requests is cut into as many time cells as there are requests, and a period
+    meets only the requests in its own cells. Rows equal in group, entity and ``seen_at`` must be copies.
     """
-    asked = requests.groupBy(group).agg(F.min(at).alias("_first_asked"), F.max(at).alias("_last_asked"))
+    asked = requests.groupBy(group).agg(
+        F.min(at).alias("_first_asked"), F.max(at).alias("_last_asked"), F.count("*").alias("_cells")
+    )
+
+    def cell(moment: Column) -> Column:
+        width = floor_div((F.col("_last_asked") - F.col("_first_asked")).cast("bigint"), F.col("_cells")) + 1
+        return floor_div((moment - F.col("_first_asked")).cast("bigint"), width)
+
     relevant = salted_join(history, asked, [group], [entity, seen_at], where=F.col(seen_at) <= F.col("_last_asked"))
     # Of the rows before a group's first request only the latest matters, so they collapse into one.
     versions = latest_rows(
-        relevant.select(*history.columns, F.greatest(seen_at, "_first_asked").alias("_valid_from")),
-        [entity, group, "_valid_from"],
-        seen_at,
+        relevant.withColumn("_valid_from", F.greatest(seen_at, "_first_asked")), [entity, group, "_valid_from"], seen_at
     )
     periods = with_neighbours(versions, [entity, group], [seen_at], seen_at, {"_valid_until": 1}).where(keep)
+    own_cells = F.sequence(cell(F.col("_valid_from")), cell(F.coalesce("_valid_until", "_last_asked")))
+    placed = requests.join(asked, group).select(*requests.columns, cell(F.col(at)).alias("_cell"))
     is_valid = (F.col(seen_at) <= F.col(at)) & F.coalesce(F.col(at) < F.col("_valid_until"), F.lit(True))
-    paired = salted_join(periods, requests, [group], [entity, seen_at], where=is_valid)
-    return paired.drop("_valid_from", "_valid_until")
+    spread = periods.select(*history.columns, "_valid_until", F.explode(own_cells).alias("_cell"))
+    return salted_join(spread, placed, [group, "_cell"], [entity], where=is_valid).drop("_cell", "_valid_until")

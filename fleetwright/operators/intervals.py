@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetwright.functions.times import epoch_micros, from_epoch_micros, period_number
+from fleetwright.operators.joins import salt_count, salted_join
 from fleetwright.operators.sequences import Aggregate, rows_before
 
 JOIN_CELL_SECONDS = 300
@@ -27,21 +28,24 @@ def interval_join(points: DataFrame, intervals: DataFrame, key: Sequence[str], a
     Time cells are part of the join key, which spreads a hot key and keeps distant rows from being
     compared. Cell numbers wrap around, so even an endless interval is copied only ``JOIN_CELLS`` times.
     """
-    first = period_number("starts_at", JOIN_CELL_SECONDS)
-    last = F.least(period_number("ends_at", JOIN_CELL_SECONDS), first + JOIN_CELLS - 1)
-    cells = (
-        intervals.where(F.col("starts_at") < F.col("ends_at"))
-        .withColumn("_cell", F.explode(F.sequence(first, last)))
-        .withColumn("_cell", F.pmod("_cell", F.lit(JOIN_CELLS)))
-    )
     return (
-        points.withColumn("_cell", F.pmod(period_number(at, JOIN_CELL_SECONDS), F.lit(JOIN_CELLS)))
-        .join(cells, [*key, "_cell"])
+        _in_join_cell(points, at)
+        .join(_join_cells(intervals), [*key, "_cell"])
         .where((F.col("starts_at") <= F.col(at)) & (F.col(at) < F.col("ends_at")))
         .drop("_cell")
     )
 
 
+def near_intervals(points: DataFrame, intervals: DataFrame, key: Sequence[str], at: str) -> DataFrame:
+    """The points that share a time cell with an interval of their key: a cheap first cut that repeats no row.
+
+    The span of all intervals is measured first and pushed into the scan of the points.
+    """
+    first, last = intervals.agg(epoch_micros(F.min("starts_at")), epoch_micros(F.max("ends_at"))).first()
+    in_span = _in_join_cell(points.where(Timeline(at, first or 0, last or 0).spans()), at)
+    return in_span.join(_join_cells(intervals), [*key, "_cell"], "left_semi").select(*points.columns)
+
+
 class Timeline(NamedTuple):
     """The column that holds the points' instants, with its extremes in microseconds since 1970."""
 
@@ -87,7 +91,7 @@ def summarize_covering_intervals(
         return F.struct(*[fold(F.when(covers, F.col(name))).over(side).alias(name) for name, fold in measures.items()])
 
     found = (
-        edges.unionByName(probes, allowMissingColumns=True)
+        _salted(edges, probes, identity)
         .withColumn("_sides", F.array(fold_side(opens, earlier), fold_side(~opens, later)))
         .where(opens.isNull())
         .select(*identity, F.inline("_sides"))
@@ -110,29 +114,56 @@ def summarize_covered_points(
     """
     edges = _edges(intervals, timeline)
     levels = edges.select(*key, "_wide_cell", "_level").distinct()
-    probes = _place(points, timeline).join(levels, ["_wide_cell", *key])
+    probes = salted_join(_place(points, timeline), levels, ["_wide_cell", *key], points.columns)
     earlier, later = _sweeps(key)
     opens = F.col("_opens")
     covered = {
         name: F.when(opens, fold(name).over(later)).otherwise(fold(name).over(earlier))
         for name, fold in measures.items()
     }
-    swept = edges.unionByName(probes, allowMissingColumns=True).withColumns(covered)
+    swept = _salted(edges, probes, points.columns).withColumns(covered)
     return _total(intervals, swept.where(opens.isNotNull()), identity, measures)
 
 
+def _join_cells(intervals: DataFrame) -> DataFrame:
+    first = period_number("starts_at", JOIN_CELL_SECONDS)
+    last = F.least(period_number("ends_at", JOIN_CELL_SECONDS), first + JOIN_CELLS - 1)
+    return (
+        intervals.where(F.col("starts_at") < F.col("ends_at"))
+        .withColumn("_cell", F.explode(F.sequence(first, last)))
+        .withColumn("_cell", F.pmod("_cell", F.lit(JOIN_CELLS)))
+    )
+
+
+def _in_join_cell(points: DataFrame, at: str) -> DataFrame:
+    return points.withColumn("_cell", F.pmod(period_number(at, JOIN_CELL_SECONDS), F.lit(JOIN_CELLS)))
+
+
+def _salted(edges: DataFrame, probes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows of a sweep. The points of a crowded cell are dealt over the salts, and each salt gets every edge."""
+    salts = salt_count(edges)
+    copies = edges.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = probes.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    return copies.unionByName(dealt, allowMissingColumns=True)
+
+
 def _label_probes(points: DataFrame, edges: DataFrame, labels: Sequence[str]) -> DataFrame:
     """A copy of each point for every way in which a nearby interval tests it, with just those ``_labels``.
 
     Nearby means in the same widest cell, with the point's first label or none. A 64-bit signature of
     the label values asked for there turns away most of the copies that could match nothing.
+    Intervals without a first label concern every point, so their anchor is salted.
     """
-    any_anchor = F.lit("*")
-    asked_anchor = F.coalesce(F.concat(F.lit("="), F.col("_labels")[labels[0]]), any_anchor)
+    salts = salt_count(points)
+    any_anchors = F.array(*[F.lit(f"*{salt}") for salt in range(salts)])
+    any_anchor = any_anchors[F.pmod(F.hash(*points.columns), F.lit(salts))]
+    asked_anchor = F.concat(F.lit("="), F.col("_labels")[labels[0]])
     signature = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("_labels"), F.lit(64)))
     ways = edges.groupBy("_wide_cell", asked_anchor.alias("_anchor"), "_tested", "_level").agg(
         F.bit_or(signature).alias("_signatures")
     )
+    anchors = F.when(F.col("_anchor").isNull(), any_anchors).otherwise(F.array("_anchor"))
+    ways = ways.withColumn("_anchor", F.explode(anchors))
     tested = [F.when(F.getbit("_tested", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(labels)]
     return (
         points.withColumn("_anchor", F.explode(F.array(F.concat(F.lit("="), labels[0]), any_anchor)))
@@ -185,7 +216,7 @@ def _cell_of(micros: Column) -> Column:
 
 def _sweeps(key: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
     """Frames over the rows before and after a row in its cell; edges precede points at one instant."""
-    cell = Window.partitionBy(_cell_of(F.col("_at")), "_level", *key)
+    cell = Window.partitionBy(_cell_of(F.col("_at")), "_level", "_salt", *key)
     is_point = F.col("_opens").isNull()
     return rows_before(cell.orderBy("_at", is_point)), rows_before(cell.orderBy(F.desc("_at"), is_point.desc()))
 

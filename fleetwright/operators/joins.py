@@ -15,6 +15,11 @@ SALTS = 8
 OCCURRING_SALTS = 1024
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts the session of ``rows`` deals a key."""
+    return int(rows.sparkSession.conf.get(SALTS_SETTING, str(SALTS)))
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -31,7 +36,7 @@ def salted_join(
     ``how`` is inner, left, left_semi or left_anti.
     """
     renamed = {name: f"_fact_{name}" for name in key}
-    salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(SALTS)))
+    salts = salt_count(rows)
     facts = facts.withColumnsRenamed(renamed)
     each_salt = [F.expr(f"{salt} AS salt{salt}") for salt in range(salts)]
     # Unlike explode, unpivot multiplies the size estimate too, which keeps Spark's broadcast check honest.

@@ -31,12 +31,3 @@ def by_key_size(
         return hot(rows)
     is_hot = digest.isin(listed)
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def without_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge the exact repeats among the rows of hot keys, ahead of a join whose result ignores repeats.
-
-    No salt can tell copies apart, so a flood of them would meet in one task. Other keys keep their
-    few repeats, which spares shuffling them an extra time.
-    """
-    return by_key_size(rows, key, usual=lambda few: few, hot=lambda many: many.distinct())

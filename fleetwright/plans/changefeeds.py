@@ -16,7 +16,6 @@ from fleetwright.inventory.machines import flag_old_nodes, retiring_clusters
 from fleetwright.inventory.operations import running
 from fleetwright.operators.joins import salted_join
 from fleetwright.operators.ranking import number_rows
-from fleetwright.operators.skew import without_hot_copies
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
 
@@ -52,10 +51,11 @@ def snapshot_at_start(operations: DataFrame, job_polls: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_now(operations: DataFrame, current: DataFrame, as_of: datetime) -> DataFrame:
-    """The live changefeeds of each operation's cluster at ``as_of``."""
-    live = current.where(jobs.is_changefeed() & jobs.is_alive())
+def snapshot_now(operations: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
+    """The live changefeeds of each operation's cluster at ``as_of``. Other clusters' polls are dropped first."""
     saves = operations.select("operation_id", "cluster_tag", instant(as_of).alias("saved_at"))
+    polls = salted_join(job_polls, saves, ["cluster_tag"], ["job_id"], "left_semi")
+    live = jobs.current_jobs(polls, as_of).where(jobs.is_changefeed() & jobs.is_alive())
     return salted_join(live, saves, ["cluster_tag"], ["job_id"]).select(*SNAPSHOT_COLUMNS)
 
 
@@ -65,8 +65,8 @@ def save_snapshots(store: Store, operations: DataFrame, job_polls: DataFrame, as
     The second save replaces and adds rows by key. A job that has died in between keeps its first row.
     """
     table = store[SNAPSHOTS]
-    table.insert(snapshot_at_start(running(operations), without_hot_copies(job_polls, jobs.JOB)))
-    table.upsert(snapshot_now(running(operations), jobs.current_jobs(job_polls, as_of), as_of))
+    table.insert(snapshot_at_start(running(operations), job_polls))
+    table.upsert(snapshot_now(running(operations), job_polls, as_of))
     return table.read()
 
 
@@ -91,7 +91,7 @@ def drift_since_start(operations: DataFrame, job_polls: DataFrame, current: Data
     is_troubled = jobs.is_changefeed() & F.col("status").isin("paused", *jobs.DEAD_STATUSES)
     troubled = materialize(current.where(is_troubled).select(*jobs.JOB, "status"))
     # Only the few jobs that are in trouble now need to be looked up in the past.
-    their_polls = salted_join(without_hot_copies(job_polls, jobs.JOB), troubled, jobs.JOB, ["polled_at"], "left_semi")
+    their_polls = job_polls.join(troubled, jobs.JOB, "left_semi")
     return drift(snapshot_at_start(running(operations), their_polls), troubled)
 
 
@@ -139,8 +139,8 @@ def coordinator_moves(clusters: DataFrame, instances: DataFrame, nodes: DataFram
         "row_no", F.pmod(F.col("row_no") - 1, "group_size") + 1
     )
     old_nodes = flagged.where("is_old").select("cluster_tag", F.col("node_id").alias("coordinator_id"), "is_old")
-    seated = salted_join(dealt, seats.drop("group_size"), ["cluster_tag", "row_no"], ["job_id"], "left")
-    return salted_join(seated, old_nodes, ["cluster_tag", "coordinator_id"], ["job_id"], "left").select(
+    seated = dealt.join(seats.drop("group_size"), ["cluster_tag", "row_no"], "left")
+    return seated.join(old_nodes, ["cluster_tag", "coordinator_id"], "left").select(
         "cluster_tag", "job_id", "coordinator_id", is_true("is_old").alias("on_old_node"), "target_node_id"
     )
 

@@ -9,7 +9,6 @@ from fleetwright.inventory import jobs, ranges
 from fleetwright.inventory.machines import group_members
 from fleetwright.operators.joins import join_totals
 from fleetwright.plans.changefeeds import SNAPSHOTS, snapshot_now
-from fleetwright.session import materialize
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
 
@@ -60,12 +59,12 @@ def pre_check(clusters: DataFrame, instances: DataFrame, nodes: DataFrame, curre
 
 def run_pre_check(feeds: Feeds, store: Store, operation_id: str | None = None) -> DataFrame:
     """Judge the gates, and save the changefeeds of the clusters that pass under ``operation_id``."""
-    current = materialize(jobs.current_jobs(feeds.job_polls, feeds.as_of))
+    current = jobs.current_jobs(feeds.job_polls, feeds.as_of)
     stored = store[PRE_CHECK].upsert(pre_check(feeds.clusters, feeds.instances, feeds.nodes, current))
     passing = stored.where("passed").select(
         F.lit(operation_id or f"pre-check-{feeds.as_of.isoformat()}").alias("operation_id"), "cluster_tag"
     )
-    store[SNAPSHOTS].upsert(snapshot_now(passing, current, feeds.as_of))
+    store[SNAPSHOTS].upsert(snapshot_now(passing, feeds.job_polls, feeds.as_of))
     return stored
 
 

@@ -1,97 +1,62 @@
 """The node replacement job: every stage's plan or verdict for all running replacements.
 
-Stages are judged on the feeds as given, so they run side by side. A stage is finished once its table
-is written; starting the same run again reads finished stages back and computes only the others.
+Stages are judged on the feeds as given, so they run side by side.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.alerting.mute_rules import create_rules
-from fleetwright.inventory.jobs import current_jobs
 from fleetwright.inventory.operations import running, with_cluster
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait, wait_outcomes
-from fleetwright.operators.joins import join_totals, salted_join
-from fleetwright.plans import balancer, capacity, changefeeds, gates, retirement
+from fleetwright.operators.joins import join_totals
+from fleetwright.plans import capacity, changefeeds, gates
 from fleetwright.plans.operations import post_change_log
-from fleetwright.session import in_parallel, materialize
-from fleetwright.sinks.tables import Store, TableSpec
+from fleetwright.plans.stages import HANDOVER_STAGES, Stage, WorkedOn, count_rows, finish_stages, run_folder
+from fleetwright.session import materialize
+from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
 
 
-class _Replacements:
-    """The part of the fleet that is being replaced, read from the feeds once for all stages."""
-
-    def __init__(self, feeds: Feeds, store: Store):
-        self.feeds = feeds
-        self.store = store
-        replacements = running(feeds.operations, "repave")
-
-        def own(rows: DataFrame, spread_by: str) -> DataFrame:
-            return salted_join(rows, replacements, ["cluster_tag"], [spread_by], "left_semi")
-
-        clusters = feeds.clusters.select(
-            "cluster_tag", "cluster_name", "deployment_env", "region", "old_instance_ids", "balancer_members"
-        )
-        parts = [
-            with_cluster(replacements, clusters, "left_semi"),
-            clusters.join(replacements, "cluster_tag", "left_semi"),
-            own(feeds.instances.select("cluster_tag", "instance_id", "private_ip", "lifecycle_state"), "instance_id"),
-            own(feeds.nodes.select("cluster_tag", "node_id", "address", "stores"), "node_id"),
-            own(current_jobs(feeds.job_polls, feeds.as_of), "job_id"),
-        ]
-        self.operations, self.clusters, self.instances, self.nodes, self.jobs = in_parallel(
-            feeds.spark, *[partial(materialize, part) for part in parts]
-        )
-
-
-def _gates(fleet: _Replacements) -> DataFrame:
-    verdicts = materialize(gates.pre_check(fleet.clusters, fleet.instances, fleet.nodes, fleet.jobs))
+def _gates(fleet: WorkedOn) -> DataFrame:
+    verdicts = materialize(gates.pre_check(*fleet.machines, fleet.jobs))
     cleared = with_cluster(fleet.operations, verdicts.where("passed"), "left_semi")
-    fleet.store[changefeeds.SNAPSHOTS].upsert(changefeeds.snapshot_now(cleared, fleet.jobs, fleet.feeds.as_of))
+    snapshot = changefeeds.snapshot_now(cleared, fleet.feeds.job_polls, fleet.feeds.as_of)
+    fleet.store[changefeeds.SNAPSHOTS].upsert(snapshot)
     return verdicts
 
 
-def _wait(wait: NodeWait, fleet: _Replacements) -> DataFrame:
-    samples = fleet.feeds.metric_samples
-    return wait_outcomes(wait, fleet.operations, fleet.clusters, fleet.instances, fleet.nodes, samples)
+def _capacity(fleet: WorkedOn) -> DataFrame:
+    return capacity.capacity_plan(fleet.operations, *fleet.machines)
 
 
-STAGES: dict[str, Callable[[_Replacements], DataFrame]] = {
+def _wait(wait: NodeWait, fleet: WorkedOn) -> DataFrame:
+    return wait_outcomes(wait, fleet.operations, *fleet.machines, fleet.feeds.metric_samples)
+
+
+STAGES: dict[str, Stage] = {
     "gates": _gates,
     "change_log": lambda fleet: post_change_log(fleet.store, fleet.operations, fleet.clusters),
     "mute_rules": lambda fleet: create_rules(fleet.store, fleet.operations, fleet.clusters, fleet.feeds.as_of),
-    "capacity": lambda fleet: capacity.capacity_plan(fleet.operations, fleet.clusters, fleet.instances, fleet.nodes),
+    "capacity": _capacity,
+    "growth_rounds": lambda fleet: capacity.growth_rounds(_capacity(fleet)),
     "hydration": partial(_wait, HYDRATION),
-    "balancer": lambda fleet: balancer.refresh_plan(fleet.clusters, fleet.instances),
-    "moves": lambda fleet: changefeeds.coordinator_moves(fleet.clusters, fleet.instances, fleet.nodes, fleet.jobs),
+    **HANDOVER_STAGES,
     "drain": partial(_wait, DRAIN),
-    "retirement": lambda fleet: retirement.retire_plan(fleet.clusters, fleet.instances, fleet.nodes),
     "drift": lambda fleet: changefeeds.drift_since_start(fleet.operations, fleet.feeds.job_polls, fleet.jobs),
 }
 
 
 def run_stages(feeds: Feeds, store: Store, names: Sequence[str], run_id: str | None = None) -> dict[str, DataFrame]:
-    """The stored tables of the named stages, computing those that this run has not finished yet.
-
-    Unless given, ``run_id`` follows from the feeds' instant and scope.
-    """
+    """The stored tables of the named stages, computing those that this run has not finished yet."""
     if unknown := set(names) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
-    run_id = run_id or "-".join([f"{feeds.as_of:%Y%m%dT%H%M%S}", *feeds.scope.values()])
-    tables = {name: store[TableSpec(f"replacements/{quote(run_id, safe='')}/{name}")] for name in names}
-    if unfinished := [name for name in names if not tables[name].exists()]:
-        fleet = _Replacements(feeds, store)
-
-        def finish(name: str) -> None:
-            tables[name].replace(STAGES[name](fleet))
-
-        in_parallel(feeds.spark, *[partial(finish, name) for name in unfinished])
-    return {name: table.read() for name, table in tables.items()}
+    replaced = partial(WorkedOn, feeds, store, running(feeds.operations, "repave"))
+    chosen = {name: STAGES[name] for name in names}
+    return finish_stages(store, run_folder("replacements", feeds, run_id), chosen, replaced)
 
 
 def run_replacements(feeds: Feeds, store: Store, run_id: str | None = None) -> DataFrame:
@@ -100,25 +65,23 @@ def run_replacements(feeds: Feeds, store: Store, run_id: str | None = None) -> D
 
 
 def _summary(stages: Mapping[str, DataFrame]) -> DataFrame:
-    def count(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
-
     def outcome(wait: str) -> DataFrame:
         return stages[wait].select("operation_id", F.col("outcome").alias(f"{wait}_outcome"))
 
-    per_cluster = join_totals(
-        stages["gates"].select("cluster_tag", F.col("first_failed_gate").alias("failed_gate")),
+    counts = count_rows(
         "cluster_tag",
-        count(stages["balancer"], "cluster_tag", "balancer_changes"),
-        count(stages["moves"], "cluster_tag", "coordinator_moves"),
-        count(stages["retirement"].where(F.col("readiness") == "ready"), "cluster_tag", "retire_steps_ready"),
+        balancer_changes=stages["balancer"],
+        coordinator_moves=stages["moves"],
+        retire_steps_ready=stages["retirement"].where(F.col("readiness") == "ready"),
     )
+    failed_gates = stages["gates"].select("cluster_tag", F.col("first_failed_gate").alias("failed_gate"))
+    per_cluster = join_totals(failed_gates, "cluster_tag", counts)
     per_operation = join_totals(
         stages["capacity"].select("operation_id", "cluster_tag", F.col("action").alias("capacity_action")),
         "operation_id",
         outcome("hydration"),
         outcome("drain"),
-        count(stages["drift"], "operation_id", "drifted_jobs"),
+        count_rows("operation_id", drifted_jobs=stages["drift"]),
     )
     return (
         with_cluster(per_operation, per_cluster)

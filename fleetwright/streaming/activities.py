@@ -8,16 +8,16 @@ from fleetwright.session import cached
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.pages import parse_pages, rejected, usable
 from fleetwright.sources.responses import ACTIVITIES, activity_reports
-from fleetwright.streaming.runner import Backlog, follow
+from fleetwright.streaming.runner import Backlog, by_bucket, follow
 
-ACTIVITY_OUTCOMES = TableSpec("streams/activities/outcomes", key=["crawl_id"])
+ACTIVITY_OUTCOMES = TableSpec("streams/activities/outcomes", key=["crawl_id"], partition=by_bucket("crawl_id"))
 
 
 def follow_activities(api_pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``ACTIVITY_OUTCOMES`` up to date, and quarantine the activity pages that cannot be read."""
     table = store[ACTIVITY_OUTCOMES]
     quarantine = store[ACTIVITIES.quarantine]
-    backlog = Backlog(store, "activities", key=["crawl_id"], skip_by="crawl_id")
+    backlog = Backlog(store, "activities", key=["crawl_id"], partition=by_bucket("crawl_id"))
 
     def apply_batch(pages: DataFrame, batch_id: int) -> None:
         with cached(pages):

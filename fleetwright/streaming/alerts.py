@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwright.alerting.suppression import judge_alerts
 from fleetwright.operators.intervals import Timeline
 from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.streaming.runner import append_batch, follow
+from fleetwright.streaming.runner import append_batch, by_day, follow
 
-JUDGED_ALERTS = TableSpec("streams/alerts/judged", key=["alert_id"])
+JUDGED_ALERTS = TableSpec("streams/alerts/judged", key=["alert_id"], partition=by_day("fired_at"))
 UNMUTED_ALERTS = TableSpec("outbox/alerts", key=["alert_id"], file_format="json")
 
 
@@ -25,7 +25,7 @@ def follow_alerts(alerts: DataFrame, mute_rules: DataFrame, store: Store, every:
         timeline = Timeline.of(batch, "fired_at")
         judged = judge_alerts(batch, mute_rules, batch.columns, timeline)
         if table.exists():
-            judged = judged.join(table.read().where(timeline.spans()), "alert_id", "left_anti")
+            judged = judged.join(table.read(touching=batch).where(timeline.spans()), "alert_id", "left_anti")
         unmuted = append_batch(table, judged, batch_id).where(~F.col("muted")).select(*batch.columns)
         store[UNMUTED_ALERTS].append(unmuted, label=f"batch{batch_id}")
 

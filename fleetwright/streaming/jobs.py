@@ -1,30 +1,35 @@
 """Streams over the job polls: each job's latest status, and the pause and resume waits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.inventory.jobs import JOB
 from fleetwright.monitoring.job_waits import POLL_COLUMNS, WAITED_JOB, job_wait_outcomes
-from fleetwright.operators.latest import latest_by_key
+from fleetwright.operators.latest import latest_rows
 from fleetwright.session import cached
 from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.streaming.runner import Backlog, follow
+from fleetwright.streaming.runner import Backlog, by_bucket, follow
 
-JOB_STATUS = TableSpec("streams/job_status/jobs", key=JOB)
-WAIT_OUTCOMES = TableSpec("streams/job_waits/outcomes", key=WAITED_JOB)
+JOB_STATUS = TableSpec("streams/job_status/jobs", key=JOB, partition=by_bucket("cluster_tag"))
+WAIT_OUTCOMES = TableSpec("streams/job_waits/outcomes", key=WAITED_JOB, partition=by_bucket("cluster_tag"))
 
 
 def follow_job_status(job_polls: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``JOB_STATUS`` at each job's latest poll. The stream's state is that one row per job."""
+    """Keep ``JOB_STATUS`` at each job's latest poll. The table itself tells which polls are news."""
     polls = job_polls.select(
         "cluster_tag", "job_id", "polled_at", "job_type", "status", "running_status", "finished", "coordinator_id"
     )
     table = store[JOB_STATUS]
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        news = latest_rows(batch, JOB, "polled_at")
+        if table.exists():
+            known = table.read(touching=batch).select(*JOB, F.col("polled_at").alias("known_at"))
+            news = news.join(known, JOB, "left").where("known_at IS NULL OR polled_at > known_at")
+        table.upsert(news.select(*batch.columns))
 
-    return follow(latest_by_key(polls, JOB, "polled_at"), store, "job_status", apply_batch, every, "update")
+    return follow(polls, store, "job_status", apply_batch, every)
 
 
 def follow_job_waits(
@@ -35,7 +40,7 @@ def follow_job_waits(
     A late poll can reveal that a job had died before a wait began, and then its row is removed.
     """
     table = store[WAIT_OUTCOMES]
-    backlog = Backlog(store, "job_waits", key=JOB, skip_by="cluster_tag")
+    backlog = Backlog(store, "job_waits", key=JOB, partition=by_bucket("cluster_tag"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         polls = backlog.add(batch, batch_id)
@@ -44,7 +49,7 @@ def follow_job_waits(
             table.upsert(outcomes)
             return
         with cached(outcomes):
-            revisited = table.read().join(batch.select(*JOB).distinct(), JOB, "left_semi")
+            revisited = table.read(touching=batch).join(batch.select(*JOB).distinct(), JOB, "left_semi")
             table.upsert(outcomes, delete=revisited.join(outcomes, WAITED_JOB, "left_anti"))
 
     return follow(job_polls.select(*POLL_COLUMNS), store, "job_waits", apply_batch, every)

@@ -11,12 +11,13 @@ from fleetwright.functions.times import from_epoch_seconds, period_number
 from fleetwright.monitoring import cpu, node_waits
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.samples import CPU, samples_of
+from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
-from fleetwright.streaming.runner import Backlog, follow
+from fleetwright.streaming.runner import Backlog, by_bucket, by_hour, follow
 
-CPU_STEPS = TableSpec("streams/cpu/steps", key=["step_start", "cluster_tag"])
+CPU_STEPS = TableSpec("streams/cpu/steps", key=["step_start", "cluster_tag"], partition=by_hour("step_start"))
 
 
 def follow_cpu(metric_samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -25,19 +26,19 @@ def follow_cpu(metric_samples: DataFrame, store: Store, every: str | None = None
     A sample revises the mean of its own step and the floors of the five minutes that follow.
     """
     steps = store[CPU_STEPS]
-    backlog = Backlog(store, "cpu", key=["step_no", "cluster_tag"], skip_by="hour_no")
+    backlog = Backlog(store, "cpu", key=["step_no", "cluster_tag"], partition=by_hour("ts"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        means = cpu.step_means(backlog.add(batch, batch_id).drop("step_no", "hour_no"))
+        means = cpu.step_means(backlog.add(batch, batch_id).drop("step_no"))
         if not steps.exists():
             steps.upsert(cpu.with_floor(means))
             return
         with cached(means):
-            steps.upsert(_revised_steps(steps.read(), means))
+            reach = F.explode(F.array(*[F.col("step_no") + n * cpu.WINDOW_STEPS for n in (-2, 2)])).alias("step_no")
+            start = from_epoch_seconds(F.col("step_no") * cpu.STEP_SECONDS).alias("step_start")
+            steps.upsert(_revised_steps(steps.read(touching=means.select(reach).select(start)), means))
 
-    samples = samples_of(metric_samples, CPU).withColumns(
-        {"step_no": period_number("ts", cpu.STEP_SECONDS), "hour_no": period_number("ts", 3600)}
-    )
+    samples = samples_of(metric_samples, CPU).withColumn("step_no", period_number("ts", cpu.STEP_SECONDS))
     return follow(samples, store, "cpu", apply_batch, every)
 
 
@@ -51,12 +52,8 @@ def _revised_steps(stored: DataFrame, means: DataFrame) -> DataFrame:
         return placed.join(periods.distinct(), ["cluster_tag", "period"], "left_semi").select(*rows.columns)
 
     stored_step = period_number("step_start", cpu.STEP_SECONDS)
-    first, last = means.agg(F.min("step_no") - 2 * cpu.WINDOW_STEPS, F.max("step_no") + 2 * cpu.WINDOW_STEPS).first()
-    in_reach = F.col("step_start").between(
-        *[from_epoch_seconds(F.lit(n).cast("bigint") * cpu.STEP_SECONDS) for n in (first, last)]
-    )
     unchanged = (
-        near_changes(stored.where(in_reach), stored_step, (-1, 0, 1))
+        near_changes(stored, stored_step, (-1, 0, 1))
         .withColumn("step_no", stored_step)
         .join(means, ["cluster_tag", "step_no"], "left_anti")
     )
@@ -65,7 +62,7 @@ def _revised_steps(stored: DataFrame, means: DataFrame) -> DataFrame:
 
 def outcome_table(wait: NodeWait) -> TableSpec:
     """The table that ``follow_node_wait`` keeps for a wait."""
-    return TableSpec(f"streams/{wait.name}/outcomes", key=["operation_id"])
+    return TableSpec(f"streams/{wait.name}/outcomes", key=["operation_id"], partition=by_bucket("operation_id"))
 
 
 def follow_node_wait(
@@ -73,25 +70,24 @@ def follow_node_wait(
 ) -> StreamingQuery:
     """Keep the outcome of every wait up to date; it reads ``timeout`` until the samples prove otherwise.
 
-    The stream's state is one reading per watched node and minute of a wait, so it is bounded by the
-    waits' timeouts. The waits and their nodes are taken from ``feeds`` when the stream is started.
+    A batch is reduced to a reading per watched node and minute, and only the waits that it touches are
+    judged again. The waits and their nodes are taken from ``feeds`` when the stream is started.
     """
     watched = store[TableSpec(f"streams/{wait.name}/watched_nodes")].replace(
         node_waits.watched_nodes(wait, feeds.clusters, feeds.instances, feeds.nodes)
     )
     periods = node_waits.wait_periods(wait, feeds.operations)
-    waits = node_waits.with_node_counts(periods, feeds.clusters, watched)
-    readings = store[TableSpec(f"streams/{wait.name}/readings", key=node_waits.READING)]
+    waits = store[TableSpec(f"streams/{wait.name}/waits")].replace(
+        node_waits.with_node_counts(periods, feeds.clusters, watched)
+    )
+    backlog = Backlog(store, wait.name, key=["operation_id"], partition=by_bucket("operation_id"))
     outcomes = store[outcome_table(wait)]
+    nothing_read = waits.select("operation_id", *[F.lit(0).alias(name) for name in ("node_id", "minute", "reading")])
+    outcomes.insert(node_waits.judge(wait, waits, nothing_read.where(F.lit(False))))
+
+    def apply_batch(samples: DataFrame, batch_id: int) -> None:
+        with cached(node_waits.minute_readings(waits, watched, samples)) as new:
+            readings = latest_by_key(backlog.add(new, batch_id), node_waits.READING, "ts")
+            outcomes.upsert(node_waits.judge(wait, waits.join(new, "operation_id", "left_semi"), readings))
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        touched = readings.upsert(changed).select("operation_id").distinct()
-        due, evidence = waits, readings.read()
-        if outcomes.exists():
-            settled = outcomes.read().join(touched, "operation_id", "left_anti")
-            due = waits.join(settled, "operation_id", "left_anti")
-            evidence = evidence.join(touched, "operation_id", "left_semi")
-        outcomes.upsert(node_waits.judge(wait, due, evidence))
-
-    changes = node_waits.minute_readings(periods, watched, samples_of(metric_samples, wait.metric))
-    return follow(changes, store, wait.name, apply_batch, every, output_mode="update")
+    return follow(samples_of(metric_samples, wait.metric), store, wait.name, apply_batch, every)

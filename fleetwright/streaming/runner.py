@@ -9,17 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwright.operators.joins import salted_join
 from fleetwright.sinks.tables import Store, Table, TableSpec
 
-MAX_LOOSE_BATCHES = 500
-MAX_SKIP_VALUES = 1000
+MAX_LOOSE_BATCHES = 64
+KEY_BUCKETS = 16
+
+
+def by_bucket(column: str) -> str:
+    """Partitioning by a hash of ``column``, for tables whose keys belong to no period."""
+    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+
+
+def by_hour(column: str) -> str:
+    """Partitioning by the hour of an instant."""
+    return f"left(cast({column} AS string), 13)"
+
+
+def by_day(column: str) -> str:
+    """Partitioning by the day of an instant."""
+    return f"left(cast({column} AS string), 10)"
 
 
 def follow(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Start a stream whose progress is checkpointed in the store under ``name``.
 
@@ -28,8 +38,7 @@ def follow(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", store.path(f"streams/{name}/checkpoint"))
         .trigger(**trigger)
         .start()
@@ -47,23 +56,21 @@ class Backlog:
 
     Such results need every earlier row of the same ``key``. Kept as operator state those would grow
     without bound inside the executors; here they are files, and only touched keys are worked on again.
-    ``skip_by`` names a column that the key determines and of which a batch usually has few values:
-    files without those values are then skipped by their Parquet statistics.
+    The key must determine the ``partition``; a batch reads and compacts only those that it falls into.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], skip_by: str):
-        self.table = store[TableSpec(f"streams/{name}/backlog")]
+    def __init__(self, store: Store, name: str, key: Sequence[str], partition: str):
+        self.table = store[TableSpec(f"streams/{name}/backlog", partition=partition)]
         self.key = list(key)
-        self.skip_by = skip_by
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch, and return all rows so far that share a key with it. Rows may come twice."""
-        earlier = self.table.read() if self.table.exists() else None
-        new = append_batch(self.table, rows, batch_id)
+        """Remember a batch without its repeats, and return all rows so far that share a key with it.
+
+        A row that came in several batches is returned as many times.
+        """
+        earlier = self.table.read(touching=rows) if self.table.exists() else None
+        new = append_batch(self.table, rows.distinct(), batch_id)
         if earlier is None:
             return new
-        values = [row[0] for row in new.select(self.skip_by).distinct().take(MAX_SKIP_VALUES + 1)]
-        if len(values) <= MAX_SKIP_VALUES:
-            earlier = earlier.where(F.col(self.skip_by).isin(values))
         touched = new.select(*self.key).distinct()
         return new.unionByName(salted_join(earlier, touched, self.key, rows.columns, "left_semi"))

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetwright import Feeds
@@ -45,3 +46,10 @@ def test_adaptive_execution_splits_a_hot_key_beyond_its_salts(spark):
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"])
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
     assert max(values(per_task, "rows")) < 12_000
+
+
+@pytest.mark.parametrize("name", ["hydration_wait", "connection_drain_wait"])
+def test_a_wait_scans_the_samples_once_and_only_its_own_time(spark, rough_dir, name):
+    plan = physical_plan(QUERIES[name](spark, rough_dir))
+    assert plan.count("metric_samples.parquet") == 1
+    assert "GreaterThanOrEqual(ts" in plan and "LessThanOrEqual(ts" in plan

@@ -8,6 +8,7 @@ import pytest
 from fleetwright import Feeds
 from fleetwright.cli import STREAMS
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION
+from fleetwright.sinks import tables
 from fleetwright.sources.pages import parse_pages, rejected
 from fleetwright.sources.responses import ACTIVITIES
 from fleetwright.sql import load_sql
@@ -82,10 +83,32 @@ def test_a_late_poll_takes_a_job_out_of_a_wait(spark, store, tmp_path):
 
 def test_a_very_late_repeat_is_recognised_also_after_compaction(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_LOOSE_BATCHES", 1)
-    for alert in (dict(alert_id=1), dict(alert_id=2, fired_at=at(30 * 86_400)), dict(alert_id=1)):
-        land(tmp_path, "alerts", [alert])
+    for alert_id, days in ((1, 0), (3, 0), (2, 30), (1, 0)):
+        land(tmp_path, "alerts", [dict(alert_id=alert_id, fired_at=at(days * 86_400))])
     stream = Feeds(spark, str(tmp_path)).stream("alerts", max_files_per_batch=1)
     alerts.follow_alerts(stream, frame(spark, "mute_rules", []), store).awaitTermination()
     judged = store[alerts.JUDGED_ALERTS].read()
-    assert values(judged, "alert_id") == values(store[alerts.UNMUTED_ALERTS].read(), "alert_id") == [1, 2]
+    assert values(judged, "alert_id") == values(store[alerts.UNMUTED_ALERTS].read(), "alert_id") == [1, 2, 3]
     assert any("whole" in name for name in judged.inputFiles())
+
+
+def test_batches_in_one_hour_never_open_the_files_of_another(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_LOOSE_BATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+
+    def catch_up(*seconds):
+        for second in seconds:
+            land(tmp_path, "metric_samples", [dict(ts=at(second), metric_value=1.0)])
+        stream = Feeds(spark, str(tmp_path)).stream("metric_samples", max_files_per_batch=1)
+        metrics.follow_cpu(stream, store).awaitTermination()
+
+    catch_up(-9000)
+    old_files = {file: file.read_bytes() for file in Path(store.root).rglob("*.parquet")}
+    # Made unreadable on purpose: a batch that opened one of them would fail.
+    for file, content in old_files.items():
+        file.write_bytes(bytes(len(content)))
+    catch_up(1000, 1030, 1010, 1020)
+    for file, content in old_files.items():
+        file.write_bytes(content)
+    assert len(old_files) == 2
+    assert values(store[metrics.CPU_STEPS].read(), "step_start") == [at(n) for n in (-9000, 1000, 1010, 1020, 1030)]
