@@ -25,10 +25,13 @@ RULE_LIFETIME = timedelta(hours=1)
 RULE_NAME = "Node replacement"
 
 RULES = TableSpec("alerting/mute_rules", key=["slug"])
+LAST_SNAPSHOT = TableSpec("alerting/last_snapshot", key=["slug"])
 OPERATION_SLUGS = TableSpec("alerting/operation_slugs", key=["operation_id"], file_format="json")
 INVALID_SLUG_LISTS = TableSpec("reports/invalid_slug_lists", key=["operation_id"])
 OPERATIONS_WITHOUT_RULES = TableSpec("reports/operations_without_rules", key=["operation_id"])
 
+_EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def is_expired(as_of: datetime) -> Column:
     """Whether a rule ended before ``as_of``."""
@@ -95,7 +98,7 @@ def extend_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
     Also reports the running operations that have no rule left, which need no further extension.
     """
     table = store[RULES]
-    before = _open_rules(store, mute_rules, operations, as_of)
+    before = _open_rules(store, mute_rules, operations)
     wanted = named_slugs(running(operations))
     extended = before.join(wanted, "slug").withColumns(
         {"rule_comment": F.coalesce("rule_comment", F.lit("")), "ends_at": instant(as_of + RULE_LIFETIME)}
@@ -105,7 +108,9 @@ def extend_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
     in_parallel(
         store.spark,
         lambda: table.upsert(extended),
-        lambda: store[OPERATIONS_WITHOUT_RULES].replace(without_rules.select("operation_id", "cluster_tag")),
+        lambda: store[OPERATIONS_WITHOUT_RULES].replace(
+            without_rules.select("operation_id", "cluster_tag"), within=operations.select("operation_id")
+        ),
     )
     return (
         table.read()
@@ -118,21 +123,34 @@ def extend_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
 def delete_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_of: datetime) -> DataFrame:
     """Delete the rules that completed operations name; return the remaining ones, flagged if expired."""
     table = store[RULES]
-    _open_rules(store, mute_rules, operations, as_of)
+    _open_rules(store, mute_rules, operations)
     table.delete(named_slugs(operations.where(F.col("status") == "completed")))
     return table.read().select("slug", "starts_at", "ends_at", is_expired(as_of).alias("expired"))
 
 
-def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_of: datetime) -> DataFrame:
-    """Report unreadable slug lists and return the stored rules.
-
-    A snapshot's new ``mute_rules`` are taken in just once, so that rules deleted since do not come back.
-    """
-    table = store[RULES]
+def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame) -> DataFrame:
+    """Report unreadable slug lists, bring the stored rules up to date with the snapshot, and return them."""
     invalid = with_slugs(operations).where(F.col("mute_slugs").isNotNull() & F.col("slugs").isNull())
     in_parallel(
         store.spark,
-        lambda: table.append(table.not_stored(mute_rules), label=f"snapshot{as_of:%Y%m%dT%H%M%S}"),
-        lambda: store[INVALID_SLUG_LISTS].replace(invalid.select("operation_id", "status", "mute_slugs")),
+        lambda: _follow_snapshot(store, mute_rules),
+        lambda: store[INVALID_SLUG_LISTS].replace(
+            invalid.select("operation_id", "status", "mute_slugs"), within=operations.select("operation_id")
+        ),
     )
-    return table.read()
+    return store[RULES].read()
+
+
+def _follow_snapshot(store: Store, mute_rules: DataFrame) -> None:
+    """Apply what has been added, changed or removed since the last snapshot.
+
+    A rule that is the same in both is left alone, so its extension or deletion here is not undone.
+    """
+    last = store[LAST_SNAPSHOT]
+    digested = mute_rules.withColumn("digest", F.md5(F.to_json(F.struct("*"), {"timestampNTZFormat": _EXACT_TIME})))
+    if last.exists():
+        changed = digested.join(last.read(), ["slug", "digest"], "left_anti").select(*mute_rules.columns)
+        store[RULES].upsert(changed, delete=last.read().join(mute_rules, "slug", "left_anti"))
+    else:
+        store[RULES].upsert(mute_rules)
+    last.replace(digested.select("slug", "digest"))

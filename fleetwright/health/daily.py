@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.strict_json import json_object
 from fleetwright.functions.times import instant
 from fleetwright.health import checks, state
-from fleetwright.health.reports import post_report
+from fleetwright.health.reports import post_new_failures
 from fleetwright.health.results import RESULTS, RESULT_COLUMNS, VERDICT_KEY, workflow_results
 from fleetwright.session import in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
@@ -49,13 +49,13 @@ def run_health_checks(feeds: Feeds, store: Store, workflow_id: str | None = None
     states = store[state.STEP_STATE]
     in_parallel(
         feeds.spark,
-        lambda: store[CHECKED_CLUSTERS].replace(names.orderBy("cluster_name", "cluster_tag")),
+        lambda: store[CHECKED_CLUSTERS].replace(names.orderBy("cluster_name", "cluster_tag"), feeds.clusters_in_scope),
         lambda: states.insert(state.starting_state(feeds.clusters, workflow_id, feeds.as_of)),
     )
     own = states.read().where(F.col("workflow_id") == workflow_id)
     _finish_runs(feeds, store, own.join(feeds.clusters, "cluster_tag", "left_semi"))
     verdicts = workflow_results(store, workflow_id)
-    post_report(store, verdicts)
+    post_new_failures(store, verdicts)
     return verdicts
 
 

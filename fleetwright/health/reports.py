@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.chat import chat_payload, field_section, text_section
 from fleetwright.health.results import VERDICT_KEY, failed_checks
 from fleetwright.health.state import RUN
-from fleetwright.operators.joins import salted_join
+from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.operators.packing import pack_lines
 from fleetwright.session import in_parallel, materialize
@@ -17,6 +17,8 @@ MAX_MESSAGE_CHARS = 3900
 REPORT_OUTBOX = "health_reports"
 NOTICE_OUTBOX = "failure_notices"
 
+REPORTED_FAILURES = TableSpec("health/reported_failures", key=VERDICT_KEY, partition="workflow_id")
+
 # RFC 4180 quoting, with every default switched off that would alter spaces, carriage returns or NULs.
 FAILED_CHECKS_CSV = TableSpec(
     "exports/failed_checks",
@@ -56,6 +58,21 @@ def post_report(store: Store, verdicts: DataFrame) -> DataFrame:
     return messages
 
 
+def post_new_failures(store: Store, verdicts: DataFrame) -> None:
+    """Report those failures among the verdicts that no earlier report held, numbering the messages on."""
+    reported = store[REPORTED_FAILURES]
+    failures = reported.not_stored(failed_checks(verdicts))
+    messages = report_messages(failures)
+    if reported.exists():
+        sent = reported.read(touching=verdicts).groupBy("workflow_id").agg(F.max("messages_sent").alias("sent"))
+        messages = join_totals(messages, "workflow_id", sent).withColumn("message_no", F.expr("message_no + sent"))
+    messages = materialize(messages.select("workflow_id", "message_no", "payload"))
+    # A stop between these two writes repeats the same messages, which the outbox recognises.
+    post(store, REPORT_OUTBOX, messages)
+    totals = messages.groupBy("workflow_id").agg(F.max("message_no").cast("bigint").alias("messages_sent"))
+    reported.append(salted_join(failures.select(*VERDICT_KEY), totals, ["workflow_id"], ["cluster_tag"]))
+
+
 def export_failed_checks(store: Store, verdicts: DataFrame) -> DataFrame:
     """Write the failed verdicts as CSV and return what the files hold. CSV has no null, only empty text."""
     failed = failed_checks(verdicts).select(*VERDICT_KEY, "check_result", "check_output")

@@ -10,7 +10,7 @@ from fleetwright.sinks.tables import Store, TableSpec
 VERDICT_KEY = ["workflow_id", "cluster_tag", "check_type"]
 RESULT_COLUMNS = [*VERDICT_KEY, "region", "account_name", "exec_time", "check_result", "check_output"]
 
-RESULTS = TableSpec("health/results", key=VERDICT_KEY)
+RESULTS = TableSpec("health/results", key=VERDICT_KEY, partition="workflow_id")
 REFUSED_VERDICTS = TableSpec("quarantine/repeated_verdicts", key=[*VERDICT_KEY, "exec_time"])
 
 # A cluster kept for experiments, whose failures nobody needs to hear about.
@@ -28,8 +28,9 @@ def failed_checks(verdicts: DataFrame, skip_cluster: str = TEST_CLUSTER) -> Data
 
 
 def workflow_results(store: Store, workflow_id: str) -> DataFrame:
-    """The stored verdicts of one run."""
-    return store[RESULTS].read().where(F.col("workflow_id") == workflow_id)
+    """The stored verdicts of one run; the files of other runs are not opened."""
+    run = store.spark.range(1, numPartitions=1).select(F.lit(workflow_id).alias("workflow_id"))
+    return store[RESULTS].read(touching=run).where(F.col("workflow_id") == workflow_id)
 
 
 def load_past_verdicts(store: Store, check_attempts: DataFrame) -> DataFrame:
@@ -41,8 +42,7 @@ def load_past_verdicts(store: Store, check_attempts: DataFrame) -> DataFrame:
     unknown = F.lit(None).cast("string")
     verdicts = first_verdicts(check_attempts).withColumns({"region": unknown, "account_name": unknown})
     results, quarantine = store[RESULTS], store[REFUSED_VERDICTS]
-    # Sorted files let a reader of one run skip the others by Parquet statistics, without a folder per run.
-    results.append(results.not_stored(verdicts.select(*RESULT_COLUMNS)).sortWithinPartitions("workflow_id"))
+    results.insert(verdicts.select(*RESULT_COLUMNS))
     stored = results.read()
 
     answered = check_attempts.where(F.col("check_result").isNotNull()).dropDuplicates(quarantine.key)

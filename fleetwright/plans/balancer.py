@@ -7,6 +7,7 @@ from fleetwright.errors import CheckFailed
 from fleetwright.functions.columns import distinct_entries, first_match, sorted_set
 from fleetwright.inventory.machines import BY_INSTANCE, group_members, staying_members
 from fleetwright.operators.joins import join_totals, salted_join
+from fleetwright.session import materialize
 from fleetwright.sinks.tables import Store, TableSpec
 
 REFRESH_PLAN = TableSpec("plans/balancer_refresh", key=BY_INSTANCE)
@@ -76,11 +77,14 @@ def plan_violations(clusters: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def run_refresh_plan(store: Store, clusters: DataFrame, instances: DataFrame) -> DataFrame:
-    """Store the refresh plan and verify it; raises ``CheckFailed`` if it would leave a balancer wrong."""
-    plan = store[REFRESH_PLAN].replace(refresh_plan(clusters, instances))
+    """Verify the refresh plan and store it in place of the clusters' earlier one.
+
+    Raises ``CheckFailed``, and stores nothing, if it would leave a balancer wrong.
+    """
+    plan = materialize(refresh_plan(clusters, instances))
     if wrong := plan_violations(clusters, plan).count():
         raise CheckFailed(f"the refresh plan leaves {wrong} balancer members unaccounted for")
-    return plan
+    return store[REFRESH_PLAN].replace(plan, within=clusters.select("cluster_tag"))
 
 
 def _with_balancer(clusters: DataFrame) -> DataFrame:

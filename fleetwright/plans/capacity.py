@@ -67,7 +67,9 @@ def growth_rounds(plan: DataFrame) -> DataFrame:
     """
     return (
         plan.where(F.col("grow_rounds") > 0)
-        .withColumn("round_no", F.explode(F.sequence(F.lit(1), "grow_rounds")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "grow_rounds", F.lit(_RANKS_PER_BAND))))
+        .withColumn("last", F.least(F.col("first") + _RANKS_PER_BAND - 1, "grow_rounds"))
+        .withColumn("round_no", F.explode(F.sequence("first", "last")))
         .select(
             "operation_id",
             "round_no",
@@ -83,7 +85,7 @@ def run_capacity_plan(feeds: Feeds, store: Store) -> DataFrame:
     plan, lists = in_parallel(
         feeds.spark,
         lambda: store[CAPACITY_PLAN].replace(
-            capacity_plan(feeds.operations, feeds.clusters, feeds.instances, feeds.nodes)
+            capacity_plan(feeds.operations, feeds.clusters, feeds.instances, feeds.nodes), feeds.clusters_in_scope
         ),
         lambda: saved_lists(store, feeds.clusters),
     )
@@ -95,7 +97,9 @@ def run_capacity_plan(feeds: Feeds, store: Store) -> DataFrame:
         .agg(F.array().cast("array<string>").alias("instance_ids"))
     )
     in_parallel(
-        feeds.spark, lambda: store[GROWTH_ROUNDS].replace(growth_rounds(plan)), lambda: lists.upsert(retiring_nothing)
+        feeds.spark,
+        lambda: store[GROWTH_ROUNDS].replace(growth_rounds(plan), feeds.clusters_in_scope),
+        lambda: lists.upsert(retiring_nothing),
     )
     return plan
 
@@ -137,7 +141,9 @@ def run_scale_down(feeds: Feeds, store: Store) -> DataFrame:
     """Store the selections and save them as the clusters' lists; a cluster's newest operation prevails."""
     selection, lists = in_parallel(
         feeds.spark,
-        lambda: store[SCALE_DOWN].replace(scale_down_selection(feeds.operations, feeds.clusters, feeds.instances)),
+        lambda: store[SCALE_DOWN].replace(
+            scale_down_selection(feeds.operations, feeds.clusters, feeds.instances), feeds.clusters_in_scope
+        ),
         lambda: saved_lists(store, feeds.clusters),
     )
     lists.upsert(

@@ -43,22 +43,23 @@ def register_operations(
     """Append an operation for every cluster that has none running or paused; return the new entries.
 
     The register first takes in ``operations``, so a cluster is free again once they show its work completed.
+    Stored entries of other clusters than ``clusters`` stay as they are. An entry's id follows from its
+    cluster, type and instant, so a rerun appends nothing.
     """
     if status not in STATUSES:
         raise ValueError(f"an operation's status is one of {', '.join(STATUSES)}, not {status!r}")
     places = clusters.select("cluster_tag", *_CLUSTER_COLUMNS)
     register = store[OPERATIONS]
-    register.upsert(with_cluster(operations, places, "left"))
+    elsewhere = register.not_stored(with_cluster(operations, places, "left_anti"))
+    register.upsert(with_cluster(operations, places).unionByName(elsewhere, allowMissingColumns=True))
     stored = register.read()
-    history = stored.groupBy("cluster_tag").agg(
-        F.count("*").alias("earlier_count"), F.bool_or(F.col("status").isin("running", "paused")).alias("is_busy")
-    )
+    history = stored.groupBy("cluster_tag").agg(F.bool_or(F.col("status").isin("running", "paused")).alias("is_busy"))
     entries = (
         join_totals(places, "cluster_tag", history)
         .where(~F.col("is_busy"))
         .select(
             "cluster_tag",
-            stable_id("cluster_tag", "earlier_count", instant(as_of)).alias("operation_id"),
+            stable_id("cluster_tag", F.lit(operation_type), instant(as_of)).alias("operation_id"),
             *_CLUSTER_COLUMNS,
             F.lit(operation_type).alias("operation_type"),
             F.lit(operator_name).alias("operator_name"),
@@ -67,7 +68,7 @@ def register_operations(
         )
     )
     in_full = stored.where(F.lit(False)).unionByName(entries, allowMissingColumns=True)
-    return register.append(in_full).select(*entries.columns)
+    return register.insert(in_full).select(*entries.columns)
 
 
 def operation_events(operations: DataFrame) -> DataFrame:

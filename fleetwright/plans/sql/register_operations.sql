@@ -1,5 +1,5 @@
 SELECT cluster_tag,
-       left(sha256(to_json([cluster_tag, count(operations.operation_id)::VARCHAR, '2025-03-14 12:00:00'])::VARCHAR), 32)
+       left(sha256(to_json([cluster_tag, 'upgrade', '2025-03-14 12:00:00'])::VARCHAR), 32)
            ::UUID::VARCHAR AS operation_id,
        cluster_name, deployment_env, region, 'upgrade' AS operation_type, 'scheduler' AS operator_name,
        'running' AS status, TIMESTAMP '2025-03-14 12:00:00' AS created_at

@@ -64,11 +64,13 @@ def node_steps(plan: DataFrame) -> DataFrame:
 
 def run_upgrade_plan(feeds: Feeds, store: Store) -> DataFrame:
     """Store the plan for the upgrades in the feeds' scope, its steps, and the nodes that have no machine."""
-    plan = store[UPGRADE_PLAN].replace(upgrade_plan(feeds.operations, feeds.clusters, feeds.instances, feeds.nodes))
+    scope = feeds.clusters_in_scope
+    planned = upgrade_plan(feeds.operations, feeds.clusters, feeds.instances, feeds.nodes)
+    plan = store[UPGRADE_PLAN].replace(planned, scope)
     unplaced = plan.where(F.col("instance_id").isNull()).select("operation_id", "node_id", "cluster_tag")
     in_parallel(
         feeds.spark,
-        lambda: store[NODE_STEPS].replace(node_steps(plan)),
-        lambda: store[NODES_WITHOUT_MACHINE].replace(unplaced),
+        lambda: store[NODE_STEPS].replace(node_steps(plan), scope),
+        lambda: store[NODES_WITHOUT_MACHINE].replace(unplaced, scope),
     )
     return plan

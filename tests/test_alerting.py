@@ -1,8 +1,10 @@
 import json
+import re
 
 from fleetwright.alerting import mute_rules
 from fleetwright.alerting.suppression import judge_alerts
-from tests.support import AS_OF, at, frame, values
+from fleetwright.operators import intervals
+from tests.support import AS_OF, at, frame, physical_plan, values
 
 
 def exact(**labels):
@@ -40,6 +42,24 @@ def test_a_later_snapshot_brings_its_new_rules(spark, store):
         assert values(stored, "slug") == slugs
 
 
+def test_a_later_snapshot_moves_and_removes_rules(spark, store):
+    for rules in ([dict(slug="moved"), dict(slug="removed")], [dict(slug="moved", ends_at=at(-0.000001))]):
+        snapshot = frame(spark, "mute_rules", rules)
+        stored = mute_rules.delete_rules(store, snapshot, frame(spark, "operations", []), AS_OF)
+    assert values(stored, "slug", "ends_at", "expired") == [("moved", at(-0.000001), True)]
+
+
+def test_a_rule_without_a_cluster_is_swept_in_many_groups(spark, monkeypatch):
+    swept, salted = [], intervals._salted
+    monkeypatch.setattr(intervals, "_salted", lambda *arguments: swept.append(salted(*arguments)) or swept[-1])
+    rules = frame(spark, "mute_rules", [dict(slug="all", label_matchers=exact(severity="low"), ends_at=at(300))])
+    alerts = frame(spark, "alerts", [dict(alert_id=n, fired_at=at(n / 2), severity="low") for n in range(800)])
+    judged = judge_alerts(alerts, rules)
+    assert values(judged.where("muted"), "alert_id") == list(range(600))
+    assert re.search(r"hashpartitioning\([^)]*_salt", physical_plan(judged))
+    assert max(values(swept[0].groupBy("_salt").count(), "count")) < 150
+
+
 def test_unreadable_and_exhausted_slug_lists_are_reported(spark, store):
     lists = {"good": '["kept", "gone"]', "gone": '["gone"]', "cut": '["kept"', "mixed": '["kept", 1]', "absent": None}
     operations = frame(spark, "operations", [dict(operation_id=name, mute_slugs=text) for name, text in lists.items()])
