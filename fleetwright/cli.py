@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from fleetwright.alerting import mute_rules
 from fleetwright.catalog import QUERIES
 from fleetwright.errors import CheckFailed
-from fleetwright.health import daily, reports, results
+from fleetwright.health import daily, landed, reports, results
 from fleetwright.inventory.jobs import current_jobs
 from fleetwright.monitoring import node_waits, rates
 from fleetwright.plans import balancer, capacity, changefeeds, exclusion, gates, operations, saved_instances, upgrade
+from fleetwright.plans.growth import require_balanced_growth, round_zone_check
+from fleetwright.plans.handover import run_handover_check
 from fleetwright.plans.replacement import STAGES, run_replacements, run_stages
+from fleetwright.plans.scaling import run_scaling
+from fleetwright.plans.zone_drill import run_zone_drill
 from fleetwright.roles.provisioning import provision_roles
 from fleetwright.session import get_session
 from fleetwright.sinks.tables import Store, TableSpec
@@ -68,6 +72,11 @@ def _resume_health_check(feeds: Feeds, store: Store, args: Arguments) -> DataFra
     return daily.resume_health_checks(feeds, store, args.workflow)
 
 
+def _check_inventory(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Land the inventory from raw responses and make the machine checks on it."""
+    return landed.run_inventory_checks(feeds, store, args.workflow)
+
+
 def _load_verdicts(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """Load the verdicts of past runs into the results table."""
     return results.load_past_verdicts(store, feeds.check_attempts)
@@ -99,6 +108,25 @@ def _replace_nodes(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     return run_replacements(feeds, store, args.run_id)
 
 
+def _scale_clusters(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Decide the running scalings, save the machines to remove, and plan every later stage."""
+    return run_scaling(feeds, store, args.run_id)
+
+
+def _check_growth(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Judge the zone balance after each round of growth; with --operation, fail if one of its own upset it."""
+    chosen = feeds.operations.where(F.col("operation_id") == args.operation) if args.operation else feeds.operations
+    rounds = round_zone_check(chosen, feeds.clusters, feeds.instances)
+    if args.operation:
+        require_balanced_growth(rounds, args.operation)
+    return rounds
+
+
+def _check_handover(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Verify that resumed changefeeds left the old nodes, and report those that did not."""
+    return run_handover_check(feeds, store)
+
+
 def _save_old_instances(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """Save the group members of the clusters being replaced as their old machines."""
     return saved_instances.save_old_instances(store, feeds.clusters, feeds.instances, feeds.operations)
@@ -177,6 +205,17 @@ def _exclude_zone(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     return exclusion.exclude_zone(store, feeds.clusters, feeds.nodes, args.zone)
 
 
+def _publish_nodes(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Store the nodes that clients should know about, and which of them are excluded."""
+    published = exclusion.node_discovery(feeds.nodes, feeds.clusters, feeds.as_of)
+    return store[exclusion.DISCOVERY].replace(published, feeds.clusters_in_scope)
+
+
+def _zone_drill(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Hide each zone in turn, release them all, and tell what every cluster's clients were left with."""
+    return run_zone_drill(feeds, store)
+
+
 def _reset_exclusions(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """Reset exclusion configurations to one valid entry that excludes nothing."""
     return exclusion.reset_exclusions(store, feeds.clusters)
@@ -227,6 +266,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, help="folder for tables, outboxes and stream checkpoints")
     parser.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the snapshots' instant, in UTC")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument(
+        "--from-store", action="store_true", help="take saved instance lists and exclusions from the store"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(handler: Handler, scope: Sequence[str] = tuple(SCOPE_OPTIONS)) -> argparse.ArgumentParser:
@@ -247,6 +289,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(_replace_nodes)
     sub.add_argument("--stage", choices=STAGES)
     sub.add_argument("--run-id", help="the run to start or take up again")
+    command(_scale_clusters).add_argument("--run-id", help="the run to start or take up again")
+    command(_check_inventory).add_argument("--workflow", help="id of the run; by default inventory-<date>")
+    command(_check_growth).add_argument("--operation")
+    command(_publish_nodes, scope=["--cluster"])
     command(_save_changefeeds, scope=["--cluster"])
     sub = command(_check_drift, scope=["--cluster"])
     sub.add_argument("--operation")
@@ -262,6 +308,8 @@ def build_parser() -> argparse.ArgumentParser:
         _cpu_watch,
         _reduce_rates,
         _reset_exclusions,
+        _check_handover,
+        _zone_drill,
     ):
         command(handler)
     sub = command(_register_operations)
@@ -291,8 +339,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
     scope = {name: getattr(args, name, None) for name in SCOPE_COLUMNS}
+    feeds, store = Feeds(spark, args.feeds, args.as_of, **scope), Store(spark, args.store)
+    if args.from_store:
+        listed = saved_instances.with_saved_lists(store, feeds.clusters)
+        feeds = feeds.with_tables(clusters=exclusion.with_stored_configurations(store, listed))
     try:
-        result = args.handler(Feeds(spark, args.feeds, args.as_of, **scope), Store(spark, args.store), args)
+        result = args.handler(feeds, store, args)
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1

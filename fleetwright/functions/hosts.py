@@ -35,6 +35,12 @@ def tag_version(build_tag: ColumnOrName) -> Column:
     return F.when(version.contains("."), F.substring_index(version, ".", 2))
 
 
+def version_numbers(version: ColumnOrName) -> Column:
+    """``[23, 1]`` for ``23.1`` or ``23.1-4``, to compare versions in order; null for any other text."""
+    numbers = [F.regexp_extract(version, r"\A(\d+)\.(\d+)", part).try_cast("bigint") for part in (1, 2)]
+    return F.when(numbers[0].isNotNull() & numbers[1].isNotNull(), F.array(*numbers))
+
+
 def major_version(version: ColumnOrName) -> Column:
     """``23`` for ``23.1``, as text."""
     return F.substring_index(version, ".", 1)

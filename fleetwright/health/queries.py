@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.health import changefeeds, checks, daily, forecast, history, reports, results, state
+from fleetwright.health import changefeeds, checks, daily, forecast, history, landed, reports, results, state
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
 
@@ -140,3 +140,8 @@ def check_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _past_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.first_verdicts(Feeds(spark, data_dir).check_attempts)
+
+
+def inventory_health_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five machine checks, made on the inventory landed from raw responses."""
+    return landed.run_inventory_checks(Feeds(spark, data_dir), Store.scratch(spark))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import distinct_entries
-from fleetwright.functions.hosts import tag_version
+from fleetwright.functions.hosts import tag_version, version_numbers
 from fleetwright.functions.names import dashed, normalize_cluster_name
 from fleetwright.functions.settings import setting_bytes, setting_number, setting_value
 from fleetwright.operators.joins import salted_join
@@ -111,5 +111,28 @@ def build_rollout(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     versions = clusters.select("cluster_tag", setting_value("settings", "version").alias("cluster_version"))
     return builds.join(versions, "cluster_tag").withColumn(
-        "is_finalized", F.col("cluster_version") == tag_version("build_tag")
+        "is_finalized", version_numbers("cluster_version") >= version_numbers(tag_version("build_tag"))
+    )
+
+
+def mixed_build_nodes(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every node of the clusters that run more than one build, with how many nodes share its build.
+
+    A node is ``mismatched`` if its active version is not that of its build.
+    """
+    builds = (
+        nodes.groupBy("cluster_tag", "build_tag")
+        .agg(F.count("*").alias("build_node_count"))
+        .withColumn("build_count", F.count("*").over(Window.partitionBy("cluster_tag")))
+        .where(F.col("build_count") > 1)
+        .join(clusters, "cluster_tag", "left_semi")
+    )
+    return salted_join(nodes, builds, ["cluster_tag", "build_tag"], ["node_id"]).select(
+        "cluster_tag",
+        "node_id",
+        "build_tag",
+        "server_version",
+        "build_count",
+        "build_node_count",
+        (~F.col("server_version").eqNullSafe(tag_version("build_tag"))).alias("mismatched"),
     )

@@ -69,3 +69,9 @@ def build_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each build has spread in each cluster, and whether the cluster has been finalized on it."""
     feeds = Feeds(spark, data_dir)
     return clusters.build_rollout(feeds.clusters, feeds.nodes)
+
+
+def mixed_build_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes behind each build, in the clusters that run more than one."""
+    feeds = Feeds(spark, data_dir)
+    return clusters.mixed_build_nodes(feeds.clusters, feeds.nodes)

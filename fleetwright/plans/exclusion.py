@@ -87,14 +87,20 @@ def exclude_zone(store: Store, clusters: DataFrame, nodes: DataFrame, zone: str)
     zones = [] if zone in ("none", "None") else [zone]
     if zones and zone not in EXCLUDABLE_ZONES:
         raise ValueError(f"cannot exclude {zone!r}; choose from {', '.join(EXCLUDABLE_ZONES)} or none")
-    table = _configurations(store, clusters)
+    table = stored_configurations(store, clusters)
     before = table.read().join(clusters.where(F.col("region") == EXCLUDABLE_REGION), "cluster_tag", "left_semi")
+    table.upsert(with_excluded_zones(before, zones))
+    publish_exclusions(store)
+    return _effect(before, nodes, zones)
+
+
+def with_excluded_zones(configurations: DataFrame, zones: list[str]) -> DataFrame:
+    """The configurations with exactly ``zones`` listed in each valid entry."""
     new_zones = F.lit(zones).cast("array<string>")
     updated = F.transform(
         "exclusion_config", lambda entry: F.when(entry["is_valid"], entry.withField("azs", new_zones)).otherwise(entry)
     )
-    _publish(store, table, before.withColumn("exclusion_config", updated))
-    return _effect(before, nodes, zones)
+    return configurations.withColumn("exclusion_config", updated)
 
 
 def reset_exclusions(store: Store, clusters: DataFrame) -> DataFrame:
@@ -105,24 +111,34 @@ def reset_exclusions(store: Store, clusters: DataFrame) -> DataFrame:
         F.lit(True).alias("is_valid"),
     )
     table = store[CONFIGURATIONS]
-    _publish(store, table, clusters.select("cluster_tag", F.array(empty_entry).alias("exclusion_config")))
+    table.upsert(clusters.select("cluster_tag", F.array(empty_entry).alias("exclusion_config")))
+    publish_exclusions(store)
     return table.read()
 
 
-def _valid_entries() -> Column:
-    return F.filter("exclusion_config", lambda entry: entry["is_valid"])
-
-
-def _configurations(store: Store, clusters: DataFrame) -> Table:
+def stored_configurations(store: Store, clusters: DataFrame) -> Table:
     """The stored configurations; a cluster that has none yet starts with the one in its snapshot."""
     table = store[CONFIGURATIONS]
     table.insert(clusters.select("cluster_tag", "exclusion_config"))
     return table
 
 
-def _publish(store: Store, table: Table, changed: DataFrame) -> None:
-    table.upsert(changed)
-    store[EXCLUSIONS].replace(exclusions(table.read()))
+def with_stored_configurations(store: Store, clusters: DataFrame) -> DataFrame:
+    """``clusters`` with the stored ``exclusion_config``, wherever the store has one."""
+    if not store[CONFIGURATIONS].exists():
+        return clusters
+    stored = store[CONFIGURATIONS].read().withColumnRenamed("exclusion_config", "stored")
+    configured = clusters.join(stored, "cluster_tag", "left")
+    return configured.withColumn("exclusion_config", F.coalesce("stored", "exclusion_config")).drop("stored")
+
+
+def publish_exclusions(store: Store) -> None:
+    """Write out the zones and node ids that the stored configurations exclude."""
+    store[EXCLUSIONS].replace(exclusions(store[CONFIGURATIONS].read()))
+
+
+def _valid_entries() -> Column:
+    return F.filter("exclusion_config", lambda entry: entry["is_valid"])
 
 
 def _effect(before: DataFrame, nodes: DataFrame, zones: Sequence[str]) -> DataFrame:

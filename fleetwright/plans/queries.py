@@ -10,11 +10,15 @@ from fleetwright.plans import (
     crontab,
     exclusion,
     gates,
+    growth,
+    handover,
     operations,
     replacement,
     retirement,
     saved_instances,
+    scaling,
     upgrade,
+    zone_drill,
 )
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
@@ -171,3 +175,24 @@ def change_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log records of node replacements outside staging."""
     feeds = Feeds(spark, data_dir)
     return operations.post_change_log(Store.scratch(spark), feeds.operations, feeds.clusters)
+
+
+def cluster_scaling_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scaling job; returns one summary row per running scaling."""
+    return scaling.run_scaling(Feeds(spark, data_dir), Store.scratch(spark))
+
+
+def growth_round_zone_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each round of added machines left its group balanced, and where growth has to stop."""
+    feeds = Feeds(spark, data_dir)
+    return growth.round_zone_check(feeds.operations, feeds.clusters, feeds.instances)
+
+
+def changefeed_handover_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each resumed changefeed left the old nodes, or is stuck on one."""
+    return handover.run_handover_check(Feeds(spark, data_dir), Store.scratch(spark))
+
+
+def zone_failover_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole zone drill; returns what each cluster's clients are left with while each zone is hidden."""
+    return zone_drill.run_zone_drill(Feeds(spark, data_dir), Store.scratch(spark))

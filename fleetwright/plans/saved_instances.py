@@ -20,6 +20,14 @@ def saved_lists(store: Store, clusters: DataFrame) -> Table:
     return table
 
 
+def with_saved_lists(store: Store, clusters: DataFrame) -> DataFrame:
+    """``clusters`` with the stored list as ``old_instance_ids``, wherever the store has one."""
+    if not store[SAVED_INSTANCES].exists():
+        return clusters
+    listed = clusters.join(store[SAVED_INSTANCES].read(), "cluster_tag", "left")
+    return listed.withColumn("old_instance_ids", F.coalesce("instance_ids", "old_instance_ids")).drop("instance_ids")
+
+
 def save_old_instances(store: Store, clusters: DataFrame, instances: DataFrame, operations: DataFrame) -> DataFrame:
     """Save the present group members of every cluster that is being replaced, in place of its list.
 
