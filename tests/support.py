@@ -1,10 +1,8 @@
 """Building small feeds and comparing results."""
 
 import math
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -135,9 +133,8 @@ def values(result: DataFrame, *columns: str) -> list:
 
 def physical_plan(result: DataFrame) -> str:
     """The formatted plan of a result."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    describe = result.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString
+    return describe(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleetwright.catalog import QUERIES
+from fleetwright.sinks.tables import Table
 from fleetwright.sql import has_sql, load_sql
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, write_feeds
 
@@ -13,8 +14,28 @@ CASES = [(fleet, name) for fleet in ("sample", "rough") for name in QUERIES if h
 CASES += [("empty", name) for name in QUERIES]
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert "Physical Plan" in plan and not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+
+
+@pytest.fixture(scope="module")
+def guarded_writes():
+    """Hold the plan behind every table that a job writes to the same standard as its result's."""
+    write = Table._write
+
+    def guarded(table, rows, *arguments, **named):
+        if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_scalable(rows)
+        return write(table, rows, *arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", guarded)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, rough_dir, tmp_path_factory):
+def comparisons(request, spark, data_root, rough_dir, tmp_path_factory, guarded_writes):
     """The selected cases, running a few at a time, since one small query leaves most cores idle."""
     spread_out = spark.newSession()
     for setting, value in AS_IF_LARGE.items():
@@ -31,7 +52,7 @@ def comparisons(request, spark, data_root, rough_dir, tmp_path_factory):
         if fleet == "empty":
             assert result.isEmpty()
         else:
-            assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", physical_plan(result))
+            assert_scalable(result)
             assert_matches_sql(result, load_sql(name), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -34,20 +34,28 @@ def machines(count):
 
 
 def test_each_gate_alone_holds_a_cluster_and_only_clear_ones_are_saved(fleet, store):
-    tags = [*gates.GATES, "clear"]
+    closing_jobs = {
+        "backup_running": ("BACKUP", "running"),
+        "restore_running": ("RESTORE", "running"),
+        "schema_change_running": ("SCHEMA CHANGE", "running"),
+        "ttl_running": ("ROW LEVEL TTL", "running"),
+        "changefeed_paused": ("CHANGEFEED", "paused"),
+    }
+    held = [*closing_jobs, "not_in_service", "unhealthy_ranges"]
+    tags = [*held, "clear"]
     feeds = fleet(
         clusters=[dict(cluster_tag=tag) for tag in tags],
         instances=[dict(cluster_tag="not_in_service", instance_id="i", lifecycle_state="Standby")],
         nodes=[dict(cluster_tag="unhealthy_ranges", stores=[dict(underreplicated=1)])],
         job_polls=[dict(cluster_tag=tag, job_id=2) for tag in tags]
-        + [dict(cluster_tag=gate, job_type=kind, status=status) for gate, (kind, status) in gates.JOB_GATES.items()],
+        + [dict(cluster_tag=gate, job_type=kind, status=status) for gate, (kind, status) in closing_jobs.items()],
     )
     verdicts = gates.run_pre_check(feeds, store)
     held_by = dict(values(verdicts, "cluster_tag", "first_failed_gate"))
-    assert held_by == {gate: gate for gate in gates.GATES} | {"clear": None}
+    assert held_by == {gate: gate for gate in held} | {"clear": None}
     assert values(store[changefeeds.SNAPSHOTS].read(), "cluster_tag") == ["clear"]
     gates.require_clear_gates(verdicts, "clear")
-    for tag in (*gates.GATES, "unknown"):
+    for tag in (*held, "unknown"):
         with pytest.raises(CheckFailed, match=tag):
             gates.require_clear_gates(verdicts, tag)
 

@@ -10,6 +10,18 @@ from tests.support import AS_OF, frame, values
 
 ORIGIN = dict(bucket_name="roles", deployment_env="prod", region="us-west-2", account_name="main")
 
+WRITE = "SELECT, INSERT, UPDATE, DELETE"
+OWN = f"CREATE, DROP, {WRITE}"
+REPORTING = ["CONNECT, ZONECONFIG", "SELECT", "SELECT", "SELECT, ZONECONFIG", "USAGE", "USAGE"]
+GRANTED = {
+    "readonly": ["CONNECT", WRITE, OWN, OWN, "USAGE", "EXECUTE"],
+    "app": ["CONNECT", WRITE, OWN, f"{OWN}, USAGE", "CREATE, USAGE", "USAGE", "EXECUTE"],
+    "dba": ["CREATE, DROP, CONNECT, ZONECONFIG", OWN, "ALL", "ALL", "ALL", "ALL", "EXECUTE"],
+    "ui": REPORTING,
+    "mode": REPORTING,
+    "analytics_exporter": REPORTING,
+}
+
 
 def test_the_role_job_from_a_folder_of_files(spark, store, tmp_path):
     (tmp_path / "bucket").mkdir()
@@ -67,12 +79,12 @@ def test_statements_match_serving_the_requests_one_by_one(spark, rough_dir):
         content = file.content or ""
         for parts in (text.split(":") for text in (content.split("\n") if file.is_service else [content])):
             key = (cluster, file.deployment_env, file.region, file.account_name, parts[-1])
-            if len(parts) == 3 and all(parts) and parts[0] in grants.PRIVILEGES and key not in stored:
+            if len(parts) == 3 and all(parts) and parts[0] in GRANTED and key not in stored:
                 created.setdefault(key, parts[0])
 
     granted = {}
     for *key, number, _, _, text in values(QUERIES["role_grant_statements"](spark, rough_dir)):
         assert "PASSWORD" not in text and text.startswith("CREATE ROLE") == (number == 1)
-        privileges = [tuple(found.split(", ")) for found in re.findall("GRANT (.+?) ON", text)]
+        privileges = re.findall("GRANT (.+?) ON", text)
         granted.setdefault(tuple(key), []).extend(privileges)
-    assert granted == {key: list(grants.PRIVILEGES[role_type].values()) for key, role_type in created.items()} != {}
+    assert granted == {key: GRANTED[role_type] for key, role_type in created.items()} != {}
