@@ -1,10 +1,12 @@
 """Connected components of a graph that is held as a DataFrame of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.frames import stage
 
+_LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` that is linked to a smaller one, its ``component``: the smallest node it can reach.
@@ -13,15 +15,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest one, and itself moves on to that one's smallest neighbour. Paths shrink geometrically and the
     links never multiply. It ends when every component is a star, and no node's links are ever gathered.
     """
-    one, other = links.columns
-    links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+    links = stage(links.select(*_ordered(*map(F.col, links.columns))).where("node != component").distinct())
+    # Links are far fewer than documents, and the many passes should not each write a file per shuffle partition.
+    tasks = links.count() // _LINKS_PER_TASK + 1
     while True:
-        links = stage(links.where("node != component").distinct())
-        parents = stage(links.groupBy("node").agg(F.min("component").alias("parent")))
+        parents = stage(links.groupBy("node").agg(F.min("component").alias("parent")).coalesce(tasks))
         above = parents.select(F.col("node").alias("component"), F.col("parent").alias("above"))
-        seen = stage(links.join(parents, "node").join(above, "component", "left"))
-        if seen.where("component != parent or above is not null").isEmpty():
-            return links
-        one = F.when(F.col("component") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
-        other = F.coalesce("above", "component")
-        links = seen.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("component"))
+        is_parent = F.col("component") == F.col("parent")
+        moved = _ordered(F.when(is_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "component"))
+        links = stage(
+            links.join(parents, "node")
+            .join(above, "component", "left")
+            .groupBy(*moved)
+            .agg(F.bool_or(~is_parent | F.col("above").isNotNull()).alias("changed"))
+            .coalesce(tasks)
+        )
+        if links.where("changed").isEmpty():
+            return links.drop("changed")
+        links = links.where("node != component")
+
+
+def _ordered(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("node"), F.least(one, other).alias("component")

@@ -241,7 +241,7 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingl
     copies all reach the anchor there and are done. The others then meet every block in turn.
     """
     anchor, blocks, stray_blocks = F.col("anchor"), F.col("blocks"), F.col("stray_blocks")
-    needed = F.ceil(F.sum(F.col("size") + _MEMBER_WEIGHT) / tree_shingles)
+    needed = F.least(F.ceil(F.sum(F.col("size") + _MEMBER_WEIGHT) / tree_shingles), F.count("*"))
 
     def own(blocks: Column) -> Column:
         return F.pmod(F.xxhash64("id"), blocks)
@@ -249,20 +249,21 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, tree_shingl
     def every(blocks: Column) -> Column:
         return F.sequence(F.lit(0), blocks - 1)
 
-    members = members.join(stage(members.groupBy(anchor).agg(F.least(needed, F.count("*")).alias("blocks"))), "anchor")
+    oversized = stage(members.groupBy(anchor).agg(needed.alias("blocks")).where(blocks > 1))
+    members = members.join(oversized, "anchor", "left").fillna(1, ["blocks"])
     trees = F.when(F.col("id") == anchor, every(blocks)).otherwise(F.array(own(blocks)))
     dealt = members.select(anchor, F.explode(trees).alias("tree"), "id", F.col("id").alias("root"))
     reached = stage(_search_trees(dealt, sets, threshold))
+    if oversized.isEmpty():
+        return reached.select("id", "root")
 
     large = members.where(blocks > 1).join(reached, ["anchor", "id"]).distinct()
     strays = large.where(F.col("root") != anchor)
-    unsettled = stage(strays.groupBy(anchor).agg(F.least(needed, F.count("*")).alias("stray_blocks")))
-    if not unsettled.isEmpty():
-        rows = strays.join(unsettled, "anchor").withColumns({"row": own(stray_blocks), "col": F.explode(every(blocks))})
-        cols = large.join(unsettled, "anchor").withColumns({"row": F.explode(every(stray_blocks)), "col": own(blocks)})
-        grid = rows.unionByName(cols).select(anchor, (F.col("row") * blocks + F.col("col")).alias("tree"), "id", "root")
-        reached = reached.union(_search_trees(grid, sets, threshold))
-    return reached.select("id", "root")
+    unsettled = stage(strays.groupBy(anchor).agg(needed.alias("stray_blocks")))
+    rows = strays.join(unsettled, "anchor").withColumns({"row": own(stray_blocks), "col": F.explode(every(blocks))})
+    cols = large.join(unsettled, "anchor").withColumns({"row": F.explode(every(stray_blocks)), "col": own(blocks)})
+    grid = rows.unionByName(cols).select(anchor, (F.col("row") * blocks + F.col("col")).alias("tree"), "id", "root")
+    return reached.union(_search_trees(grid, sets, threshold)).select("id", "root")
 
 
 def _search_trees(dealt: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
