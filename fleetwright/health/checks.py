@@ -16,7 +16,7 @@ from fleetwright.functions.hosts import architecture, tag_version
 from fleetwright.functions.times import instant, nanos_to_seconds, rounded_seconds
 from fleetwright.health.changefeeds import job_verdict
 from fleetwright.inventory import jobs, machines, volumes
-from fleetwright.inventory.groups import ZONE_LETTERS, node_counts
+from fleetwright.inventory.groups import ZONE_LETTERS
 from fleetwright.operators.joins import join_totals
 from fleetwright.operators.latest import earliest_by_key
 
@@ -42,22 +42,48 @@ def _result_and_reason(*rules: tuple[Column, str, str | None]) -> tuple[Column,
     )
 
 
-def check_versions(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Fail where a node's active version lags its binary, or where the nodes run different builds."""
+def with_machine_totals(clusters: DataFrame, instances: DataFrame) -> DataFrame:
+    """Add what any check needs to know of a cluster's machines, from one aggregate, unless it is there already.
+
+    Spark prunes the totals that a single check does not use.
+    """
+    if "live_count" in clusters.columns:
+        return clusters
+    is_member, is_live, health = F.col("lifecycle_state").isNotNull(), machines.is_live(), F.col("health_status")
+    zones = [region + letter for region in (HOME_REGION, OTHER_REGION) for letter in ZONE_LETTERS]
+    totals = instances.groupBy("cluster_tag").agg(
+        F.count_if(is_live).alias("live_count"),
+        *[F.count_if(is_live & (F.col("availability_zone") == zone)).alias(zone) for zone in zones],
+        F.count_if(is_member).alias("member_count"),
+        F.count_if(is_member & (health == "Healthy")).alias("healthy_members"),
+        sorted_set("instance_id", is_member & (health == "Unhealthy")).alias("unhealthy_ids"),
+        sorted_set("instance_id", F.col("lifecycle_state") == "Standby").alias("standby_ids"),
+    )
+    return join_totals(clusters, "cluster_tag", totals)
+
+
+def with_node_totals(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Like ``with_machine_totals``, for a cluster's nodes."""
+    if "node_count" in clusters.columns:
+        return clusters
     is_mismatched = ~F.col("server_version").eqNullSafe(tag_version("build_tag"))
-    versions = nodes.groupBy("cluster_tag").agg(
+    totals = nodes.groupBy("cluster_tag").agg(
+        F.count("*").alias("node_count"),
         sorted_set("node_id", is_mismatched).alias("mismatched_node_ids"),
         sorted_set("build_tag").alias("build_tags"),
     )
+    return join_totals(clusters, "cluster_tag", totals)
+
+
+def check_versions(clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Fail where a node's active version lags its binary, or where the nodes run different builds."""
     verdict = _result_and_reason(
         (F.size("build_tags") == 0, "error", "no_nodes"),
         (F.size("mismatched_node_ids") > 0, "fail", "server_version"),
         (F.size("build_tags") > 1, "fail", "mixed_tags"),
         (F.lit(True), "pass", None),
     )
-    return join_totals(clusters, "cluster_tag", versions).select(
-        "cluster_tag", *verdict, "mismatched_node_ids", "build_tags"
-    )
+    return with_node_totals(clusters, nodes).select("cluster_tag", *verdict, "mismatched_node_ids", "build_tags")
 
 
 def check_protected_timestamps(
@@ -77,47 +103,29 @@ def check_protected_timestamps(
 
 def check_export_balancer(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail where the export load balancer has members out of service. Staging has no such balancers."""
-    healthy = (
-        machines.group_members(instances)
-        .where(F.col("health_status") == "Healthy")
-        .groupBy("cluster_tag")
-        .agg(F.count("*").alias("healthy_members"))
-    )
     out_of_service = F.filter("balancer_members", lambda member: member["member_state"] == "OutOfService")
-    balancers = clusters.where(F.col("deployment_env") != "staging").select(
-        "cluster_tag",
-        F.col("balancer_members").isNull().alias("no_balancer"),
-        F.coalesce(F.sort_array(distinct_entries(out_of_service["instance_id"])), F.array()).alias(
-            "out_of_service_ids"
-        ),
-    )
+    ids = F.coalesce(F.sort_array(distinct_entries(out_of_service["instance_id"])), F.array())
+    balancers = clusters.where(F.col("deployment_env") != "staging").withColumn("out_of_service_ids", ids)
     verdict = _result_and_reason(
-        (F.col("no_balancer"), "skipped", "etl_loadbalancer_not_found"),
+        (F.col("balancer_members").isNull(), "skipped", "etl_loadbalancer_not_found"),
         (F.col("healthy_members") == 0, "pass", "no_action_needed"),
         (F.size("out_of_service_ids") > 0, "fail", "etl_loadbalancer_refresh_failed"),
         (F.lit(True), "pass", "etl_loadbalancer_refreshed"),
     )
-    return join_totals(balancers, "cluster_tag", healthy).select(
+    return with_machine_totals(balancers, instances).select(
         "cluster_tag", *verdict, "healthy_members", "out_of_service_ids"
     )
 
 
 def check_zone_spread(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail where the region's three zones do not hold equally many live machines."""
-    zone = F.col("availability_zone")
-    zones = [region + letter for region in (HOME_REGION, OTHER_REGION) for letter in ZONE_LETTERS]
-    counts = (
-        machines.live_instances(instances)
-        .groupBy("cluster_tag")
-        .agg(F.count("*").alias("live_count"), *[F.count_if(zone == name).alias(name) for name in zones])
-    )
     own = {
         letter: F.when(F.col("region") == HOME_REGION, F.col(HOME_REGION + letter)).otherwise(
             F.col(OTHER_REGION + letter)
         )
         for letter in ZONE_LETTERS
     }
-    return join_totals(clusters, "cluster_tag", counts).select(
+    return with_machine_totals(clusters, instances).select(
         "cluster_tag",
         _result(F.least(*own.values()) != F.greatest(*own.values())),
         *[count.alias(f"zone_{letter}") for letter, count in own.items()],
@@ -148,15 +156,14 @@ def check_backup_schedules(clusters: DataFrame, expected: int = BACKUP_SCHEDULES
 
 def check_orphans(clusters: DataFrame, instances: DataFrame, nodes: DataFrame) -> DataFrame:
     """Fail where a live machine runs no node, or where machines and nodes differ in number."""
-    live = machines.live_instances(instances)
-    live_counts = live.groupBy("cluster_tag").agg(F.count("*").alias("live_count"))
     orphans = (
         machines.orphan_instances(instances, nodes)
         .groupBy("cluster_tag")
         .agg(sorted_set("instance_id").alias("orphan_ids"))
     )
     fails = (F.col("live_count") != F.col("node_count")) | (F.size("orphan_ids") > 0)
-    return join_totals(clusters, "cluster_tag", live_counts, node_counts(nodes), orphans).select(
+    counted = with_node_totals(with_machine_totals(clusters, instances), nodes)
+    return join_totals(counted, "cluster_tag", orphans).select(
         "cluster_tag", _result(fails, unreadable=F.col("node_count") == 0), "live_count", "node_count", "orphan_ids"
     )
 
@@ -192,17 +199,8 @@ def check_changefeeds(clusters: DataFrame, job_polls: DataFrame, as_of: datetime
 
 def check_scaling_group(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     """Fail where the scaling group has unhealthy or standby members."""
-    members = (
-        machines.group_members(instances)
-        .groupBy("cluster_tag")
-        .agg(
-            F.count("*").alias("member_count"),
-            sorted_set("instance_id", F.col("health_status") == "Unhealthy").alias("unhealthy_ids"),
-            sorted_set("instance_id", F.col("lifecycle_state") == "Standby").alias("standby_ids"),
-        )
-    )
     fails = F.size("unhealthy_ids") + F.size("standby_ids") > 0
-    return join_totals(clusters, "cluster_tag", members).select(
+    return with_machine_totals(clusters, instances).select(
         "cluster_tag", _result(fails), "member_count", "unhealthy_ids", "standby_ids"
     )
 

@@ -1,11 +1,11 @@
 """The daily job: run the checks over the fleet, store verdicts and step state, report the failures.
 
-Every check is stored as soon as it is done. A run that was stopped, or in which a check broke, can
-therefore be started again and computes only what is missing.
+Machines and nodes are summed up once for all checks, whose verdicts are stored in one write. If that
+breaks, each check is stored by itself. A run can therefore be started again and computes only what is missing.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ CHECKS: dict[str, Callable[[Feeds], DataFrame]] = {
 
 CHECKED_CLUSTERS = TableSpec("health/checked_clusters", key=["cluster_tag"], file_format="json")
 
+_UNCHECKED_COLUMNS = ("old_instance_ids", "settings", "exclusion_config", "doctor_output")
+
 
 def daily_workflow_id(feeds: Feeds) -> str:
     """The id of the run that belongs to the day of the snapshots."""
@@ -90,19 +92,26 @@ def _finish_runs(feeds: Feeds, store: Store, states: DataFrame) -> None:
     """Store the verdicts that some runs still lack and advance their state; raise if a check broke."""
     results = store[RESULTS]
     places = feeds.clusters.select("cluster_tag", "region", "account_name")
-    due = materialize(results.not_stored(state.pending_steps(states)).join(places, "cluster_tag"))
+    totals = checks.with_node_totals(checks.with_machine_totals(feeds.clusters, feeds.instances), feeds.nodes)
+    due, totals = in_parallel(
+        feeds.spark,
+        lambda: materialize(results.not_stored(state.pending_steps(states)).join(places, "cluster_tag")),
+        lambda: materialize(totals.drop(*_UNCHECKED_COLUMNS)),
+    )
     # A first run makes every check even if nothing is due, so that the results table comes to exist.
     steps = _steps_in(due) if results.exists() else state.STEPS
 
-    def attempt(check: str) -> Exception | None:
+    def attempt(*names: str) -> Exception | None:
         try:
-            results.append(_verdicts(feeds, due, check))
+            results.append(_verdicts(feeds.with_tables(clusters=totals), due, *names))
         except Exception as error:
             return error
         return None
 
-    outcomes = in_parallel(feeds.spark, *[partial(attempt, check) for check in steps])
-    broken = {check: error for check, error in zip(steps, outcomes) if error}
+    broken = {}
+    if steps and attempt(*steps):
+        outcomes = in_parallel(feeds.spark, *[partial(attempt, check) for check in steps])
+        broken = {check: error for check, error in zip(steps, outcomes) if error}
     store[state.STEP_STATE].upsert(state.advance(states, list(broken), feeds.as_of))
     if broken:
         raise ExceptionGroup(f"health checks broke: {', '.join(broken)}", list(broken.values()))
@@ -112,13 +121,13 @@ def _steps_in(due: DataFrame) -> Sequence[str]:
     return due.agg(F.collect_set("check_type")).first()[0]
 
 
-def _verdicts(feeds: Feeds, due: DataFrame, check: str) -> DataFrame:
-    """Result rows of one check for the runs and clusters that it is due for."""
-    found = CHECKS[check](feeds)
-    details = json_object(*found.drop("cluster_tag", "check_result").columns)
-    return (
-        due.where(F.col("check_type") == check)
-        .join(found.select("cluster_tag", "check_result", details.alias("check_output")), "cluster_tag")
-        .withColumn("exec_time", instant(feeds.as_of))
-        .select(*RESULT_COLUMNS)
-    )
+def _verdicts(feeds: Feeds, due: DataFrame, *names: str) -> DataFrame:
+    """Result rows of some checks for the runs and clusters that they are due for."""
+
+    def judge(check: str) -> DataFrame:
+        found = CHECKS[check](feeds)
+        details = json_object(*found.drop("cluster_tag", "check_result").columns).alias("check_output")
+        return found.select("cluster_tag", F.lit(check).alias("check_type"), "check_result", details)
+
+    verdicts = due.join(reduce(DataFrame.union, map(judge, names)), ["cluster_tag", "check_type"])
+    return verdicts.withColumn("exec_time", instant(feeds.as_of)).select(*RESULT_COLUMNS)

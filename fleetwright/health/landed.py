@@ -2,8 +2,9 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetwright.functions.columns import sorted_set
 from fleetwright.functions.strict_json import json_object
@@ -15,6 +16,7 @@ from fleetwright.session import in_parallel
 from fleetwright.sinks.tables import Store
 from fleetwright.sources import ingest
 from fleetwright.sources.feeds import Feeds
+from fleetwright.sources.schemas import FEED_SCHEMAS
 
 _GROUP = ["account_name", "region", "group_name"]
 _INGESTS = (
@@ -39,12 +41,13 @@ def run_inventory_checks(feeds: Feeds, store: Store, workflow_id: str | None = N
 
     listed = salted_join(groups, clusters.select(*_GROUP, "cluster_tag"), _GROUP, ["member_no"])
     # The checks know a member by its lifecycle state, and a live machine by a state that is not a final one.
-    members = listed.where(F.col("instance_id").isNotNull()).fillna("", ["lifecycle_state"])
-    machines = sighted.fillna("", ["instance_state"])
+    members = _as_feed(listed.where(F.col("instance_id").isNotNull()).fillna("", ["lifecycle_state"]), "instances")
+    machines = _as_feed(sighted.fillna("", ["instance_state"]), "instances")
+    nodes = _as_feed(nodes.withColumnRenamed("ip_address", "address"), "nodes")
     found = {
         "asg_health_check": checks.check_scaling_group(clusters, members),
         "az_health_check": checks.check_zone_spread(clusters, machines),
-        "orphan_health_check": checks.check_orphans(clusters, machines, nodes.withColumn("address", nodes.ip_address)),
+        "orphan_health_check": checks.check_orphans(clusters, machines, nodes),
         "etl_health_check": checks.check_export_balancer(_with_landed_balancers(store, clusters), members),
         "volume_mismatch_health_check": checks.check_volumes(clusters, _with_volumes(members, volumes)),
     }
@@ -66,8 +69,13 @@ def run_inventory_checks(feeds: Feeds, store: Store, workflow_id: str | None = N
     return stored.select("cluster_tag", "check_type", "check_result", flagged.alias("flagged_ids"))
 
 
+def _as_feed(rows: DataFrame, feed: str) -> DataFrame:
+    """``rows`` in the shape of a feed, with null for what the responses do not tell."""
+    return rows.to(StructType.fromDDL(FEED_SCHEMAS[feed]))
+
+
 def _verdicts(check: str, found: DataFrame) -> DataFrame:
-    lists: list[Column] = [F.col(name) for name in found.columns if name.endswith("_ids")]
+    lists = [F.col(name) for name in found.columns if name.endswith("_ids")]
     flagged = F.sort_array(F.array_distinct(F.concat(F.array().cast("array<string>"), *lists)))
     output = json_object(flagged.alias("flagged_ids"))
     return found.select("cluster_tag", F.lit(check).alias("check_type"), "check_result", output.alias("check_output"))
@@ -84,4 +92,4 @@ def _with_landed_balancers(store: Store, clusters: DataFrame) -> DataFrame:
 def _with_volumes(members: DataFrame, volumes: DataFrame) -> DataFrame:
     volume = F.struct("volume_id", "volume_type", "size_gib", "iops", "throughput")
     attached = volumes.where(F.col("instance_id").isNotNull()).groupBy("instance_id")
-    return members.join(attached.agg(sorted_set(volume).alias("volumes")), "instance_id")
+    return members.drop("volumes").join(attached.agg(sorted_set(volume).alias("volumes")), "instance_id")

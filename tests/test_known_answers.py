@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pytest
 
 from fleetwright.catalog import QUERIES
-from tests.support import AS_OF, assert_same_rows, at, values, write_feeds
+from tests.support import AS_OF, assert_same_rows, at, nanos, values, write_feeds
 
 
 class Case(NamedTuple):
@@ -544,6 +544,165 @@ expect(
     clusters=[{}, dict(cluster_tag="staged", deployment_env="staging")],
     operations=[dict(status="completed", updated_at=at(1.9999)), dict(operation_id="quiet", cluster_tag="staged")],
 )
+expect(
+    "group_balance_audit",
+    "member_count node_count zone_count zones_balanced counts_match multiple_of_three not_in_service_ids",
+    [(7, 4, 4, False, False, False, ["n1", "n2", "n3", "n4"]), (3, 3, 3, True, True, True, [])],
+    clusters=plain("a_prod even"),
+    instances=[*REPLACING["instances"], *[member(zone, "even", zone) for zone in "bcd"]],
+    nodes=[*REPLACING["nodes"], *[node(number, "any", "even") for number in range(3)]],
+)
+expect(
+    "range_health_rollup",
+    "node_id store_count replicas underreplicated cluster_unhealthy_ranges",
+    [(9, 2, 12, 1, 1), *[(number, 0, 0, 0, 1) for number in (10, 11, 12)]],
+    **REPLACING,
+)
+expect(
+    "save_old_instances",
+    "cluster_tag instance_ids change_kind",
+    [("a_prod", ["i1", "i2"], "inserted"), ("had", [], "replaced"), ("calm", ["z", None, "a"], "kept")],
+    clusters=clusters(a_prod={}, had=dict(old_instance_ids=["x"]), calm=dict(old_instance_ids=["z", None, "a"]), no={}),
+    instances=[member("i2"), member("i1"), member("stray", lifecycle_state=None)],
+    operations=[{}, dict(operation_id="other", cluster_tag="had")],
+)
+expect(
+    "new_instances_ready",
+    "count_before count_now new_in_service_ids ready",
+    [(1, 3, ["i1", "i2"], True)],
+    instances=[member("i0", lifecycle_state="Standby"), member("i1"), member("i2")],
+    **PAGES,
+)
+DISK = dict(volume_type="io1", size_gib=100)
+expect(
+    "volume_mismatch_health_check",
+    "cluster_tag check_result volume_count reference_instance_id mismatched_instance_ids",
+    [("a_prod", "fail", 3, "i1", ["i2"]), ("same", "pass", 2, "i3", [])],
+    clusters=plain("a_prod same none"),
+    instances=[
+        member("i2", volumes=[dict(DISK, iops=1), DISK]),
+        member("i1", volumes=[dict(DISK, size_gib=8), DISK]),
+        member("i3", "same", volumes=[DISK, dict(DISK, volume_type="gp2"), dict(volume_type="gp3", size_gib=1)]),
+        member("i4", "none", volumes=[dict(DISK, size_gib=None)]),
+    ],
+)
+LONG = "x" * 32
+expect(
+    "resource_names",
+    "tag_value balancer_name admin_host sharing_count",
+    [
+        ("order-ledger_staging", "order-ledger-db-etl", "order-ledger-admin.staging.example", 1),
+        *[(f"{LONG}_{n}_prod", LONG, f"{LONG}-{n}-admin.prod.example", 2) for n in (1, 2)],
+    ],
+    clusters=clusters(
+        a=dict(cluster_name="order_ledger", deployment_env="staging"),
+        b=dict(cluster_name=f"{LONG}_1"),
+        c=dict(cluster_name=f"{LONG}_2"),
+    ),
+)
+expect(
+    "settings_drift",
+    "cluster_tag setting_value usual_value finding",
+    [("b", "true", "TRUE", "differs"), ("c", None, "TRUE", "missing")],
+    clusters=clusters(
+        a=dict(settings=[dict(variable="v", setting_value=value) for value in ("TRUE", "true")]),
+        b=dict(settings=[dict(variable="v", setting_value="true")]),
+        c=dict(settings=[]),
+        unread={},
+    ),
+)
+expect(
+    "readonly_write_audit",
+    "role_name declared_types finding",
+    [("r", ["app", "readonly"], "readonly_can_write"), ("s", ["odd"], "ok"), ("t", [], "undeclared")],
+    role_files=[dict(content="readonly:d:r\napp:d:r\nodd:d:s\napp:other:t")],
+    db_roles=[dict(role_name=name, database_name="d") for name in "rst"],
+)
+expect(
+    "metric_feed_quality",
+    "row_count sample_count node_count bad_count late_count long_gap_count max_gap_ms",
+    [(6, 3, 1, 1, 1, 1, 90_001)],
+    metric_samples=samples(CPU, 1, {-150.0015: 0.5, -60: float("inf"), 30: 0.5}) * 2,
+)
+REPORTS = {
+    1: ["a InProgress", "a Successful"],
+    2: ["a Failed", "a Successful", "b Successful"],
+    3: ["a Failed", "b Cancelled"],
+}
+expect(
+    "scaling_activity_rollup stream_activity_rollup",
+    "crawl_id activity_count failed_count outcome",
+    [(1, 1, 0, "done"), (2, 2, 1, "failed"), (3, 2, 1, "waiting")],
+    api_pages=[
+        page(10 * crawl + n, "activities", dict(Activities=[dict(ActivityId=name, StatusCode=code)]), crawl_id=crawl)
+        for crawl, reports in REPORTS.items()
+        for n, (name, code) in enumerate(map(str.split, reports))
+    ],
+)
+SIGHTINGS = ["i1 terminated", "i1 shutting-down", "i2 shutting-down", "i1 terminated", "i3 terminated"]
+expect(
+    "instance_termination_wait",
+    "instance_id wait_seconds outcome",
+    [("i1", 2, "terminated"), ("i2", None, "waiting")],
+    api_pages=[
+        page(n, "instances", dict(Reservations=[dict(Instances=[machine(*sighting.split())])]))
+        for n, sighting in enumerate(SIGHTINGS)
+    ],
+)
+LINKS = [(1, None, "t"), (1, "t", None), (2, None, "t"), (3, None, "t"), (3, "t", "t"), (4, "t", None)]
+expect(
+    "page_chain_audit",
+    "crawl_id reached_pages outcome missing_token",
+    [(1, 2, "complete", None), (2, 1, "broken", "t"), (3, 2, "loop", None), (4, 0, "no_start", None)],
+    api_pages=[
+        page(n, "volumes", dict(NextToken=following), crawl_id=crawl, page_token=token)
+        for n, (crawl, token, following) in enumerate(LINKS)
+    ],
+)
+expect(
+    "changefeed_lag_episodes",
+    "began_at poll_count max_lag_seconds ended_at",
+    [(at(-40), 2, 2000, at(-20)), (at(-10), 1, 1800, None)],
+    job_polls=[
+        dict(polled_at=at(second), high_water_timestamp=nanos(second - lag))
+        for second, lag in {-50: 1799, -40: 1800, -30: 2000, -20: 1799.5, -10: 1799.6}.items()
+    ],
+)
+expect(
+    "check_failure_streaks",
+    "verdict_count flip_count longest_streak current_streak failing_since",
+    [(6, 2, 3, 2, at(5))],
+    check_attempts=[
+        dict(workflow_id=str(n), exec_time=at(n), check_result=result)
+        for n, result in enumerate("fail fail error fail pass fail fail".split())
+    ],
+)
+expect(
+    "workflow_failure_notices",
+    "workflow_id failed_at channel",
+    [("broke", at(2), "prod")],
+    clusters=[{}],
+    check_attempts=[
+        dict(workflow_id=run, exec_time=at(second), step_status="Failure" if second == broken_at else "Success")
+        for run, broken_at in (("recovered", 1), ("broke", 2))
+        for second in (1, 2)
+    ],
+)
+expect(
+    "maintenance_alert_leaks",
+    "alert_count muted_count leaked_count first_leak_at",
+    [(3, 1, 2, at(-50))],
+    operations=[dict(created_at=at(-100))],
+    alerts=[dict(alert_id=n, cluster_tag="a_prod", fired_at=at(-n)) for n in (101, 100, 50, 50, 1, 0)],
+    mute_rules=[
+        dict(
+            slug="rule",
+            starts_at=at(-100),
+            ends_at=at(-50),
+            label_matchers=[dict(label="cluster", match_type="EXACT", label_value="a_prod")],
+        )
+    ],
+)
 
 
 @pytest.fixture(scope="module")
