@@ -14,8 +14,12 @@ from tests.support import AS_OF, at, values, write_feeds
 def run(spark, store, tmp_path):
     folder = write_feeds(
         tmp_path / "feeds",
-        clusters=[{}, dict(cluster_tag="b_prod")],
-        operations=[dict(created_at=at(-60)), dict(operation_id="calm", cluster_tag="b_prod")],
+        clusters=[dict(old_instance_ids=["i"]), dict(cluster_tag="b_prod")],
+        operations=[
+            dict(created_at=at(-60), cpu_check_at=AS_OF, resume_from=AS_OF, mute_slugs="["),
+            dict(operation_id="calm", cluster_tag="b_prod"),
+        ],
+        check_attempts=[dict(check_result="pass")],
         job_polls=[dict(polled_at=at(-60)), dict(status="paused")],
         role_files=[dict(content="app:d:r"), dict(bucket_name="other", content="app:d:s")],
     )
@@ -59,34 +63,42 @@ def test_any_query_can_be_stored(run, store):
     assert store[TableSpec("queries/resource_names")].read().count() == 2
 
 
+@pytest.mark.parametrize(
+    "command, table, key, rows",
+    [
+        ("replace-nodes --stage capacity --cluster a_prod --run-id r", "replacements/r/capacity", "operation_id", 1),
+        ("save-old-instances", "plans/saved_instances", "cluster_tag", 2),
+        ("save-changefeeds", "plans/changefeed_snapshots", "job_id", 1),
+        ("plan-capacity --env prod", "plans/capacity", "operation_id", 2),
+        ("register-operations --type repave", "operations/entries", "operation_id", 2),
+        ("cpu-watch --cluster a_prod", "monitoring/cpu_watch", "operation_id", 1),
+        ("mute create", "alerting/mute_rules", "slug", 10),
+        ("mute extend", "reports/operations_without_rules", "operation_id", 2),
+        ("mute delete", "reports/invalid_slug_lists", "operation_id", 1),
+        ("exclude-zone none", "discovery/exclusions", "cluster_tag", 2),
+        ("reset-exclusions --cluster a_prod", "discovery/exclusions", "cluster_tag", 1),
+        ("stream job-status", "streams/job_status/jobs", "job_id", 1),
+        ("load-verdicts", "health/results", "workflow_id", 1),
+        ("check-handover --cluster a_prod", "plans/changefeed_handovers", "job_id", 1),
+    ],
+)
+def test_commands_fill_their_tables(run, store, command, table, key, rows):
+    assert run(command) == 0
+    assert store[TableSpec(table, [key])].read().count() == rows
+
+
 @pytest.mark.parametrize(
     "command",
     [
         "resume-health-check --workflow none",
-        "load-verdicts",
         "failure-notices",
-        "replace-nodes --stage capacity --cluster a_prod",
-        "save-old-instances",
-        "save-changefeeds",
-        "plan-capacity --env prod",
-        "scale-down",
-        "refresh-balancers",
-        "upgrade --cluster a_prod",
-        "register-operations --type repave",
-        "change-log",
-        "cpu-watch --cluster a_prod",
         "reduce-rates --region us-west-2",
-        "mute create",
-        "mute extend",
-        "mute delete",
-        "exclude-zone none",
-        "reset-exclusions --cluster a_prod",
         "ingest cluster-names",
         "ingest mute-rules",
-        "stream job-status",
+        "check-growth --operation op",
     ],
 )
-def test_commands_run(run, command):
+def test_commands_with_nothing_to_do_succeed(run, command):
     assert run(command) == 0
 
 

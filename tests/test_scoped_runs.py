@@ -3,10 +3,12 @@
 import pytest
 
 from fleetwright.cli import main
+from fleetwright.errors import CheckFailed
 from fleetwright.health import daily, reports, results
 from fleetwright.monitoring import rates
-from fleetwright.plans import balancer, capacity, exclusion, operations, upgrade, zone_drill
+from fleetwright.plans import balancer, capacity, exclusion, growth, operations, upgrade, zone_drill
 from fleetwright.plans.saved_instances import SAVED_INSTANCES
+from fleetwright.plans.stages import HANDOVER_STAGES
 from fleetwright.sinks.outbox import outbox
 from fleetwright.sinks.tables import TableSpec
 from tests.support import AS_OF, at, frame, values, write_feeds
@@ -113,3 +115,29 @@ def test_an_excluded_zone_reaches_the_published_nodes(run, store):
     run("--from-store publish-nodes")
     published = values(store[exclusion.DISCOVERY].read(), "cluster_tag", "excluded")
     assert published == [("a_prod", False)] * 6 + [("b_prod", True)] * 6
+
+
+def test_scaling_one_cluster_goes_on_after_a_stop_and_keeps_the_list_of_the_other(run, store, monkeypatch):
+    run("save-old-instances --cluster b_prod")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(HANDOVER_STAGES, "retirement", lambda fleet: 1 / 0)
+        run("scale-clusters --cluster a_prod --run-id r")
+    monkeypatch.setitem(HANDOVER_STAGES, "balancer", None)
+    run("scale-clusters --cluster a_prod --run-id r")
+    assert [(tag, len(saved)) for tag, saved in values(store[SAVED_INSTANCES].read())] == [("a_prod", 3), ("b_prod", 6)]
+    assert values(store[TableSpec("scalings/r/retirement")].read(), "readiness") == ["ready"] * 15
+
+
+def test_inventory_checks_add_only_the_verdicts_that_are_missing(run, store):
+    for scope, stored in (("--cluster a_prod", ["a_prod"] * 4), ("", sorted(TAGS * 4))):
+        run(f"check-inventory {scope}")
+        assert values(store[results.RESULTS].read(), "cluster_tag") == stored
+
+
+def test_an_unbalanced_round_fails_only_its_own_operation(spark):
+    added = [dict(instance_id="i", lifecycle_state="InService", launch_time=AS_OF)]
+    feeds = [frame(spark, "operations", [{}]), frame(spark, "clusters", [{}]), frame(spark, "instances", added)]
+    rounds = growth.round_zone_check(*feeds)
+    growth.require_balanced_growth(rounds, "another")
+    with pytest.raises(CheckFailed, match="round 1"):
+        growth.require_balanced_growth(rounds, "op")
