@@ -7,7 +7,6 @@ by reader in the same way, and only then become rows.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -54,11 +53,12 @@ class _Windows(NamedTuple):
         return cls(np.frombuffer(packed, np.uint64, count, 8), *steps.cumsum(axis=1))
 
 
-def find_routes(texts: DataFrame, width: int) -> DataFrame:
+def find_routes(texts: DataFrame, width: int, block: int) -> DataFrame:
     """For (id, text) rows: ``reader`` shares windows with the smaller id ``source``.
 
     They lie in its words from ``first`` to ``end``, and from ``source_first`` to ``source_end`` in the source.
-    A window that any smaller id has is covered by one route, though not always to the smallest.
+    A window that any smaller id has is covered by one route, though not always to the smallest. On both
+    sides, the windows of one route start in the same stretch of ``block`` words, however long the documents are.
 
     Repeats within a few megabytes of input are settled on the spot and only the first of them is shuffled,
     so a window that a third of the corpus shares floods no task.
@@ -71,7 +71,7 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
         for batch in text_slices(batches):
             words = Words.split(batch["text"])
             owners, places, prints = whole_windows(words.hashes(), words.counts, width)
-            firsts, routes = _settle([_Windows(prints, batch["id"].to_numpy()[owners], places)], width)
+            firsts, routes = _settle([_Windows(prints, batch["id"].to_numpy()[owners], places)], width, block)
             yield _parcels([(to, False, firsts.take(own).pack()) for to, own in _deal(firsts.prints >> 1, buckets)])
             yield by_reader(routes)
 
@@ -82,15 +82,17 @@ def find_routes(texts: DataFrame, width: int) -> DataFrame:
     def routes_in(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
         for (_, settled), parcels in groupby(rows, key=itemgetter(0, 1)):
             payloads = map(itemgetter(2), parcels)
-            yield from _unpack_routes(payloads) if settled else _settle_stream(payloads, width)
+            yield from _unpack_routes(payloads) if settled else _settle_stream(payloads, width, block)
 
     def settle(batches: Batches) -> Batches:
         for some in _in_lots(routes_in(rows_of(batches))):
-            yield by_reader(_merge(some))
+            yield by_reader(_merge(some, block))
 
     def merge(batches: Batches) -> Batches:
         for _, rows in groupby(rows_of(batches), key=itemgetter(0)):
-            routes = reduce(lambda merged, more: _merge([merged, *more]), _in_lots(routes_in(rows)), _NO_ROUTES)
+            routes = _NO_ROUTES
+            for more in _in_lots(routes_in(rows)):
+                routes = _merge([routes, *more], block)
             yield pa.record_batch(list(routes.T), names=_ROUTE)
 
     # The sorts make a task that is run again choose the same routes, whatever order its rows arrive in.
@@ -120,10 +122,10 @@ def _run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(columns[0]) > 0], changes]))
 
 
-def _settle(parts: list[_Windows], width: int) -> tuple[_Windows, np.ndarray]:
+def _settle(parts: list[_Windows], width: int, block: int) -> tuple[_Windows, np.ndarray]:
     """Each fingerprint's windows in its smallest document, and routes from the other documents to that one.
 
-    Of those windows the first and the last stay, since a later route from their document must span them all.
+    Of those windows the first and last in each block stay, since a later route must span them all.
     """
     windows = _Windows(*map(np.concatenate, zip(*parts)))
     order = np.argsort(windows.prints)
@@ -134,20 +136,22 @@ def _settle(parts: list[_Windows], width: int) -> tuple[_Windows, np.ndarray]:
     sizes = sizes[sizes > 1]
     leaders = np.repeat(repeated[np.cumsum(sizes) - sizes], sizes)
     later = windows.docs[repeated] != windows.docs[leaders]
-    is_last = np.zeros(len(repeated), bool)
-    is_last[_run_starts(leaders, later) - 1] = True
+    is_edge, edges = np.zeros(len(repeated), bool), _run_starts(leaders, later, windows.places[repeated] // block)
+    is_edge[edges] = is_edge[edges - 1] = True
     stays = np.ones(len(order), bool)
-    stays[repeated] = (repeated == leaders) | (is_last & ~later)
+    stays[repeated] = is_edge & ~later
     readers, sources = windows.take(repeated[later]), windows.take(leaders[later])
     spans = [side.places + reach for side in (readers, sources) for reach in (0, width)]
-    return windows.take(stays), _merge([np.stack([readers.docs, sources.docs, *spans], axis=1)])
+    return windows.take(stays), _merge([np.stack([readers.docs, sources.docs, *spans], axis=1)], block)
 
 
-def _merge(parts: list[np.ndarray]) -> np.ndarray:
-    """One route for each reader and source, spanning all of theirs."""
+def _merge(parts: list[np.ndarray], block: int) -> np.ndarray:
+    """One route for each block of a reader and block of a source, spanning all of theirs."""
     routes = np.concatenate(parts)
-    columns = routes[np.lexsort((routes[:, 1], routes[:, 0]))].T
-    starts = _run_starts(columns[0], columns[1])
+    readers, sources, firsts, _, source_firsts, _ = routes.T
+    keys = (source_firsts // block, firsts // block, sources, readers)
+    order = np.lexsort(keys)
+    columns, starts = routes[order].T, _run_starts(*(key[order] for key in keys))
     widest = (np.minimum, np.maximum) * 3
     return np.stack([fold.reduceat(values, starts) for fold, values in zip(widest, columns)], axis=1)
 
@@ -164,17 +168,17 @@ def _in_lots(parts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield lot
 
 
-def _settle_stream(payloads: Iterator[bytes], width: int) -> Iterator[np.ndarray]:
+def _settle_stream(payloads: Iterator[bytes], width: int, block: int) -> Iterator[np.ndarray]:
     """Settle one bucket, holding no more than its distinct fingerprints and a fixed number of new ones."""
     parts, waiting = [], 0
     for payload in payloads:
         parts.append(_Windows.unpack(payload))
         waiting += len(parts[-1].prints)
         if waiting > _WINDOWS_AT_ONCE:
-            firsts, routes = _settle(parts, width)
+            firsts, routes = _settle(parts, width, block)
             parts, waiting = [firsts], 0
             yield routes
-    yield _settle(parts, width)[1]
+    yield _settle(parts, width, block)[1]
 
 
 def _unpack_routes(payloads: Iterator[bytes]) -> Iterator[np.ndarray]:

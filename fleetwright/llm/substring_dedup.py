@@ -84,7 +84,8 @@ def remove_repeated_passages(
 @keeps_only_its_result
 def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """The ranges of words that each text loses; they may overlap. A text is known by its id and its hash."""
-    routes = stage(find_routes(texts, min_words))
+    routes = stage(find_routes(texts, min_words, shard_words))
+    routes = routes.withColumn("block", F.floor(F.col("source_first") / shard_words))
     excerpts = stage(_excerpts(texts, routes))
     references = excerpts.where("source is null").withColumn("source", F.col("id"))
     readers = excerpts.where("source is not null")
@@ -98,16 +99,16 @@ def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataF
 
 
 def _excerpts(texts: DataFrame, routes: DataFrame) -> DataFrame:
-    """The words of each route's reader, and of each source the one stretch that covers all its routes.
+    """The words of each route's reader, and of each block of a source the stretch that covers all its routes.
 
     A source's row has a null ``source``, and its number of ``readers``.
     """
-    reading = routes.select(F.col("reader").alias("id"), "source", "first", "end", F.lit(0).alias("readers"))
-    read = routes.groupBy(F.col("source").alias("id")).agg(
+    reading = routes.select(F.col("reader").alias("id"), "source", "block", "first", "end")
+    read = routes.groupBy(F.col("source").alias("id"), "block").agg(
         F.min("source_first").alias("first"), F.max("source_end").alias("end"), F.count("*").alias("readers")
     )
     wanted = reading.unionByName(read, allowMissingColumns=True).groupBy("id")
-    wanted = stage(wanted.agg(F.collect_list(F.struct("source", "first", "end", "readers")).alias("wanted")))
+    wanted = stage(wanted.agg(F.collect_list(F.struct("source", "block", "first", "end", "readers")).alias("wanted")))
 
     def cut_all(words: Column) -> Column:
         def cut(part: Column) -> Column:
@@ -160,7 +161,7 @@ def _match_broadcast(references: DataFrame, readers: DataFrame, min_words: int)
 def _match_dealt(references: DataFrame, readers: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """Bring each shard together with its readers. A shard with many readers is built in several tasks."""
     shards = math.ceil((references.agg(F.sum(_weight())).first()[0] or 1) / shard_words)
-    shard = F.pmod(F.xxhash64("source"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("source", "block"), F.lit(shards)).alias("shard")
     copies = stage(readers.groupBy(shard).agg(F.ceil(F.sum(_weight()) / (20 * shard_words)).alias("copies")))
 
     def dealt(rows: DataFrame, copy: Column, is_reader: bool) -> DataFrame:
@@ -177,7 +178,7 @@ def _match_dealt(references: DataFrame, readers: DataFrame, min_words: int, shar
                     automaton.add(row[0], row[-1].split(" "))
 
     rows = dealt(references, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)), False).union(
-        dealt(readers, F.pmod(F.xxhash64("id"), "copies"), True)
+        dealt(readers, F.pmod(F.xxhash64("id", "first"), "copies"), True)
     )
     ordered = rows.repartition("shard", "copy").sortWithinPartitions("shard", "copy", "is_reader", "id")
     return map_batches(ordered, lambda batches: long_batches(spans(batches), _SPAN), _SPAN_SCHEMA)

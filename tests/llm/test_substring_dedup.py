@@ -68,6 +68,7 @@ def test_agrees_with_brute_force_in_one_shard_and_in_many(spark, width, shard_wo
         copied = with_words_changed(rng, source[start : start + rng.randint(5, 70)] + ["and"], rng.randint(0, 2))
         pool.append(prose(rng, rng.randint(0, 40)) + copied + boilerplate * rng.randint(0, 2))
     pool += [rng.choices("ab", k=60) for _ in range(60)] + [pool[0]] * 100 + [long_text, long_text[30_000:]]
+    pool += [boilerplate * 60, (boilerplate + prose(rng, 97)) * 9]
     texts = [" ".join(words) for words in pool] + ODD_TEXTS * 2
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
     cleaned = remove_repeated_passages(documents(spark, rows, 6), width, shard_words=shard_words).collect()
