@@ -2,129 +2,210 @@
 
 A word that any language is known to use is scored by its log frequency in each language. Any other word is
 scored by the mean over its known n-grams, of the longest length that has any. A text's words are added up.
+
+The model is a table that holds every count and grows with the corpus. Its commonest words are broadcast and
+settle most of a text where it lies. The other words are joined to the table, each distinct one once.
 """
 
+import math
 import sys
 import unicodedata
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.frames import Batches, column, extend, map_batches, stage, text_function, text_of, text_slices
-from fleetwright.llm.words import CharacterNgrams, Words, code_points, hash_strings, offsets_of, owners_and_places
+from fleetwright.llm.frames import (
+    Batches,
+    column,
+    extend,
+    extend_from,
+    growing,
+    keeps_only_its_result,
+    map_batches,
+    stage,
+    text_of,
+    text_slices,
+)
+from fleetwright.llm.words import CharacterNgrams, Words, code_points, hash_strings, offsets_of, run_sums
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1_000
 
 # Features have the order 0 if they are words, and else the length of their n-grams.
 _WORDS = 0
 # Among the characters that are no letters, the marks belong to the word they stand in.
 _MARK = 1 << 31
+# Gains are added up as whole millionths, so that their sum does not depend on where or in which order it is made.
+_UNIT = 1_000_000
 
 
 @dataclass(frozen=True)
-class _Frequencies:
-    """The features of one order: sorted hashes, each with a language that uses it and its gain there.
+class LanguageModel:
+    """The languages in sorted order, and for each ``order`` and ``feature`` its ``uses`` and ``gains``.
 
-    The gain is the log frequency above that of an unseen feature, which is the same for all languages.
+    There is a gain for each language: the feature's log frequency in it above that of an unseen feature.
     """
 
-    features: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-
-    def look_up(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of ``features`` are known, and all matches as (place in ``features``, entry here)."""
-        first = np.searchsorted(self.features, features)
-        counts = np.searchsorted(self.features, features, side="right") - first
-        places, steps = owners_and_places(counts)
-        return counts > 0, places, first[places] + steps
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The languages in sorted order, and their frequencies of words and of n-grams of each length."""
-
     languages: list[str]
-    orders: list[_Frequencies]
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """The likeliest language of each text, and its share of the likelihood of all languages."""
-        words = Words.split(_letters_only(texts))
-        owners = np.repeat(np.arange(len(texts)), words.counts)
-        scores = np.zeros((len(texts), max(len(self.languages), 1)))
-        for language, gains in enumerate(self._word_gains(words.vocabulary)):
-            scores[:, language] = np.bincount(owners, gains[words.ids], len(texts))
-        decided = (words.counts > 0) & bool(self.languages)
-        names = pa.array([UNDETERMINED, *self.languages]).take((scores.argmax(axis=1) + 1) * decided)
-        shares = decided / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([names, shares], ["lang_pred", "score"])
-
-    def _word_gains(self, vocabulary: pa.Array) -> Iterator[np.ndarray]:
-        """For each language, the gain of every word, backing off until some feature of the word is known."""
-        unscored, found = np.arange(len(vocabulary)), []
-        for order in (_WORDS, *range(len(self.orders) - 1, 0, -1)):
-            table = self.orders[order]
-            owners, features = _features(vocabulary.take(unscored), order)
-            known, places, entries = table.look_up(features)
-            n_known = np.bincount(owners[known], minlength=len(unscored))
-            matched = owners[places]
-            found.append((unscored[matched], table.languages[entries], table.gains[entries] / n_known[matched]))
-            unscored = unscored[n_known == 0]
-        words, languages, gains = map(np.concatenate, zip(*found))
-        for language in range(len(self.languages)):
-            own = languages == language
-            yield np.bincount(words[own], gains[own], len(vocabulary))
+    max_ngram: int
+    features: DataFrame
 
 
 def train_language_model(
-    docs: DataFrame, max_ngram: int = 5, max_features: int = 1_500_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, max_ngram: int = 5, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
     """Count the words, and their n-grams up to ``max_ngram`` characters, of all rows that have a language.
 
     Words are runs of letters in lower case. Every row counts, repeated or not; null texts have no words.
-
-    The model is broadcast, so it holds at most ``max_features`` counts. Each language gets an equal part
-    for its commonest features. A word that is left out is scored by its n-grams, like any unseen word.
+    No count is left out. More than ``MAX_LANGUAGES`` languages are an error, as that column holds something else.
     """
     texts = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     words = map_batches(texts.where(F.col("lang").isNotNull()), _count_words, "lang string, text string, count long")
+    words = stage(words.groupBy("lang", "text").agg(F.sum("count").alias("count")))
+    languages = sorted(row.lang for row in words.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
+    return LanguageModel(languages, max_ngram, _feature_table(words, languages, max_ngram))
+
+
+def identify_language(
+    docs: DataFrame,
+    model: LanguageModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    broadcast_gains: int = 2_000_000,
+) -> DataFrame:
+    """Add ``lang_pred`` and its ``score`` between 0 and 1 to every row, in place of any such columns.
+
+    Only the text is looked at, and all of it. One that is null or has no letter is ``und`` with score 0,
+    as is every text if the model knows no language. A tie goes to the language that sorts first. Repeated
+    rows stay. The id may be null; it only spreads the copies of one text over many tasks.
+
+    At most ``broadcast_gains`` numbers of the model are broadcast. That changes the cost and never the result.
+    """
+    if not model.languages:
+        return extend(docs, _prediction(F.lit(UNDETERMINED), F.lit(0.0)))
+    name = f"key_{uuid.uuid4().hex}"
+    key = F.unhex(F.md5(F.concat_ws(" ", F.hash(column(id_col)), text_of(text_col))))
+    found = _predict(docs.select(key.alias("key"), text_of(text_col).alias("text")), model, broadcast_gains)
+    keyed = docs.select("*", key.alias(name))
+    return extend_from(keyed, found, {"key": F.col(name)}, lambda fact: fact["prediction"]).drop(name)
+
+
+def _prediction(language: Column, score: Column) -> Column:
+    return F.struct(language.alias("lang_pred"), score.alias("score"))
+
+
+def _per_language(languages: Sequence[str], value: Callable[[int], Column]) -> Column:
+    return F.array(*map(value, range(len(languages)))).cast("array<long>")
+
+
+def _feature_table(words: DataFrame, languages: list[str], max_ngram: int) -> DataFrame:
+    """Every feature's gains. An unseen feature counts as half as frequent as the rarest of its order."""
     features = map_batches(
-        words.groupBy("lang", "text").agg(F.sum("count").alias("count")),
-        lambda batches: _count_features(batches, max_ngram),
-        "lang string, order long, feature long, count long",
+        words, partial(_count_features, max_ngram=max_ngram), "lang string, order long, feature long, count long"
     )
-    counts = stage(features.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count")))
-    histogram = stage(counts.groupBy("lang", "order", "count").agg(F.count("*").alias("features")))
-
-    quota = max_features // max(histogram.select("lang").distinct().count(), 1)
-    as_common = F.sum("features").over(Window.partitionBy("lang").orderBy(F.desc("count")))
-    total = F.sum(F.col("count") * F.col("features")).over(Window.partitionBy("lang", "order"))
-    kept = histogram.select("lang", "order", "count", as_common.alias("as_common"), total.alias("total"))
-    kept = stage(kept.where(F.col("as_common") <= quota))
-    model = counts.join(kept, ["lang", "order", "count"]).select(
-        "lang", F.col("order").cast("byte"), "feature", F.log(F.col("count") / F.col("total")).alias("log_frequency")
+    counted = _per_language(languages, lambda i: F.sum(F.when(F.col("lang") == languages[i], F.col("count"))))
+    counts = stage(features.groupBy("order", "feature").agg(F.sum("count").alias("uses"), counted.alias("counts")))
+    summaries = [_per_language(languages, lambda i: fold(F.col("counts")[i])) for fold in (F.sum, F.min)]
+    shifts = F.lit(None).cast("array<double>")
+    for order, totals, fewest in counts.groupBy("order").agg(*summaries).collect():
+        unseen = min(count / total for count, total in zip(fewest, totals) if total) / 2
+        own = F.lit([math.log((total or 1) * unseen) for total in totals])
+        shifts = F.when(F.col("order") == order, own).otherwise(shifts)
+
+    def gain(count: Column, shift: Column) -> Column:
+        return F.coalesce(F.rint((F.log(count) - shift) * _UNIT).cast("long"), F.lit(0))
+
+    return counts.select("order", "feature", "uses", F.zip_with("counts", shifts, gain).alias("gains"))
+
+
+@keeps_only_its_result
+def _predict(texts: DataFrame, model: LanguageModel, broadcast_gains: int) -> DataFrame:
+    """For each distinct ``key``, the likeliest language and its share of the likelihood of all languages."""
+    common = texts.sparkSession.sparkContext.broadcast(_CommonWords.of(model, broadcast_gains))
+    tallies = map_batches(
+        texts,
+        lambda batches: map(common.value.tally, text_slices(batches)),
+        "key binary, n_words long, gains array<long>, rare array<struct<text: string, uses: long>>",
     )
-    return _assemble(model.toArrow(), max_ngram)
+    tallies = stage(tallies.dropDuplicates(["key"]))
+    rare = tallies.select("key", F.inline("rare")).withColumn("word", F.xxhash64("text"))
+    rest = (
+        rare.join(growing(_back_off(rare.select("word", "text").distinct(), model)), "word")
+        .groupBy("key")
+        .agg(_per_language(model.languages, lambda i: F.sum(F.col("gains")[i] * F.col("uses"))).alias("rest"))
+    )
+    totals = F.coalesce(F.zip_with("gains", "rest", lambda one, other: one + other), "gains")
+    scored = tallies.join(growing(rest), "key", "left").withColumn("totals", totals)
+    best = F.col("best")
+    language = F.lit(model.languages)[F.array_position("totals", best) - 1]
+    likelihoods = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.exp((total - best) / _UNIT))
+    prediction = F.when(F.col("n_words") > 0, _prediction(language, 1 / likelihoods))
+    prediction = prediction.otherwise(_prediction(F.lit(UNDETERMINED), F.lit(0.0)))
+    return scored.withColumn("best", F.array_max("totals")).select("key", prediction.alias("prediction"))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` between 0 and 1 to every row, in place of any such columns.
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``gains`` of each ``word``: its own, or else the mean over its longest known n-grams.
 
-    Only the text is looked at, and all of it. One that is null or has no letter is ``und`` with score 0,
-    as is every text if the model knows no language. A tie goes to the language that sorts first. Rows are
-    independent, so repeats stay and nothing is shuffled.
+    Few words get past the longest n-grams, so all shorter ones are looked up in one step.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    identify = text_function(
-        docs.sparkSession, lambda texts: shared.value.identify(texts), "lang_pred string, score double"
-    )
-    return extend(docs, identify(text_of(text_col)))
+    mean = _per_language(model.languages, lambda i: F.rint(F.sum(F.col("gains")[i]) / F.count("*")))
+    found = []
+    for orders in filter(None, ([_WORDS], [model.max_ngram], list(range(1, model.max_ngram)))):
+        words = stage(words.join(growing(found[-1]), "word", "left_anti") if found else words)
+        features = map_batches(words, partial(_list_features, orders=orders), "word long, order long, feature long")
+        known = features.join(growing(model.features.where(F.col("order").isin(orders))), ["order", "feature"])
+        means = known.groupBy("word", "order").agg(mean.alias("gains"))
+        if len(orders) > 1:
+            means = means.groupBy("word").agg(F.max_by("gains", "order").alias("gains"))
+        found.append(stage(means.select("word", "gains")))
+    return reduce(DataFrame.union, found)
+
+
+@dataclass(frozen=True)
+class _CommonWords:
+    """The sorted hashes of a model's commonest words, and a row of gains for each."""
+
+    hashes: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, model: LanguageModel, max_gains: int) -> "_CommonWords":
+        """Take the words by the binary digits of their uses, from the top down and as long as all of them fit."""
+        width = len(model.languages)
+        words = model.features.where(F.col("order") == _WORDS).withColumn("digits", F.length(F.bin("uses")))
+        classes = dict(sorted(words.groupBy("digits").count().collect(), reverse=True))
+        fitting = [digits for digits, n in zip(classes, accumulate(classes.values())) if n * width <= max_gains]
+        table = words.where(F.col("digits").isin(fitting)).select("feature", "gains").toArrow().sort_by("feature")
+        return cls(table["feature"].to_numpy(), pc.list_flatten(table["gains"]).to_numpy().reshape(-1, width))
+
+    def tally(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """For each text, the summed gains of its common words, and its other words with their uses."""
+        words = Words.split(_letters_only(batch["text"]))
+        _, hashes = _features(words.vocabulary, _WORDS)
+        rows = np.searchsorted(self.hashes, hashes)
+        is_common = np.searchsorted(self.hashes, hashes, side="right") > rows
+        gains = np.zeros((self.gains.shape[1], len(hashes)), np.int64)
+        gains[:, is_common] = self.gains[rows[is_common]].T
+        sums = np.stack([run_sums(own[words.ids], words.offsets) for own in gains], axis=1)
+
+        is_rare = ~is_common[words.ids]
+        owners = np.repeat(np.arange(len(batch)), words.counts)[is_rare]
+        pairs, uses = np.unique(owners << 32 | words.ids[is_rare], return_counts=True)
+        entries = pa.StructArray.from_arrays([words.vocabulary.take(pairs & 0xFFFFFFFF), uses], ["text", "uses"])
+        rare = pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(batch) + 1)), entries)
+        summed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(gains), sums.ravel())
+        return pa.record_batch([batch["key"], words.counts, summed, rare], names=["key", "n_words", "gains", "rare"])
 
 
 @cache
@@ -175,13 +256,9 @@ def _count_features(batches: Batches, max_ngram: int) -> Batches:
             yield from pa.table(columns, names=["lang", "order", "feature", "count"]).to_batches()
 
 
-def _assemble(table: pa.Table, max_ngram: int) -> LanguageModel:
-    languages = sorted(table["lang"].unique().to_pylist())
-    orders = []
-    for order in range(max_ngram + 1):
-        own = table.filter(pc.field("order") == order).sort_by("feature")
-        numbers = pc.index_in(own["lang"], pa.array(languages, own["lang"].type)).to_numpy()
-        log_frequencies = own["log_frequency"].to_numpy()
-        unseen = log_frequencies.min(initial=0) - np.log(2)
-        orders.append(_Frequencies(own["feature"].to_numpy(), numbers, (log_frequencies - unseen).astype(np.float32)))
-    return LanguageModel(languages, orders)
+def _list_features(batches: Batches, orders: Sequence[int]) -> Batches:
+    for batch in text_slices(batches):
+        for order in orders:
+            owners, features = _features(batch["text"], order)
+            columns = [batch["word"].take(owners), np.full(len(owners), order), features]
+            yield pa.record_batch(columns, names=["word", "order", "feature"])

@@ -59,13 +59,24 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert [found[doc_id][0] for doc_id in (11, 12, None)] == ["yy"] * 3
 
 
-def test_the_model_keeps_its_bound(spark):
+def test_every_count_is_kept_and_the_broadcast_bound_changes_no_result(spark):
     rng = random.Random(12)
-    training = [("xx", " ".join(prose(rng, 2000, "abcdef"))), ("yy", " ".join(prose(rng, 200, "uvwxyz")))]
-    model = train_language_model(spark.createDataFrame(training, LABELLED), max_features=200)
-    assert 0 < sum(len(order.features) for order in model.orders) <= 200
-    found = identify_language(documents(spark, [(1, "fadedcab"), (2, "zuzuwyx")]), model)
-    assert [row.lang_pred for row in sorted(found.collect())] == ["xx", "yy"]
+    training = [("xx", " ".join(prose(rng, 2000, "abcdef"))), ("yy", " ".join(prose(rng, 200, "uvwxyz")) + " fadedcab")]
+    model = train_language_model(spark.createDataFrame(training, LABELLED))
+    vocabulary = {word for _, text in training for word in text.split()}
+    everything = {(order, one) for word in vocabulary for order in range(6) for one in features(word, order)}
+    assert model.features.count() == len(everything)
+    texts = ["fadedcab", "fadedcabb", *(" ".join(prose(rng, 2, "abcxyz")) for _ in range(40))]
+    docs = documents(spark, list(enumerate(texts)))
+    none, some, whole = (sorted(identify_language(docs, model, broadcast_gains=n).collect()) for n in (0, 200, 10**6))
+    assert none == some == whole
+    # Spelled like xx, but yy has used it once.
+    assert whole[0].lang_pred == "yy"
+
+
+def test_a_column_that_holds_no_languages_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 1000 languages"):
+        train_language_model(spark.range(1001).select(F.col("id").alias("lang"), F.lit("word").alias("text")))
 
 
 def test_empty_tables(spark):
