@@ -2,11 +2,12 @@
 
 Each takes any batch of pages, quarantines the unusable ones, merges the rest into its table, and
 returns the table. Stored rows remember when they were ``seen``, so batches may come in any order or
-twice, and an older answer never replaces a newer one.
+twice, and an older answer never replaces a newer one. A batch writes only the rows that it concerns.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ INSTANCES = TableSpec("inventory/instances", key=["instance_id"])
 VOLUMES = TableSpec("inventory/volumes", key=["volume_id"])
 NODES = TableSpec("inventory/nodes", key=["cluster_tag", "node_id"])
 STORES = TableSpec("inventory/stores", key=["cluster_tag", "node_id", "store_no"])
-BALANCER_MEMBERS = TableSpec("inventory/balancer_members")
+BALANCER_MEMBERS = TableSpec("inventory/balancer_members", key=["cluster_tag", "seen"])
 METRIC_READINGS = TableSpec("inventory/metric_readings", key=["page_id", "series_no"])
 POLLED_MUTE_RULES = TableSpec("inventory/mute_rules", key=["slug"])
 
@@ -36,7 +37,7 @@ POLLED_MUTE_RULES = TableSpec("inventory/mute_rules", key=["slug"])
 def ingest_scaling_groups(store: Store, api_pages: DataFrame) -> DataFrame:
     """The members of every scaling group; a group's newest entry replaces all its earlier members."""
     pages = parse_pages(api_pages, responses.SCALING_GROUPS)
-    merge = _merging(store[GROUP_MEMBERS], responses.group_member_entries, _newest_listing(GROUP_MEMBERS.key))
+    merge = _merging_listings(store[GROUP_MEMBERS], responses.group_member_entries)
     return _ingest(store, responses.SCALING_GROUPS, pages, merge).drop("seen")
 
 
@@ -63,7 +64,7 @@ def ingest_nodes(store: Store, api_pages: DataFrame) -> DataFrame:
 def ingest_store_metrics(store: Store, api_pages: DataFrame) -> DataFrame:
     """The range counters of every store in each node's newest detail page."""
     pages = parse_pages(api_pages, responses.NODE_DETAIL)
-    merge = _merging(store[STORES], responses.store_entries, _newest_listing(STORES.key))
+    merge = _merging_listings(store[STORES], responses.store_entries)
     return _ingest(store, responses.NODE_DETAIL, pages, merge).where(F.col("store_no") > 0).drop("seen")
 
 
@@ -76,7 +77,7 @@ def ingest_balancer_health(store: Store, api_pages: DataFrame) -> DataFrame:
         return latest_by_key(listed, ["instance_id", "cluster_tag"], "seen")
 
     pages = parse_pages(api_pages, responses.BALANCER_HEALTH)
-    merge = _merging(store[BALANCER_MEMBERS], responses.balancer_entries, newest_crawl)
+    merge = _merging(store[BALANCER_MEMBERS], responses.balancer_entries, ["cluster_tag"], newest_crawl)
     return _ingest(store, responses.BALANCER_HEALTH, pages, merge).dropna(subset="instance_id").drop("seen")
 
 
@@ -121,18 +122,29 @@ def _ingest(store: Store, endpoint: Endpoint, pages: DataFrame, write: Transform
     return stored
 
 
-def _merging(table: Table, flatten: Transform, newest: Transform | None = None) -> Transform:
-    """A write that keeps the ``newest`` of the stored rows and those in the pages; by default one per key."""
+def _merging(table: Table, flatten: Transform, owner: Sequence[str] = (), newest: Transform | None = None) -> Transform:
+    """A write that keeps the ``newest`` of the stored rows and those in the pages; by default one per key.
+
+    Rows that agree in the ``owner`` columns are judged together, and can displace one another. Only the keys
+    or owners that the pages name are written again.
+    """
+    newest = newest or partial(latest_rows, key=table.key, order="seen")
+    together = list(owner or table.key)
 
     def write(pages: DataFrame) -> DataFrame:
         rows = flatten(pages)
-        if table.exists():
-            rows = rows.unionByName(table.read())
-        return table.replace(newest(rows) if newest else latest_rows(rows, table.key, "seen"))
+        if not table.exists():
+            return table.replace(newest(rows))
+        named = rows.select(*together).distinct()
+        with cached(table.read().join(named, together, "left_semi")) as stored:
+            kept = newest(rows.unionByName(stored))
+            table.upsert(kept, delete=stored.join(kept, table.key, "left_anti") if owner else None)
+        return table.read()
 
     return write
 
 
-def _newest_listing(key: Sequence[str]) -> Transform:
-    """Keep all rows of each owner's newest listing; ``key`` is the owner and the row's number in it."""
-    return lambda rows: latest_rows(rows, key[:-1], "seen", with_ties=True).distinct()
+def _merging_listings(table: Table, flatten: Transform) -> Transform:
+    """Keep all rows of each owner's newest listing; the table's key is the owner and the row's number in it."""
+    owner = table.key[:-1]
+    return _merging(table, flatten, owner, lambda rows: latest_rows(rows, owner, "seen", with_ties=True).distinct())

@@ -11,7 +11,7 @@ from fleetwright import Feeds
 from fleetwright.sources import discovery, ingest, live_sql, responses
 from fleetwright.sources.role_files import read_role_folder
 from fleetwright.sql import load_sql
-from tests.support import AS_OF, assert_matches_sql, frame, values
+from tests.support import AS_OF, assert_matches_sql, at, frame, values
 
 INGESTS = [name for name in vars(ingest) if name.startswith("ingest_")]
 
@@ -25,6 +25,26 @@ def test_pages_may_be_loaded_in_any_order_and_twice(spark, rough_dir, store, nam
     assert_matches_sql(table, load_sql(name), rough_dir)
 
 
+def test_a_later_load_writes_only_the_listings_that_it_names(spark, store):
+    def listing(number, cluster, *members):
+        # A made-up response.
+        body = json.dumps({"InstanceStates": [{"InstanceId": name, "State": "InService"} for name in members]})
+        ids = dict(page_id=number, crawl_id=number, cluster_tag=cluster)
+        return dict(ids, endpoint="balancer_health", fetched_at=at(number), body=body)
+
+    def load(*pages):
+        return values(ingest.ingest_balancer_health(store, frame(spark, "api_pages", list(pages))), "instance_id")
+
+    assert load(listing(2, "a_prod", "a1", "a2"), listing(3, "b_prod", "b1")) == ["a1", "a2", "b1"]
+    assert load(listing(4, "a_prod", "a3")) == ["a3", "b1"]
+    assert load(listing(5, "a_prod")) == ["b1"]
+    assert load(listing(1, "a_prod", "a0"), listing(5, "a_prod")) == ["b1"]
+    table = store[ingest.BALANCER_MEMBERS]
+    assert values(table.read(), "cluster_tag") == ["a_prod", "b_prod"]
+    _, *later = sorted(Path(table.path).glob("0*"))
+    assert set(values(spark.read.parquet(*map(str, later)), "cluster_tag")) == {"a_prod"}
+
+
 def test_unusable_pages_are_quarantined_once_with_the_reason(spark, store):
     # These responses are made up, and corrupted on purpose.
     answers = [
