@@ -1,19 +1,34 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from fleetwright.catalog import QUERIES
 from fleetwright.cli import main
+from fleetwright.health.reports import NOTICE_OUTBOX
 from fleetwright.health.results import RESULTS
+from fleetwright.monitoring.rates import PLANNED_SETTINGS
 from fleetwright.roles.provisioning import ROLES
+from fleetwright.sinks.outbox import outbox
 from fleetwright.sinks.tables import TableSpec
+from fleetwright.sources.discovery import CLUSTER_LISTS
+from fleetwright.sources.ingest import POLLED_MUTE_RULES
 from tests.support import AS_OF, at, values, write_feeds
 
 
 @pytest.fixture
-def run(spark, store, tmp_path):
-    folder = write_feeds(
-        tmp_path / "feeds",
+def run_on(spark, store, tmp_path):
+    def with_feeds(**feeds):
+        folder = write_feeds(tmp_path / "feeds", **feeds)
+        common = ["--feeds", folder, "--store", store.root, "--as-of", AS_OF.isoformat()]
+        return lambda command: main([*common, *command.split()])
+
+    return with_feeds
+
+
+@pytest.fixture
+def run(run_on):
+    return run_on(
         clusters=[dict(old_instance_ids=["i"]), dict(cluster_tag="b_prod")],
         operations=[
             dict(created_at=at(-60), cpu_check_at=AS_OF, resume_from=AS_OF, mute_slugs="["),
@@ -23,8 +38,6 @@ def run(spark, store, tmp_path):
         job_polls=[dict(polled_at=at(-60)), dict(status="paused")],
         role_files=[dict(content="app:d:r"), dict(bucket_name="other", content="app:d:s")],
     )
-    common = ["--feeds", folder, "--store", store.root, "--as-of", AS_OF.isoformat()]
-    return lambda command: main([*common, *command.split()])
 
 
 def test_a_closed_gate_fails_only_the_command_for_that_cluster(run, capsys):
@@ -102,6 +115,53 @@ def test_commands_with_nothing_to_do_succeed(run, command):
     assert run(command) == 0
 
 
+def test_resuming_one_run_stores_just_its_remaining_verdicts(run_on, store):
+    stopped = [dict(workflow_id=name, check_type="changefeed_health_check") for name in ("mine", "other")]
+    assert run_on(clusters=[{}], check_attempts=stopped)("resume-health-check --workflow mine") == 0
+    assert values(store[RESULTS].read(), "workflow_id", "check_type") == [("mine", "asg_health_check")]
+
+
+def test_a_broken_step_is_noticed_in_its_environments_outbox(run_on, store):
+    attempts = [dict(workflow_id="broken", step_status="Failure"), dict(workflow_id="fine")]
+    assert run_on(clusters=[{}], check_attempts=attempts)("failure-notices") == 0
+    assert values(store[outbox(f"{NOTICE_OUTBOX}/prod")].read(), "workflow_id") == ["broken"]
+    assert store[outbox(f"{NOTICE_OUTBOX}/staging")].read().isEmpty()
+
+
+def test_rates_are_halved_only_in_the_named_region(run_on, store):
+    variables = ["kv.snapshot_rebalance.max_rate", "kv.snapshot_recovery.max_rate"]
+    settings = [dict(variable=name, setting_value="64 MiB") for name in variables]
+    clusters = [dict(settings=settings), dict(cluster_tag="b_prod", region="eu-west-1", settings=settings)]
+    assert run_on(clusters=clusters)("reduce-rates --region eu-west-1") == 0
+    assert values(store[PLANNED_SETTINGS].read()) == [("b_prod", name, "32 MiB") for name in variables]
+
+
+def test_ingest_commands_land_their_own_endpoint(run_on, store):
+    # Made-up responses.
+    groups = {"AutoScalingGroups": [{"AutoScalingGroupName": "pay_prod-1", "Tags": [{"Key": "db_cluster_name"}]}]}
+    run = run_on(
+        api_pages=[
+            dict(page_id=1, endpoint="scaling_groups", body=json.dumps(groups)),
+            dict(page_id=2, endpoint="mute_rule", subject="quiet", body='{"muting_rule": {"name": "Quiet"}}'),
+            dict(page_id=3, endpoint="mute_rule", subject="gone", http_status=404),
+        ]
+    )
+    assert [run("ingest cluster-names"), run("ingest mute-rules")] == [0, 0]
+    assert values(store[CLUSTER_LISTS].read()) == [("prod", "us-west-2", "pay", 1, 1)]
+    rules = values(store[POLLED_MUTE_RULES].read(), "slug", "rule_name", "is_gone")
+    assert rules == [("gone", None, True), ("quiet", "Quiet", False)]
+
+
+def test_unbalanced_growth_fails_the_command_for_that_operation(run_on, capsys):
+    run = run_on(
+        clusters=[{}],
+        operations=[dict(created_at=at(-60)), dict(operation_id="later")],
+        instances=[dict(instance_id="new", lifecycle_state="InService", launch_time=at(-30))],
+    )
+    assert [run("check-growth --operation later"), run("check-growth --operation op")] == [0, 1]
+    assert "round 1 of operation op left a_prod unbalanced" in capsys.readouterr().err
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

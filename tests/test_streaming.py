@@ -95,6 +95,7 @@ def test_a_very_late_repeat_is_recognised_also_after_compaction(spark, store, tm
 def test_batches_in_one_hour_never_open_the_files_of_another(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "MAX_LOOSE_BATCHES", 2)
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    twenty_batches = range(1000, 1200, 10)
 
     def catch_up(*seconds):
         for second in seconds:
@@ -107,8 +108,8 @@ def test_batches_in_one_hour_never_open_the_files_of_another(spark, store, tmp_p
     # Made unreadable on purpose: a batch that opened one of them would fail.
     for file, content in old_files.items():
         file.write_bytes(bytes(len(content)))
-    catch_up(1000, 1030, 1010, 1020)
+    catch_up(*random.Random(4).sample(twenty_batches, 20))
     for file, content in old_files.items():
         file.write_bytes(content)
     assert len(old_files) == 2
-    assert values(store[metrics.CPU_STEPS].read(), "step_start") == [at(n) for n in (-9000, 1000, 1010, 1020, 1030)]
+    assert values(store[metrics.CPU_STEPS].read(), "step_start") == [at(n) for n in (-9000, *twenty_batches)]
