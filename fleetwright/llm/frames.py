@@ -1,6 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
+import ctypes
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
@@ -113,7 +115,9 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
     _make_importable(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(values[part] for values in columns)) for part in slices(columns[0])])
+        results = [function(*(values[part] for values in columns)) for part in slices(columns[0])]
+        _return_freed_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)
 
@@ -121,7 +125,12 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that live in this package."""
     _make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_freed_memory()
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -163,6 +172,13 @@ def _with_fields(rows: DataFrame, names: list[str], fields: Column) -> DataFrame
     return rows.select(*kept, F.inline(F.array(fields)))
 
 
+def _return_freed_memory() -> None:
+    """Hand freed pages back to the system. Python workers are reused, and would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _make_importable(spark: SparkSession) -> None:
     """Let the Python workers of a one-machine session find this package; a cluster gets it by ``--py-files``."""
     context = spark.sparkContext

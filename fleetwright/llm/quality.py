@@ -23,6 +23,9 @@ _REPEAT_WEIGHT = 8
 _EMBEDDING_RATE = 20.0
 _OUTPUT_RATE = 0.02
 
+# Features take some fifty times the room of their text, so they are made for this much of it at a time.
+_FEATURE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -56,7 +59,8 @@ class QualityModel:
         """The probability of label 1 for each text."""
         # The output layer is linear, so it can be applied before the average instead of after it.
         margins = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        margin = _Features(texts, self.settings).means(margins) + (self.bias[1] - self.bias[0])
+        means = [_Features(texts[part], self.settings).means(margins) for part in slices(texts, _FEATURE_BYTES)]
+        margin = np.concatenate(means) + (self.bias[1] - self.bias[0])
         return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
@@ -80,7 +84,7 @@ def train_quality_model(
         settings,
     )
     texts = sample["text"].combine_chunks()
-    bags = [bag for part in slices(texts, 1 << 20) for bag in _Features(texts[part], settings).bags()]
+    bags = [bag for part in slices(texts, _FEATURE_BYTES) for bag in _Features(texts[part], settings).bags()]
     return _descend(bags, sample["label"].to_pylist(), settings)
 
 
