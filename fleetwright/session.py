@@ -1,10 +1,13 @@
 """The Spark session, its shared folder, and helpers for jobs that run several actions."""
 
+import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and setting under ``with_setting``: its value before, and how many blocks hold it.
+_held_settings: dict[tuple[int, str], tuple[str, int]] = {}
+_holding = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
@@ -34,6 +41,34 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting during a block. Threads may overlap in asking for the same value."""
+    key = id(spark), name
+    with _holding:
+        before, holders = _held_settings.get(key, (spark.conf.get(name), 0))
+        _held_settings[key] = before, holders + 1
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _holding:
+            before, holders = _held_settings.pop(key)
+            if holders > 1:
+                _held_settings[key] = before, holders - 1
+            else:
+                spark.conf.set(name, before)
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let the Python workers of a one-machine session find this package; a cluster gets it by ``--py-files``."""
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
