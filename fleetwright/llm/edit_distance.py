@@ -26,20 +26,21 @@ def banded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     return F.when(near_in_length, let(let(from_the_end, _without_common_prefix), distance)).otherwise(beyond)
 
 
-def _without_common_prefix(pair: Column) -> Column:
-    """Both texts without the longest prefix that they share, which a binary search finds."""
-    shortest = F.least(F.length(pair[0]), F.length(pair[1]))
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many characters two texts share at their beginning, found by a binary search."""
+    shortest = F.least(F.length(left), F.length(right))
 
     def lengthen(shared: Column, power: Column) -> Column:
         longer = shared + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.left(pair[0], longer) == F.left(pair[1], longer), longer).otherwise(shared)
-
-    return F.aggregate(
-        F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0), F.lit(-1)),
-        F.lit(0),
-        lengthen,
-        lambda shared: F.transform(pair, lambda text: F.substr(text, shared + 1)),
-    )
+        return F.when(F.left(left, longer) == F.left(right, longer), longer).otherwise(shared)
+
+    powers = F.sequence(F.length(F.bin(shortest)) - 1, F.lit(0), F.lit(-1))
+    return F.least(F.aggregate(powers, F.lit(0), lengthen), shortest)
+
+
+def _without_common_prefix(pair: Column) -> Column:
+    shared = common_prefix_length(pair[0], pair[1])
+    return let(shared, lambda length: F.transform(pair, lambda text: F.substr(text, length + 1)))
 
 
 def _walk_band(rows: Column, columns: Column, limit: int) -> Column:

@@ -1,25 +1,28 @@
 """DataFrame steps that the corpus operators share."""
 
 import ctypes
-import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
 from functools import wraps
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fleetwright.session import scratch_folder
+from fleetwright.session import make_importable, scratch_folder, with_setting
 
 # Python works on this much text at a time, whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 4 << 20
+_ROWS_AT_ONCE = 256
+# ``look_up`` broadcasts the facts of this many keys, so no shuffled key holds more than that share of the rows.
+HOT_KEYS = 4096
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,12 +59,8 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     _interim_tables.get([]).append(path)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -92,6 +91,16 @@ def growing(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def look_up(rows: DataFrame, facts: DataFrame, key: list[str], weight: str) -> DataFrame:
+    """Inner join with one fact of a fixed width for each key, whose ``weight`` is about the number of its rows.
+
+    The rows of the heaviest keys stay where they are and get their facts by broadcast. Both sides are read
+    more than once, so they should be staged or cheap.
+    """
+    hot = F.broadcast(facts.orderBy(F.desc(weight), *key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(growing(facts), key))
+
+
 def extend(rows: DataFrame, fields: Column) -> DataFrame:
     """``rows`` with the fields of a struct as further columns, which replace columns of the same name."""
     return _with_fields(rows, rows.columns, fields)
@@ -112,7 +121,7 @@ def extend_from(
 
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` on bounded slices of a text column and of any columns after it."""
-    _make_importable(spark)
+    make_importable(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         results = [function(*(values[part] for values in columns)) for part in slices(columns[0])]
@@ -124,7 +133,7 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that live in this package."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
 
     def run_task(batches: Batches) -> Batches:
         yield from function(batches)
@@ -133,9 +142,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run_task, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``function`` as tuples, of which only a few exist at any time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def convert(batches: Batches) -> Batches:
+        results = function(rows_of(batches))
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), arrow_schema)
+
+    return map_batches(rows, convert, schema)
+
+
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for functions that live in this package. The caller bounds the groups' size."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     return rows.groupBy(keys).applyInArrow(function, schema)
 
 
@@ -151,7 +172,7 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     return (batch[part] for batch in batches if batch.num_rows for part in slices(batch["text"], size))
 
 
-def rows_of(batches: Batches, at_once: int = 256) -> Iterator[tuple]:
+def rows_of(batches: Batches, at_once: int = _ROWS_AT_ONCE) -> Iterator[tuple]:
     """The rows of ``batches`` as tuples, of which only a few exist at any time."""
     for batch in batches:
         for first in range(0, batch.num_rows, at_once):
@@ -177,12 +198,3 @@ def _return_freed_memory() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
-
-
-def _make_importable(spark: SparkSession) -> None:
-    """Let the Python workers of a one-machine session find this package; a cluster gets it by ``--py-files``."""
-    context = spark.sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

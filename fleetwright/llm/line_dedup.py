@@ -1,18 +1,14 @@
 """Remove lines that repeat an earlier line exactly or within a few edits. Runs wholly in the JVM.
 
-Near lines are found by a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join"): if a line is cut
-into ``max_edits + 1`` segments, any line within ``max_edits`` edits holds one of them unchanged, close to
-the same place.
+Copies are found by fingerprint and near lines by the segment-partition join of ``edit_join``. The passes over
+the whole corpus move only hashes; text moves for the lines that share a segment with another.
 """
 
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.edit_distance import banded_edit_distance
-from fleetwright.llm.frames import column, extend_from, growing, keeps_only_its_result, let, stage
+from fleetwright.llm.edit_join import near_repeats, segment_keys
+from fleetwright.llm.frames import column, extend_from, keeps_only_its_result, let, look_up, stage
 
 
 def deduplicate_lines(
@@ -21,7 +17,7 @@ def deduplicate_lines(
     min_length: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_size: int = 256,
+    bucket_size: int = 16,
 ) -> DataFrame:
     """Drop every line for which the corpus has an earlier line within ``max_edits`` character edits.
 
@@ -33,9 +29,10 @@ def deduplicate_lines(
     ``n_near`` (other lines dropped) and ``dropped_lines`` (their numbers from 0), in place of any columns
     of those names. A null text stays null; it and the empty text have no lines. A row with a null id takes
     no part and stays as it is. Repeated rows are one document and all get its result; different texts under
-    one id are ordered by their hashes.
+    one id are ordered by their hashes. Texts and lines of any length are taken whole, and an empty table
+    gives an empty one.
 
-    ``bucket_size`` bounds the lines that one probe meets. Fuller buckets are split, and no match is lost.
+    ``bucket_size`` is about how many lines one probe meets at a time. It changes the cost and never the result.
     """
     version = F.xxhash64(column(text_col))
     lines = (
@@ -51,55 +48,17 @@ def deduplicate_lines(
     return extend_from(docs, dropped, on, lambda found: _cleaned(text_col, found))
 
 
-class _Probe(NamedTuple):
-    """A substring that may equal segment number ``segment`` of a line of the same or a slightly smaller length."""
-
-    segment: int
-    start: Column
-    width: Column
-    possible: Column
-    is_own_segment: bool
-
-    def key(self, scope: Column, text: Column) -> Column:
-        """The bucket to look in, or null. The width in it keeps lines of different lengths apart."""
-        substring = F.substring(text, self.start + 1, self.width)
-        return F.when(self.possible, F.xxhash64(scope, F.lit(self.segment), self.width, substring))
-
-
-def _probes(length: Column, edits: int) -> list[_Probe]:
-    """All probes of a text of ``length`` characters, beginning with its own ``edits + 1`` segments.
-
-    Segments are equally wide, and the last is counted from the end. Some segment i is unchanged with at
-    most i edits before it and ``edits - i`` after it, which bounds its shift from both sides.
-    """
-    own_width, spare = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    probes = []
-    for narrower, least_gap, most_gap in ((0, F.lit(0), spare), (1, spare + 1, F.lit(edits))):
-        width = own_width - narrower
-        reachable = (least_gap <= most_gap) & (width >= 0)
-        for segment in range(edits):
-            for shift in range(-segment, segment + 1):
-                start, slack = width * segment + shift, edits - segment
-                possible = reachable & (start >= 0) & (least_gap <= shift + slack) & (most_gap >= shift - slack)
-                probes.append(_Probe(segment, start, width, possible, not narrower and not shift))
-        probes.append(_Probe(edits, length - width, width, reachable, not narrower))
-    return sorted(probes, key=lambda probe: not probe.is_own_segment)
-
-
 @keeps_only_its_result
 def _dropped_lines(lines: DataFrame, max_edits: int, min_length: int, bucket_size: int) -> DataFrame:
     """For each document that loses lines, their ``numbers``, and how many are no exact copies."""
     long_enough = F.col("length") >= min_length
-    keys = [probe.key(F.lit(0), F.col("line")) for probe in _probes(F.col("length"), max_edits)]
-    prints = stage(
-        lines.select("place", "hash", F.crc32("line").alias("crc"), F.when(long_enough, F.array(*keys)).alias("keys"))
-    )
+    keys = F.when(long_enough, F.array(*segment_keys(F.col("line"), F.col("length"), max_edits)))
+    prints = stage(lines.select("place", "hash", F.crc32("line").alias("crc"), keys.alias("keys")))
     suspects = _suspects(lines.where(long_enough), prints, max_edits)
-    near = stage(_near_repeats(suspects, max_edits, bucket_size))
     return (
         _exact_repeats(prints)
         .select("place.*", F.lit(True).alias("exact"))
-        .unionByName(near.select("place.*", F.lit(False).alias("exact")))
+        .unionByName(near_repeats(suspects, max_edits, bucket_size).select("place.*", F.lit(False).alias("exact")))
         .groupBy("doc", "version")
         .agg(F.sort_array(F.collect_set("number")).alias("numbers"), F.count_if(~F.col("exact")).alias("n_near"))
     )
@@ -107,84 +66,17 @@ def _dropped_lines(lines: DataFrame, max_edits: int, min_length: int, bucket_siz
 
 def _exact_repeats(prints: DataFrame) -> DataFrame:
     firsts = prints.groupBy("hash", "crc").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = growing(stage(firsts.where("copies > 1")))
-    return prints.join(repeated, ["hash", "crc"]).where("place > first").select("place")
+    return look_up(prints, stage(firsts.where("copies > 1")), ["hash", "crc"], "copies").where("place > first")
 
 
 def _suspects(lines: DataFrame, prints: DataFrame, edits: int) -> DataFrame:
-    """The distinct lines that meet another in some bucket, each at its first place.
-
-    This pass over the whole corpus moves only hashes, and joins each probe to one summary row. Where a
-    bucket indexes several lines, each of them finds that out with its own probe.
-    """
+    """The distinct lines that meet another in the bucket of some line's segment, each at its first place."""
     probes = prints.select("hash", F.posexplode("keys").alias("slot", "key")).where(F.col("key").isNotNull())
-    index = probes.where(F.col("slot") <= edits).groupBy("key")
-    index = stage(index.agg(F.min("hash").alias("indexed"), (F.min("hash") != F.max("hash")).alias("several")))
-    met = probes.join(index, "key").where("several or hash != indexed")
-    hashes = stage(met.select(F.explode(F.array("hash", "indexed")).alias("hash")).distinct())
-    distinct = lines.join(growing(hashes), "hash", "left_semi").groupBy("line", "length")
-    distinct = distinct.agg(F.min("place").alias("place"))
-    return stage(distinct.withColumn("parity", _character_parity(F.col("line"))))
-
-
-def _character_parity(line: Column) -> Column:
-    """Whether each of 64 classes of characters occurs an odd number of times. One edit flips at most two bits."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        F.split(line, ""),
-        F.lit(0).cast("long"),
-        lambda bits, character: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(character) % 64)),
-    )
-
-
-def _small_buckets(suspects: DataFrame, edits: int, bucket_size: int) -> DataFrame:
-    """Deal lines into buckets so that any two near lines share one, the shorter of them as ``indexed``.
-
-    The lines of a crowded bucket share a segment, so their edits lie in the rest. That is cut into segments
-    again, until the buckets are small or nothing is left to cut.
-    """
-    kept = ["place", "length", "parity"]
-    rest, scope = F.col("rest"), F.col("key")
-    cuts = [
-        F.struct(
-            probe.key(scope, rest).alias("key"),
-            (F.col("indexed") & F.lit(probe.is_own_segment)).alias("indexed"),
-            probe.start.alias("start"),
-            probe.width.alias("width"),
-        )
-        for probe in _probes(F.col("left"), edits)
-    ]
-    uncut = F.concat(F.left(rest, F.col("start")), F.substr(rest, F.col("start") + F.col("width") + 1))
-    waiting = suspects.select(*kept, F.lit(0).alias("key"), F.lit(True).alias("indexed"), F.col("line").alias("rest"))
-    settled = []
-    while True:
-        entries = waiting.withColumn("left", F.length(rest)).select(*kept, "rest", F.inline(F.array(*cuts)))
-        entries = entries.where(scope.isNotNull())
-        sizes = entries.where("indexed and width > 0").groupBy("key").count()
-        crowded = stage(sizes.where(F.col("count") > bucket_size).select("key"))
-        if crowded.isEmpty():
-            return stage(reduce(DataFrame.unionByName, [*settled, entries]).select(*kept, "key", "indexed"))
-        settled.append(entries.join(crowded, "key", "left_anti"))
-        waiting = entries.join(crowded, "key", "left_semi").select(*kept, "key", "indexed", uncut.alias("rest"))
-        waiting = stage(waiting.distinct())
-
-
-def _near_repeats(suspects: DataFrame, edits: int, bucket_size: int) -> DataFrame:
-    """The places of the suspects that lie within ``edits`` edits of an earlier one."""
-    entries = _small_buckets(suspects, edits, bucket_size)
-    candidates = (
-        entries.where("indexed")
-        .alias("a")
-        .join(entries.alias("b"), "key")
-        .where((F.col("b.length") - F.col("a.length")).between(0, edits) & (F.col("a.place") != F.col("b.place")))
-        .where(F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= 2 * edits)
-        .select(F.least("a.place", "b.place").alias("earlier"), F.greatest("a.place", "b.place").alias("place"))
-        .distinct()
-    )
-    earlier = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
-    pairs = candidates.join(earlier, "earlier").join(suspects.select("place", "line"), "place")
-    distance = banded_edit_distance(F.col("earlier_line"), F.col("line"), edits)
-    return pairs.where(distance <= edits).select("place").distinct()
+    is_shared = (F.min("slot") <= edits) & (F.min("hash") != F.max("hash"))
+    buckets = probes.groupBy("key").agg(F.when(is_shared, F.count("*")).alias("size"))
+    met = look_up(probes, stage(buckets.dropna()), ["key"], "size")
+    hashes = stage(met.groupBy("hash").count())
+    return stage(look_up(lines, hashes, ["hash"], "count").groupBy("line").agg(F.min("place").alias("place")))
 
 
 def _cleaned(text_col: str, dropped: Column) -> Column:

@@ -1,12 +1,14 @@
 import random
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.llm import frames, line_dedup
+from fleetwright.llm import edit_join, frames, line_dedup
 from fleetwright.llm.edit_distance import banded_edit_distance
 from fleetwright.llm.line_dedup import deduplicate_lines
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, with_typos
+from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, with_typos
 
 
 def within(left, right, edits):
@@ -78,7 +80,7 @@ def test_hand_made_cases(spark):
     assert tuple(cleaned.where("doc_id = 2").select("line", "version", "dropped_lines").first()) == (1, 2, [1, 3, 4])
 
 
-@pytest.mark.parametrize("edits, min_length, bucket_size", [(1, 1, 256), (2, 4, 40), (3, 1, 256)])
+@pytest.mark.parametrize("edits, min_length, bucket_size", [(1, 1, 256), (2, 4, 40), (2, 1, 4), (3, 1, 256)])
 def test_agrees_with_brute_force_also_when_buckets_are_split(spark, edits, min_length, bucket_size):
     rng = random.Random(edits)
     bases = ["".join(rng.choices("abcdef", k=length)) for length in [*range(1, 40), 90, 200]]
@@ -94,6 +96,54 @@ def test_agrees_with_brute_force_also_when_buckets_are_split(spark, edits, min_l
     assert results(cleaned) == in_any_order(expected)
 
 
+def numbered_footers(rng, count):
+    return "This page was served by cache node number ", [f"{number:04d}" for number in rng.sample(range(10_000), count)]
+
+
+def far_apart_after_one_prefix(rng, count):
+    return "Your request was logged under the reference ", [f"{rng.getrandbits(56):014x}" for _ in range(count)]
+
+
+def one_word_changed_anywhere(rng, count):
+    template = prose(rng, 8)
+    changes = [(rng.randrange(8), "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))) for _ in range(count)]
+    return "", [" ".join([*template[:place], word, *template[place + 1 :]]) for place, word in changes]
+
+
+@pytest.mark.parametrize(
+    "crowd, counts",
+    [(numbered_footers, (300, 1000, 4000)), (far_apart_after_one_prefix, (4000,)), (one_word_changed_anywhere, (2000,))],
+)
+def test_a_crowd_of_templated_lines_costs_a_bounded_amount_for_each_line(spark, monkeypatch, crowd, counts):
+    work = {}
+    candidates, deal = edit_join._candidates, edit_join._deal
+
+    def counted_candidates(probes, index, edits):
+        work["join_rows"] += probes.join(index, ["key", "block"]).count()
+        return candidates(probes, index, edits)
+
+    def counted_deal(*arguments):
+        members = deal(*arguments)
+        work["bucket_entries"] += members.count()
+        return members
+
+    monkeypatch.setattr(edit_join, "_candidates", counted_candidates)
+    monkeypatch.setattr(edit_join, "_deal", counted_deal)
+    for count in counts:
+        work.update(join_rows=0, bucket_entries=0)
+        prefix, endings = crowd(random.Random(count), count)
+        every_pair = duckdb.from_arrow(pa.table({"id": range(count), "ending": endings})).query(
+            "lines",
+            """SELECT DISTINCT b.id FROM lines a JOIN lines b ON a.id < b.id
+               WHERE CASE WHEN abs(length(a.ending) - length(b.ending)) <= 2
+                          THEN levenshtein(a.ending, b.ending) <= 2 END""",
+        )
+        cleaned = deduplicate_lines(documents(spark, [(n, prefix + ending) for n, ending in enumerate(endings)]))
+        assert in_any_order(cleaned.where("text = ''").select("doc_id").collect()) == in_any_order(every_pair.fetchall())
+        print(crowd.__name__, count, work)
+        assert work["bucket_entries"] < 15 * count and work["join_rows"] < 200 * count
+
+
 def test_empty_table_and_no_python_in_any_plan(spark, monkeypatch):
     plans = []
 
@@ -102,6 +152,7 @@ def test_empty_table_and_no_python_in_any_plan(spark, monkeypatch):
         return frames.stage(rows)
 
     monkeypatch.setattr(line_dedup, "stage", recording_stage)
+    monkeypatch.setattr(edit_join, "stage", recording_stage)
     assert recording_stage(deduplicate_lines(frames.stage(documents(spark, [])))).count() == 0
     assert len(plans) > 5
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow", "LogicalRDD"))
