@@ -1,15 +1,20 @@
 """Each corpus operator with its production parameters, over the whole tables of a data folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.llm.conversation_repair import repair_conversations, summarize_repairs
 from fleetwright.llm.decontamination import find_contamination
-from fleetwright.llm.frames import text_of
+from fleetwright.llm.frames import growing, stage, text_of
 from fleetwright.llm.jaccard import near_duplicate_components
 from fleetwright.llm.language_id import identify_language, train_language_model
 from fleetwright.llm.line_dedup import deduplicate_lines
 from fleetwright.llm.packing import cut_into_pieces, pack_pieces
+from fleetwright.llm.periodic_runs import collapse_periodic_runs
 from fleetwright.llm.quality import score_quality, train_quality_model
+from fleetwright.llm.quality_rules import STATISTICS, judge_statistics, text_statistics
 from fleetwright.llm.substring_dedup import remove_repeated_passages
 from fleetwright.llm.token_counts import count_tokens
 from fleetwright.llm.tokenizer_files import tokenizer_path
@@ -33,7 +38,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: documents, benchmark, labels, pages or embeddings."""
+    """One of the corpus tables: documents, benchmark, labels, pages, embeddings or conversations."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -89,8 +94,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 13 words or more that an earlier one holds."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
-    kept_words = F.trim(F.regexp_replace(text_of("text"), BLANKS, " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +115,41 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding")))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they pass the base rules and fit its language and source."""
+    measured = text_statistics(read_table(spark, data_dir, "documents"))
+    judged = judge_statistics(stage(measured.select("doc_id", "lang", "source", *STATISTICS)))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, the one with the most turns, and digests of all runs and of what is left."""
+
+    def more_turns(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    listing = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = collapse_periodic_runs(docs.select("doc_id", "text"), min_words=24, min_turns=3)
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_turns)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def conversation_report(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and the repair of every ``conv_id`` in ``expected``. One without turns needs no repair."""
+    found = summarize_repairs(repair_conversations(turns)).withColumnRenamed("conv_id", "found_id")
+    report = expected.select("conv_id").distinct().join(growing(found), F.expr("conv_id <=> found_id"), "left")
+    untouched = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return report.drop("found_id").fillna(dict.fromkeys(found.columns[1:], 0) | untouched)
+
+
+def _digest_of_words() -> Column:
+    return F.sha2(F.trim(F.regexp_replace(text_of("text"), BLANKS, " ")), 256)
