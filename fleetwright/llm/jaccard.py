@@ -59,7 +59,7 @@ def near_duplicate_components(
 
     Null, empty and blank texts have no shingles and link with nothing. Rows that share an id, repeated or
     not, share a component. A row with a null id links with nothing and has a null component. No other
-    column is read.
+    column is read. Texts of any length are taken whole, and an empty table gives an empty one.
 
     ``tree_shingles`` is about the most that one tree holds, and ``sketch_cells`` the number of counters that
     tell rare shingles from common ones. They change the cost and never the result.
@@ -86,13 +86,19 @@ def near_duplicate_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", other_texts: DataFrame | None = None, **options
+) -> DataFrame:
     """``docs`` with one row left of each component, the one with the smallest id. Rows with a null id all stay.
 
-    Of several rows with that id, the one with the greatest hash stays. ``options`` are passed on to
+    Of several rows with that id, the one with the greatest hash stays. ``other_texts`` holds further versions
+    of some of the documents, by which they link as well. ``options`` are passed on to
     ``near_duplicate_components``.
     """
-    components = near_duplicate_components(docs, id_col=id_col, **options)
+    texts = docs.select(column(id_col), column(text_col))
+    if other_texts is not None:
+        texts = texts.union(other_texts.select(column(id_col), column(text_col)))
+    components = near_duplicate_components(texts, id_col=id_col, text_col=text_col, **options)
     leaders = stage(components.where(column(id_col) == F.col("component_id")).select("component_id").distinct())
     rows = docs.select(column(id_col).alias("component_id"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("component_id").orderBy(F.xxhash64(F.to_json("row")).desc()))

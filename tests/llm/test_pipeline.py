@@ -20,37 +20,50 @@ def write_tables(spark, folder, texts, labels, items):
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory):
-    """Made-up prose, with one document planted for each stage to remove."""
+    """Made-up prose, with documents planted for each stage to remove."""
     rng = random.Random(13)
 
     def line(n_words=60):
         return " ".join(prose(rng, n_words))
 
-    question, original = line(12), line(300)
+    question, original, ten_lines = line(12), line(300), [line() for _ in range(10)]
     good = [(n, f"{line()}\n{line()}") for n in range(100)]
     bad = [(n, line().upper().replace(" ", "!! ")) for n in range(100, 201)]
     planted = [(201, good[0][1]), (202, f"{line()}\n{good[1][1]}"), (203, original), (204, f"{line(3)} {original}")]
     planted += [(205, f"{line()} {question}"), good[2], (None, line()), *enumerate(ODD_TEXTS, 300)]
+    planted += [(206, "\n".join(ten_lines)), (207, f"{line(2)} " + "\n".join(ten_lines) + f" {line(2)}")]
+    planted += [(208, line(30_000))]
     labels = [(n, int(n < 100)) for n in range(200)]
     return write_tables(spark, tmp_path_factory.mktemp("planted"), good + bad + planted, labels, [(1, question)])
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_keeps_the_columns(spark, planted_dir):
-    docs = original = read_table(spark, planted_dir, "documents")
-    removed = []
-    for _, function in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs, stage(function(spark, docs, planted_dir))
-        assert docs.dtypes == original.dtypes
-        gone = before.select("doc_id").subtract(docs.select("doc_id")).where("doc_id is null or doc_id < 300")
-        removed.append({row.doc_id for row in gone.collect()})
-    assert removed == [set(range(100, 201)), {201}, {204}, {205}]
+def test_each_stage_removes_what_was_planted_for_it_and_keeps_the_columns(spark, planted_dir, monkeypatch):
+    inputs = []
+
+    def recording(function):
+        return lambda session, docs, folder: inputs.append(docs) or function(session, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(one)) for name, one in corpus_pipeline.STAGES])
+    pieces = corpus_pipeline.run(spark, planted_dir)
+
+    assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
+    ids = [{row.doc_id for row in docs.where("doc_id is null or doc_id < 300").collect()} for docs in inputs]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(100, 201)), {201}, {204, 207}, {205}]
+    docs = inputs[-1]
     assert docs.where("n_chars != length(text) or score != 'mine' or doc_id = 202 and text like '%\n%'").count() == 0
     assert docs.where("doc_id = 2").count() == 1
-
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, planted_dir)
     assert pieces.where("piece = 0").count() == docs.count()
+    assert pieces.where("doc_id = 208").count() > 30_000 // 4096
     assert pieces.where("octet_length(ids) != 4 * length or offset + length > 4096").count() == 0
 
 
+def test_null_empty_and_blank_texts_pass_the_later_stages_and_pack_as_one_token(spark, planted_dir):
+    docs = read_table(spark, planted_dir, "documents").where("doc_id between 300 and 302")
+    for _, function in corpus_pipeline.STAGES[1:]:
+        assert sorted(docs.select("doc_id", "text").collect()) == list(enumerate(ODD_TEXTS[:3], 300))
+        docs = stage(function(spark, docs, planted_dir))
+    assert sorted(docs.select("doc_id", "length").collect()) == [(300, 1), (301, 1), (302, 1)]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).count() == 0
