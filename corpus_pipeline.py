@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. All stages but the last return the columns that they were given, whatever their names.
+``benchmark``. All stages but the last return the columns that they were given, whatever their names. Every
+stage takes texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.llm.decontamination import find_contamination
-from fleetwright.llm.frames import stage
+from fleetwright.llm.frames import growing, stage
 from fleetwright.llm.jaccard import drop_near_duplicates
 from fleetwright.llm.line_dedup import deduplicate_lines
 from fleetwright.llm.packing import cut_into_pieces, pack_pieces
@@ -21,7 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that the quality classifier scores below 0.7. Null and empty texts are scored too.
 
     It learns from the labelled documents of ``sf_dir`` that are not held out. If there are none, it has no
-    grounds to reject anything and all documents stay.
+    grounds to reject anything and all documents stay. A very long text is scored whole, and repeated rows
+    stay or go together.
     """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     model = train_quality_model(read_table(spark, sf_dir, "documents"), labels)
@@ -33,7 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the lines that the corpus had before, and the documents that this leaves blank.
 
     ``n_chars`` follows a text that changes. Documents that lose no line, such as those with a null id or a
-    null or empty text, stay as they are.
+    null or empty text, stay as they are. Repeated rows are one document, and each gets its result. Very long
+    texts and lines are compared whole.
     """
     cleaned = deduplicate_lines(_boxed(docs), max_edits=2)
     changed = F.size("dropped_lines") > 0
@@ -46,13 +49,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group at 80 percent similarity of five-word shingles, and one row for it.
 
-    Documents with a null id or without words are in no group and stay.
+    Line dedup leaves of a near copy only the lines in which it differs, and such a scrap no longer resembles
+    its model. So a document that has lost lines links by the text that it had before as well.
+    Documents with a null id or without words are in no group and stay. Very long texts are shingled whole.
     """
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    before = stage(_texts_before_line_dedup(docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, other_texts=before, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Those without words stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     found = find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"), window=10)
     return found.where(~F.col("contaminated")).select("row.*")
 
@@ -60,7 +69,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of each document, with its token ids and its place in a training sequence.
 
-    A null or empty text is the end-of-document token alone.
+    A null or empty text is the end-of-document token alone, and a very long one is cut into as many pieces as
+    it needs. A repeated row is packed as often as it comes.
     """
     pieces = cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
@@ -88,3 +98,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``row``, whose columns no operator's output can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def _texts_before_line_dedup(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals of the documents that have words and consist of some, but not all, of their lines."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = docs.where(F.col("text").rlike(r"\S")).select("doc_id", lines.alias("left")).distinct()
+    lost_lines = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
+    whole = originals.select("doc_id", "text", lines.alias("lines"))
+    return whole.join(growing(left), "doc_id").where(lost_lines).select("doc_id", "text")
