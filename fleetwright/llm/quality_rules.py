@@ -117,7 +117,10 @@ def judge_statistics(
 
 def _repeated_words(words: Column) -> Column:
     """Sorting a text's windows brings the equal ones together; their starts then tell the words they cover."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+
+    def window(start: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy all the words for every window.
+        return F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
 
     def twice(ordered: Column) -> Column:
         def has_twin(one: Column, i: Column) -> Column:
@@ -130,11 +133,11 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
+        placed = F.transform(windows, lambda own, i: F.struct(own.alias("window"), i.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), twice), covered))
 
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    return let(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window), count)
 
 
 @keeps_only_its_result
