@@ -1,4 +1,4 @@
-"""The highest inner products between two blocks of integer vectors, by a dual traversal of cover trees.
+"""The highest inner products between two blocks of whole-numbered vectors, by a dual traversal of cover trees.
 
 The bound is that of Curtin and Ram, "Dual-tree fast exact max-kernel search".
 """
@@ -12,6 +12,9 @@ _POINTS_AT_ONCE = 2048
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
 
+# A score of this size or more, of either sign, is given as this size.
+SCORE_LIMIT = 2**63 - 1
+
 
 class CoverTree:
     """Nested balls around some of the points. Node 0 is the root.
@@ -71,9 +74,8 @@ class DualTreeSearch:
     ):
         self._query_ids, self._ids, self._k = query_ids, ids, k
         self._queries, self._data = CoverTree(queries, leaf_size), CoverTree(vectors, leaf_size)
-        # Floating point multiplies far faster, and is exact while no sum passes 2 ** 53.
-        reach = np.prod([tree.norms[0] + tree.radii[0] for tree in (self._queries, self._data)])
-        self._factors = (self._queries.points, self._data.points) if reach < 2.0**52 else (queries, vectors)
+        self._exact = queries, vectors
+        self._lengths = [np.linalg.norm(tree.points, axis=1) for tree in (self._queries, self._data)]
         self._scores = np.full((len(queries), k), _NO_SCORE)
         self._found = np.zeros((len(queries), k), np.int64)
         self.pairs_scored = 0
@@ -110,13 +112,21 @@ class DualTreeSearch:
         queries, data = self._queries, self._data
         radius, norm, radii, norms = queries.radii[group], queries.norms[group], data.radii[nodes], data.norms[nodes]
         bounds = data.centres[nodes] @ queries.centres[group] + radius * norms + radii * norm + radius * radii
-        bounds += _SLACK * (norm + radius) * (norms + radii)
+        bounds = np.maximum(bounds + _SLACK * (norm + radius) * (norms + radii), -SCORE_LIMIT)
         order = np.argsort(-bounds)
         return nodes[order[bounds[order] >= self._scores[queries.members[group], -1].min()]]
 
+    def _products(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Floating point is far faster, and exact while no sum passes 2 ** 53. Unbounded integers do the rest."""
+        if self._lengths[0][rows].max() * self._lengths[1][points].max() < 2.0**52:
+            return (self._queries.points[rows] @ self._data.points[points].T).astype(np.int64)
+        unbounded = np.frompyfunc(int, 1, 1)
+        products = unbounded(self._exact[0][rows]) @ unbounded(self._exact[1][points]).T
+        return products.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
+
     def _score(self, rows: np.ndarray, points: np.ndarray) -> None:
         k, ids = self._k, self._ids[points]
-        scores = (self._factors[0][rows] @ self._factors[1][points].T).astype(np.int64)
+        scores = self._products(rows, points)
         scores[self._query_ids[rows, None] == ids] = _NO_SCORE
         self.pairs_scored += scores.size
         floor = self._scores[rows, -1]

@@ -8,20 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.llm.cover_tree import DualTreeSearch
+from fleetwright.llm.cover_tree import SCORE_LIMIT, DualTreeSearch
 from fleetwright.llm.frames import column, map_groups, stage
 from fleetwright.llm.words import owners_and_places
 
-# No inner product of two vectors overflows a long while their squared lengths stay below this.
-_MAX_SQUARED_LENGTH = 9.2e18
-
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """floor(scale * x) of every component, or null for one that is null, not finite or too large for a long."""
+    """floor(scale * x) of every component as a double, which holds any such number; null if it is not finite."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, component)
 
@@ -36,10 +33,13 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products with ``data``, as ``query_id``, ``rank``, the id and ``score``.
 
-    Both tables hold integer ids and vectors of integers; no other column is read. A query never finds its
-    own id, ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Shorter
-    vectors are padded with zeros. An id that comes several times counts once, with its greatest vector.
-    Rows take no part if the id, the vector or a component is null, or if scores could overflow a long.
+    Both tables hold integer ids and vectors of whole numbers, as integers or as doubles; no other column is
+    read. A query never finds its own id, ties go to the smaller id, and a query with fewer than ``k`` candidates
+    gets them all. Shorter vectors are padded with zeros. A repeated row counts once. Different vectors under one
+    id are each a candidate, and as queries they share one ranking. Rows take no part if the id, the vector or a
+    component is null, and an empty table on either side gives no rows.
+
+    Scores are exact however large the vectors are. It is an error only if a returned one does not fit a long.
 
     Every block of queries meets every block of data in a task of its own, and a block holds about
     ``block_values`` numbers. Each meeting gives ``k`` rows for a query, which are merged before the shuffle.
@@ -68,14 +68,15 @@ def top_inner_products(
     cols = data.withColumns({"row": every(query_blocks), "col": own(data_blocks), "is_query": F.lit(False)})
     found = map_groups(rows.unionByName(cols), ["row", "col"], search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the score of %d for query %d does not fit a long", "id", "query_id"))
+    score = F.when((F.abs("score") == SCORE_LIMIT) & (F.col("rank") <= k), overflow).otherwise(F.col("score"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+    rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
+    return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())).distinct()
 
 
 def _count_blocks(rows: DataFrame, block_values: int) -> int:
@@ -84,6 +85,7 @@ def _count_blocks(rows: DataFrame, block_values: int) -> int:
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[owners_and_places(pc.list_value_length(vectors).to_numpy())] = vectors.flatten().to_numpy()
+    values = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(rows), width), values.dtype)
+    matrix[owners_and_places(pc.list_value_length(vectors).to_numpy())] = values
     return rows["id"].to_numpy(), matrix

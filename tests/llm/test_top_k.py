@@ -51,9 +51,23 @@ def test_many_blocks_agree_with_brute_force(spark):
 
 def test_odd_vectors_empty_tables_and_clashing_columns(spark):
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [0.0, 0.0, 9.0]), (None, [9.0, 9.0])]
-    rows += [(50, None), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("-inf"), 1.0]), (8, [1e30, 1.0])]
+    rows += [(50, None), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("-inf"), 1.0])]
     data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     data = data.withColumns({"embedding": quantize(F.col("embedding")), "score": F.lit("old"), "id": F.lit(1)})
     found = top_inner_products(data.where("vec_id % 50 = 0"), data)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, 0)]
     assert top_inner_products(data.limit(0), data).count() == top_inner_products(data, data.limit(0)).count() == 0
+
+
+def test_huge_vectors_are_ranked_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e7, 0.0]), (2, [9.0, -9.0]), (2, [3.0, 4.0])]
+    rows += [(3, [0.5, 2.0**100]), (4, [-1e30, 0.0])]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    data = data.withColumn("embedding", quantize(F.col("embedding")))
+    found = top_inner_products(data.where("vec_id < 2"), data, k=4).orderBy("query_id", "rank").collect()
+    assert [(row.vec_id, row.score / 256**2) for row in found] == [
+        *[(1, 2e7), (2, 9), (2, 3), (3, 0.5)],
+        *[(2, 18e7), (2, 6e7), (0, 2e7), (3, 1e7)],
+    ]
+    with pytest.raises(Exception, match="the score of 4 for query 0 does not fit"):
+        top_inner_products(data.where("vec_id = 0"), data, k=5).collect()
