@@ -35,7 +35,7 @@ def cut_into_pieces(
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers); no other column is read. A null or empty text is the end token
-    alone. Every row is a document, also one that is repeated or has a null id.
+    alone. Every row is a document, also one that is repeated or has a null id. An empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
@@ -62,7 +62,7 @@ def pack_pieces(
 
     Sequences are filled from 0 without gaps and hold at most ``capacity`` tokens. Repeated rows each get a
     place of their own. Pieces of one length are placed in an order fixed by ``key_cols``. A piece whose
-    length is null, not positive or above the capacity fits nowhere and gets nulls.
+    length is null, not positive or above the capacity fits nowhere and gets nulls. An empty table stays empty.
 
     Only the number of pieces of each length is collected. The plan made from it, whose size depends on the
     capacity alone, is broadcast, and the n-th piece of a length takes the n-th slot for that length.

@@ -25,7 +25,8 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up exactly ``counts[length]`` pieces of each length.
 
     The longest piece left opens a sequence, and one, two or three pieces that fill its gap exactly close
-    it. Pieces for which there are none are placed by best fit afterwards.
+    it. Pieces for which there are none are placed by best fit afterwards. The plan never has more sequences
+    than best fit alone would need.
     """
     stock = _Stock(counts, capacity)
     patterns, residual = [], Counter()
@@ -39,7 +40,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
         else:
             residual[longest] = stock.counts[longest]
             stock.add(longest, -residual[longest])
-    return patterns + best_fit(residual, capacity)
+    return _with_residual(patterns, residual, capacity)
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -57,6 +58,26 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for _, pattern in groups if pattern.pieces]
 
 
+def _with_residual(exact: list[Pattern], residual: Counter, capacity: int) -> list[Pattern]:
+    """Place the residual pieces by best fit, reopening the last exact fills if that saves sequences.
+
+    Exact fills can use up the short pieces that the residual ones would have gone well with. So while there
+    is room to gain, twice as many are undone each time, and in the end all.
+    """
+    fewest_possible = _sequences(exact) - (-sum(length * count for length, count in residual.items()) // capacity)
+    best, kept, reopened = exact + best_fit(residual, capacity), exact, 1
+    while kept and _sequences(best) > fewest_possible:
+        for pieces, sequences in kept[-reopened:]:
+            residual.update({length: count * sequences for length, count in pieces.items()})
+        kept, reopened = kept[:-reopened], reopened * 2
+        best = min(best, kept + best_fit(residual, capacity), key=_sequences)
+    return best
+
+
+def _sequences(patterns: list[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
+
+
 def _room(group: tuple[int, Pattern]) -> int:
     return group[0]
 

@@ -37,6 +37,39 @@ def count_sequences(patterns):
     return sum(pattern.sequences for pattern in patterns)
 
 
+def one_by_one_best_fit(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        rooms += [] if any(room >= length for room in rooms) else [capacity]
+        rooms[rooms.index(min(room for room in rooms if room >= length))] -= length
+    return len(rooms)
+
+
+def exhaustive_optimum(lengths, capacity):
+    """For every subset, the fewest sequences and the least filling of the last one."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(*best[subset ^ 1 << n], length) for n, length in enumerate(lengths) if subset >> n & 1]
+        best.append(min((n, used + one) if used + one <= capacity else (n + 1, one) for n, used, one in before))
+    return best[-1][0]
+
+
+def test_the_plan_never_loses_to_plain_best_fit():
+    rng = random.Random(8)
+    for _ in range(300):
+        lengths = [rng.randint(500, 2600) for _ in range(rng.randint(20, 60))]
+        plan = plan_sequences(Counter(lengths), 4096)
+        assert count_sequences(plan) <= one_by_one_best_fit(lengths, 4096)
+        assert sorted(length for pieces, n in plan for length in [*pieces.elements()] * n) == sorted(lengths)
+
+
+def test_the_plan_is_almost_always_the_exhaustive_optimum():
+    rng = random.Random(9)
+    cases = [[rng.randint(5, 60) for _ in range(10)] for _ in range(200)]
+    excess = Counter(count_sequences(plan_sequences(Counter(one), 100)) - exhaustive_optimum(one, 100) for one in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 195
+
+
 def test_exact_complements_beat_plain_best_fit():
     counts = {5: 2000, 4: 2000, 3: 2000, 2: 6000}
     assert count_sequences(plan_sequences(counts, 12)) == 3000
