@@ -3,20 +3,22 @@
 import math
 import re
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.frames import ascii_lower, column, extend, let, stage, text_function, text_of
+from fleetwright.llm.frames import ascii_lower, column, extend, extend_from, let, stage, text_function, text_of
 from fleetwright.llm.words import merge_ranges
 
 # Words are runs of ASCII digits and letters and of any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NORMAL_BYTES = bytes(byte if re.match(_WORD, chr(byte)) else 0x20 for byte in range(256)).lower()
 
+_SALTS = 1024
+
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDING = f"n_words long, n_hit long, contaminated boolean, item_ids array<string>, spans {_SPANS}"
@@ -50,22 +52,38 @@ def find_contamination(
     - ``item_ids``: the items found, as sorted strings. An item with a null id marks words but is not listed;
     - ``spans``: the runs of marked words, as word numbers and as ``text[start:end]`` of the original.
 
-    Null and empty texts have no words, on either side, and an empty benchmark marks nothing.
+    Null and empty texts have no words, on either side, and an empty benchmark marks nothing. Texts of any
+    length are scanned whole, and an empty table gives an empty one.
 
     The corpus is read once and not shuffled. Only if the windows hold more than ``max_automaton_bytes``
-    (a worker needs some 60 times that) are they dealt into shards, with one pass for each.
+    (a worker needs some 60 times that) are they dealt into shards, with one scan for each. Those scans keep
+    nothing but their hits, which the last one merges in.
     """
+    spark, text = docs.sparkSession, text_of(text_col)
     windows = stage(_windows(benchmark, window, item_id_col, item_text_cols))
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "words", "item_id")))).first()[0] or 1
     shards = math.ceil(size / max_automaton_bytes)
-    earlier = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for shard in range(shards):
+    nothing = F.array().cast("array<string>"), F.array().cast(_SPANS)
+
+    def scan(shard: int, item_ids: Column, spans: Column) -> Column:
         own = windows.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(shards)) == shard)
-        scanner = docs.sparkSession.sparkContext.broadcast(_Scanner([tuple(row) for row in own.collect()]))
-        scan = text_function(docs.sparkSession, lambda *columns, s=scanner: s.value.scan(*columns), _FINDING)
-        docs = extend(stage(docs) if shard else docs, scan(text_of(text_col), *earlier))
-        earlier = [F.col("item_ids"), F.col("spans")]
-    return docs
+        scanner = spark.sparkContext.broadcast(_Scanner([tuple(row) for row in own.collect()]))
+        return text_function(spark, lambda *columns: scanner.value.scan(*columns), _FINDING)(text, item_ids, spans)
+
+    if shards == 1:
+        return extend(docs, scan(0, *nothing))
+    # Equal texts have equal hits. The other columns spread a flood of copies over many keys.
+    row = F.struct(*map(column, docs.columns))
+    on = {"digest": F.sha2(text, 256), "salt": F.pmod(F.hash(F.to_json(row)), F.lit(_SALTS))}
+    keys = [value.alias(name) for name, value in on.items()]
+    scans = (docs.select(*keys, F.inline(F.array(scan(shard, *nothing)))) for shard in range(1, shards))
+    hits = [stage(scanned.where("contaminated")) for scanned in scans]
+    merged = [F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans")]
+
+    def last_scan(earlier: Column) -> Column:
+        return scan(0, F.coalesce(earlier["item_ids"], nothing[0]), F.coalesce(earlier["spans"], nothing[1]))
+
+    return extend_from(docs, reduce(DataFrame.union, hits).groupBy(*on).agg(*merged), on, last_scan)
 
 
 def _windows(benchmark: DataFrame, width: int, id_col: str, text_cols: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from fleetwright.llm import decontamination, frames
 from fleetwright.llm.decontamination import find_contamination
 from fleetwright.llm.queries import benchmark_contamination, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose
@@ -55,6 +56,17 @@ def test_odd_rows_agree_with_brute_force_in_one_shard_and_in_several(spark):
         assert findings(found) == expected
 
 
+def test_further_shards_write_their_hits_and_no_copy_of_the_corpus(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "stage", lambda rows: written.append(frames.stage(rows)) or written[-1])
+    items = [(n, f"question number {n}") for n in range(9)]
+    rows = [(n, f"clean text {n}") for n in range(100)] + [(100, " and ".join(text for _, text in items))]
+    docs = documents(spark, rows).withColumns({"digest": F.lit(1), "a.b": F.create_map(F.lit(1), F.lit(2))})
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS), max_automaton_bytes=60)
+    assert findings(found) == in_any_order(brute_force(rows, items))
+    assert len(written) == 3 and all(hits.count() <= 1 and "text" not in hits.columns for hits in written[1:])
+
+
 def test_empty_tables_and_clashing_columns(spark):
     extra = {"N_HIT": F.lit("old"), "a.b": F.lit(5), "spans": F.lit(0)}
     docs = documents(spark, [(1, "some words")]).withColumns(extra)
