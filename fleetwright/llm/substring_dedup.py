@@ -60,7 +60,8 @@ def remove_repeated_passages(
     A removed word takes the white space after it along; the rest of the layout stays.
 
     A null text stays null and has no words. A row with a null id takes no part. Rows that share an integer
-    id, repeated or not, are not earlier than each other.
+    id, repeated or not, are not earlier than each other. Texts of any length are taken whole, and an empty
+    table gives an empty one.
 
     ``shard_words`` is about the size of one automaton, at some 600 bytes a word, and the most that is broadcast.
     """

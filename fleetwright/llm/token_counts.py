@@ -22,6 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     ``tokenizer_file`` is the JSON of a plain byte-level BPE tokenizer; any other kind is refused. No begin
     or end token is counted, a special string inside a text is one token, and no text is cut short. Null
     and empty texts have no bytes and no tokens. Rows are independent, so repeats stay and nothing is shuffled.
+    An empty table gives an empty one.
     """
     definition = read_tokenizer(tokenizer_file)
     _require_plain_byte_bpe(json.loads(definition))

@@ -53,6 +53,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], word_counts: DataFram
     - ``block_score``: the classifier's probability of block. Tokens it has never seen do not count, and
       with nothing to learn from it is 0.5;
     - ``verdict``: the rule's, or else block if the score is above 0.5, or else allow.
+
+    Hosts and paths of any length are taken whole, and an empty table gives an empty one.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"a rule either allows or blocks, not {sorted(unknown)}")

@@ -31,7 +31,8 @@ def test_every_short_conversation_gets_the_least_of_its_cheapest_repairs():
     kinds = [*product("suat", (".", "")), ("u", None)]
     for shape in (shape for length in range(5) for shape in product(kinds, repeat=length)):
         turns = [(role, "" if end is None else f"{number}{end}") for number, (role, end) in enumerate(shape)]
-        assert decode([role for role, _ in turns], brute_force.faults(turns))[:2] == brute_force.cheapest_repair(turns)[:2]
+        found = decode([role for role, _ in turns], brute_force.faults(turns))
+        assert found[:2] == brute_force.cheapest_repair(turns)[:2]
 
 
 def test_edits_are_handed_out_while_a_long_conversation_is_still_being_read():
@@ -105,6 +106,7 @@ def test_agrees_with_brute_force_wherever_conversations_are_cut(spark, many_task
 def test_one_huge_conversation_is_repaired_by_many_tasks(spark, many_tasks):
     turns = spark.range(20_001).selectExpr("1 AS conv_id", "id AS turn", "'tool' AS role", "id || '.' AS text")
     edits = repair_conversations(turns, block_turns=100).withColumn("task", F.spark_partition_id())
-    per_task = edits.groupBy("task").agg(F.count("*"), F.collect_list(F.when(F.col("edit") != "R", F.col("turn")))).collect()
+    not_relabelled = F.collect_list(F.when(F.col("edit") != "R", F.col("turn")))
+    per_task = edits.groupBy("task").agg(F.count("*"), not_relabelled).collect()
     assert max(row[1] for row in per_task) < 5000
     assert [turn for row in per_task for turn in row[2]] == [0]

@@ -68,7 +68,8 @@ def test_limits_white_space_repeated_rows_and_clashing_columns(spark):
         (None, ""),
     ]
     found = collapse_periodic_runs(documents(spark, rows).withColumns({"runs": F.lit("old"), "collapsed": F.lit(7)}))
-    assert in_any_order(found.select("doc_id", "text", "n_words", "n_dropped", "runs.period", "collapsed").collect()) == [
+    found = found.select("doc_id", "text", "n_words", "n_dropped", "runs.period", "collapsed")
+    assert in_any_order(found.collect()) == [
         (1, "Well:\nha  ho\t\nDone. ", 26, 22, [2], 7),
         (2, rows[1][1], 23, 0, [], 7),
         (3, " ".join(nine), 27, 18, [9], 7),

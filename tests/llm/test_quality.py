@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.llm.quality import QualitySettings, _Features, score_quality, train_quality_model
+from fleetwright.llm import quality
+from fleetwright.llm.quality import QualitySettings, _descend, _Features, score_quality, train_quality_model
 from fleetwright.llm.queries import quality_scores, read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -83,3 +85,49 @@ def test_empty_tables(spark, labels):
     model = train_quality_model(documents(spark, []), labels, SMALL)
     assert tuple(score_quality(documents(spark, [(1, "words")]), model).first()) == (1, "words", 0.5, 0)
     assert score_quality(documents(spark, []), model).count() == 0
+
+
+def test_hashed_features_overlap_between_texts_exactly_as_plain_ones_do():
+    def plain_features(text):
+        words = text.split()
+        triples = list(zip(words, words[1:], words[2:]))
+        features = Counter([*zip(words), *zip(words, words[1:])])
+        for n in (2, 3, 4):
+            features.update(f" {word} "[at : at + n] for word in words for at in range(len(word) + 3 - n))
+        features[None] = quality._REPEAT_WEIGHT * (len(triples) - len(set(triples)))
+        return features
+
+    def overlaps(bags):
+        return [[sum(count * other[key] for key, count in one.items()) for other in bags] for one in bags]
+
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["a", "ab", "bab", "é😀", "Abba"], k=rng.randint(0, 25))) for _ in range(20)]
+    hashed = _Features(pa.array(texts), QualitySettings(buckets=2**31 - 1)).bags()
+    counted = [Counter(dict(zip(rows.tolist(), counts.tolist()))) for rows, counts in hashed]
+    assert overlaps(counted) == overlaps(list(map(plain_features, texts)))
+
+
+def test_training_follows_the_numerical_gradient_of_the_softmax_loss():
+    settings = QualitySettings(buckets=3, dimensions=2, epochs=3, learning_rate=0.002)
+    rates = [quality._EMBEDDING_RATE, quality._OUTPUT_RATE, quality._OUTPUT_RATE]
+    weights = [np.zeros((3, 2)), _descend([], [], settings).output.astype(float), np.zeros(2)]
+
+    def loss():
+        embeddings, output, bias = weights
+        logits = embeddings[[0, 2, 2, 2]].mean(axis=0) @ output + bias
+        return np.log(np.exp(logits).sum()) - logits[1]
+
+    def gradient(values):
+        slopes = np.zeros_like(values)
+        for index in np.ndindex(values.shape):
+            before = loss()
+            values[index] += 1e-7
+            slopes[index] = (loss() - before) / 1e-7
+            values[index] -= 1e-7
+        return slopes
+
+    for step in range(3):
+        weights = [own - 0.002 * (1 - step / 3) * rate * gradient(own) for own, rate in zip(weights, rates)]
+    model = _descend([(np.array([0, 2]), np.array([1, 3]))], [1], settings)
+    for found, expected in zip((model.embeddings, model.output, model.bias), weights):
+        assert found == pytest.approx(expected, rel=1e-3, abs=1e-9)

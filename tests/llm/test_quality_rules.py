@@ -28,7 +28,8 @@ def test_statistics_agree_with_brute_force(spark):
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():
-    assert [round(chi_square_quantile(*case), 3) for case in [(0.975, 2), (0.5, 1), (0.999, 5)]] == [7.378, 0.455, 20.515]
+    quantiles = [chi_square_quantile(*case) for case in [(0.975, 2), (0.5, 1), (0.999, 5)]]
+    assert quantiles == pytest.approx([7.378, 0.455, 20.515], abs=5e-4)
 
 
 def exhaustive_estimate(points, spread):

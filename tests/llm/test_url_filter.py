@@ -1,11 +1,13 @@
 import math
 import random
+import re
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.llm.queries import URL_RULES
+from fleetwright.llm.queries import URL_RULES, read_table, url_verdicts
 from fleetwright.llm.url_filter import UrlRule, count_words, judge_urls, visible_text, viterbi_split
 from tests.llm.corpus import in_any_order
 
@@ -84,3 +86,40 @@ def test_empty_table_and_no_rules(spark):
     assert in_any_order(judged.collect()) == [(1, "x://a/b", "a", "/b", None, "allow", 0.5)]
     with pytest.raises(ValueError, match="maybe"):
         judge_urls(judged, [UrlRule("maybe", "a")], no_words)
+
+
+def test_the_query_agrees_with_plain_rules_and_naive_bayes(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", visible_text(F.col("html"))).collect()
+    letters = re.compile(r"[^\W\d_]+")
+    unigrams = Counter(word for *_, text in pages for word in letters.findall((text or "").lower()))
+
+    def parts(url):
+        host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+        return host.lower(), slash + path
+
+    def rule_of(host, path):
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        return max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+
+    def tokens(host, path):
+        in_host = [word for name in letters.findall(host) for word in viterbi_split(name, unigrams, unigrams.total())]
+        return in_host + [f"/{name}" for name in letters.findall(path.lower())]
+
+    counts, urls = {"block": Counter(), "allow": Counter()}, Counter()
+    for url in {parts(url) for _, url, _ in pages}:
+        if rule := rule_of(*url):
+            counts[rule.verdict].update(tokens(*url))
+            urls[rule.verdict] += 1
+    known = set(counts["block"] + counts["allow"])
+
+    def likelihood(url, verdict):
+        own = counts[verdict]
+        seen = [(own[token] + 1) / (own.total() + len(known)) for token in tokens(*url) if token in known]
+        return (urls[verdict] + 1) * math.prod(seen)
+
+    found = {row.page_id: row for row in url_verdicts(spark, data_dir).collect()}
+    for page_id, url in ((page_id, parts(url)) for page_id, url, _ in pages):
+        rule, score = rule_of(*url), 1 / (1 + likelihood(url, "allow") / likelihood(url, "block"))
+        verdict = rule.verdict if rule else "block" if score > 0.5 else "allow"
+        assert found[page_id][1:] == (*url, rule and rule.host + rule.path, verdict, pytest.approx(score, abs=1e-5))
