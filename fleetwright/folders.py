@@ -1,7 +1,7 @@
 """The few file system calls that Spark's own readers and writers do not offer."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -22,13 +22,13 @@ class Folder:
         """The names of the folder's entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._locate(pattern))]
 
-    def files(self) -> Iterator[tuple[str, int, int]]:
-        """Name, size and modification time in milliseconds of each file, listed as they are asked for."""
-        entries = self._files.listStatusIterator(self._locate("."))
-        while entries.hasNext():
-            entry = entries.next()
-            if entry.isFile():
-                yield entry.getPath().getName(), entry.getLen(), entry.getModificationTime()
+    def uri(self) -> str:
+        """The folder's full address, with the session's default file system filled in."""
+        return self._files.makeQualified(self._locate(".")).toUri().toASCIIString()
+
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below the relative path ``name``."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry at the relative path ``name``."""

@@ -29,7 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 # For each session and setting under ``with_setting``: its value before, and how many blocks hold it.
-_held_settings: dict[tuple[int, str], tuple[str, int]] = {}
+_held_settings: dict[tuple[int, str], tuple[str | None, int]] = {}
 _holding = threading.Lock()
 
 
@@ -46,7 +46,7 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a session setting during a block. Threads may overlap in asking for the same value."""
     key = id(spark), name
     with _holding:
-        before, holders = _held_settings.get(key, (spark.conf.get(name), 0))
+        before, holders = _held_settings.get(key, (spark.conf.get(name, None), 0))
         _held_settings[key] = before, holders + 1
         spark.conf.set(name, value)
     try:
@@ -56,6 +56,8 @@ def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             before, holders = _held_settings.pop(key)
             if holders > 1:
                 _held_settings[key] = before, holders - 1
+            elif before is None:
+                spark.conf.unset(name)
             else:
                 spark.conf.set(name, before)
 

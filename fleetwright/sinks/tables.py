@@ -11,6 +11,7 @@ import logging
 import threading
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwright.folders import Folder
+from fleetwright.functions.columns import ColumnOrName, as_column
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import scratch_folder
 
-# An upsert writes only its own rows; a partition that has had this many is written out whole again.
+# An upsert writes only its own rows; a partition that has had this many gets its newest writes folded together.
 MAX_PENDING_UPSERTS = 16
 REMEMBERED_LABELS = 16
+# Up to this many wanted keys are pushed into a scan one by one, and more as their range.
+MAX_PUSHED_KEYS = 500
 
 _WRITE_NUMBER = r"/(\d{8})-\w+-\w+(/part=[^/]+)?/[^/]+$"
 _committing = threading.Lock()
@@ -73,6 +77,32 @@ class Table:
             parts = [f"part={row[0]}" for row in touching.select(self._partition()).distinct().collect()]
         return self._merge(version, parts)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with one of ``rows`` in partition and first key column.
+
+        Files are sorted by that column, so the scan skips the files and pages that hold only other keys.
+        """
+        lead = F.col(self.key[0])
+        wanted = rows.select(self._partition().alias("part"), lead).distinct()
+        if len(listed := wanted.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            may_match = lead.isin([key for _, key in listed])
+        else:
+            listed = wanted.groupBy("part").agg(F.min(lead), F.max(lead)).collect()
+            may_match = lead.between(min(row[1] for row in listed), max(row[2] for row in listed))
+        return self._merge(self._latest()[1], {f"part={row.part}" for row in listed}).where(may_match)
+
+    def read_between(self, spans: DataFrame, first: ColumnOrName, last: ColumnOrName | None = None) -> DataFrame:
+        """Of a table partitioned by hour or day, the partitions that any of ``spans`` reaches into.
+
+        ``first`` and ``last`` give a span's instants; without ``last`` it has no end.
+        """
+        ends = [F.lit("z") if end is None else as_column(end).cast("string").substr(1, 13) for end in (first, last)]
+        hours = spans.select(*[F.concat(F.lit("part="), _safe_name(end)) for end in ends]).distinct().collect()
+        _, version = self._latest()
+        return self._merge(
+            version, [part for part in version["parts"] if any(low[: len(part)] <= part <= high for low, high in hours)]
+        )
+
     def replace(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
@@ -123,15 +153,24 @@ class Table:
         self.upsert(self.read().where(F.lit(False)), delete=keys)
 
     def compact(self, max_writes: int) -> None:
-        """Write out whole the partitions that lie in more than ``max_writes``. No other write may be under way."""
+        """Fold the newest writes of the partitions that lie in more than ``max_writes``. No other may be under way.
+
+        An old write is left alone while it is larger than all later ones together, so the bytes rewritten
+        follow those that were added, and not the size of the table.
+        """
         _, version = self._latest()
-        if crowded := [part for part, writes in version["parts"].items() if len(writes) > max_writes]:
-            self._write(self._merge(version, crowded), "whole", folded=crowded)
+        folds = defaultdict(dict)
+        for part, writes in version["parts"].items():
+            if len(writes) > max_writes:
+                sizes = [self._folder.size(f"{write}/{part}") for write in writes]
+                first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(writes) - 2)
+                kind = "upsert" if any("-upsert-" in write for write in writes[first:]) else "append"
+                folds[kind if first else "whole"][part] = writes[first:]
+        for kind, parts in folds.items():
+            self._write(self._merge(version | {"parts": parts}, parts, kind == "upsert"), kind, folded=parts)
 
     def _partition(self) -> Column:
-        """A row's partition, as a name that is safe in any path."""
-        text = F.coalesce(F.nullif(F.expr(self.spec.partition).cast("string"), F.lit("")), F.lit("_"))
-        return F.regexp_replace(F.left(text, F.lit(100)), r"[^\w.-]", "_")
+        return _safe_name(F.expr(self.spec.partition).cast("string"))
 
     def _latest(self) -> tuple[int, dict]:
         """The newest version and its number, which is 0 if there is none. The older ones are never listed."""
@@ -147,7 +186,9 @@ class Table:
         number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
         return number, json.loads(self._folder.read_bytes(_version_file(number)))
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None, folded: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None = None, folded: Mapping[str, Sequence[str]] | None = None
+    ) -> DataFrame:
         name = f"{self._latest()[0] + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.write
         if self.spec.partition:
@@ -160,8 +201,9 @@ class Table:
             number, version = self._latest()
             if not number or (kind == "whole" and not folded):
                 version.update(schema=rows.schema.jsonValue(), parts={})
-            for part in folded:
-                del version["parts"][part]
+            for part, writes in (folded or {}).items():
+                if older := version["parts"].pop(part)[: -len(writes)]:
+                    version["parts"][part] = older
             for part in parts:
                 version["parts"].setdefault(part, []).append(name)
             if label:
@@ -170,7 +212,7 @@ class Table:
         _log.info("wrote %s/%s", self.path, name)
         return self._load(rows.schema, folders)
 
-    def _merge(self, version: dict, parts: Iterable[str]) -> DataFrame:
+    def _merge(self, version: dict, parts: Iterable[str], with_deletions: bool = False) -> DataFrame:
         """The rows of some partitions, with the writes from each one's first upsert on applied in order."""
         settled, pending = [], []
         for part in parts:
@@ -186,6 +228,8 @@ class Table:
             numbered = changed.withColumn("_write", F.regexp_extract("_metadata.file_path", _WRITE_NUMBER, 1))
             changed = latest_by_key(numbered, self.key, "_write")
         untouched = base.join(changed, self.key, "left_anti").select(*base.columns)
+        if with_deletions:
+            return untouched.unionByName(changed.drop("_write"), allowMissingColumns=True)
         return untouched.union(changed.where(F.col("_deleted").isNull()).select(*base.columns))
 
     def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -193,6 +237,11 @@ class Table:
         return reader.load([f"{self.path}/{folder}" for folder in folders])
 
 
+def _safe_name(text: Column) -> Column:
+    """A partition's value as a name that is safe in any path."""
+    return F.regexp_replace(F.left(F.coalesce(F.nullif(text, F.lit("")), F.lit("_")), F.lit(100)), r"[^\w.-]", "_")
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
 

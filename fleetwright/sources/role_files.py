@@ -1,18 +1,10 @@
 """Role requests that lie in a folder as text files."""
 
-import json
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.folders import Folder
 from fleetwright.functions.times import from_epoch_micros
-from fleetwright.session import scratch_folder
-
-# The names that Spark's file sources take for hidden or unfinished files.
-_HIDDEN = r"^[._]|\._COPYING_$"
+from fleetwright.sources.folder_files import read_folder_files
 
 
 def read_role_folder(
@@ -29,12 +21,7 @@ def read_role_folder(
 
     Every file gives a row. Contents are kept byte for byte, and are null if they are not UTF-8.
     """
-    scanned = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    # Names are percent-encoded, but unlike in a query string a plus sign is not a space.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    files = scanned.select(name.alias("name"), "content", F.unix_millis("modificationTime").alias("millis"))
-    files = files.where(~F.col("name").rlike(_HIDDEN)).unionByName(_unscanned_files(spark, path))
-    return files.select(
+    return read_folder_files(spark, path).select(
         F.lit(bucket_name).alias("bucket_name"),
         F.col("name").alias("object_key"),
         F.lit(deployment_env).alias("deployment_env"),
@@ -42,19 +29,5 @@ def read_role_folder(
         F.lit(account_name).alias("account_name"),
         F.lit(is_service).alias("is_service"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-        from_epoch_micros(F.col("millis") * 1000).alias("modified_at"),
+        from_epoch_micros(F.col("modified_millis") * 1000).alias("modified_at"),
     )
-
-
-def _unscanned_files(spark: SparkSession, path: str) -> DataFrame:
-    """The empty and the hidden files, for which Spark's scan gives no row. They are copied over one by one."""
-    folder, scratch = Folder(spark, path), Folder(spark, scratch_folder(spark))
-
-    def lines() -> Iterator[str]:
-        for name, size, millis in folder.files():
-            if not size or re.search(_HIDDEN, name):
-                yield json.dumps({"name": name, "content": folder.read_bytes(name).hex(), "millis": millis}) + "\n"
-
-    scratch.create_text("files.json", lines())
-    copied = spark.read.schema("name string, content string, millis long").json(f"{scratch.path}/files.json")
-    return copied.withColumn("content", F.unhex("content"))

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwright import Store
-from fleetwright.session import in_parallel, shared_folder
+from fleetwright.session import in_parallel, shared_folder, with_setting
 from fleetwright.sinks import tables
 from fleetwright.sinks.outbox import outbox, post
 from fleetwright.sinks.tables import TableSpec
-from tests.support import values
+from fleetwright.streaming.runner import by_day, by_hour
+from tests.support import at, frame, physical_plan, values
 
 PAIRS = TableSpec("pairs", key=["k"])
 
@@ -69,6 +70,43 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(store, pairs):
     assert table.read(touching=pairs(z1=0)).isEmpty()
 
 
+def test_a_large_old_write_is_not_rewritten_and_its_deletions_survive_the_folding(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    table = store[PAIRS]
+    table.replace(spark.range(50_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+    history = set(table.read().inputFiles())
+    for number in range(7):
+        table.upsert(pairs(new=number).coalesce(1), delete=pairs(**{str(number): 0}).coalesce(1))
+    table.insert(pairs(**{"0": -1}))
+    assert history < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
+    assert values(table.read().where("k in ('0', '1', '6', 'new')")) == [("0", -1), ("new", 6)]
+    assert table.read().count() == 50_000 - 7 + 2
+
+
+def test_wanted_keys_reach_the_scan_one_by_one_or_as_their_range(store, pairs, monkeypatch):
+    table = store[TableSpec("by_letter", key=["k"], partition="left(k, 1)")]
+    table.replace(pairs(a1=0, a2=0, a3=0, a4=0, b1=0))
+    table.upsert(pairs(a1=1), delete=pairs(a3=0))
+    found = table.read_matching(pairs(a1=0, a3=0))
+    assert values(found) == [("a1", 1)] and physical_plan(found).count("In(k, [a1,a3])") == 3
+    assert table.read_matching(pairs()).isEmpty()
+    monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", 1)
+    assert values(table.read_matching(pairs(a1=0, a3=0))) == [("a1", 1), ("a2", 0)]
+
+
+@pytest.mark.parametrize("by_period, expected", [(by_hour, [1, 2, 60]), (by_day, [0, 1, 2, 3, 60])])
+def test_spans_of_time_open_only_the_periods_that_they_reach_into(spark, store, by_period, expected):
+    def fired(*hours):
+        return frame(spark, "alerts", [dict(alert_id=int(hour), fired_at=at(hour * 3600)) for hour in hours])
+
+    table = store[TableSpec("by_time", partition=by_period("fired_at"))]
+    table.replace(fired(-30, 0, 1, 2, 3, 30, 60))
+    an_hour_on = F.expr("fired_at + INTERVAL 1 HOUR")
+    assert values(table.read_between(fired(1.5, 60), "fired_at", an_hour_on), "alert_id") == expected
+    assert values(table.read_between(fired(30.5), "fired_at"), "alert_id") == [30, 60]
+
+
 def test_replacing_within_a_scope_leaves_the_other_rows(store, pairs):
     store[PAIRS].replace(pairs(a=1, b=1, c=2))
     store[PAIRS].replace(pairs(a=1, d=1), within=pairs(any=1).select("v"))
@@ -105,3 +143,12 @@ def test_parallel_actions_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_a_held_setting_comes_back_only_when_the_last_holder_lets_go(spark):
+    first, second = (with_setting(spark, "spark.fleetwright.salts", "3") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.fleetwright.salts") == "3"
+    assert spark.conf.get("spark.fleetwright.salts", None) is None
