@@ -7,22 +7,15 @@ variant, and a field of the wrong type becomes null without disturbing its neigh
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from fleetwright.functions.columns import ColumnOrName, as_column, first_match
-
-# Set on a session, this lets an object repeat a key, as JSON allows; the last value counts.
-REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
-
-# The limits of Spark's JSON parser.
-_MAX_TEXT_CHARS = 20_000_000
-_MAX_KEY_CHARS = 50_000
-_MAX_NUMBER_CHARS = 1000
-_MAX_DEPTH = 999
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+from fleetwright.functions.columns import ColumnOrName, as_column
+from fleetwright.functions.json_reader import read_json
+from fleetwright.session import make_importable
 
 
 def parse_strict(text: ColumnOrName, schema: str) -> Column:
@@ -42,30 +35,33 @@ def parse_strict(text: ColumnOrName, schema: str) -> Column:
         return F.when(is_whole, F.try_variant_get(parsed, "$[0]", _cast_target(declared)))
 
     value = _evaluate_once(sealed, unseal)
-    return _evaluate_once(value, lambda whole: _check_whole_numbers(whole, declared)).cast(schema)
+    return _evaluate_once(value, lambda whole: _map_leaves(whole, declared, T.IntegralType, _whole_number)).cast(schema)
 
 
-def exceeded_limit(text: ColumnOrName) -> Column:
-    """For a text that did not parse: the parser's limit that may be to blame, or null if the text itself is."""
-    text = as_column(text)
+def with_parsed_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``text`` as a struct ``name`` with the DDL ``fields``, null unless it is one whole JSON object.
 
-    def nest(state: Column, bracket: Column) -> Column:
-        depth = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, state[1]))
+    Spark's parser refuses repeated keys, deep nesting and very long strings, keys or numbers, all of which JSON
+    allows. So a text in braces that it turns down gets a second look from ``json_reader``, in the same task.
+    No other text is sent to Python.
+    """
+    declared = T.DataType.fromDDL(f"struct<{fields}>")
+    plain = _with_leaves(declared, lambda leaf: T.StringType() if isinstance(leaf, T.VariantType) else leaf)
 
-    def limit(outside_strings: Column) -> Column:
-        brackets = F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0)
-        depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), nest)
-        strings = F.regexp_extract_all(text, F.lit(_STRING + r"(?:\s*:)?"), 0)
-        return first_match(
-            (~outside_strings.rlike(r"(?s)\A\s*\{.*\}\s*\z") | (depths[0] != 0), None),
-            (depths[1] > _MAX_DEPTH, f"nesting deeper than {_MAX_DEPTH}"),
-            (F.length(text) > _MAX_TEXT_CHARS, f"more than {_MAX_TEXT_CHARS} characters"),
-            (outside_strings.rlike(rf"[\d.eE+-]{{{_MAX_NUMBER_CHARS + 1}}}"), "an overlong number"),
-            (F.exists(strings, lambda one: one.endswith(":") & (F.length(one) > _MAX_KEY_CHARS)), "an overlong key"),
-        )
+    def second_look(texts: pa.Array) -> pa.Array:
+        return pa.array([text and read_json(text, declared) for text in texts.to_pylist()], to_arrow_type(plain))
 
-    return _evaluate_once(F.regexp_replace(text, _STRING, " "), limit)
+    make_importable(rows.sparkSession)
+    trimmed = F.trim(text, F.lit(" \t\n\r"))
+    refused = F.when(F.col(name).isNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.make_valid_utf8(text))
+    reread = _map_leaves(F.col("_reread"), declared, T.VariantType, lambda leaf, _: F.try_parse_json(leaf))
+    # Behind a generator the parse happens once; as a plain column every filter on it would repeat it.
+    return (
+        rows.withColumn(name, F.explode(F.array(parse_strict(text, f"struct<{fields}>"))))
+        .withColumn("_reread", F.arrow_udf(second_look, plain)(refused))
+        .withColumn(name, F.explode(F.array(F.coalesce(name, reread))))
+        .drop("_reread")
+    )
 
 
 def json_text(value: Column) -> Column:
@@ -101,20 +97,35 @@ def _cast_target(declared: T.DataType) -> str:
     raise TypeError(f"JSON has no {declared.simpleString()} values")
 
 
-def _has_whole_numbers(declared: T.DataType) -> bool:
+def _with_leaves(declared: T.DataType, replace: Callable[[T.DataType], T.DataType]) -> T.DataType:
     if isinstance(declared, T.StructType):
-        return any(_has_whole_numbers(field.dataType) for field in declared)
+        return T.StructType([T.StructField(field.name, _with_leaves(field.dataType, replace)) for field in declared])
     if isinstance(declared, T.ArrayType):
-        return _has_whole_numbers(declared.elementType)
-    return isinstance(declared, T.IntegralType)
+        return T.ArrayType(_with_leaves(declared.elementType, replace))
+    return replace(declared)
 
 
-def _check_whole_numbers(value: Column, declared: T.DataType) -> Column:
-    if not _has_whole_numbers(declared):
+def _has_leaf(declared: T.DataType, kind: type) -> bool:
+    if isinstance(declared, T.StructType):
+        return any(_has_leaf(field.dataType, kind) for field in declared)
+    if isinstance(declared, T.ArrayType):
+        return _has_leaf(declared.elementType, kind)
+    return isinstance(declared, kind)
+
+
+def _map_leaves(
+    value: Column, declared: T.DataType, kind: type, convert: Callable[[Column, T.DataType], Column]
+) -> Column:
+    """``value`` with ``convert`` applied wherever the declared type has a leaf of the given kind."""
+    if not _has_leaf(declared, kind):
         return value
     if isinstance(declared, T.StructType):
-        fields = [_check_whole_numbers(value[field.name], field.dataType).alias(field.name) for field in declared]
+        fields = [_map_leaves(value[field.name], field.dataType, kind, convert).alias(field.name) for field in declared]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(declared, T.ArrayType):
-        return F.transform(value, lambda element: _check_whole_numbers(element, declared.elementType))
+        return F.transform(value, lambda element: _map_leaves(element, declared.elementType, kind, convert))
+    return convert(value, declared)
+
+
+def _whole_number(value: Column, declared: T.DataType) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(declared.simpleString()))

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import instant
 from fleetwright.inventory.machines import is_live
 from fleetwright.inventory.volumes import is_data_volume
@@ -93,13 +92,7 @@ def ingest_metric_responses(store: Store, api_pages: DataFrame) -> DataFrame:
 
 def ingest_mute_rule_responses(store: Store, api_pages: DataFrame, as_of: datetime) -> DataFrame:
     """The mute rules that existed when last polled; a "not found" answer deletes a rule."""
-    problem = first_match(
-        (F.col("subject").isNull(), "no_slug"),
-        (F.col("http_status") == 404, None),
-        (F.col("problem").isNotNull(), F.col("problem")),
-        (F.col("content.muting_rule").isNull(), "no_rule_in_body"),
-    )
-    pages = parse_pages(api_pages, responses.MUTE_RULE).withColumn("problem", problem)
+    pages = responses.parse_rule_pages(api_pages)
     rules = _ingest(store, responses.MUTE_RULE, pages, _merging(store[POLLED_MUTE_RULES], responses.mute_rule_entries))
     return rules.where(~F.col("is_gone")).select(
         "slug",

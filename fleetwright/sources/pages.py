@@ -2,15 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
-from fleetwright.functions.strict_json import REPEATED_KEYS_SETTING, exceeded_limit, parse_strict
+from fleetwright.functions.strict_json import with_parsed_object
 from fleetwright.operators.chains import walk_chains
 from fleetwright.operators.joins import join_totals
 from fleetwright.operators.latest import latest_by_key
-from fleetwright.sinks.tables import TableSpec
+from fleetwright.session import cached
+from fleetwright.sinks.tables import Store, TableSpec
 
 
 class Endpoint(NamedTuple):
@@ -28,26 +29,17 @@ class Endpoint(NamedTuple):
 def parse_bodies(api_pages: DataFrame, fields: str) -> DataFrame:
     """Add each page's parsed ``content``, or the ``problem`` that makes it unusable.
 
-    A usable page has status 200 and a body that is one whole JSON object. One that looks whole but is
-    beyond the parser's limits fails the job, since setting it aside would silently shorten an inventory.
+    A usable page has status 200 and a body that is one whole JSON object, of any size and depth.
     """
-    api_pages.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     is_ok = F.col("http_status").eqNullSafe(200)
-
-    def refuse(limit: Column) -> Column:
-        error = F.raise_error(F.format_string("cannot parse page %d: it has %s", "page_id", limit))
-        return F.when(limit.isNotNull(), error).otherwise(F.lit(None).cast(f"struct<{fields}>"))
-
-    unparsed = F.transform(F.array(exceeded_limit("body")), refuse)[0]
-    content = F.when(is_ok, F.coalesce(parse_strict("body", f"struct<{fields}>"), unparsed))
     problem = first_match(
         (~is_ok, "http_error"),
         (F.col("content").isNotNull(), None),
         (F.col("body") != "", "not_one_json_object"),
         otherwise="empty_body",
     )
-    # Behind a generator the parse happens once; as a plain column every filter on it would repeat it.
-    return api_pages.withColumn("content", F.explode(F.array(content))).withColumn("problem", problem)
+    parsed = with_parsed_object(api_pages, "content", F.when(is_ok, F.col("body")), fields)
+    return parsed.withColumn("problem", problem)
 
 
 def parse_pages(api_pages: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -70,6 +62,14 @@ def rejected(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("problem").isNotNull()).drop("content")
 
 
+def quarantine_batch(store: Store, endpoint: Endpoint, pages: DataFrame) -> None:
+    """Set aside the rejected ones among a stream's parsed pages. A batch without any opens no stored file."""
+    table = store[endpoint.quarantine]
+    with cached(rejected(pages).distinct()) as unusable:
+        if not table.exists() or not unusable.isEmpty():
+            table.insert(unusable)
+
+
 def page_quality(api_pages: DataFrame) -> DataFrame:
     """How many pages of each endpoint, account and region were usable, and why the others were not."""
     problem = F.col("problem")

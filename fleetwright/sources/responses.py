@@ -7,11 +7,11 @@ newest: by fetch time, then page id, then place in the page.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import ColumnOrName, floor_div
+from fleetwright.functions.columns import ColumnOrName, first_match, floor_div
 from fleetwright.functions.hosts import address_ip
 from fleetwright.functions.strict_json import json_number, json_text
 from fleetwright.functions.times import from_epoch_micros, parse_iso_instant, parse_zulu
-from fleetwright.sources.pages import Endpoint
+from fleetwright.sources.pages import Endpoint, parse_pages
 
 CLUSTER_TAG_KEY = "db_cluster_name"
 
@@ -238,6 +238,17 @@ def metric_readings(pages: DataFrame) -> DataFrame:
     )
 
 
+def parse_rule_pages(api_pages: DataFrame) -> DataFrame:
+    """The mute rule pages. A usable one names a slug, and holds its rule or says that there is none."""
+    problem = first_match(
+        (F.col("subject").isNull(), "no_slug"),
+        (F.col("http_status") == 404, None),
+        (F.col("problem").isNotNull(), F.col("problem")),
+        (F.col("content.muting_rule").isNull(), "no_rule_in_body"),
+    )
+    return parse_pages(api_pages, MUTE_RULE).withColumn("problem", problem)
+
+
 def mute_rule_entries(pages: DataFrame) -> DataFrame:
     """What each page says about the rule that it asked for; without a rule in it, that the rule ``is_gone``."""
     rule = F.col("content.muting_rule")

@@ -16,7 +16,9 @@ CASES += [("empty", name) for name in QUERIES]
 
 def assert_scalable(rows):
     plan = physical_plan(rows)
-    assert "Physical Plan" in plan and not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+    assert "Physical Plan" in plan and not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEval", plan)
+    # The only Python function in any plan is the one that gets the pages which Spark's parser has refused.
+    assert len(re.findall(r"\) ArrowEvalPython\n", plan)) == plan.count("Arguments: [second_look(")
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@ import json
 import sqlite3
 from contextlib import closing
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetwright import Feeds
 from fleetwright.sources import discovery, ingest, live_sql, responses
+from fleetwright.sources.folder_files import read_folder_files
+from fleetwright.sources.pages import parse_pages
 from fleetwright.sources.role_files import read_role_folder
 from fleetwright.sql import load_sql
 from tests.support import AS_OF, assert_matches_sql, at, frame, values
@@ -67,14 +70,30 @@ def test_a_repeated_key_is_no_reason_to_lose_a_page(spark, store):
     assert values(ingest.ingest_instances(store, pages), "instance_id") == ["i"]
 
 
-@pytest.mark.parametrize("reason", ["nesting", "number", "characters"])
-def test_a_page_beyond_the_parsers_limits_fails_the_load(spark, store, reason):
-    # Made-up responses, oversized on purpose.
-    value = {"nesting": "[" * 1100 + "]" * 1100, "number": "1" * 1500, "characters": f'"{"a" * 21_000_000}"'}[reason]
-    pages = frame(spark, "api_pages", [dict(page_id=7, endpoint="instances", body=f'{{"x": {value}}}')])
-    with pytest.raises(Exception, match=f"cannot parse page 7: .*{reason}"):
-        ingest.ingest_instances(store, pages)
-    assert not store[ingest.INSTANCES].exists()
+def test_pages_beyond_the_parsers_limits_load_if_they_are_valid_and_are_quarantined_if_not(spark, store):
+    # Made-up responses, oversized or corrupted on purpose.
+    extras = ["[" * 5000 + "]" * 5000, "1" * 5000, f'"{"a" * 21_000_000}"', f'{{"{"k" * 60_000}": 1}}']
+    listing = '{"x": %s, "Reservations": [{"Instances": [{"InstanceId": "i%d", "InstanceType": 7}]}]}'
+    valid = [listing % (extra, number) for number, extra in enumerate(extras)]
+    broken = [f"{{ upstream error {'-' * 1100} }}", valid[0].replace("[]", "[,]"), valid[2] + "}", valid[1] * 2]
+    rows = [dict(page_id=number, endpoint="instances", body=body) for number, body in enumerate(valid + broken)]
+    loaded = ingest.ingest_instances(store, frame(spark, "api_pages", rows))
+    assert values(loaded, "instance_id", "instance_type") == [(f"i{number}", None) for number in range(4)]
+    quarantined = store[responses.INSTANCES.quarantine].read()
+    assert values(quarantined, "page_id", "problem") == [(number, "not_one_json_object") for number in range(4, 8)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+@pytest.mark.parametrize("endpoint", [responses.INSTANCES, responses.NODES, responses.METRIC_QUERY], ids=itemgetter(0))
+def test_the_second_parser_reads_every_page_as_the_first_does(spark, rough_dir, endpoint):
+    pages = Feeds(spark, rough_dir).api_pages
+    # Spark's parser refuses a repeated key, so this sends every page to the other one.
+    refused = pages.withColumn("body", F.regexp_replace("body", r'^\s*\{(?=")', '{"x": 1, "x": 2, '))
+    first, second = (
+        values(parse_pages(rows, endpoint).select("page_id", F.to_json("content"), "problem"))
+        for rows in (pages, refused)
+    )
+    assert first == second and sum(problem is None for *_, problem in first) > 50
 
 
 def test_every_cluster_list_file_parses_alone_and_other_areas_keep_theirs(spark, rough_dir, store, many_tasks):
@@ -95,6 +114,22 @@ def test_every_file_in_a_role_folder_is_read_whatever_its_name(spark, tmp_path):
     assert values(read_role_folder(spark, str(tmp_path), **origin), "object_key", "content") == sorted(contents.items())
 
 
+def test_a_folders_files_are_dealt_to_tasks_and_opened_only_there(spark, tmp_path):
+    folder = tmp_path / "odd name %41"
+    (folder / "nested").mkdir(parents=True)
+    assert read_folder_files(spark, str(folder)).collect() == []
+    names = [".hidden", "_empty", "gone", "plain.gz"]
+    for name in names:
+        (folder / name).touch()
+    files = read_folder_files(spark, str(folder), task_bytes=1).select("name", "content", F.spark_partition_id())
+    listed = files.rdd
+    (folder / "gone").unlink()
+    for name in (".hidden", "plain.gz"):
+        (folder / name).write_bytes(b"written after the listing")
+    contents = [b"written after the listing", b"", None, b"written after the listing"]
+    assert list(map(tuple, listed.collect())) == list(zip(names, contents, range(4)))
+
+
 def test_the_snapshot_instant_is_taken_in_utc(spark):
     assert Feeds(spark, "feeds").as_of == AS_OF
     assert Feeds(spark, "feeds", datetime.fromisoformat("2025-03-14T13:00:00+01:00")).as_of == AS_OF
