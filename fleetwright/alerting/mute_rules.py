@@ -128,20 +128,7 @@ def delete_rules(store: Store, mute_rules: DataFrame, operations: DataFrame, as_
     return table.read().select("slug", "starts_at", "ends_at", is_expired(as_of).alias("expired"))
 
 
-def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame) -> DataFrame:
-    """Report unreadable slug lists, bring the stored rules up to date with the snapshot, and return them."""
-    invalid = with_slugs(operations).where(F.col("mute_slugs").isNotNull() & F.col("slugs").isNull())
-    in_parallel(
-        store.spark,
-        lambda: _follow_snapshot(store, mute_rules),
-        lambda: store[INVALID_SLUG_LISTS].replace(
-            invalid.select("operation_id", "status", "mute_slugs"), within=operations.select("operation_id")
-        ),
-    )
-    return store[RULES].read()
-
-
-def _follow_snapshot(store: Store, mute_rules: DataFrame) -> None:
+def follow_snapshot(store: Store, mute_rules: DataFrame) -> None:
     """Apply what has been added, changed or removed since the last snapshot.
 
     A rule that is the same in both is left alone, so its extension or deletion here is not undone.
@@ -154,3 +141,16 @@ def _follow_snapshot(store: Store, mute_rules: DataFrame) -> None:
     else:
         store[RULES].upsert(mute_rules)
     last.replace(digested.select("slug", "digest"))
+
+
+def _open_rules(store: Store, mute_rules: DataFrame, operations: DataFrame) -> DataFrame:
+    """Report unreadable slug lists, bring the stored rules up to date with the snapshot, and return them."""
+    invalid = with_slugs(operations).where(F.col("mute_slugs").isNotNull() & F.col("slugs").isNull())
+    in_parallel(
+        store.spark,
+        lambda: follow_snapshot(store, mute_rules),
+        lambda: store[INVALID_SLUG_LISTS].replace(
+            invalid.select("operation_id", "status", "mute_slugs"), within=operations.select("operation_id")
+        ),
+    )
+    return store[RULES].read()

@@ -1,52 +1,81 @@
-"""Waiting for changefeeds to pause and to resume."""
+"""Waiting for changefeeds to pause and to resume.
 
-from pyspark.sql import DataFrame
+A wait covers the changefeeds that were live and unfinished just before it began. A pause is done
+once the job stops running, however it stops; a resume is an error if the job dies instead.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.columns import first_match
+from fleetwright.functions.columns import first_match, is_true
 from fleetwright.functions.times import duration
 from fleetwright.inventory import jobs
 from fleetwright.operators.intervals import interval_join, near_intervals
 
 WAIT_SECONDS = 300
+WAIT_KINDS = ("pause", "resume")
 
 WAITED_JOB = ["job_id", "operation_id", "wait_kind"]
 POLL_COLUMNS = [*jobs.JOB, "polled_at", "job_type", "status", "finished"]
+OUTCOME_COLUMNS = ["operation_id", "wait_kind", "job_id", "outcome", "end_status", "ended_at"]
+
+
+def job_waits(operations: DataFrame, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
+    """The pauses and resumes that the operations have asked for. A poll at the very deadline still counts."""
+    starts = F.create_map(*[column for kind in WAIT_KINDS for column in (F.lit(kind), f"{kind}_from")])
+    waits = operations.select("operation_id", "cluster_tag", F.explode(starts).alias("wait_kind", "starts_at"))
+    ends_at = F.col("starts_at") + duration(seconds=wait_seconds, microseconds=1)
+    return waits.where(F.col("starts_at").isNotNull()).withColumn("ends_at", ends_at)
+
+
+def is_awaited() -> Column:
+    """Whether a wait that began right after a poll would cover its job."""
+    return is_true(jobs.is_changefeed() & jobs.is_alive() & F.col("finished").isNull())
+
+
+def ending(wait_kind: Column, status: Column) -> Column:
+    """What a status means for a job's wait: ``done``, ``error``, or null if the wait goes on."""
+    return first_match(
+        (wait_kind == "pause", F.when(~status.isin("running", "pause-requested"), "done")),
+        (status == "running", "done"),
+        (status.isin(*jobs.DEAD_STATUSES), "error"),
+    )
 
 
 def job_wait_outcomes(operations: DataFrame, job_polls: DataFrame, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
-    """Whether each changefeed did as an operation asked in time: ``done``, ``error`` or ``timeout``.
+    """Whether each changefeed did as an operation asked in time: ``done``, ``error`` or ``timeout``."""
+    evidence = deciding_polls(job_waits(operations, wait_seconds), job_polls, keep=is_awaited())
+    return judge_jobs(evidence).drop("ends_at")
 
-    A wait covers the changefeeds that were live and unfinished just before it began. A pause is done
-    once the job stops running, however it stops; a resume is an error if the job dies instead.
+
+def deciding_polls(waits: DataFrame, job_polls: DataFrame, keep: Column | None = None) -> DataFrame:
+    """All that some polls say about some waits: for each job, its last poll ``before`` and its first ``ending``.
+
+    The rows found for several batches of polls can be judged together. ``keep`` leaves out jobs by their poll
+    before the wait, which is safe only if no more polls are to come.
     """
-    tick = duration(microseconds=1)
-    start, status, is_pause = F.col("starts_at"), F.col("status"), F.col("wait_kind") == "pause"
-    starts = F.create_map(F.lit("pause"), "pause_from", F.lit("resume"), "resume_from")
-    waits = (
-        operations.select("operation_id", "cluster_tag", F.explode(starts).alias("wait_kind", "starts_at"))
-        .where(start.isNotNull())
-        .withColumns({"just_before": start - tick, "ends_at": start + duration(seconds=wait_seconds) + tick})
-    )
-    polls = job_polls.select(*POLL_COLUMNS)
-    covered = jobs.jobs_at(
-        waits, polls, "just_before", keep=jobs.is_changefeed() & jobs.is_alive() & F.col("finished").isNull()
-    )
-    ends_wait = F.when(is_pause, ~status.isin("running", "pause-requested")).otherwise(
-        status.isin("running", *jobs.DEAD_STATUSES)
-    )
-    during = near_intervals(polls.select(*jobs.JOB, "polled_at", status), waits, ["cluster_tag"], "polled_at")
+    polls, names = job_polls.select(*POLL_COLUMNS), [*WAITED_JOB, "cluster_tag", "ends_at"]
+    asked = waits.withColumn("just_before", F.col("starts_at") - duration(microseconds=1))
+    known = jobs.jobs_at(asked, polls, "just_before", F.lit(True) if keep is None else keep)
+    during = near_intervals(polls.select(*jobs.JOB, "polled_at", "status"), waits, ["cluster_tag"], "polled_at")
     endings = (
         interval_join(during.distinct(), waits, ["cluster_tag"], "polled_at")
-        .where(ends_wait)
-        .groupBy(*WAITED_JOB)
-        .agg(F.min_by(status, "polled_at").alias("end_status"), F.min("polled_at").alias("ended_at"))
-    )
-    outcome = first_match(
-        (F.col("end_status").isNull(), "timeout"),
-        (is_pause | (F.col("end_status") == "running"), "done"),
-        otherwise="error",
+        .where(ending(F.col("wait_kind"), F.col("status")).isNotNull())
+        .groupBy(*names)
+        .agg(F.min(F.struct("polled_at", "status")).alias("ending"))
     )
-    return covered.join(endings, WAITED_JOB, "left").select(
-        "operation_id", "wait_kind", "job_id", outcome.alias("outcome"), "end_status", "ended_at", "cluster_tag"
+    before = F.struct("polled_at", is_awaited().alias("is_awaited")).alias("before")
+    return known.select(*names, before).unionByName(endings, allowMissingColumns=True)
+
+
+def judge_jobs(evidence: DataFrame) -> DataFrame:
+    """The ``OUTCOME_COLUMNS`` of every covered job, with its wait's cluster and end, from ``deciding_polls``."""
+    end_status = F.col("ending.status")
+    outcome = F.coalesce(ending(F.col("wait_kind"), end_status), F.lit("timeout"))
+    return (
+        evidence.groupBy(*WAITED_JOB, "cluster_tag", "ends_at")
+        .agg(F.max("before").alias("before"), F.min("ending").alias("ending"))
+        .where("before.is_awaited")
+        .withColumns({"outcome": outcome, "end_status": end_status, "ended_at": F.col("ending.polled_at")})
+        .select(*OUTCOME_COLUMNS, "cluster_tag", "ends_at")
     )

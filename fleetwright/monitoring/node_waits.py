@@ -6,6 +6,7 @@ every watched node has been calm for long enough. A node without a reading is no
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,23 +28,25 @@ READING = ["operation_id", "node_id", "minute"]
 
 @dataclass(frozen=True)
 class NodeWait:
-    """What a wait watches and when it is over."""
+    """What a wait watches and when it is over.
+
+    ``is_calm`` takes a node's reading and its previous one, as columns or as plain numbers.
+    """
 
     name: str
     start_column: str
     metric: str
     watched_instances: Callable[[DataFrame, DataFrame], DataFrame]
-    is_calm: Callable[[], Column]
+    is_calm: Callable[[Any, Any], Any]
     calm_minutes: int
 
 
-def _takes_few_snapshots() -> Column:
-    previous = F.lag("reading", 1, 0.0).over(Window.partitionBy("operation_id", "node_id").orderBy("minute"))
-    return (F.col("reading") - previous) / 60 < MAX_SNAPSHOTS_PER_SECOND
+def _takes_few_snapshots(reading: Column | float, previous: Column | float) -> Column | bool:
+    return (reading - previous) / 60 < MAX_SNAPSHOTS_PER_SECOND
 
 
-def _has_no_clients() -> Column:
-    return F.col("reading") <= MAX_DRAINED_CONNECTIONS
+def _has_no_clients(reading: Column | float, _: Column | float) -> Column | bool:
+    return reading <= MAX_DRAINED_CONNECTIONS
 
 
 HYDRATION = NodeWait(
@@ -97,19 +100,27 @@ def minute_readings(periods: DataFrame, watched: DataFrame, samples: DataFrame)
     return (
         interval_join(relevant, periods, ["cluster_tag"], "ts")
         .withColumn("minute", minute.cast("int"))
-        .groupBy(*READING)
+        .groupBy(*READING, "ends_at")
         .agg(F.max_by("metric_value", "ts").alias("reading"), F.max("ts").alias("ts"))
     )
 
 
+def calm_counts(wait: NodeWait, readings: DataFrame) -> DataFrame:
+    """For each wait and minute with readings, the ``node_count`` of the calm nodes."""
+    previous = F.lag("reading", 1, 0.0).over(Window.partitionBy("operation_id", "node_id").orderBy("minute"))
+    return (
+        readings.withColumn("is_calm", wait.is_calm(F.col("reading"), previous))
+        .groupBy("operation_id", "minute")
+        .agg(F.count_if("is_calm").alias("node_count"))
+    )
+
+
 def judge(wait: NodeWait, waits: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``outcome`` of waits that have a ``node_count``: ``complete`` in ``done_minute``, or ``timeout``."""
     reach = wait.calm_minutes - 1
     stretch_start = F.lag("minute", reach).over(Window.partitionBy("operation_id").orderBy("minute"))
     ends = (
-        readings.withColumn("is_calm", wait.is_calm())
-        .groupBy("operation_id", "minute")
-        .agg(F.count_if("is_calm").alias("node_count"))
+        calm_counts(wait, readings)
         .join(waits, ["operation_id", "node_count"], "left_semi")
         .withColumn("is_done", stretch_start == F.col("minute") - reach)
         .where("is_done")

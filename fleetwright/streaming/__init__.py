@@ -1,5 +1,5 @@
 """Streams that keep result tables up to date as the feeds arrive.
 
-Every stream ends up with exactly the result of its batch twin, however late and in whatever order
-the rows come, so none uses a watermark.
+Most end up with exactly the result of their batch twin, however late and in whatever order the rows come,
+and so use no watermark. Those in ``live`` accept a bound on lateness, and in return keep only a bounded state.
 """

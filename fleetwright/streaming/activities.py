@@ -1,28 +1,37 @@
 """The stream over the cloud's scaling activity responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.monitoring.cloud_waits import activity_rollup, activity_statuses
-from fleetwright.session import cached
+from fleetwright.operators.joins import salted_join
 from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.sources.pages import parse_pages, rejected, usable
+from fleetwright.sources.pages import parse_pages, quarantine_batch, usable
 from fleetwright.sources.responses import ACTIVITIES, activity_reports
-from fleetwright.streaming.runner import Backlog, by_bucket, follow
+from fleetwright.streaming.runner import Streams, by_bucket, follow
 
+ACTIVITY_STATUSES = TableSpec(
+    "streams/activities/statuses", key=["crawl_id", "activity_id"], partition=by_bucket("crawl_id")
+)
 ACTIVITY_OUTCOMES = TableSpec("streams/activities/outcomes", key=["crawl_id"], partition=by_bucket("crawl_id"))
 
 
-def follow_activities(api_pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``ACTIVITY_OUTCOMES`` up to date, and quarantine the activity pages that cannot be read."""
-    table = store[ACTIVITY_OUTCOMES]
-    quarantine = store[ACTIVITIES.quarantine]
-    backlog = Backlog(store, "activities", key=["crawl_id"], partition=by_bucket("crawl_id"))
+def follow_activities(api_pages: DataFrame, store: Store, every: str | None = None) -> Streams:
+    """Keep ``ACTIVITY_STATUSES`` and ``ACTIVITY_OUTCOMES`` up to date, and quarantine the unreadable pages.
 
-    def apply_batch(pages: DataFrame, batch_id: int) -> None:
-        with cached(pages):
-            quarantine.insert(rejected(pages).distinct())
-            statuses = backlog.add(activity_statuses(activity_reports(usable(pages))), batch_id)
-        table.upsert(activity_rollup(statuses))
+    Whether an activity ever failed, and its latest report, can be merged in any order. A streaming aggregate
+    therefore keeps one row for each activity, no report is stored, and a batch passes on only what it touched.
+    """
+    pages, statuses = parse_pages(api_pages, ACTIVITIES), store[ACTIVITY_STATUSES]
 
-    return follow(parse_pages(api_pages, ACTIVITIES), store, "activities", apply_batch, every)
+    def roll_up(touched: DataFrame, _: int) -> None:
+        crawls = statuses.upsert(touched).select("crawl_id").distinct()
+        own = salted_join(statuses.read_matching(crawls), crawls, ["crawl_id"], ["activity_id"], "left_semi")
+        store[ACTIVITY_OUTCOMES].upsert(activity_rollup(own))
+
+    def set_aside(batch: DataFrame, _: int) -> None:
+        quarantine_batch(store, ACTIVITIES, batch)
+
+    return Streams(
+        follow(activity_statuses(activity_reports(usable(pages))), store, "activities", roll_up, every, "update"),
+        follow(pages, store, "activities/quarantine", set_aside, every),
+    )

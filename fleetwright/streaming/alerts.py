@@ -6,16 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.alerting.suppression import judge_alerts
 from fleetwright.operators.intervals import Timeline
-from fleetwright.sinks.tables import Store, TableSpec
+from fleetwright.sinks.tables import Store, Table, TableSpec
 from fleetwright.streaming.runner import append_batch, by_day, follow
 
 JUDGED_ALERTS = TableSpec("streams/alerts/judged", key=["alert_id"], partition=by_day("fired_at"))
 UNMUTED_ALERTS = TableSpec("outbox/alerts", key=["alert_id"], file_format="json")
 
 
-def follow_alerts(alerts: DataFrame, mute_rules: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_alerts(
+    alerts: DataFrame, mute_rules: DataFrame | Table, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Judge each alert once, into ``JUDGED_ALERTS``, and pass the unmuted ones on to their outbox.
 
+    Given a stored table of rules, each batch is judged by the table as it then is, so what the ``mute`` job
+    creates, extends or deletes takes effect without a restart. ``muting`` also revises earlier verdicts.
+
     A repeated delivery is recognised in the table itself, among the alerts that fired in the batch's
     time span. That holds however late it comes, and needs no ever-growing state in the executors.
     """
@@ -23,7 +28,8 @@ def follow_alerts(alerts: DataFrame, mute_rules: DataFrame, store: Store, every:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         timeline = Timeline.of(batch, "fired_at")
-        judged = judge_alerts(batch, mute_rules, batch.columns, timeline)
+        rules = mute_rules.read() if isinstance(mute_rules, Table) else mute_rules
+        judged = judge_alerts(batch, rules, batch.columns, timeline)
         if table.exists():
             judged = judged.join(table.read(touching=batch).where(timeline.spans()), "alert_id", "left_anti")
         unmuted = append_batch(table, judged, batch_id).where(~F.col("muted")).select(*batch.columns)

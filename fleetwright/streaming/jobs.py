@@ -5,51 +5,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.inventory.jobs import JOB
-from fleetwright.monitoring.job_waits import POLL_COLUMNS, WAITED_JOB, job_wait_outcomes
-from fleetwright.operators.latest import latest_rows
-from fleetwright.session import cached
+from fleetwright.monitoring.job_waits import POLL_COLUMNS, deciding_polls, job_waits, judge_jobs
+from fleetwright.operators.latest import latest_by_key
+from fleetwright.session import cached, materialize
 from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.streaming.runner import Backlog, by_bucket, follow
+from fleetwright.streaming.runner import Backlog, by_bucket, by_day, follow
 
 JOB_STATUS = TableSpec("streams/job_status/jobs", key=JOB, partition=by_bucket("cluster_tag"))
-WAIT_OUTCOMES = TableSpec("streams/job_waits/outcomes", key=WAITED_JOB, partition=by_bucket("cluster_tag"))
+WAIT_OUTCOMES = TableSpec(
+    "streams/job_waits/outcomes", key=["operation_id", "wait_kind", "job_id"], partition=by_day("ends_at")
+)
 
 
 def follow_job_status(job_polls: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``JOB_STATUS`` at each job's latest poll. The table itself tells which polls are news."""
+    """Keep ``JOB_STATUS`` at each job's latest poll.
+
+    Spark's state holds that one row for each job, so a batch writes the jobs that it names and reads no table.
+    """
     polls = job_polls.select(
         "cluster_tag", "job_id", "polled_at", "job_type", "status", "running_status", "finished", "coordinator_id"
     )
-    table = store[JOB_STATUS]
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        news = latest_rows(batch, JOB, "polled_at")
-        if table.exists():
-            known = table.read(touching=batch).select(*JOB, F.col("polled_at").alias("known_at"))
-            news = news.join(known, JOB, "left").where("known_at IS NULL OR polled_at > known_at")
-        table.upsert(news.select(*batch.columns))
+    def apply_batch(latest: DataFrame, _: int) -> None:
+        store[JOB_STATUS].upsert(latest)
 
-    return follow(polls, store, "job_status", apply_batch, every)
+    return follow(latest_by_key(polls, JOB, "polled_at"), store, "job_status", apply_batch, every, "update")
 
 
 def follow_job_waits(
     job_polls: DataFrame, operations: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``WAIT_OUTCOMES`` up to date; a job reads ``timeout`` until a poll shows otherwise.
+    """Keep ``WAIT_OUTCOMES`` up to date for fixed operations; a job reads ``timeout`` until a poll shows otherwise.
 
-    A late poll can reveal that a job had died before a wait began, and then its row is removed.
+    Of a batch, at most two polls are kept for each wait and job, and waits that had ended before its oldest
+    poll are not looked at. A late poll can reveal that a job had died before a wait began, and then its row is
+    removed. ``monitor`` and ``live.jobs`` follow operations as they arrive.
     """
     table = store[WAIT_OUTCOMES]
-    backlog = Backlog(store, "job_waits", key=JOB, partition=by_bucket("cluster_tag"))
+    backlog = Backlog(store, "job_waits", key=table.key, partition=by_day("ends_at"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        polls = backlog.add(batch, batch_id)
-        outcomes = job_wait_outcomes(operations, polls)
-        if not table.exists():
-            table.upsert(outcomes)
-            return
-        with cached(outcomes):
-            revisited = table.read(touching=batch).join(batch.select(*JOB).distinct(), JOB, "left_semi")
-            table.upsert(outcomes, delete=revisited.join(outcomes, WAITED_JOB, "left_anti"))
+        with cached(batch):
+            oldest = batch.groupBy("cluster_tag").agg(F.min("polled_at").alias("oldest"))
+            waits = job_waits(operations).join(oldest, "cluster_tag").where("oldest < ends_at").drop("oldest")
+            evidence = backlog.add(deciding_polls(materialize(waits), batch), batch_id)
+        with cached(judge_jobs(evidence)) as outcomes:
+            once_covered = evidence.where("before.is_awaited").select(*table.key, "ends_at").distinct()
+            table.upsert(outcomes, delete=once_covered.join(outcomes, table.key, "left_anti"))
 
     return follow(job_polls.select(*POLL_COLUMNS), store, "job_waits", apply_batch, every)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.functions.columns import floor_div
-from fleetwright.functions.times import from_epoch_seconds, period_number
+from fleetwright.functions.times import from_epoch_micros, from_epoch_seconds, period_number
 from fleetwright.monitoring import cpu, node_waits
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.samples import CPU, samples_of
+from fleetwright.operators.intervals import Timeline
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources.feeds import Feeds
-from fleetwright.streaming.runner import Backlog, by_bucket, by_hour, follow
+from fleetwright.streaming.runner import Backlog, by_day, by_hour, follow
 
 CPU_STEPS = TableSpec("streams/cpu/steps", key=["step_start", "cluster_tag"], partition=by_hour("step_start"))
 
@@ -62,7 +63,7 @@ def _revised_steps(stored: DataFrame, means: DataFrame) -> DataFrame:
 
 def outcome_table(wait: NodeWait) -> TableSpec:
     """The table that ``follow_node_wait`` keeps for a wait."""
-    return TableSpec(f"streams/{wait.name}/outcomes", key=["operation_id"], partition=by_bucket("operation_id"))
+    return TableSpec(f"streams/{wait.name}/outcomes", key=["operation_id"], partition=by_day("ends_at"))
 
 
 def follow_node_wait(
@@ -71,7 +72,8 @@ def follow_node_wait(
     """Keep the outcome of every wait up to date; it reads ``timeout`` until the samples prove otherwise.
 
     A batch is reduced to a reading per watched node and minute, and only the waits that it touches are
-    judged again. The waits and their nodes are taken from ``feeds`` when the stream is started.
+    judged again, from the readings of their own day. The waits and their nodes are taken from ``feeds`` when
+    the stream is started; ``monitor`` and ``live.nodes`` follow operations as they arrive.
     """
     watched = store[TableSpec(f"streams/{wait.name}/watched_nodes")].replace(
         node_waits.watched_nodes(wait, feeds.clusters, feeds.instances, feeds.nodes)
@@ -80,14 +82,21 @@ def follow_node_wait(
     waits = store[TableSpec(f"streams/{wait.name}/waits")].replace(
         node_waits.with_node_counts(periods, feeds.clusters, watched)
     )
-    backlog = Backlog(store, wait.name, key=["operation_id"], partition=by_bucket("operation_id"))
+    backlog = Backlog(store, wait.name, key=["operation_id"], partition=by_day("ends_at"))
     outcomes = store[outcome_table(wait)]
+
+    def judge(some: DataFrame, readings: DataFrame) -> DataFrame:
+        return node_waits.judge(wait, some, readings).join(some.select("operation_id", "ends_at"), "operation_id")
+
     nothing_read = waits.select("operation_id", *[F.lit(0).alias(name) for name in ("node_id", "minute", "reading")])
-    outcomes.insert(node_waits.judge(wait, waits, nothing_read.where(F.lit(False))))
+    outcomes.insert(judge(waits, nothing_read.where(F.lit(False))))
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        with cached(node_waits.minute_readings(waits, watched, samples)) as new:
-            readings = latest_by_key(backlog.add(new, batch_id), node_waits.READING, "ts")
-            outcomes.upsert(node_waits.judge(wait, waits.join(new, "operation_id", "left_semi"), readings))
+        with cached(samples):
+            oldest = from_epoch_micros(F.lit(Timeline.of(samples, "ts").first))
+            reached = waits.where(F.col("ends_at") > oldest)
+            readings = backlog.add(node_waits.minute_readings(reached, watched, samples), batch_id)
+        touched = reached.join(readings, "operation_id", "left_semi")
+        outcomes.upsert(judge(touched, latest_by_key(readings, node_waits.READING, "ts")))
 
     return follow(samples_of(metric_samples, wait.metric), store, wait.name, apply_batch, every)

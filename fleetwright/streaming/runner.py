@@ -1,16 +1,29 @@
 """Running a stream into a store, and remembering rows that later batches may need again."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.operators.joins import salted_join
+from fleetwright.session import with_setting
+from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, Table, TableSpec
 
 MAX_LOOSE_BATCHES = 64
 KEY_BUCKETS = 16
 
+# State lies on disk instead of the heap, and a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def by_bucket(column: str) -> str:
     """Partitioning by a hash of ``column``, for tables whose keys belong to no period."""
@@ -28,20 +41,66 @@ def by_day(column: str) -> str:
 
 
 def follow(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream whose progress is checkpointed in the store under ``name``.
+    """Start a stream whose progress and state are checkpointed in the store under ``name``.
 
     With ``every``, such as ``"10 seconds"``, it runs until it is stopped; without, it ends once it
     has caught up. After a stop the last batch may come again, so ``apply_batch`` must be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", store.path(f"streams/{name}/checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(apply_batch).outputMode(mode).trigger(**trigger)
+    with ExitStack() as settings:
+        for setting in STATE_SETTINGS.items():
+            settings.enter_context(with_setting(stream.sparkSession, *setting))
+        return writer.option("checkpointLocation", store.path(f"streams/{name}/checkpoint")).start()
+
+
+class Streams:
+    """The streaming queries of one job, which are awaited and stopped like a single one."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until all have caught up with what has arrived."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for query in self.queries:
+            query.stop()
+
+
+def interleave(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they advance and are checkpointed together. ``strand`` takes one out."""
+    boxed = [stream.select(F.struct("*").alias(name)) for name, stream in streams.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
+
+
+def strand(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the interleaved streams gave to a batch."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def post_any(store: Store, name: str, messages: DataFrame) -> None:
+    """Like ``outbox.post``, but the usual batch, which has nothing to say, does not open the outbox."""
+    if not messages.isEmpty():
+        post(store, name, messages)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -55,21 +114,24 @@ class Backlog:
 
     Such results need every earlier row of the same ``key``. Kept as operator state those would grow
     without bound inside the executors; here they are files, and only touched keys are worked on again.
-    The key must determine the ``partition``; a batch reads and compacts only those that it falls into.
+    The key must determine the ``partition``; a batch reads and compacts only those that it falls into, and
+    its values of the first key column are pushed into the scan.
     """
 
     def __init__(self, store: Store, name: str, key: Sequence[str], partition: str):
-        self.table = store[TableSpec(f"streams/{name}/backlog", partition=partition)]
-        self.key = list(key)
+        self.table = store[TableSpec(f"streams/{name}/backlog", key=key, partition=partition)]
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Remember a batch without its repeats, and return all rows so far that share a key with it.
-
-        A row that came in several batches is returned as many times.
-        """
-        earlier = self.table.read(touching=rows) if self.table.exists() else None
-        new = append_batch(self.table, rows.distinct(), batch_id)
-        if earlier is None:
-            return new
-        touched = new.select(*self.key).distinct()
-        return new.unionByName(salted_join(earlier, touched, self.key, rows.columns, "left_semi"))
+        """Remember a batch, and return all rows so far that share a key with it."""
+        is_first = not self.table.exists()
+        new = self.remember(rows, batch_id)
+        return new if is_first else self.recall(new)
+
+    def remember(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch without its repeats, and return it as stored."""
+        return append_batch(self.table, rows.distinct(), batch_id)
+
+    def recall(self, keys: DataFrame) -> DataFrame:
+        """The rows of some keys. A row that came in several batches is returned as many times."""
+        rows, key = self.table.read_matching(keys), self.table.key
+        return salted_join(rows, keys.select(*key).distinct(), key, rows.columns, "left_semi")
