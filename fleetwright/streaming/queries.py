@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwright.alerting.rule_history import DECISION
 from fleetwright.alerting.suppression import ALERT_SUMMARY
+from fleetwright.monitoring.job_waits import OUTCOME_COLUMNS
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
-from fleetwright.streaming import activities, alerts, health, jobs, metrics
+from fleetwright.streaming import activities, alerts, health, jobs, metrics, monitor, muting
+from fleetwright.streaming.live import cpu as live_cpu
+from fleetwright.streaming.live import jobs as live_jobs
+from fleetwright.streaming.live import nodes as live_nodes
 
 
 def stream_cpu_breach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +42,7 @@ def stream_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each changefeed paused and resumed in time."""
     feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
     jobs.follow_job_waits(feeds.stream("job_polls"), feeds.operations, store).awaitTermination()
-    return store[jobs.WAIT_OUTCOMES].read().drop("cluster_tag")
+    return store[jobs.WAIT_OUTCOMES].read().select(*OUTCOME_COLUMNS)
 
 
 def stream_retry_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,53 @@ def stream_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[activities.ACTIVITY_OUTCOMES].read()
 
 
+def stream_operation_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, whether each wait of each operation is still open, has ended or has timed out."""
+    feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
+    streams = map(feeds.stream, ("operations", "metric_samples", "job_polls"))
+    monitor.follow_operations(*streams, feeds, store).awaitTermination()
+    return store[monitor.PROGRESS].read().drop("ends_at")
+
+
+def stream_mute_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert, judged by the rules that were in force when it fired."""
+    feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
+    muting.follow_muting(feeds.stream("alerts"), feeds.stream("api_pages"), feeds.mute_rules, store).awaitTermination()
+    return store[muting.DECISIONS].read().select(*ALERT_SUMMARY, *DECISION)
+
+
+def live_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each changefeed has paused and resumed, has timed out, or is still waited for."""
+    feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
+    live_jobs.watch_job_waits(feeds.stream("operations"), feeds.stream("job_polls"), store).awaitTermination()
+    return store[live_jobs.OUTCOMES].read().select(*OUTCOME_COLUMNS)
+
+
+def live_hydration_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each operation's new nodes have filled, have timed out, or are still waited for."""
+    return _live_node_wait(HYDRATION, spark, data_dir)
+
+
+def live_drain_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each operation's old nodes have drained, have timed out, or are still waited for."""
+    return _live_node_wait(DRAIN, spark, data_dir)
+
+
+def live_cpu_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first step of every spell of CPU overload whose window has closed."""
+    store = Store.scratch(spark)
+    live_cpu.raise_alarms(Feeds(spark, data_dir).stream("metric_samples"), store).awaitTermination()
+    return live_cpu.onsets(store[live_cpu.BREACHES].read())
+
+
+def _live_node_wait(wait: NodeWait, spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
+    streams = map(feeds.stream, ("operations", "metric_samples"))
+    live_nodes.watch_node_wait(wait, *streams, feeds, store).awaitTermination()
+    return store[live_nodes.outcome_table(wait)].read().drop("starts_at")
+
+
 def _node_wait(wait: NodeWait, spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, store = Feeds(spark, data_dir), Store.scratch(spark)
     metrics.follow_node_wait(wait, feeds.stream("metric_samples"), feeds, store).awaitTermination()
-    return store[metrics.outcome_table(wait)].read()
+    return store[metrics.outcome_table(wait)].read().drop("ends_at")
