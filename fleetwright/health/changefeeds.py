@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import first_match
-from fleetwright.functions.times import duration, instant
 from fleetwright.inventory.jobs import current_jobs, is_changefeed
 
 # Limits in seconds: how far a running or a paused changefeed may lag, and how far past the
@@ -16,7 +15,7 @@ PAUSED_LAG_LIMIT = 300
 FAILED_END_LIMIT = 259_200
 
 
-def _ladder(as_of: datetime) -> list[tuple[Column, str]]:
+def _ladder(seconds_to_end: Column) -> list[tuple[Column, str]]:
     status, latency, scan_only = F.col("status"), F.col("latency"), F.col("is_initial_scan_only")
     running = status == "running"
     far_behind = latency <= -RUNNING_LAG_LIMIT
@@ -27,23 +26,27 @@ def _ladder(as_of: datetime) -> list[tuple[Column, str]]:
         (running & far_behind, "FAIL"),
         (running & latency.isNull() & ~scan_only, "FAIL"),
         ((status == "paused") & (latency < -PAUSED_LAG_LIMIT), "FAIL"),
-        ((status == "failed") & (F.col("finished") > instant(as_of) + duration(seconds=FAILED_END_LIMIT)), "FAIL"),
+        ((status == "failed") & (seconds_to_end > FAILED_END_LIMIT), "FAIL"),
         (running & F.col("running_status").contains("retryable error"), "FAIL"),
         (F.lit(True), "ELSE"),
     ]
 
 
-def job_verdict(as_of: datetime) -> Column:
-    """``PASS``, ``WARN``, ``FAIL``, or ``ELSE`` for a state that no rule covers."""
-    return first_match(*_ladder(as_of))
+def job_verdict(seconds_to_end: Column) -> Column:
+    """``PASS``, ``WARN``, ``FAIL``, or ``ELSE`` for a state that no rule covers.
+
+    ``seconds_to_end`` is how long after the snapshot a job's end lies, rounded or not as the caller sees fit.
+    """
+    return first_match(*_ladder(seconds_to_end))
 
 
 def job_verdicts(job_polls: DataFrame, as_of: datetime) -> DataFrame:
-    """Every current changefeed with its verdict and the ``rung`` of the ladder that gave it."""
-    rung = first_match(*[(condition, number) for number, (condition, _) in enumerate(_ladder(as_of), 1)])
+    """Every current changefeed with its verdict and the ``rung`` that gave it. Its end counts in whole seconds."""
+    to_end = F.col("finished_ago_seconds")
+    rung = first_match(*[(condition, number) for number, (condition, _) in enumerate(_ladder(to_end), 1)])
     changefeeds = current_jobs(job_polls, as_of).where(is_changefeed())
     return changefeeds.select(
-        "cluster_tag", "job_id", "status", "latency", rung.alias("rung"), job_verdict(as_of).alias("verdict")
+        "cluster_tag", "job_id", "status", "latency", rung.alias("rung"), job_verdict(to_end).alias("verdict")
     )
 
 
@@ -51,7 +54,7 @@ def findings(job_polls: DataFrame, as_of: datetime) -> DataFrame:
     """The changefeeds that did not pass, with all that their last poll says about why."""
     return (
         current_jobs(job_polls, as_of)
-        .withColumn("verdict", job_verdict(as_of))
+        .withColumn("verdict", job_verdict(F.col("finished_ago_seconds")))
         .where(is_changefeed() & (F.col("verdict") != "PASS"))
         .select(
             "cluster_tag",

@@ -171,10 +171,10 @@ def check_orphans(clusters: DataFrame, instances: DataFrame, nodes: DataFrame) -
 def check_changefeeds(clusters: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
     """Fail where a changefeed is stuck. A polled cluster without changefeeds gets no row."""
     is_current = jobs.is_changefeed() & jobs.is_recent(instant(as_of))
-    verdict = F.col("verdict")
+    verdict, exact_seconds_to_end = F.col("verdict"), (F.col("finished") - instant(as_of)).cast("decimal(20,6)")
     totals = (
         jobs.jobs_as_of(job_polls, as_of)
-        .withColumn("verdict", F.when(is_current, job_verdict(as_of)))
+        .withColumn("verdict", F.when(is_current, job_verdict(exact_seconds_to_end)))
         .groupBy("cluster_tag")
         .agg(
             F.count("*").alias("polled_jobs"),

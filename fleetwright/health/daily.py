@@ -54,7 +54,7 @@ def run_health_checks(feeds: Feeds, store: Store, workflow_id: str | None = None
         lambda: store[CHECKED_CLUSTERS].replace(names.orderBy("cluster_name", "cluster_tag"), feeds.clusters_in_scope),
         lambda: states.insert(state.starting_state(feeds.clusters, workflow_id, feeds.as_of)),
     )
-    own = states.read().where(F.col("workflow_id") == workflow_id)
+    own = states.read_matching(feeds.spark.range(0, 1, numPartitions=1).withColumn("workflow_id", F.lit(workflow_id)))
     _finish_runs(feeds, store, own.join(feeds.clusters, "cluster_tag", "left_semi"))
     verdicts = workflow_results(store, workflow_id)
     post_new_failures(store, verdicts)
@@ -74,17 +74,18 @@ def run_one_check(feeds: Feeds, store: Store, check: str, workflow_id: str | Non
 def resume_health_checks(feeds: Feeds, store: Store, workflow_id: str | None = None) -> DataFrame:
     """Finish one stopped run, or all of them; return the steps that were pending with their verdicts.
 
-    The verdict is null where a check does not apply to the cluster.
+    The verdict is null where a check does not apply to the cluster, and where the step was abandoned.
     """
     chosen = F.lit(True) if workflow_id is None else F.col("workflow_id") == workflow_id
     states = state.load_state(store, feeds.check_attempts.where(chosen)).where(chosen)
     if feeds.scope:
         states = states.join(feeds.clusters, "cluster_tag", "left_semi")
     _finish_runs(feeds, store, states)
+    verdict = F.when(F.col("outcome") != "abandoned", F.col("check_result")).alias("check_result")
     return (
         state.pending_steps(states)
         .join(store[RESULTS].read(), VERDICT_KEY, "left")
-        .select(*state.RUN, "step_no", "check_type", "check_result")
+        .select(*state.RUN, "step_no", "check_type", verdict, "outcome")
     )
 
 
@@ -93,9 +94,10 @@ def _finish_runs(feeds: Feeds, store: Store, states: DataFrame) -> None:
     results = store[RESULTS]
     places = feeds.clusters.select("cluster_tag", "region", "account_name")
     totals = checks.with_node_totals(checks.with_machine_totals(feeds.clusters, feeds.instances), feeds.nodes)
+    attempted = state.pending_steps(states).where(F.col("outcome") != "abandoned").drop("outcome")
     due, totals = in_parallel(
         feeds.spark,
-        lambda: materialize(results.not_stored(state.pending_steps(states)).join(places, "cluster_tag")),
+        lambda: materialize(results.not_stored(attempted).join(places, "cluster_tag")),
         lambda: materialize(totals.drop(*_UNCHECKED_COLUMNS)),
     )
     # A first run makes every check even if nothing is due, so that the results table comes to exist.

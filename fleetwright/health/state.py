@@ -33,7 +33,7 @@ MAX_RETRIES = 3
 
 RUN = ["workflow_id", "cluster_tag"]
 ATTEMPT_COLUMNS = [*RUN, "check_type", "exec_time", "step_status"]
-STEP_STATE = TableSpec("health/step_state", key=RUN)
+STEP_STATE = TableSpec("health/step_state", key=RUN, partition="workflow_id")
 
 _STATE_TYPE = """struct<
     check_type: string, exec_time: timestamp_ntz, status: string, retry_count: int, attempts_applied: bigint>"""
@@ -90,9 +90,19 @@ def unfinished(state: DataFrame) -> DataFrame:
 
 
 def pending_steps(state: DataFrame) -> DataFrame:
-    """One row per run, cluster and step that is still to be done."""
-    numbers = F.explode(F.sequence("next_step", F.lit(len(STEPS)))).alias("step_no")
-    return unfinished(state).select(*RUN, numbers).withColumn("check_type", _step_name(F.col("step_no")))
+    """One row per run, cluster and step that is not done yet, with the ``outcome`` that a restart gives it.
+
+    That is ``ran``, unless the run has used up its retries. Then its next step is a ``last_try``, and the
+    others are ``abandoned``.
+    """
+    numbers = F.explode(F.sequence("next_step", F.lit(len(STEPS))))
+    outcome = first_match(
+        (_next_retry_count(F.col("status"), F.col("retry_count")) <= MAX_RETRIES, "ran"),
+        (F.col("step_no") == F.col("next_step"), "last_try"),
+        otherwise="abandoned",
+    )
+    steps = unfinished(state).withColumn("step_no", numbers)
+    return steps.select(*RUN, "step_no", _step_name(F.col("step_no")).alias("check_type"), outcome.alias("outcome"))
 
 
 def advance(state: DataFrame, broken_steps: Sequence[str], as_of: datetime) -> DataFrame:

@@ -127,6 +127,35 @@ def test_resuming_does_each_pending_step_once(spark, fleet_dir, store):
     assert store[results.RESULTS].read().count() == 7
 
 
+def test_a_run_out_of_retries_tries_once_more_and_abandons_the_rest(spark, tmp_path, store):
+    def failing(run, times):
+        step = dict(workflow_id=run, check_type="orphan_health_check", step_status="Failure")
+        return [dict(step, exec_time=at(-second)) for second in range(times)]
+
+    attempts = failing("spent", 4) + failing("tired", 3)
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", clusters=[{}], check_attempts=attempts))
+    assert values(daily.resume_health_checks(feeds, store), "workflow_id", "step_no", "check_result", "outcome") == [
+        ("spent", 7, "error", "last_try"),
+        ("spent", 8, None, "abandoned"),
+        ("spent", 9, None, "abandoned"),
+        ("tired", 7, "error", "ran"),
+        ("tired", 8, "error", "ran"),
+        ("tired", 9, "pass", "ran"),
+    ]
+    assert values(results.workflow_results(store, "spent"), "check_type") == ["orphan_health_check"]
+    assert values(store[state.STEP_STATE].read(), "workflow_id", "status") == [("spent", "Failed"), ("tired", "Success")]
+    assert daily.resume_health_checks(feeds, store).isEmpty()
+
+
+def test_a_failed_jobs_end_is_rounded_for_its_own_verdict_but_not_for_its_clusters(spark):
+    ends = (259_200, 259_200.3, 259_200.5)
+    polls = frame(spark, "job_polls", [dict(job_id=n, status="failed", finished=at(end)) for n, end in enumerate(ends)])
+    assert values(job_verdicts(polls, AS_OF), "job_id", "rung") == [(0, 9), (1, 9), (2, 7)]
+    assert values(checks.check_changefeeds(frame(spark, "clusters", [{}]), polls, AS_OF)) == [
+        ("a_prod", "fail", 3, 0, [1, 2])
+    ]
+
+
 def test_a_stored_verdict_is_never_replaced(spark, store):
     attempts = [dict(exec_time=at(1), check_result="pass"), dict(exec_time=at(2), check_result="fail"), {}]
     for _ in range(2):
