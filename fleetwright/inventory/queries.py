@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.functions.settings import RATE_VARIABLES
-from fleetwright.inventory import clusters, groups, jobs, machines, ranges, volumes
+from fleetwright.inventory import clusters, groups, jobs, machines, ranges, tag_filters, volumes
 from fleetwright.sinks.tables import Store
 from fleetwright.sources import responses
 from fleetwright.sources.feeds import Feeds
@@ -15,6 +15,12 @@ def instances_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.select_by_tags(Feeds(spark, data_dir).instances)
 
 
+def cluster_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines that each cluster's own tag filters select, miss, or wrongly take in."""
+    feeds = Feeds(spark, data_dir)
+    return tag_filters.audit_cluster_tags(feeds.clusters, feeds.instances)
+
+
 def instance_node_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live machines paired with nodes, with the orphans on either side."""
     feeds = Feeds(spark, data_dir)
