@@ -4,21 +4,19 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetwright.functions.columns import sorted_set
 from fleetwright.functions.strict_json import json_object
 from fleetwright.functions.times import instant
 from fleetwright.health import checks
 from fleetwright.health.results import RESULT_COLUMNS, RESULTS, workflow_results
-from fleetwright.operators.joins import join_totals, salted_join
+from fleetwright.inventory import landed
+from fleetwright.operators.joins import join_totals
 from fleetwright.session import in_parallel
 from fleetwright.sinks.tables import Store
 from fleetwright.sources import ingest
 from fleetwright.sources.feeds import Feeds
-from fleetwright.sources.schemas import FEED_SCHEMAS
 
-_GROUP = ["account_name", "region", "group_name"]
 _INGESTS = (
     ingest.ingest_scaling_groups,
     ingest.ingest_instances,
@@ -39,16 +37,16 @@ def run_inventory_checks(feeds: Feeds, store: Store, workflow_id: str | None = N
     pages, clusters = feeds.whole_fleet().api_pages, feeds.clusters
     groups, sighted, volumes, nodes, _ = in_parallel(feeds.spark, *[partial(land, store, pages) for land in _INGESTS])
 
-    listed = salted_join(groups, clusters.select(*_GROUP, "cluster_tag"), _GROUP, ["member_no"])
-    # The checks know a member by its lifecycle state, and a live machine by a state that is not a final one.
-    members = _as_feed(listed.where(F.col("instance_id").isNotNull()).fillna("", ["lifecycle_state"]), "instances")
-    machines = _as_feed(sighted.fillna("", ["instance_state"]), "instances")
-    nodes = _as_feed(nodes.withColumnRenamed("ip_address", "address"), "nodes")
+    listed = landed.listed_for(clusters, groups)
+    members, nodes = landed.as_members(listed), landed.as_nodes(nodes)
+    # The checks know a live machine by a state that is not a final one.
+    machines = landed.as_feed(sighted.fillna("", ["instance_state"]), "instances")
+    balanced = landed.with_landed_balancers(store, clusters, F.col("member_state") == "OutOfService")
     found = {
         "asg_health_check": checks.check_scaling_group(clusters, members),
         "az_health_check": checks.check_zone_spread(clusters, machines),
         "orphan_health_check": checks.check_orphans(clusters, machines, nodes),
-        "etl_health_check": checks.check_export_balancer(_with_landed_balancers(store, clusters), members),
+        "etl_health_check": checks.check_export_balancer(balanced, members),
         "volume_mismatch_health_check": checks.check_volumes(clusters, _with_volumes(members, volumes)),
     }
     verdicts = reduce(DataFrame.union, [_verdicts(check, rows) for check, rows in found.items()])
@@ -69,11 +67,6 @@ def run_inventory_checks(feeds: Feeds, store: Store, workflow_id: str | None = N
     return stored.select("cluster_tag", "check_type", "check_result", flagged.alias("flagged_ids"))
 
 
-def _as_feed(rows: DataFrame, feed: str) -> DataFrame:
-    """``rows`` in the shape of a feed, with null for what the responses do not tell."""
-    return rows.to(StructType.fromDDL(FEED_SCHEMAS[feed]))
-
-
 def _verdicts(check: str, found: DataFrame) -> DataFrame:
     lists = [F.col(name) for name in found.columns if name.endswith("_ids")]
     flagged = F.sort_array(F.array_distinct(F.concat(F.array().cast("array<string>"), *lists)))
@@ -81,14 +74,6 @@ def _verdicts(check: str, found: DataFrame) -> DataFrame:
     return found.select("cluster_tag", F.lit(check).alias("check_type"), "check_result", output.alias("check_output"))
 
 
-def _with_landed_balancers(store: Store, clusters: DataFrame) -> DataFrame:
-    """``clusters`` with the members out of service in their balancer's listing; null if it was never listed."""
-    is_out = F.col("member_state") == "OutOfService"
-    listings = store[ingest.BALANCER_MEMBERS].read().groupBy("cluster_tag")
-    balancers = listings.agg(sorted_set(F.struct("instance_id", "member_state"), is_out).alias("balancer_members"))
-    return clusters.drop("balancer_members").join(balancers, "cluster_tag", "left")
-
-
 def _with_volumes(members: DataFrame, volumes: DataFrame) -> DataFrame:
     volume = F.struct("volume_id", "volume_type", "size_gib", "iops", "throughput")
     attached = volumes.where(F.col("instance_id").isNotNull()).groupBy("instance_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.times import epoch_micros, from_epoch_micros, period_number
 from fleetwright.operators.joins import salt_count, salted_join
-from fleetwright.operators.sequences import Aggregate, rows_before
+from fleetwright.operators.sequences import Aggregate, rows_before, time_slice
 
 JOIN_CELL_SECONDS = 300
 JOIN_CELLS = 512
@@ -46,6 +46,27 @@ def near_intervals(points: DataFrame, intervals: DataFrame, key: Sequence[str],
     return in_span.join(_join_cells(intervals), [*key, "_cell"], "left_semi").select(*points.columns)
 
 
+def gaps_before(intervals: DataFrame, key: Sequence[str], since: Column, tie: Sequence[str]) -> DataFrame:
+    """The intervals that end a time, after ``since``, which none of their key covers; it began at ``gap_from``.
+
+    Of those that start together, the first by ``tie`` is taken. Each time slice is swept by itself, and learns
+    from the earlier ones only how far their intervals reach, so a hot key is never sorted in one task.
+    """
+    scope = [*key, "_slice"]
+    together = intervals.groupBy(*key, "starts_at").agg(
+        F.max("ends_at").alias("ends_at"), F.min(F.struct(*tie)).alias("_first")
+    )
+    sliced = together.withColumn("_slice", time_slice("starts_at"))
+    earlier_slices = rows_before(Window.partitionBy(*key).orderBy("_slice"))
+    carried = sliced.groupBy(*scope).agg(F.max(F.max("ends_at")).over(earlier_slices).alias("ends_at"))
+    reached = F.max("ends_at").over(rows_before(Window.partitionBy(*scope).orderBy("starts_at")))
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .select(*key, F.greatest(reached, since).alias("gap_from"), "starts_at", "_first.*")
+        .where(F.col("gap_from") < F.col("starts_at"))
+    )
+
+
 class Timeline(NamedTuple):
     """The column that holds the points' instants, with its extremes in microseconds since 1970."""
 

@@ -16,6 +16,7 @@ from fleetwright.sources.feeds import Feeds
 
 STANDBY_EXIT_BATCH = 3
 LOWEST_MIN_SIZE = 2
+FEASIBLE_ACTIONS = ("grow", "shrink", "none")
 
 CAPACITY_PLAN = TableSpec("plans/capacity", key=["operation_id"])
 GROWTH_ROUNDS = TableSpec("plans/growth_rounds", key=["operation_id", "round_no"])

@@ -12,12 +12,14 @@ from fleetwright.plans import (
     gates,
     growth,
     handover,
+    landed,
     operations,
     replacement,
     retirement,
     saved_instances,
     scaling,
     upgrade,
+    windows,
     zone_drill,
 )
 from fleetwright.sinks.tables import Store
@@ -196,3 +198,14 @@ def changefeed_handover_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_failover_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole zone drill; returns what each cluster's clients are left with while each zone is hidden."""
     return zone_drill.run_zone_drill(Feeds(spark, data_dir), Store.scratch(spark))
+
+
+def inventory_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity, balancer and retirement of every running replacement or scaling, planned from raw responses."""
+    return landed.run_inventory_planning(Feeds(spark, data_dir), Store.scratch(spark))
+
+
+def maintenance_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of the last day in which no job barred a cluster's node replacement."""
+    feeds = Feeds(spark, data_dir)
+    return windows.maintenance_windows(feeds.clusters, feeds.job_polls, feeds.as_of)

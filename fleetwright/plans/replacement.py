@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.alerting.mute_rules import create_rules
 from fleetwright.inventory.operations import running, with_cluster
-from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait, wait_outcomes
+from fleetwright.monitoring.node_waits import DRAIN, HYDRATION, NodeWait, wait_outcomes, wait_periods
+from fleetwright.operators.intervals import near_intervals
 from fleetwright.operators.joins import join_totals
 from fleetwright.plans import capacity, changefeeds, gates
 from fleetwright.plans.operations import post_change_log
@@ -33,16 +34,23 @@ def _capacity(fleet: WorkedOn) -> DataFrame:
     return capacity.capacity_plan(fleet.operations, *fleet.machines)
 
 
+def _samples(fleet: WorkedOn) -> DataFrame:
+    """The few samples that either wait may need, from a single scan of the feed."""
+    periods = wait_periods(HYDRATION, fleet.operations).union(wait_periods(DRAIN, fleet.operations))
+    wanted = fleet.feeds.metric_samples.where(F.col("metric").isin(HYDRATION.metric, DRAIN.metric)).drop("received_at")
+    return near_intervals(wanted, periods, ["cluster_tag"], "ts")
+
+
 def _wait(wait: NodeWait, fleet: WorkedOn) -> DataFrame:
-    return wait_outcomes(wait, fleet.operations, *fleet.machines, fleet.feeds.metric_samples)
+    return wait_outcomes(wait, fleet.operations, *fleet.machines, fleet.shared(_samples))
 
 
 STAGES: dict[str, Stage] = {
     "gates": _gates,
     "change_log": lambda fleet: post_change_log(fleet.store, fleet.operations, fleet.clusters),
     "mute_rules": lambda fleet: create_rules(fleet.store, fleet.operations, fleet.clusters, fleet.feeds.as_of),
-    "capacity": _capacity,
-    "growth_rounds": lambda fleet: capacity.growth_rounds(_capacity(fleet)),
+    "capacity": lambda fleet: fleet.shared(_capacity),
+    "growth_rounds": lambda fleet: capacity.growth_rounds(fleet.shared(_capacity)),
     "hydration": partial(_wait, HYDRATION),
     **HANDOVER_STAGES,
     "drain": partial(_wait, DRAIN),

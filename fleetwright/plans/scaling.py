@@ -15,8 +15,6 @@ from fleetwright.plans.stages import HANDOVER_STAGES, Stage, WorkedOn, count_row
 from fleetwright.sinks.tables import Store
 from fleetwright.sources.feeds import Feeds
 
-_FEASIBLE = ("grow", "shrink", "none")
-
 _DECISIONS: dict[str, Stage] = {
     "gates": lambda fleet: gates.pre_check(*fleet.machines, fleet.jobs),
     "capacity": lambda fleet: capacity.capacity_plan(fleet.operations, *fleet.machines),
@@ -54,7 +52,7 @@ def _last_saves(operations: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     action = F.col("action")
     return (
         join_totals(tables["capacity"], "operation_id", selections)
-        .where(action.isin(*_FEASIBLE) & ((action != "shrink") | (F.size("instance_ids") > 0)))
+        .where(action.isin(*capacity.FEASIBLE_ACTIONS) & ((action != "shrink") | (F.size("instance_ids") > 0)))
         .join(operations.select("operation_id", "created_at"), "operation_id")
         .groupBy("cluster_tag")
         .agg(F.max_by("instance_ids", F.struct("created_at", "operation_id")).alias("instance_ids"))
@@ -74,7 +72,7 @@ def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     lists = tables["clusters"].select("cluster_tag", F.col("old_instance_ids").alias("saved_ids"))
     per_cluster = join_totals(lists.join(tables["gates"], "cluster_tag"), "cluster_tag", counts)
-    goes_on = F.col("action").isin(*_FEASIBLE)
+    goes_on = F.col("action").isin(*capacity.FEASIBLE_ACTIONS)
     return with_cluster(tables["capacity"], per_cluster).select(
         "operation_id",
         "cluster_tag",

@@ -4,6 +4,7 @@ A stage is finished once its table is written. Starting the same run again reads
 and computes only the others.
 """
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from urllib.parse import quote
@@ -30,6 +31,8 @@ class WorkedOn:
     def __init__(self, feeds: Feeds, store: Store, operations: DataFrame):
         self.feeds = feeds
         self.store = store
+        self._shared: dict[Stage, DataFrame] = {}
+        self._sharing: dict[Stage, threading.Lock] = {}
 
         def own(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             narrow = rows.select("cluster_tag", *columns)
@@ -51,6 +54,13 @@ class WorkedOn:
         """Clusters, instances and nodes, as most plans take them."""
         return self.clusters, self.instances, self.nodes
 
+    def shared(self, make: "Stage") -> DataFrame:
+        """A table that several stages need. The first to ask computes it, and the others wait for that."""
+        with self._sharing.setdefault(make, threading.Lock()):
+            if make not in self._shared:
+                self._shared[make] = materialize(make(self))
+        return self._shared[make]
+
 
 Stage = Callable[[WorkedOn], DataFrame]
 

@@ -15,6 +15,8 @@ from fleetwright.sources.feeds import Feeds
 # The zone that each round excludes; the last one releases them all.
 DRILLED_ZONES = (*exclusion.EXCLUDABLE_ZONES, None)
 
+DRILL_CONFIGURATIONS = TableSpec("discovery/drill/configurations", key=exclusion.CONFIGURATIONS.key)
+
 
 def round_discovery(round_no: int) -> TableSpec:
     """The nodes that were published in one round of the drill."""
@@ -26,23 +28,24 @@ def run_zone_drill(feeds: Feeds, store: Store) -> DataFrame:
 
     It is ``no_nodes`` if none is published, ``stranded`` if all are excluded, ``exposed`` if clients are
     still sent to the excluded zone, and else ``ok``. Each round's nodes are published from the configuration
-    as that round stored it.
+    as that round stored it. The drill has its own table of configurations, which every run takes afresh from
+    ``feeds``, so it neither sees nor disturbs a real exclusion in the store.
     """
     clusters = feeds.clusters.where(F.col("region") == exclusion.EXCLUDABLE_REGION)
     nodes = feeds.nodes.select("cluster_tag", "node_id", "address", "locality", "updated_at")
     nodes = materialize(salted_join(nodes, clusters, ["cluster_tag"], ["node_id"], "left_semi"))
-    table = exclusion.stored_configurations(store, clusters)
+    table = store[DRILL_CONFIGURATIONS]
 
     def publish(round_no: int, configurations: DataFrame) -> DataFrame:
         discovered = exclusion.node_discovery(nodes, configurations, feeds.as_of)
         stored = store[round_discovery(round_no)].replace(discovered, feeds.clusters_in_scope)
         return stored.withColumn("round_no", F.lit(round_no))
 
-    configurations, rounds = table.read().join(clusters, "cluster_tag", "left_semi"), []
+    configurations, rounds = clusters.select("cluster_tag", "exclusion_config"), []
     for round_no, zone in enumerate(DRILLED_ZONES, 1):
         configurations = table.upsert(exclusion.with_excluded_zones(configurations, [zone] if zone else []))
         rounds.append(partial(publish, round_no, configurations))
-    _, *published = in_parallel(feeds.spark, partial(exclusion.publish_exclusions, store), *rounds)
+    published = in_parallel(feeds.spark, *rounds)
 
     excluded_zone, serves = F.element_at(F.lit(list(DRILLED_ZONES)), F.col("round_no")), ~F.col("excluded")
     totals = (
