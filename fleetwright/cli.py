@@ -5,7 +5,8 @@ import importlib
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from fleetwright.catalog import QUERIES
 from fleetwright.errors import CheckFailed
 from fleetwright.health import daily, landed, reports, results
 from fleetwright.inventory.jobs import current_jobs
+from fleetwright.inventory.tag_filters import SELECTED_MACHINES, select_by_filters
 from fleetwright.monitoring import node_waits, rates
 from fleetwright.plans import balancer, capacity, changefeeds, exclusion, gates, operations, saved_instances, upgrade
 from fleetwright.plans.growth import require_balanced_growth, round_zone_check
 from fleetwright.plans.handover import run_handover_check
+from fleetwright.plans.landed import run_inventory_planning
 from fleetwright.plans.replacement import STAGES, run_replacements, run_stages
 from fleetwright.plans.scaling import run_scaling
+from fleetwright.plans.windows import maintenance_windows
 from fleetwright.plans.zone_drill import run_zone_drill
 from fleetwright.roles.provisioning import provision_roles
 from fleetwright.session import get_session
@@ -28,7 +32,10 @@ from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.sources import discovery, ingest, live_sql
 from fleetwright.sources.feeds import AS_OF_SETTING, SCOPE_COLUMNS, Feeds
 from fleetwright.sources.role_files import read_role_folder
-from fleetwright.streaming import activities, alerts, health, jobs, metrics
+from fleetwright.streaming import activities, alerts, health, jobs, metrics, monitor, muting
+from fleetwright.streaming.live.cpu import watch_cpu
+from fleetwright.streaming.live.jobs import watch_job_waits
+from fleetwright.streaming.live.nodes import watch_node_wait
 
 Arguments = argparse.Namespace
 Handler = Callable[[Feeds, Store, Arguments], DataFrame | None]
@@ -56,6 +63,22 @@ STREAMS = {
     "retry-state": lambda feeds, *rest: health.follow_retry_state(feeds.stream("check_attempts"), *rest),
     "alerts": lambda feeds, *rest: alerts.follow_alerts(feeds.stream("alerts"), feeds.mute_rules, *rest),
     "activities": lambda feeds, *rest: activities.follow_activities(feeds.stream("api_pages"), *rest),
+    "operations": lambda feeds, *rest: monitor.follow_operations(
+        *map(feeds.stream, ("operations", "metric_samples", "job_polls")), feeds, *rest
+    ),
+    "muting": lambda feeds, *rest: muting.follow_muting(
+        feeds.stream("alerts"), feeds.stream("api_pages"), feeds.mute_rules, *rest
+    ),
+}
+WATCHES = {
+    "cpu": lambda feeds: partial(watch_cpu, feeds.stream("metric_samples")),
+    "job-waits": lambda feeds: partial(watch_job_waits, feeds.stream("operations"), feeds.stream("job_polls")),
+    "hydration": lambda feeds: partial(
+        watch_node_wait, node_waits.HYDRATION, feeds.stream("operations"), feeds.stream("metric_samples"), feeds
+    ),
+    "drain": lambda feeds: partial(
+        watch_node_wait, node_waits.DRAIN, feeds.stream("operations"), feeds.stream("metric_samples"), feeds
+    ),
 }
 SCOPE_OPTIONS = {"--cluster": "cluster_tag", "--env": "deployment_env", "--region": "region"}
 
@@ -113,6 +136,23 @@ def _scale_clusters(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     return run_scaling(feeds, store, args.run_id)
 
 
+def _plan_from_inventory(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Land the inventory from raw responses and plan the running replacements and scalings on it."""
+    return run_inventory_planning(feeds, store)
+
+
+def _maintenance_windows(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """List the recent spells in which no job barred a node replacement."""
+    return maintenance_windows(feeds.clusters, feeds.job_polls, feeds.as_of, timedelta(hours=args.hours))
+
+
+def _select_machines(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
+    """Store the machines that each filter set selects, from a CSV file of filter_set, tag_key and tag_value."""
+    filters = feeds.spark.read.csv(args.filters, "filter_set string, tag_key string, tag_value string", header=True)
+    machines = feeds.instances.select("instance_id", "cluster_tag", "instance_state", "tags")
+    return store[SELECTED_MACHINES].replace(select_by_filters(machines, filters, "instance_id"))
+
+
 def _check_growth(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     """Judge the zone balance after each round of growth; with --operation, fail if one of its own upset it."""
     chosen = feeds.operations.where(F.col("operation_id") == args.operation) if args.operation else feeds.operations
@@ -250,7 +290,18 @@ def _snapshot_databases(feeds: Feeds, store: Store, args: Arguments) -> DataFram
 
 def _stream(feeds: Feeds, store: Store, args: Arguments) -> None:
     """Run a stream until it has caught up, or with --every until it is stopped."""
-    STREAMS[args.name](feeds, store, args.every).awaitTermination()
+    if args.name == "alerts" and args.from_store:
+        mute_rules.follow_snapshot(store, feeds.mute_rules)
+        query = alerts.follow_alerts(feeds.stream("alerts"), store[mute_rules.RULES], store, args.every)
+    else:
+        query = STREAMS[args.name](feeds, store, args.every)
+    query.awaitTermination()
+
+
+def _watch(feeds: Feeds, store: Store, args: Arguments) -> None:
+    """Follow waits or CPU load live, with timeouts and alarms, keeping state only for a bounded lateness."""
+    chosen = {} if args.lateness is None else {"lateness": timedelta(minutes=args.lateness)}
+    WATCHES[args.name](feeds)(store, args.every, **chosen).awaitTermination()
 
 
 def _query(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
@@ -267,7 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="the snapshots' instant, in UTC")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument(
-        "--from-store", action="store_true", help="take saved instance lists and exclusions from the store"
+        "--from-store", action="store_true", help="take saved instance lists, exclusions and mute rules from the store"
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -291,6 +342,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-id", help="the run to start or take up again")
     command(_scale_clusters).add_argument("--run-id", help="the run to start or take up again")
     command(_check_inventory).add_argument("--workflow", help="id of the run; by default inventory-<date>")
+    command(_maintenance_windows).add_argument("--hours", type=float, default=24, help="how far to look back")
+    command(_select_machines, scope=()).add_argument("filters", metavar="FILE")
     command(_check_growth).add_argument("--operation")
     command(_publish_nodes, scope=["--cluster"])
     command(_save_changefeeds, scope=["--cluster"])
@@ -310,6 +363,7 @@ def build_parser() -> argparse.ArgumentParser:
         _reset_exclusions,
         _check_handover,
         _zone_drill,
+        _plan_from_inventory,
     ):
         command(handler)
     sub = command(_register_operations)
@@ -325,9 +379,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--folder", help="read this folder of text files instead of the role_files feed")
     command(_ingest, scope=["--env", "--region"]).add_argument("what", choices=[*INGESTS, "mute-rules"])
     command(_snapshot_databases).add_argument("--connect", required=True, metavar="MODULE:FUNCTION")
-    sub = command(_stream, scope=())
-    sub.add_argument("name", choices=STREAMS)
-    sub.add_argument("--every", help="trigger interval, such as '10 seconds'")
+    for handler, names in ((_stream, STREAMS), (_watch, WATCHES)):
+        sub = command(handler, scope=())
+        sub.add_argument("name", choices=names)
+        sub.add_argument("--every", help="trigger interval, such as '10 seconds'")
+    sub.add_argument("--lateness", type=float, metavar="MINUTES", help="how late a row may come and still count")
     command(_query, scope=()).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

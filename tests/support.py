@@ -1,6 +1,8 @@
 """Building small feeds and comparing results."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwright.sources.schemas import FEED_SCHEMAS
+from fleetwright.streaming import runner
 
 AS_OF = datetime(2025, 3, 14, 12)
 
@@ -117,6 +120,41 @@ def land(folder: Path, feed: str, rows: list[dict]) -> None:
     (target / "_arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def without_feeds(source: str, folder: Path, *arriving: str) -> str:
+    """Link a fleet's feeds into ``folder``, except those that a test will ``land`` there."""
+    folder.mkdir(exist_ok=True)
+    for feed in Path(source).iterdir():
+        if feed.stem not in arriving:
+            (folder / feed.name).symlink_to(feed)
+    for feed in arriving:
+        (folder / f"{feed}.parquet").mkdir()
+    return str(folder)
+
+
+def stopping_before_the_commit(stream, store, name, apply_batch, *options, **named):
+    """Stands in for ``runner.follow``: the first batch does all its work, and then the stream fails."""
+
+    def apply_and_stop(batch, batch_id):
+        apply_batch(batch, batch_id)
+        raise RuntimeError("stopped on purpose")
+
+    return runner.follow(stream, store, name, apply_and_stop, *options, **named)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for a while, so that any job that opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each feed."""
     connection = duckdb.connect()
@@ -148,7 +186,7 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result's columns, types and rows with those of a DuckDB statement."""
     cursor = duck(data_dir).execute(sql)
-    assert result.dtypes == [(name, _spark_type(str(sql_type))) for name, sql_type, *_ in cursor.description]
+    assert result.dtypes == [(name, spark_type(str(sql_type))) for name, sql_type, *_ in cursor.description]
     assert_same_rows(values(result), cursor.fetchall())
 
 
@@ -157,9 +195,10 @@ def _arrow(feed: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist([DEFAULTS[feed] | row for row in rows], schema)
 
 
-def _spark_type(sql_type: str) -> str:
+def spark_type(sql_type: str) -> str:
+    """Spark's name for a type of DuckDB."""
     if sql_type.endswith("[]"):
-        return f"array<{_spark_type(sql_type.removesuffix('[]'))}>"
+        return f"array<{spark_type(sql_type.removesuffix('[]'))}>"
     return {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}.get(sql_type, sql_type.lower())
 
 

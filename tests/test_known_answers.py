@@ -8,6 +8,7 @@ from typing import NamedTuple
 import pytest
 
 from fleetwright.catalog import QUERIES
+from tests.landed_fleet import LANDED_FLEET
 from tests.support import AS_OF, assert_same_rows, at, nanos, values, write_feeds
 
 
@@ -704,6 +705,153 @@ expect(
     ],
 )
 
+# Planning from pages, windows, tags, and the smaller audits
+
+expect(
+    "inventory_planning_run",
+    "operation_id current_size action grow_rounds planned_ids balancer_changes decommission_requests "
+    "retire_steps_ready retire_steps_blocked",
+    [
+        ("replace", 3, "grow", 1, ["x", "unknown", "y"], 2, 2, 6, 4),
+        ("grow", 3, "grow", 1, [], 4, 0, 0, 0),
+        ("shrink", 3, "shrink", 0, ["z", "y", "x"], 0, 2, 8, 5),
+        ("uneven", 3, "imbalanced", 0, None, None, None, None, None),
+        ("lost", 0, "no_group", 0, None, None, None, None, None),
+    ],
+    **LANDED_FLEET,
+)
+expect(
+    "maintenance_windows",
+    "cluster_tag opens_at closes_at open_seconds closed_by_job_id closed_by_type",
+    [
+        ("a_prod", at(-80_000), at(-9000.5), 70_999, 2, "RESTORE"),
+        ("a_prod", at(-1000), at(0), 1000, None, None),
+        ("idle", at(-86_400), at(0), 86_400, None, None),
+    ],
+    clusters=plain("a_prod idle blocked unpolled"),
+    job_polls=[
+        dict(job_id=1, job_type="BACKUP", polled_at=at(-200_000)),
+        dict(job_id=1, job_type="BACKUP", polled_at=at(-80_000), status="succeeded"),
+        dict(job_id=2, job_type="RESTORE", polled_at=at(-9000.5), finished=at(-8000 - 43_200)),
+        dict(job_id=3, polled_at=at(-9000.5), status="paused"),
+        dict(job_id=3, polled_at=at(-3000)),
+        dict(job_id=4, job_type="SCHEMA CHANGE", polled_at=at(-3000), finished=at(-1000 - 43_200)),
+        dict(cluster_tag="idle", job_type=None, polled_at=at(-5)),
+        dict(cluster_tag="blocked", status="paused", polled_at=at(-86_400)),
+        dict(cluster_tag="unpolled"),
+        dict(cluster_tag="unknown", polled_at=at(-5)),
+    ],
+)
+
+
+def tagged(**tags: str) -> list[dict]:
+    return [dict(tag_key=key, tag_value=value) for key, value in (dict(db_cluster_name="a_prod") | tags).items()]
+
+
+expect(
+    "cluster_tag_audit",
+    "instance_id finding",
+    [("right", "selected"), ("miscased", "missed"), ("retired", "missed"), ("stray", "foreign")],
+    clusters=[{}],
+    instances=[
+        dict(instance_id="right", tags=tagged(environment="prod", note="DEPRECATED?")),
+        dict(instance_id="miscased", tags=tagged(environment="Prod")),
+        dict(instance_id="retired", tags=tagged(environment="prod", note="DEPRECATED")),
+        dict(instance_id="stray", cluster_tag=None, tags=tagged(environment="prod")),
+        dict(instance_id="other", cluster_tag="unknown"),
+    ],
+)
+expect(
+    "min_capacity_plan",
+    "cluster_tag lowers_min min_size_during min_size_restored standby_possible",
+    [("tight", True, 2, 3, True), ("roomy", False, 3, 3, True), ("tiny", False, 2, 2, False)],
+    clusters=clusters(tight={}, roomy=dict(desired_capacity=6), tiny=dict(min_size=2, desired_capacity=2)),
+)
+expect(
+    "page_quality",
+    "page_count usable_count http_error_count empty_body_count not_one_json_object_count last_usable_at",
+    [(6, 1, 1, 2, 2, at(0))],
+    api_pages=[
+        dict(page_id=n, endpoint="nodes", fetched_at=at(n), http_status=503 if n == 1 else 200, body=body)
+        for n, body in enumerate(["{}", "{}", None, "", "[]", "{x}"])
+    ],
+)
+expect(
+    "setting_lookup",
+    "cluster_tag variable setting_value setting_number setting_bytes is_missing",
+    [
+        ("a_prod", "kv.snapshot_rebalance.max_rate", "64 MiB", 64, 67_108_864, False),
+        ("a_prod", "kv.snapshot_recovery.max_rate", "", None, None, False),
+        ("unread", "kv.snapshot_rebalance.max_rate", None, None, None, True),
+        ("unread", "kv.snapshot_recovery.max_rate", None, None, None, True),
+    ],
+    clusters=clusters(
+        a_prod=dict(
+            settings=[
+                dict(variable=f"kv.snapshot_{name}.max_rate", setting_value=value)
+                for name, value in (("rebalance", "64 MiB"), ("rebalance", "8 MiB"), ("recovery", ""))
+            ]
+        ),
+        unread={},
+    ),
+)
+expect(
+    "volume_mismatches",
+    "instance_id volume_id size_gib iops expected_size_gib expected_iops",
+    [("i2", "slow", 100, None, 100, 3000), ("i2", "small", 50, 3000, 100, 3000)],
+    instances=[
+        member(name, volumes=[dict(volume_id=one, volume_type="io1", size_gib=gib, iops=io) for one, gib, io in own])
+        for name, own in {
+            "i1": [("root", 8, 1), ("first", 100, 3000)],
+            "i2": [("same", 100, 3000), ("slow", 100, None), ("small", 50, 3000)],
+        }.items()
+    ],
+)
+expect(
+    "changefeed_findings",
+    "job_id verdict latency finished_ago_seconds running_status error",
+    [
+        (2, "WARN", -1800, None, None, None),
+        (3, "FAIL", None, None, "stuck", None),
+        (4, "ELSE", None, 259_200, None, "sink gone"),
+    ],
+    job_polls=[
+        dict(job_id=1, high_water_timestamp=nanos(-1799)),
+        dict(job_id=2, high_water_timestamp=nanos(-1800), description="initial_scan = 'only'"),
+        dict(job_id=3, running_status="stuck"),
+        dict(job_id=4, status="failed", finished=at(259_200.3), error="sink gone"),
+    ],
+)
+expect(
+    "balancer_repair_plan",
+    "instance_id action",
+    [("idle", "register_again"), ("left", "deregister"), ("new", "register")],
+    clusters=[
+        dict(
+            balancer_members=[
+                dict(instance_id=name, member_state="OutOfService" if name == "idle" else "InService")
+                for name in ("fine", "idle", "left")
+            ]
+        )
+    ],
+    instances=[member("fine"), member("idle"), member("new"), member("ill", health_status="Unhealthy")],
+)
+expect(
+    "operation_events",
+    "event_no event seconds_to_next",
+    [(1, "created", 0), (2, "drain_began", 90), (3, "pause_began", 10), (4, "completed", None)],
+    operations=[dict(drain_from=AS_OF, pause_from=at(90), status="completed", updated_at=at(100))],
+)
+expect(
+    "cpu_snapshot_regression",
+    "point_count slope intercept",
+    [(5, 0.01, 0.2)],
+    metric_samples=[
+        *samples("range.snapshots.applied-initial", 1, dict(zip(range(0, 420, 60), [0.0, 10, 30, 60, 100, 150, 0]))),
+        *samples("sys_cpu_combined_percent_normalized", 1, {60 * n: 0.2 + 0.1 * n for n in range(7)}),
+    ],
+)
+
 
 @pytest.fixture(scope="module")
 def answers(request, spark, tmp_path_factory):

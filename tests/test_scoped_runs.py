@@ -2,15 +2,18 @@
 
 import pytest
 
+from fleetwright import Feeds
 from fleetwright.cli import main
 from fleetwright.errors import CheckFailed
 from fleetwright.health import daily, reports, results
 from fleetwright.monitoring import rates
-from fleetwright.plans import balancer, capacity, exclusion, growth, operations, upgrade, zone_drill
+from fleetwright.plans import balancer, capacity, exclusion, growth, landed, operations, upgrade, zone_drill
 from fleetwright.plans.saved_instances import SAVED_INSTANCES
 from fleetwright.plans.stages import HANDOVER_STAGES
 from fleetwright.sinks.outbox import outbox
 from fleetwright.sinks.tables import TableSpec
+from fleetwright.sources.responses import NODES
+from tests.landed_fleet import LANDED_FLEET
 from tests.support import AS_OF, at, frame, values, write_feeds
 
 TAGS = ("a_prod", "b_prod")
@@ -68,7 +71,7 @@ def run(spark, store, fleet_dir):
         ("plan-capacity", [(capacity.CAPACITY_PLAN, 3), (capacity.GROWTH_ROUNDS, 1)]),
         ("scale-down", [(capacity.SCALE_DOWN, 3), (SAVED_INSTANCES, 1)]),
         ("refresh-balancers", [(balancer.REFRESH_PLAN, 6)]),
-        ("zone-drill", [(zone_drill.round_discovery(1), 6), (exclusion.CONFIGURATIONS, 1)]),
+        ("zone-drill", [(zone_drill.round_discovery(1), 6), (zone_drill.DRILL_CONFIGURATIONS, 1)]),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -141,3 +144,38 @@ def test_an_unbalanced_round_fails_only_its_own_operation(spark):
     growth.require_balanced_growth(rounds, "another")
     with pytest.raises(CheckFailed, match="round 1"):
         growth.require_balanced_growth(rounds, "op")
+
+
+def test_a_drill_leaves_a_real_exclusion_alone_and_follows_a_newer_snapshot(spark, run, store, fleet_dir):
+    run("exclude-zone us-west-2b")
+    real = [values(store[spec].read()) for spec in (exclusion.CONFIGURATIONS, exclusion.EXCLUSIONS)]
+    run("zone-drill")
+    newer = frame(spark, "clusters", [dict(exclusion_config=[dict(is_valid=True, node_ids=[0, 1])])])
+    drilled = zone_drill.run_zone_drill(Feeds(spark, fleet_dir).with_tables(clusters=newer), store)
+    assert values(drilled.where("round_no = 4"), "serving_node_ids") == [[2, 3, 4, 5]]
+    assert [values(store[spec].read()) for spec in (exclusion.CONFIGURATIONS, exclusion.EXCLUSIONS)] == real
+    assert len(real[1]) == 2
+
+
+def test_planning_from_pages_again_for_one_cluster_adds_and_removes_nothing(spark, store, tmp_path):
+    folder = write_feeds(tmp_path / "feeds", **LANDED_FLEET)
+    specs = {**landed.PLANS, "reported": outbox(landed.UNPLANNED_OUTBOX), "quarantined": NODES.quarantine}
+
+    def stored_after(*scope):
+        common = ["--feeds", folder, "--store", store.root, "--as-of", AS_OF.isoformat(), "--show", "0"]
+        assert main([*common, "plan-from-inventory", *scope]) == 0
+        return {name: values(store[spec].read().drop("payload")) for name, spec in specs.items()}
+
+    whole_fleet = stored_after()
+    assert stored_after("--cluster", "unlisted") == whole_fleet
+    assert {name: len(rows) for name, rows in whole_fleet.items()} == {
+        "capacity": 5,
+        "growth_rounds": 2,
+        "selection": 3,
+        "retiring": 3,
+        "balancer": 6,
+        "decommission": 4,
+        "retirement": 30,
+        "reported": 2,
+        "quarantined": 1,
+    }

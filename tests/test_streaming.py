@@ -1,11 +1,13 @@
 """Streams reach the batch result when rows come late, repeated, and across restarts."""
 
+import json
 import random
 from pathlib import Path
 
 import pytest
 
 from fleetwright import Feeds
+from fleetwright.alerting.mute_rules import RULES
 from fleetwright.cli import STREAMS
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION
 from fleetwright.sinks import tables
@@ -14,7 +16,7 @@ from fleetwright.sources.responses import ACTIVITIES
 from fleetwright.sql import load_sql
 from fleetwright.streaming import activities, alerts, health, jobs, metrics, runner
 from tests.rough_fleet import rough_fleet
-from tests.support import assert_matches_sql, at, duck, frame, land, values
+from tests.support import assert_matches_sql, at, duck, frame, land, stopping_before_the_commit, unreadable, values
 
 CASES = {
     "cpu": ("metric_samples", metrics, metrics.CPU_STEPS, "stream_cpu_breach"),
@@ -28,14 +30,6 @@ CASES = {
 }
 
 
-def stopping_before_the_commit(stream, store, name, apply_batch, *options, **named):
-    def apply_and_stop(batch, batch_id):
-        apply_batch(batch, batch_id)
-        raise RuntimeError("stopped on purpose")
-
-    return runner.follow(stream, store, name, apply_and_stop, *options, **named)
-
-
 @pytest.mark.parametrize("name", CASES)
 def test_shuffled_batches_and_a_stop_change_nothing(spark, rough_dir, store, tmp_path, monkeypatch, name):
     feed, module, table, statement = CASES[name]
@@ -113,3 +107,60 @@ def test_batches_in_one_hour_never_open_the_files_of_another(spark, store, tmp_p
         file.write_bytes(content)
     assert len(old_files) == 2
     assert values(store[metrics.CPU_STEPS].read(), "step_start") == [at(n) for n in (-9000, *twenty_batches)]
+
+
+def test_a_stored_rule_takes_effect_in_a_running_stream_and_so_does_its_deletion(spark, store, tmp_path):
+    matcher = dict(label="cluster", match_type="EXACT", label_value="a_prod")
+    rule = frame(spark, "mute_rules", [dict(slug="quiet", label_matchers=[matcher])])
+    store[RULES].replace(rule.limit(0))
+    land(tmp_path, "alerts", [dict(alert_id=0, cluster_tag="a_prod")])
+    query = alerts.follow_alerts(Feeds(spark, str(tmp_path)).stream("alerts"), store[RULES], store, every="0 seconds")
+    try:
+        for alert_id, change in enumerate((store[RULES].upsert, store[RULES].delete), 1):
+            query.processAllAvailable()
+            change(rule)
+            land(tmp_path, "alerts", [dict(alert_id=alert_id, cluster_tag="a_prod")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store[alerts.UNMUTED_ALERTS].read(), "alert_id") == [0, 2]
+
+
+def test_job_status_reads_no_stored_row_and_a_late_poll_replaces_nothing(spark, store, tmp_path):
+    def catch_up(*polls):
+        land(tmp_path, "job_polls", [dict(job_id=job, polled_at=at(when), status=now) for job, when, now in polls])
+        STREAMS["job-status"](Feeds(spark, str(tmp_path)), store).awaitTermination()
+
+    catch_up((1, 0, "running"), (2, 0, "running"), (3, 0, "running"))
+    with unreadable(Path(store.root).rglob("*.parquet")):
+        catch_up((1, -86_400, "pending"), (2, 1, "paused"))
+    assert values(store[jobs.JOB_STATUS].read(), "job_id", "status") == [(1, "running"), (2, "paused"), (3, "running")]
+
+
+def test_one_row_is_kept_for_each_activity_and_a_failure_is_final(spark, store, tmp_path):
+    # Made-up responses; the last of them was fetched first.
+    reports = [(1, "InProgress", "InProgress"), (2, "Successful", "Successful"), (0, "InProgress", "Failed")]
+    for when, *statuses in reports:
+        listed = [{"ActivityId": name, "StatusCode": status} for name, status in zip("ab", statuses)]
+        page = dict(page_id=when, endpoint="activities", fetched_at=at(when), body=json.dumps({"Activities": listed}))
+        land(tmp_path, "api_pages", [page])
+    streams = activities.follow_activities(Feeds(spark, str(tmp_path)).stream("api_pages", 1), store)
+    streams.awaitTermination()
+    assert streams.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    stored = store[activities.ACTIVITY_STATUSES].read()
+    assert values(stored, "activity_id", "status") == [("a", "Successful"), ("b", "Failed")]
+    assert values(store[activities.ACTIVITY_OUTCOMES].read()) == [(1, 2, 1, 1, "failed")]
+
+
+def test_polls_after_a_wait_are_not_kept_and_do_not_open_it(spark, store, tmp_path):
+    waits = frame(spark, "operations", [dict(pause_from=at(0))])
+
+    def catch_up(seconds):
+        land(tmp_path, "job_polls", [dict(polled_at=at(when), status="paused") for when in seconds])
+        jobs.follow_job_waits(Feeds(spark, str(tmp_path)).stream("job_polls"), waits, store).awaitTermination()
+
+    catch_up(range(-500, 500))
+    with unreadable(Path(store.root).rglob("*.parquet")):
+        catch_up(range(500, 1000))
+    assert spark.read.parquet(*map(str, Path(store.root).glob("**/backlog/*/*/*.parquet"))).count() == 2
+    assert values(store[jobs.WAIT_OUTCOMES].read(), "outcome", "ended_at") == [("done", at(0))]
