@@ -186,7 +186,7 @@ def _profiles(texts: DataFrame, commonness: np.ndarray, width: int, threshold: F
 
 
 def _neighbourhoods(distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(anchor, size class, id, size) for each set that shares a prefix shingle with another of a fitting size.
+    """(anchor, size class, id, size) for each set that shares a prefix shingle with another id's of a fitting size.
 
     The anchor is the smallest id that has the shingle. Near copies share many shingles but few anchors,
     so each is sent to few trees.
@@ -199,8 +199,8 @@ def _neighbourhoods(distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("id", "size", "size_class", F.explode("prefix").alias("shingle"))
         .select("id", "size", "size_class", F.xxhash64("shingle", "size_class").alias("key"))
     )
-    shared = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.count("*").alias("sets")).where("sets > 1")
-    anchors = growing(stage(shared.drop("sets")))
+    holders = entries.groupBy("key").agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
+    anchors = growing(stage(holders.where("anchor < last").drop("last")))
     return stage(entries.join(anchors, "key").select("anchor", "size_class", "id", "size").distinct())
 
 
@@ -216,7 +216,7 @@ def _narrow_down(members: DataFrame, distinct_sets: DataFrame, threshold: Fracti
             _, _, ids, sizes, bitmaps = zip(*rows)
             signatures = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
             anchors = link_signatures(signatures, sizes, ids, threshold).tolist()
-            company = Counter(anchors)
+            company = Counter(anchor for anchor, _ in set(zip(anchors, ids)))
             yield from (row for row in zip(anchors, ids, sizes) if company[row[0]] > 1)
 
     tree = ["anchor", "size_class"]
