@@ -21,16 +21,12 @@ WAIT = ["operation_id", "wait_kind"]
 _MINUTE = 60_000_000
 
 
-def all_waits(operations: DataFrame, node_counts: DataFrame) -> DataFrame:
-    """Every wait that the operations have reached, once however often they are listed.
-
-    ``node_counts`` has the ``node_count`` of each known cluster for each kind of wait on nodes.
-    """
+def all_waits(operations: DataFrame) -> DataFrame:
+    """Every wait that the operations have reached, once however often they are listed."""
     waits = job_waits(operations).withColumn("timeout_mins", F.lit(JOB_WAIT_MINUTES))
     for wait in NODE_WAITS:
-        periods = node_waits.wait_periods(wait, operations).withColumn("wait_kind", F.lit(wait.name))
-        waits = waits.unionByName(periods.join(node_counts, ["cluster_tag", "wait_kind"]), allowMissingColumns=True)
-    details = F.min(F.struct("starts_at", "ends_at", "timeout_mins", "cluster_tag", "node_count")).alias("details")
+        waits = waits.unionByName(node_waits.wait_periods(wait, operations).withColumn("wait_kind", F.lit(wait.name)))
+    details = F.min(F.struct("starts_at", "ends_at", "timeout_mins", "cluster_tag")).alias("details")
     return waits.groupBy(*WAIT).agg(details).select(*WAIT, "details.*")
 
 

@@ -52,6 +52,7 @@ class Feeds:
         self.data_dir = str(data_dir).rstrip("/")
         self.as_of = as_of.astimezone(UTC).replace(tzinfo=None) if as_of.tzinfo else as_of
         self.scope = {column: value for column, value in scope.items() if value is not None}
+        self._stand_ins: dict[str, DataFrame] = {}
 
     @property
     def clusters_in_scope(self) -> DataFrame | None:
@@ -65,9 +66,13 @@ class Feeds:
     def with_tables(self, **tables: DataFrame) -> "Feeds":
         """A copy in which the given tables stand in for the feeds of those names."""
         feeds = copy(self)
-        vars(feeds).update(tables)
+        vars(feeds).update(tables, _stand_ins=self._stand_ins | tables)
         return feeds
 
+    def refreshed(self) -> "Feeds":
+        """A copy that lists the feeds' files anew, for a job that outlives a snapshot. Stand-ins stay."""
+        return Feeds(self.spark, self.data_dir, self.as_of, **self.scope).with_tables(**self._stand_ins)
+
     def read(self, name: str) -> DataFrame:
         """One feed as a table."""
         return self._scoped(self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet"))

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwright.functions.times import epoch_micros, from_epoch_micros
-from fleetwright.inventory.groups import node_counts
 from fleetwright.monitoring import node_waits, progress
 from fleetwright.monitoring.job_waits import POLL_COLUMNS, WAIT_KINDS, deciding_polls, judge_jobs
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.progress import NODE_WAITS, WAIT
 from fleetwright.monitoring.samples import samples_of
-from fleetwright.operators.joins import join_totals
+from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached, in_parallel, materialize
 from fleetwright.sinks.tables import Store, TableSpec
@@ -68,7 +67,7 @@ def follow_operations(
 
     Time is that of the whole feed, so a wait times out even if its own cluster is silent. A late row revises
     or withdraws the minutes that it touches. An operation may be delivered again, also with further stages
-    reached. Clusters, instances and nodes are taken from ``feeds`` when the stream is started.
+    reached. A wait watches the nodes that the snapshots in ``feeds`` show at the time when it is picked up.
     """
     samples = metric_samples.select("cluster_tag", "node_id", "metric", "scrape_job", "ts", "metric_value")
     streams = interleave(operation=operations, sample=samples, poll=job_polls.select(*POLL_COLUMNS))
@@ -87,36 +86,41 @@ class _Monitor:
     """The steps of one batch. Each can be done again after a stop, and then finds what it found before."""
 
     def __init__(self, feeds: Feeds, store: Store):
-        def watch(wait: NodeWait) -> DataFrame:
-            nodes = node_waits.watched_nodes(wait, feeds.clusters, feeds.instances, feeds.nodes)
-            return store[TableSpec(f"streams/monitor/{wait.name}/watched_nodes")].replace(nodes)
-
-        self.store = store
-        self.watched = dict(zip(NODE_WAITS, in_parallel(store.spark, *[partial(watch, wait) for wait in NODE_WAITS])))
-        tags = feeds.clusters.select("cluster_tag")
-        counts = {wait: join_totals(tags, "cluster_tag", node_counts(nodes)) for wait, nodes in self.watched.items()}
-        self.node_counts = store[TableSpec("streams/monitor/node_counts")].replace(_by_kind(counts))
+        self.feeds, self.store = feeds, store
         self.polls = Backlog(store, "monitor/polls", key=["cluster_tag"], partition=by_bucket("cluster_tag"))
+        self.watched = self._evidence("watched_nodes", WAIT)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark, waits = self.store.spark, self.store[WAITS]
         with cached(batch):
             before, now = self._advance_clocks(batch, batch_id)
-            listed = progress.all_waits(strand(batch, "operation"), self.node_counts)
             usable = _by_kind({wait: samples_of(strand(batch, "sample"), wait.metric) for wait in NODE_WAITS})
             new, samples, polls = in_parallel(
-                spark,
-                lambda: append_batch(waits, waits.not_stored(materialize(listed)), batch_id),
+                self.store.spark,
+                lambda: self._pick_up(strand(batch, "operation"), batch_id),
                 lambda: append_batch(self.store[_SAMPLES], usable, batch_id),
                 lambda: self.polls.remember(strand(batch, "poll"), batch_id),
             )
-        due = materialize(self._known_waits_reached(samples, polls, before).union(new).distinct())
-        minutes = in_parallel(
-            spark,
-            partial(self._job_minutes, due, new, polls, now, batch_id),
-            *[partial(self._node_minutes, wait, due, new, samples, now, batch_id) for wait in NODE_WAITS],
-        )
-        self._publish(due, reduce(DataFrame.union, minutes))
+        due = materialize(self._known_waits_reached(samples, polls, before).unionByName(new).distinct())
+        kinds = {kind for (kind,) in due.select("wait_kind").distinct().collect()}
+        steps = [partial(self._node_minutes, wait, samples) for wait in NODE_WAITS if wait.name in kinds]
+        if kinds.intersection(WAIT_KINDS) or not self.store[PROGRESS].exists():
+            steps.append(partial(self._job_minutes, polls))
+        if minutes := in_parallel(self.store.spark, *[partial(step, due, new, now, batch_id) for step in steps]):
+            self._publish(due, reduce(DataFrame.union, minutes))
+
+    def _pick_up(self, operations: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the waits that are new, each with its nodes. Without any, no snapshot is read."""
+        table, feeds = self.store[WAITS], self.feeds.refreshed()
+        new = materialize(table.not_stored(progress.all_waits(operations)))
+        on_nodes, snapshots = new.where(~_is_job_wait()), [feeds.clusters, feeds.instances, feeds.nodes]
+        if on_nodes.isEmpty():
+            snapshots = [rows.limit(0) for rows in snapshots]
+        nodes = _by_kind({wait: node_waits.watched_nodes(wait, *snapshots) for wait in NODE_WAITS})
+        nodes = salted_join(nodes, on_nodes, ["cluster_tag", "wait_kind"], ["node_id"])
+        nodes = self.watched.remember(nodes.select(*WAIT, "cluster_tag", "node_id", "ends_at"), batch_id)
+        known = new.where(_is_job_wait()).unionByName(on_nodes.join(snapshots[0], "cluster_tag", "left_semi"))
+        counted = join_totals(known, WAIT, nodes.groupBy(*WAIT).agg(F.count("*").alias("node_count")))
+        return append_batch(table, counted, batch_id)
 
     def _advance_clocks(self, batch: DataFrame, batch_id: int) -> tuple[_Clocks, _Clocks]:
         table = self.store[_CLOCKS]
@@ -144,18 +148,19 @@ class _Monitor:
         return reached.where(was_running | (F.col("oldest") < F.col("ends_at"))).select(*waits.columns)
 
     def _node_minutes(
-        self, wait: NodeWait, due: DataFrame, new: DataFrame, samples: DataFrame, now: _Clocks, batch_id: int
+        self, wait: NodeWait, samples: DataFrame, due: DataFrame, new: DataFrame, now: _Clocks, batch_id: int
     ) -> DataFrame:
         is_own = F.col("wait_kind") == wait.name
         due, evidence = due.where(is_own), self._evidence(wait.name, ["operation_id"])
         if batch_id:
             samples = samples.union(self.store[_SAMPLES].read_between(new.where(is_own), "starts_at", "ends_at"))
-        own_samples = samples.where(is_own).drop("wait_kind")
-        evidence.remember(node_waits.minute_readings(due, self.watched[wait], own_samples), batch_id)
+        watched = materialize(self.watched.recall(due).select("operation_id", "cluster_tag", "node_id"))
+        readings = node_waits.minute_readings(due, watched, samples.where(is_own).drop("wait_kind"))
+        evidence.remember(readings.join(watched, ["operation_id", "node_id"], "left_semi"), batch_id)
         readings = materialize(latest_by_key(evidence.recall(due), node_waits.READING, "ts"))
         return materialize(progress.node_progress(wait, due, readings, now.of_wait()))
 
-    def _job_minutes(self, due: DataFrame, new: DataFrame, polls: DataFrame, now: _Clocks, batch_id: int) -> DataFrame:
+    def _job_minutes(self, polls: DataFrame, due: DataFrame, new: DataFrame, now: _Clocks, batch_id: int) -> DataFrame:
         due, evidence = due.where(_is_job_wait()), self._evidence("jobs", WAIT)
         if batch_id:
             polls = polls.union(self.polls.recall(new.where(_is_job_wait())))

@@ -143,7 +143,8 @@ def test_a_run_out_of_retries_tries_once_more_and_abandons_the_rest(spark, tmp_p
         ("tired", 9, "pass", "ran"),
     ]
     assert values(results.workflow_results(store, "spent"), "check_type") == ["orphan_health_check"]
-    assert values(store[state.STEP_STATE].read(), "workflow_id", "status") == [("spent", "Failed"), ("tired", "Success")]
+    stored = values(store[state.STEP_STATE].read(), "workflow_id", "status")
+    assert stored == [("spent", "Failed"), ("tired", "Success")]
     assert daily.resume_health_checks(feeds, store).isEmpty()
 
 

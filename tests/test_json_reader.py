@@ -13,7 +13,7 @@ DECLARED = T.StructType().add("a", T.ArrayType(ENTRY)).add("n", T.LongType())
 
 leaves = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
 entries = st.dictionaries(st.sampled_from("ns"), leaves)
-anything = st.recursive(leaves | entries, lambda inner: st.lists(inner) | st.dictionaries(st.sampled_from("anx"), inner))
+anything = st.recursive(leaves | entries, lambda part: st.lists(part) | st.dictionaries(st.sampled_from("anx"), part))
 pages = st.fixed_dictionaries({}, optional={"a": st.lists(entries | anything), "n": leaves, "x": anything})
 
 

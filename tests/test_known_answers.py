@@ -851,6 +851,25 @@ expect(
         *samples("sys_cpu_combined_percent_normalized", 1, {60 * n: 0.2 + 0.1 * n for n in range(7)}),
     ],
 )
+expect(
+    "check_result_rollup",
+    "deployment_env check_type verdict_count pass_count fail_count error_count failing_clusters fail_share",
+    [
+        (env, check, *figures)
+        for env, *figures in [
+            ("prod", 3, 1, 2, 0, 1, 2 / 3),
+            ("(unknown)", 1, 0, 0, 1, 0, None),
+            ("(all)", 4, 1, 2, 1, 1, 2 / 3),
+        ]
+        for check in ("ptr_health_check", "(all)")
+    ],
+    clusters=[{}],
+    check_attempts=[
+        *[dict(workflow_id=run, check_result=verdict) for run, verdict in zip("abc", ("pass", "fail", "fail"))],
+        dict(workflow_id="c", check_result="pass", exec_time=at(1)),
+        dict(cluster_tag="stray", check_result="error"),
+    ],
+)
 
 
 @pytest.fixture(scope="module")

@@ -56,7 +56,7 @@ def running(feeds, store):
     queries = []
 
     def start(name, lateness=TEN_MINUTES):
-        queries.append(WATCHES[name](feeds)(store, "0 seconds", lateness))
+        queries.append(WATCHES[name](feeds)(store, "100 milliseconds", lateness))
 
         def arrive(feed, *rows):
             land(Path(feeds.data_dir), feed, list(rows))

@@ -54,17 +54,16 @@ def test_the_monitor_does_not_depend_on_the_order_of_arrival(rough_dir, store, t
     assert len(reported) == len(set(reported)) and set(reported) >= set(failed) > set()
 
 
-def test_a_running_monitor_picks_up_an_operation_times_it_out_and_withdraws_that(spark, store, tmp_path):
+def test_a_running_monitor_picks_up_an_operation_and_its_node_times_it_out_and_withdraws_that(spark, store, tmp_path):
     fleet = write_feeds(
         tmp_path / "fleet",
         clusters=[dict(old_instance_ids=["old"])],
         instances=[dict(instance_id="old", private_ip="10.0.0.1")],
-        nodes=[{}],
     )
-    folder = Path(without_feeds(fleet, tmp_path / "feeds", "operations", "metric_samples", "job_polls"))
+    folder = Path(without_feeds(fleet, tmp_path / "feeds", "operations", "metric_samples", "job_polls", "nodes"))
     land(folder, "metric_samples", [dict(metric="sql.conns", ts=at(60), metric_value=7.0)])
     land(folder, "job_polls", [dict(polled_at=at(-DAY)), dict(polled_at=at(301), cluster_tag="elsewhere")])
-    query = STREAMS["operations"](Feeds(spark, str(folder)), store, "0 seconds")
+    query = STREAMS["operations"](Feeds(spark, str(folder)), store, "100 milliseconds")
 
     def arrive(feed, **row):
         query.processAllAvailable()
@@ -76,6 +75,7 @@ def test_a_running_monitor_picks_up_an_operation_times_it_out_and_withdraws_that
         return [row[1:] for row in values(rows, "minute_no", "pending_count", "state")]
 
     try:
+        arrive("nodes", node_id=1)
         arrive("operations", drain_from=at(0), pause_from=at(0), timeout_mins=3)
         assert minutes("drain") == [(1, "waiting")]
         assert minutes("pause") == [(1, "waiting")] * 4 + [(1, "timeout")]
@@ -121,12 +121,12 @@ def test_muting_does_not_depend_on_the_order_of_arrival(store, tmp_path, monkeyp
     assert len(set(values(decisions, "rule_page_id"))) > 10
     passed_on = values(store[muting.PASSED_ON].read(), "alert_id")
     assert passed_on == values(decisions.where("passed_on"), "alert_id")
-    assert set(passed_on) > set(values(decisions.where("not muted"), "alert_id"))
+    assert set(passed_on) >= set(values(decisions.where("not muted"), "alert_id")) > set()
 
 
 def test_a_rule_is_created_extended_and_deleted_while_the_stream_runs(spark, store, tmp_path):
     folder = Path(without_feeds(write_feeds(tmp_path / "fleet"), tmp_path / "feeds", "alerts", "api_pages"))
-    query = STREAMS["muting"](Feeds(spark, str(folder)), store, "0 seconds")
+    query = STREAMS["muting"](Feeds(spark, str(folder)), store, "100 milliseconds")
 
     def arrive(feed, *rows):
         """The page that mutes each alert, and the alerts passed on. An alert's id is the second of its firing."""

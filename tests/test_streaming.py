@@ -114,7 +114,7 @@ def test_a_stored_rule_takes_effect_in_a_running_stream_and_so_does_its_deletion
     rule = frame(spark, "mute_rules", [dict(slug="quiet", label_matchers=[matcher])])
     store[RULES].replace(rule.limit(0))
     land(tmp_path, "alerts", [dict(alert_id=0, cluster_tag="a_prod")])
-    query = alerts.follow_alerts(Feeds(spark, str(tmp_path)).stream("alerts"), store[RULES], store, every="0 seconds")
+    query = alerts.follow_alerts(Feeds(spark, str(tmp_path)).stream("alerts"), store[RULES], store, "100 milliseconds")
     try:
         for alert_id, change in enumerate((store[RULES].upsert, store[RULES].delete), 1):
             query.processAllAvailable()
