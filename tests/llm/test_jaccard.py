@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwright.llm import signature_tree
+from fleetwright.llm import jaccard, signature_tree
 from fleetwright.llm.components import connected_components
 from fleetwright.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from fleetwright.llm.signature_tree import link_signatures, link_similar_sets, signature, signature_width
@@ -99,3 +99,18 @@ def test_the_threshold_is_inclusive_and_odd_ids_have_their_results(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).count() == 0
+
+
+def test_documents_also_link_by_their_other_texts_and_one_is_no_candidate_for_itself(spark, monkeypatch):
+    rng, shingled, shingle_table = random.Random(9), [], jaccard._shingle_table
+
+    def recording(texts, width):
+        shingled.extend(row.id for row in texts.collect())
+        return shingle_table(texts, width)
+
+    monkeypatch.setattr(jaccard, "_shingle_table", recording)
+    model, loner = (" ".join(prose(rng, 200)) for _ in range(2))
+    docs = documents(spark, [(1, model), (2, "a scrap"), (3, loner)])
+    earlier = documents(spark, [(2, f"{model} a scrap"), (3, f"{loner} and a footer")])
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs, other_texts=earlier).collect()) == [1, 3]
+    assert set(shingled) == {1, 2}
