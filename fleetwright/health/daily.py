@@ -48,13 +48,16 @@ def run_health_checks(feeds: Feeds, store: Store, workflow_id: str | None = None
     """Take every cluster in the feeds' scope through all steps, and return the run's stored verdicts."""
     workflow_id = workflow_id or daily_workflow_id(feeds)
     names = feeds.clusters.select("cluster_tag", "cluster_name", "deployment_env", "region")
-    states = store[state.STEP_STATE]
+    states, is_own = store[state.STEP_STATE], F.col("workflow_id") == workflow_id
+    starting = state.starting_state(feeds.clusters, workflow_id, feeds.as_of)
+    if states.exists():
+        starting = starting.join(states.read().where(is_own), state.RUN, "left_anti")
     in_parallel(
         feeds.spark,
         lambda: store[CHECKED_CLUSTERS].replace(names.orderBy("cluster_name", "cluster_tag"), feeds.clusters_in_scope),
-        lambda: states.insert(state.starting_state(feeds.clusters, workflow_id, feeds.as_of)),
+        lambda: states.append(starting),
     )
-    own = states.read_matching(feeds.spark.range(0, 1, numPartitions=1).withColumn("workflow_id", F.lit(workflow_id)))
+    own = states.read().where(is_own)
     _finish_runs(feeds, store, own.join(feeds.clusters, "cluster_tag", "left_semi"))
     verdicts = workflow_results(store, workflow_id)
     post_new_failures(store, verdicts)

@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table may lie in hundreds of small folders, which are not worth a task each to list.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A job submits hundreds of small plans, so generated code is kept longer and compiled against one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

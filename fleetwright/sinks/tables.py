@@ -196,7 +196,6 @@ class Table:
             writer = dealt.sortWithinPartitions("part", *self.key).write.partitionBy("part")
         writer.format(self.spec.file_format).options(**self.spec.options).save(f"{self.path}/{name}")
         parts = Folder(self.spark, f"{self.path}/{name}").names("part=*") if self.spec.partition else [""]
-        folders = [f"{name}/{part}" for part in parts]
         with _committing:
             number, version = self._latest()
             if not number or (kind == "whole" and not folded):
@@ -207,10 +206,10 @@ class Table:
             for part in parts:
                 version["parts"].setdefault(part, []).append(name)
             if label:
-                version["labels"] = dict([*version["labels"].items(), (label, folders)][-REMEMBERED_LABELS:])
+                version["labels"] = dict([*version["labels"].items(), (label, [name])][-REMEMBERED_LABELS:])
             self._folder.create_text(_version_file(number + 1), [json.dumps(version)])
         _log.info("wrote %s/%s", self.path, name)
-        return self._load(rows.schema, folders)
+        return self._load(rows.schema, [name])
 
     def _merge(self, version: dict, parts: Iterable[str], with_deletions: bool = False) -> DataFrame:
         """The rows of some partitions, with the writes from each one's first upsert on applied in order."""
@@ -234,7 +233,7 @@ class Table:
 
     def _load(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self.spec.file_format).options(**self.spec.options).schema(schema)
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
+        return reader.option("recursiveFileLookup", True).load([f"{self.path}/{folder}" for folder in folders])
 
 
 def _safe_name(text: Column) -> Column:

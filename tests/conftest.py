@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # On a local disk the default manager starts several processes for each checkpoint file.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             # The feeds span this zone's change to daylight saving time, and no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",
         },
