@@ -118,7 +118,7 @@ def one_word_changed_anywhere(rng, count):
         (numbered_footers, 1000, 4, 250),
         (numbered_footers, 4000, 4, 250),
         (far_apart_after_one_prefix, 4000, 4, 2),
-        (one_word_changed_anywhere, 2000, 30, 1000),
+        (one_word_changed_anywhere, 2000, 30, 400),
     ],
 )
 def test_a_crowd_of_templated_lines_is_settled_exactly_without_listing_its_pairs(
@@ -147,7 +147,6 @@ def test_a_crowd_of_templated_lines_is_settled_exactly_without_listing_its_pairs
     )
     cleaned = deduplicate_lines(documents(spark, [(n, prefix + ending) for n, ending in enumerate(endings)]))
     assert in_any_order(cleaned.where("text = ''").select("doc_id").collect()) == in_any_order(expected.fetchall())
-    print("WORK", work)
     assert work["entries"] < entries_per_line * count and work["join_rows"] < join_rows_per_line * count
 
 
