@@ -49,6 +49,8 @@ def with_parsed_object(rows: DataFrame, name: str, text: Column, fields: str) ->
     plain = _with_leaves(declared, lambda leaf: T.StringType() if isinstance(leaf, T.VariantType) else leaf)
 
     def second_look(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), to_arrow_type(plain))
         return pa.array([text and read_json(text, declared) for text in texts.to_pylist()], to_arrow_type(plain))
 
     make_importable(rows.sparkSession)

@@ -31,6 +31,7 @@ SNAPSHOT_SUMMARY = [
     "is_initial_scan_only",
 ]
 SNAPSHOT_COLUMNS = [*SNAPSHOT_SUMMARY, "cluster_tag", "description", "error", "high_water_timestamp"]
+SAVED_DETAILS = [name for name in SNAPSHOT_COLUMNS if name not in (*SNAPSHOTS.key, "saved_at", "status")]
 
 
 def snapshot_at_start(operations: DataFrame, job_polls: DataFrame) -> DataFrame:
@@ -53,9 +54,14 @@ def snapshot_at_start(operations: DataFrame, job_polls: DataFrame) -> DataFrame:
 
 def snapshot_now(operations: DataFrame, job_polls: DataFrame, as_of: datetime) -> DataFrame:
     """The live changefeeds of each operation's cluster at ``as_of``. Other clusters' polls are dropped first."""
+    polls = salted_join(job_polls, operations.select("cluster_tag"), ["cluster_tag"], ["job_id"], "left_semi")
+    return snapshot_of(operations, jobs.current_jobs(polls, as_of), as_of)
+
+
+def snapshot_of(operations: DataFrame, current: DataFrame, as_of: datetime) -> DataFrame:
+    """Like ``snapshot_now``, from jobs that are already ``current`` and have the ``SAVED_DETAILS``."""
     saves = operations.select("operation_id", "cluster_tag", instant(as_of).alias("saved_at"))
-    polls = salted_join(job_polls, saves, ["cluster_tag"], ["job_id"], "left_semi")
-    live = jobs.current_jobs(polls, as_of).where(jobs.is_changefeed() & jobs.is_alive())
+    live = current.where(jobs.is_changefeed() & jobs.is_alive())
     return salted_join(live, saves, ["cluster_tag"], ["job_id"]).select(*SNAPSHOT_COLUMNS)
 
 

@@ -25,7 +25,7 @@ from fleetwright.sources.feeds import Feeds
 def _gates(fleet: WorkedOn) -> DataFrame:
     verdicts = materialize(gates.pre_check(*fleet.machines, fleet.jobs))
     cleared = with_cluster(fleet.operations, verdicts.where("passed"), "left_semi")
-    snapshot = changefeeds.snapshot_now(cleared, fleet.feeds.job_polls, fleet.feeds.as_of)
+    snapshot = changefeeds.snapshot_of(cleared, fleet.jobs, fleet.feeds.as_of)
     fleet.store[changefeeds.SNAPSHOTS].upsert(snapshot)
     return verdicts
 
@@ -62,7 +62,7 @@ def run_stages(feeds: Feeds, store: Store, names: Sequence[str], run_id: str | N
     """The stored tables of the named stages, computing those that this run has not finished yet."""
     if unknown := set(names) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
-    replaced = partial(WorkedOn, feeds, store, running(feeds.operations, "repave"))
+    replaced = partial(WorkedOn, feeds, store, running(feeds.operations, "repave"), changefeeds.SAVED_DETAILS)
     chosen = {name: STAGES[name] for name in names}
     return finish_stages(store, run_folder("replacements", feeds, run_id), chosen, replaced)
 

@@ -23,12 +23,13 @@ from fleetwright.sources.feeds import Feeds
 _CLUSTER_COLUMNS = ["cluster_name", "deployment_env", "region", "old_instance_ids", "balancer_members"]
 _INSTANCE_COLUMNS = ["instance_id", "private_ip", "lifecycle_state", "availability_zone", "launch_time"]
 _NODE_COLUMNS = ["node_id", "address", "stores", "server_version", "crontab", "script_files"]
+_JOB_COLUMNS = ["job_id", "job_type", "status", "coordinator_id"]
 
 
 class WorkedOn:
     """The part of the fleet that some operations work on, read from the feeds once for all stages."""
 
-    def __init__(self, feeds: Feeds, store: Store, operations: DataFrame):
+    def __init__(self, feeds: Feeds, store: Store, operations: DataFrame, job_details: Sequence[str] = ()):
         self.feeds = feeds
         self.store = store
         self._shared: dict[Stage, DataFrame] = {}
@@ -43,7 +44,7 @@ class WorkedOn:
             feeds.clusters.select("cluster_tag", *_CLUSTER_COLUMNS).join(operations, "cluster_tag", "left_semi"),
             own(feeds.instances, _INSTANCE_COLUMNS),
             own(feeds.nodes, _NODE_COLUMNS),
-            own(current_jobs(feeds.job_polls, feeds.as_of), ["job_id", "job_type", "status", "coordinator_id"]),
+            own(current_jobs(feeds.job_polls, feeds.as_of), [*_JOB_COLUMNS, *job_details]),
         ]
         self.operations, self.clusters, self.instances, self.nodes, self.jobs = in_parallel(
             feeds.spark, *[partial(materialize, part) for part in parts]

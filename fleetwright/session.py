@@ -25,9 +25,14 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A table may lie in hundreds of small folders, which are not worth a task each to list.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # A job submits hundreds of small plans, so generated code is kept longer and compiled against one class loader.
+    # A job submits hundreds of small plans, so generated code is shared between them and kept longer,
+    # and a plan is not spelt out in full each time that adaptive execution revises it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort, aggregate and broadcast takes at least one page, of up to 64 MB. This still allows a task 16 GB.
+    "spark.buffer.pageSize": "2m",
 }
 
 # For each session and setting under ``with_setting``: its value before, and how many blocks hold it.
