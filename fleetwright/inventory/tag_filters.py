@@ -2,6 +2,7 @@
 
 This is a relational division: a resource belongs to a set if it has *all* the tags that the set demands, and none
 that it bans. Each set is filed under the rarest tag that it demands, and meets only the resources that have it.
+A set that only bans has to meet them all, and selects nearly all.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -32,7 +32,8 @@ def follow_muting(
     """
     answers, spells = Backlog(store, "muting", key=["slug"], partition=by_bucket("slug")), store[SPELLS]
     if not spells.exists():
-        spells.replace(rule_spells(answers.table.replace(listed_answers(mute_rules))))
+        listed = answers.table.replace(listed_answers(mute_rules))
+        spells.replace(rule_spells(listed).withColumn("revised_from", F.col("starts_at")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -40,10 +41,10 @@ def follow_muting(
             news = polled_answers(usable(pages))
             revised, _ = in_parallel(
                 store.spark,
-                lambda: spells.upsert(rule_spells(answers.add(news, batch_id))),
+                lambda: spells.upsert(_revised_spells(answers.add(news, batch_id), news)),
                 lambda: quarantine_batch(store, MUTE_RULE, pages),
             )
-            changes = materialize(_changed_decisions(store[DECISIONS], fired, _unsettled(revised, news), spells))
+            changes = materialize(_changed_decisions(store[DECISIONS], fired, revised, spells))
         is_first_unmuted = ~F.col("muted") & ~F.col("passed_on")
         store[PASSED_ON].append(changes.where(is_first_unmuted).select(*alerts.columns), label=f"batch{batch_id}")
         store[DECISIONS].upsert(changes.withColumn("passed_on", F.col("passed_on") | ~F.col("muted")))
@@ -51,16 +52,15 @@ def follow_muting(
     return follow(interleave(alert=alerts, page=parse_rule_pages(api_pages)), store, "muting", apply_batch, every)
 
 
-def _unsettled(spells: DataFrame, news: DataFrame) -> DataFrame:
-    """The times at which new answers may have changed a verdict: from then on, while any of their slug's rules ran."""
-    since = news.groupBy("slug").agg(F.min("fetched_at").alias("since"))
-    spans = salted_join(spells, since, ["slug"], ["answer_id"]).select(
-        F.greatest("starts_at", "since").alias("starts_at"), F.col("expires_at").alias("ends_at")
-    )
-    return spans.where(F.col("starts_at") < F.col("ends_at")).distinct()
+def _revised_spells(answers: DataFrame, news: DataFrame) -> DataFrame:
+    """The spells that the ``news`` among their slugs' answers may have changed, and from when on."""
+    since = news.groupBy("slug").agg(F.min("fetched_at").alias("revised_from"))
+    is_reached = F.greatest("starts_at", "ends_at") >= F.col("revised_from")
+    reached = salted_join(rule_spells(answers), since, ["slug"], ["answer_id"], where=is_reached)
+    return reached.withColumn("revised_from", F.greatest("starts_at", "revised_from"))
 
 
-def _changed_decisions(decisions: Table, fired: DataFrame, unsettled: DataFrame, spells: Table) -> DataFrame:
+def _changed_decisions(decisions: Table, fired: DataFrame, revised: DataFrame, spells: Table) -> DataFrame:
     """The verdicts that are new or other than stored, each with whether its alert has been ``passed_on``."""
 
     def judge(alerts: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def _changed_decisions(decisions: Table, fired: DataFrame, unsettled: DataFrame,
 
     if not decisions.exists():
         return judge(fired).withColumn("passed_on", F.lit(False))
-    unsettled = materialize(unsettled)
+    spans = revised.select(F.col("revised_from").alias("starts_at"), F.col("expires_at").alias("ends_at"))
+    unsettled = spans.where(F.col("starts_at") < F.col("ends_at")).distinct()
     revisited = near_intervals(decisions.read_between(unsettled, "starts_at", "ends_at"), unsettled, [], "fired_at")
     repeated = decisions.read_matching(fired).join(fired, "alert_id", "left_semi")
     known = materialize(revisited.unionByName(repeated).distinct())

@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,15 @@ from fleetwright.catalog import QUERIES
 from fleetwright.cli import main
 from fleetwright.health.reports import NOTICE_OUTBOX
 from fleetwright.health.results import RESULTS
+from fleetwright.inventory.tag_filters import SELECTED_MACHINES
 from fleetwright.monitoring.rates import PLANNED_SETTINGS
 from fleetwright.roles.provisioning import ROLES
 from fleetwright.sinks.outbox import outbox
 from fleetwright.sinks.tables import TableSpec
 from fleetwright.sources.discovery import CLUSTER_LISTS
 from fleetwright.sources.ingest import POLLED_MUTE_RULES
+from fleetwright.streaming.alerts import UNMUTED_ALERTS
+from fleetwright.streaming.live.jobs import OUTCOMES as LIVE_JOB_WAITS
 from tests.support import AS_OF, at, values, write_feeds
 
 
@@ -71,6 +75,30 @@ def test_roles_of_one_bucket_or_of_a_folder(run, store, tmp_path):
     assert values(store[ROLES].read(), "role_name") == ["p", "s"]
 
 
+def test_machines_are_selected_by_a_file_of_filters(run_on, store, tmp_path):
+    (tmp_path / "sets.csv").write_text("filter_set,tag_key,tag_value\nowned,team,\nothers,team,!red\n")
+    run = run_on(instances=[dict(instance_id="i", tags=[dict(tag_key="team", tag_value="red")]), dict(instance_id="j")])
+    assert run(f"select-machines {tmp_path}/sets.csv") == 0
+    assert values(store[SELECTED_MACHINES].read(), "filter_set", "instance_id") == [("others", "j"), ("owned", "i")]
+
+
+def test_maintenance_windows_reach_as_far_back_as_asked(run, capsys):
+    assert run("maintenance-windows --hours 2") == 0
+    assert re.search(r"a_prod\|2025-03-14 10:00:00\|2025-03-14 12:00:00\| +7200\|", capsys.readouterr().out)
+
+
+def test_a_watch_shows_an_open_wait(run, store):
+    assert run("watch job-waits --lateness 5") == 0
+    assert values(store[LIVE_JOB_WAITS].read(), "wait_kind", "outcome") == [("resume", "waiting")]
+
+
+def test_alerts_are_routed_past_the_rules_that_an_earlier_command_stored(run_on, store):
+    expected = dict(cluster_tag="a_prod", region="us-west-2", description="Changefeed is Stopped")
+    run = run_on(clusters=[{}], operations=[{}], alerts=[dict(expected, alert_id=1), dict(alert_id=2)])
+    assert [run("mute create"), run("--from-store stream alerts")] == [0, 0]
+    assert values(store[UNMUTED_ALERTS].read(), "alert_id") == [2]
+
+
 def test_any_query_can_be_stored(run, store):
     assert run("query resource_names") == 0
     assert store[TableSpec("queries/resource_names")].read().count() == 2

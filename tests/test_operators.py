@@ -7,11 +7,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwright.functions.times import instant
 from fleetwright.operators import skew
 from fleetwright.operators.as_of import as_of_join
 from fleetwright.operators.chains import walk_chains
 from fleetwright.operators.intervals import (
     Timeline,
+    gaps_before,
     interval_join,
     summarize_covered_points,
     summarize_covering_intervals,
@@ -210,3 +212,16 @@ def test_packing_is_the_same_however_the_lines_are_cut(spark, dice, block_bits):
     with_rooms = [(*row, rooms[row[0]]) for row in lines]
     given = spark.createDataFrame(with_rooms, "key string, place int, line string, room int")
     assert_same_rows(values(pack_lines(given, "key", ["place"], block_bits)), expected)
+
+
+def test_gaps_are_found_across_time_slices_and_behind_long_intervals(spark, dice):
+    starts = [(dice.choice(KEYS), dice.randrange(0, 90_000, 50), number) for number in range(600)]
+    spans = sorted((*one, one[1] + dice.choice([*[1, 50, 100] * 30, 7000])) for one in starts)
+    expected, reached = [], dict.fromkeys(KEYS, 100)
+    for key, start, number, end in spans:
+        if reached[key] < start:
+            expected.append((key, at(reached[key]), at(start), number))
+        reached[key] = max(reached[key], end)
+    rows = [(key, at(start), at(end), number) for key, start, number, end in spans]
+    intervals = spark.createDataFrame(rows, "key string, starts_at timestamp_ntz, ends_at timestamp_ntz, number int")
+    assert values(gaps_before(intervals, ["key"], instant(at(100)), tie=["number"])) == expected
