@@ -125,7 +125,7 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         results = [function(*(values[part] for values in columns)) for part in slices(columns[0])]
-        _return_freed_memory()
+        return_freed_memory()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)
@@ -137,7 +137,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def run_task(batches: Batches) -> Batches:
         yield from function(batches)
-        _return_freed_memory()
+        return_freed_memory()
 
     return rows.mapInArrow(run_task, schema)
 
@@ -186,15 +186,15 @@ def long_batches(rows: Iterable[tuple[int, ...]], names: list[str], at_once: int
         yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], names=names)
 
 
+def return_freed_memory() -> None:
+    """Hand freed pages back to the system. Workers and the driver live on, and would stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _with_fields(rows: DataFrame, names: list[str], fields: Column) -> DataFrame:
     taken = {name.lower() for name in rows.select(fields).schema[0].dataType.names}
     kept = [column(name) for name in names if name.lower() not in taken]
     # A generator computes the struct once, also when a later filter reads one of its fields.
     return rows.select(*kept, F.inline(F.array(fields)))
-
-
-def _return_freed_memory() -> None:
-    """Hand freed pages back to the system. Python workers are reused, and would each stay at their peak size."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.llm.frames import column, extend, slices, stage, text_function, text_of
+from fleetwright.llm.frames import column, extend, return_freed_memory, slices, stage, text_function, text_of
 from fleetwright.llm.words import CharacterNgrams, Words, hash_strings, offsets_of, owners_and_places, whole_windows
 
 # An average cannot see that a text repeats itself. So a run of three words that the text has had
@@ -83,9 +83,10 @@ def train_quality_model(
         labels.select(column(id_col).alias("id"), column(label_col).alias("label")),
         settings,
     )
-    texts = sample["text"].combine_chunks()
-    bags = [bag for part in slices(texts, _FEATURE_BYTES) for bag in _Features(texts[part], settings).bags()]
-    return _descend(bags, sample["label"].to_pylist(), settings)
+    model = _fit(sample, settings)
+    del sample
+    return_freed_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
@@ -123,6 +124,12 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> pa
     return examples.where(~F.col("draw").isin(too_long)).toArrow().sort_by("draw")
 
 
+def _fit(sample: pa.Table, settings: QualitySettings) -> QualityModel:
+    texts = sample["text"].combine_chunks()
+    bags = [bag for part in slices(texts, _FEATURE_BYTES) for bag in _Features(texts[part], settings).bags()]
+    return _descend(bags, sample["label"].to_pylist(), settings)
+
+
 def _descend(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], settings: QualitySettings) -> QualityModel:
     """One gradient step on the softmax loss for each example and epoch, at a rate that falls to zero."""
     random = np.random.default_rng(settings.seed)
