@@ -16,6 +16,13 @@ _NO_SCORE = np.iinfo(np.int64).min
 SCORE_LIMIT = 2**63 - 1
 
 
+def highest_scores(points: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each point and each ball, a bound on the inner products of the ball with all within ``radius`` of it."""
+    norm, norms = np.linalg.norm(points, axis=-1, keepdims=True), np.linalg.norm(centres, axis=1)
+    bounds = points @ centres.T + radius * norms + radii * norm + radius * radii
+    return np.maximum(bounds + _SLACK * (norm + radius) * (norms + radii), -SCORE_LIMIT)
+
+
 class CoverTree:
     """Nested balls around some of the points. Node 0 is the root.
 
@@ -36,7 +43,6 @@ class CoverTree:
             self.members.extend(parts)
         self.radii = np.array(radii)
         self.centres = self.points[[members[0] for members in self.members]]
-        self.norms = np.linalg.norm(self.centres, axis=1)
         self.sizes = np.array([len(members) for members in self.members])
         self.is_leaf = self.sizes <= leaf_size
 
@@ -44,6 +50,13 @@ class CoverTree:
         """``nodes`` with the chosen ones replaced by their children."""
         return np.concatenate([nodes[~chosen], *(self.children[node] for node in nodes[chosen])])
 
+    def upper_centres(self, count: int) -> np.ndarray:
+        """The centres of at most ``count`` nodes near the root, found by opening the widest ball again and again."""
+        nodes = np.zeros(1, np.int64)
+        while len(nodes) < count and (radii := np.where(self.is_leaf[nodes], 0, self.radii[nodes])).any():
+            nodes = self.open(nodes, np.arange(len(nodes)) == radii.argmax())
+        return self.centres[nodes[:count]]
+
     def _cover(self, members: np.ndarray, distances: np.ndarray, leaf_size: int) -> list[np.ndarray]:
         """The members of each child, its centre first. The furthest point is a new centre until all are covered."""
         scale = distances.max() / _SCALE_STEP
@@ -86,6 +99,10 @@ class DualTreeSearch:
         rows, ranks = np.nonzero(self._scores != _NO_SCORE)
         return self._query_ids[rows], self._found[rows, ranks], self._scores[rows, ranks]
 
+    def kth_scores(self) -> np.ndarray:
+        """Each query's k-th score, or less than any score if it found fewer."""
+        return self._scores[:, -1]
+
     def _traverse(self) -> None:
         """Descend both trees, the wider ball first. At a leaf of queries, the most promising data goes first."""
         queries, data = self._queries, self._data
@@ -110,9 +127,7 @@ class DualTreeSearch:
     def _promising(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The data nodes that may still reach the worst k-th score in a group of queries, best first."""
         queries, data = self._queries, self._data
-        radius, norm, radii, norms = queries.radii[group], queries.norms[group], data.radii[nodes], data.norms[nodes]
-        bounds = data.centres[nodes] @ queries.centres[group] + radius * norms + radii * norm + radius * radii
-        bounds = np.maximum(bounds + _SLACK * (norm + radius) * (norms + radii), -SCORE_LIMIT)
+        bounds = highest_scores(queries.centres[group], queries.radii[group], data.centres[nodes], data.radii[nodes])
         order = np.argsort(-bounds)
         return nodes[order[bounds[order] >= self._scores[queries.members[group], -1].min()]]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.cover_tree import SCORE_LIMIT, DualTreeSearch
 from fleetwright.llm.frames import column, map_groups, stage
-from fleetwright.llm.words import owners_and_places
+from fleetwright.llm.vector_regions import TILE, as_matrix, deal_into_tiles
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -41,32 +41,24 @@ def top_inner_products(
 
     Scores are exact however large the vectors are. It is an error only if a returned one does not fit a long.
 
-    Every block of queries meets every block of data in a task of its own, and a block holds about
-    ``block_values`` numbers. Each meeting gives ``k`` rows for a query, which are merged before the shuffle.
+    The data is divided into regions, and a query is sent only to those that may hold one of its results (see
+    ``vector_regions``). There, blocks of about ``block_values`` numbers from each side meet in tiles. Each tile
+    gives ``k`` rows for a query, which are merged before the shuffle.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, data = (stage(_usable(rows, id_col, vector_col)) for rows in (queries, data))
-    query_blocks, data_blocks = (_count_blocks(rows, block_values) for rows in (queries, data))
-    data_blocks = max(data_blocks, math.ceil(data.sparkSession.sparkContext.defaultParallelism / query_blocks))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
     def search(tile: pa.Table) -> pa.Table:
         width = max(pc.max(pc.list_value_length(tile["vector"])).as_py(), 1)
         asking, asked = (tile.filter(pc.field("is_query") == side) for side in (True, False))
         found = [np.zeros(0, np.int64)] * 3
         if len(asking) and len(asked):
-            found = DualTreeSearch(*_matrix(asking, width), *_matrix(asked, width), k).results()
+            found = DualTreeSearch(*as_matrix(asking, width), *as_matrix(asked, width), k).results()
         return pa.table(list(found), names=["query_id", "id", "score"])
 
-    rows = queries.withColumns({"row": own(query_blocks), "col": every(data_blocks), "is_query": F.lit(True)})
-    cols = data.withColumns({"row": every(query_blocks), "col": own(data_blocks), "is_query": F.lit(False)})
-    found = map_groups(rows.unionByName(cols), ["row", "col"], search, "query_id long, id long, score long")
+    tiles = deal_into_tiles(queries, data, k, block_values)
+    found = map_groups(tiles, TILE, search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     overflow = F.raise_error(F.format_string("the score of %d for query %d does not fit a long", "id", "query_id"))
     score = F.when((F.abs("score") == SCORE_LIMIT) & (F.col("rank") <= k), overflow).otherwise(F.col("score"))
@@ -77,15 +69,3 @@ def top_inner_products(
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())).distinct()
-
-
-def _count_blocks(rows: DataFrame, block_values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / block_values)
-
-
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["vector"].combine_chunks()
-    values = vectors.flatten().to_numpy()
-    matrix = np.zeros((len(rows), width), values.dtype)
-    matrix[owners_and_places(pc.list_value_length(vectors).to_numpy())] = values
-    return rows["id"].to_numpy(), matrix

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.llm.cover_tree import CoverTree, DualTreeSearch
 from fleetwright.llm.top_k import quantize, top_inner_products
+from fleetwright.llm.vector_regions import TILE, deal_into_tiles
 
 
 def brute_force(query_ids, queries, ids, vectors, k):
@@ -12,6 +13,15 @@ def brute_force(query_ids, queries, ids, vectors, k):
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1))
 
 
+def vector_table(spark, vectors):
+    return spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<long>")
+
+
+def tile_sides(tiles):
+    sides = tiles.groupBy(TILE).agg(F.count_if("is_query"), F.count_if(~F.col("is_query")))
+    return np.array(sides.drop(*TILE).collect())
+
+
 def test_children_cover_their_parent_and_keep_their_distance():
     tree = CoverTree(np.random.default_rng(0).integers(-50, 50, (600, 3)), leaf_size=4)
     for node, children in enumerate(tree.children):
@@ -49,6 +59,29 @@ def test_many_blocks_agree_with_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == list(brute_force(ids[::4], vectors[::4], ids, vectors, 3))
 
 
+def test_clustered_vectors_skip_most_tiles_and_lose_no_result(spark):
+    random = np.random.default_rng(3)
+    centres = random.integers(-1000, 1000, (20, 16))
+    ids, vectors = np.arange(4000), centres[random.integers(20, size=4000)] + random.integers(-9, 9, (4000, 16))
+    # Few samples hold this vector, and it is the best match of queries in many other clusters.
+    vectors[7] *= 30
+    data = vector_table(spark, vectors)
+    queries = data.where("id % 20 = 0")
+    assert tile_sides(deal_into_tiles(queries, data, 5, 2000)).prod(axis=1).sum() < 0.2 * 200 * 4000
+    found = top_inner_products(queries, data, 5, "id", "vector", block_values=2000)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(ids[::20], vectors[::20], ids, vectors, 5))
+
+
+def test_a_crowd_of_equal_vectors_is_split_over_tiles_and_its_ties_go_to_the_smallest_ids(spark):
+    ids, vectors = np.arange(1800), np.random.default_rng(4).integers(-50, 50, (1800, 3))
+    vectors[::3] = 60
+    data = vector_table(spark, vectors)
+    queries = data.where("id % 2 = 0")
+    assert tile_sides(deal_into_tiles(queries, data, 3, 400)).max() <= 200
+    found = top_inner_products(queries, data, 3, "id", "vector", block_values=400)
+    assert sorted(map(tuple, found.collect())) == list(brute_force(ids[::2], vectors[::2], ids, vectors, 3))
+
+
 def test_odd_vectors_empty_tables_and_clashing_columns(spark):
     rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [0.0, 0.0, 9.0]), (None, [9.0, 9.0])]
     rows += [(50, None), (5, [1.0, None]), (6, [float("nan"), 1.0]), (7, [float("-inf"), 1.0])]
