@@ -3,10 +3,14 @@
 Every window of the corpus is fingerprinted. There are as many as there are words, so they cross the
 network as packed arrays of some ten bytes a window, not as rows. The routes that they give are merged
 by reader in the same way, and only then become rows.
+
+The number of buckets grows with the corpus, but a sender addresses a bounded number of them, or its parcels
+would shrink to single windows. Where there are more, parcels reach their bucket in several hops.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -25,6 +29,9 @@ _NO_ROUTES = np.zeros((0, len(_ROUTE)), np.int64)
 # A parcel holds packed windows, or routes if it is settled.
 _PARCEL = "bucket long, settled boolean, payload binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+# One hop then serves 32 GiB of text, and two serve 256 TiB.
+MAX_FAN_OUT = 8192
+_BUCKETS_PER_TASK = 16
 _WINDOWS_AT_ONCE = 1 << 20
 _ROUTES_AT_ONCE = 1 << 18
 
@@ -53,7 +60,41 @@ class _Windows(NamedTuple):
         return cls(np.frombuffer(packed, np.uint64, count, 8), *steps.cumsum(axis=1))
 
 
-def find_routes(texts: DataFrame, width: int, block: int) -> DataFrame:
+class Butterfly(NamedTuple):
+    """Buckets whose numbers have ``hops`` digits to the base ``fan_out``. Each hop sets one digit to the key's.
+
+    After all hops equal keys are in one bucket wherever they started, and every hop uses all buckets evenly.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def over(cls, buckets: int, max_fan_out: int) -> "Butterfly":
+        """The fewest hops that reach at least so many buckets."""
+        if max_fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
+        hops = 1
+        while max_fan_out**hops < buckets:
+            hops += 1
+        return cls(min(math.ceil(buckets ** (1 / hops)), max_fan_out), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def deal(self, keys: np.ndarray, origin: int, hop: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each bucket that gets any of the ``keys`` now in ``origin``, with their places in rising order."""
+        unit = self.fan_out**hop
+        other_digits = origin - origin // unit % self.fan_out * unit
+        digits = (keys // unit % self.fan_out).astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        starts = _run_starts(digits[order])
+        targets = [other_digits + digit * unit for digit in digits[order[starts]].tolist()]
+        return zip(targets, np.split(order, starts[1:]))
+
+
+def find_routes(texts: DataFrame, width: int, block: int, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
     """For (id, text) rows: ``reader`` shares windows with the smaller id ``source``.
 
     They lie in its words from ``first`` to ``end``, and from ``source_first`` to ``source_end`` in the source.
@@ -61,47 +102,63 @@ def find_routes(texts: DataFrame, width: int, block: int) -> DataFrame:
     sides, the windows of one route start in the same stretch of ``block`` words, however long the documents are.
 
     Repeats within a few megabytes of input are settled on the spot and only the first of them is shuffled,
-    so a window that a third of the corpus shares floods no task.
+    so a window that a third of the corpus shares floods no task. The same happens after every hop, and no
+    hop cuts a lot of windows or routes into more than ``max_fan_out`` parcels.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * partitions)
+    network = Butterfly.over(max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * partitions), max_fan_out)
+    tasks = math.ceil(network.buckets / _BUCKETS_PER_TASK)
+
+    def by_print(windows: _Windows, origin: int, hop: int) -> pa.RecordBatch:
+        dealt = network.deal(windows.prints >> 1, origin, hop)
+        return _parcels([(to, False, windows.take(own).pack()) for to, own in dealt])
+
+    def by_reader(routes: np.ndarray, origin: int, hop: int) -> pa.RecordBatch:
+        dealt = network.deal(mix(routes[:, 0].astype(np.uint64)), origin, hop)
+        return _parcels([(to, True, routes[own].tobytes()) for to, own in dealt])
+
+    def send_on(parts: list[_Windows], origin: int, hop: int) -> Batches:
+        firsts, routes = _settle(parts, width, block)
+        yield by_print(firsts, origin, hop)
+        yield by_reader(routes, origin, hop)
 
     def scatter(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            words = Words.split(batch["text"])
+            words, ids = Words.split(batch["text"]), batch["id"].to_numpy()
             owners, places, prints = whole_windows(words.hashes(), words.counts, width)
-            firsts, routes = _settle([_Windows(prints, batch["id"].to_numpy()[owners], places)], width, block)
-            yield _parcels([(to, False, firsts.take(own).pack()) for to, own in _deal(firsts.prints >> 1, buckets)])
-            yield by_reader(routes)
-
-    def by_reader(routes: np.ndarray) -> pa.RecordBatch:
-        readers = mix(routes[:, 0].astype(np.uint64))
-        return _parcels([(to, True, routes[own].tobytes()) for to, own in _deal(readers, buckets)])
+            origin = (int(prints.sum()) + int(mix(ids.astype(np.uint64)).sum())) % network.buckets
+            yield from send_on([_Windows(prints, ids[owners], places)], origin, 0)
 
-    def routes_in(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
-        for (_, settled), parcels in groupby(rows, key=itemgetter(0, 1)):
+    def relay(batches: Batches, hops_made: int) -> Batches:
+        """Windows travel until they have made all hops. The last routes that they give then make all hops too."""
+        hop = hops_made % network.hops
+        for (bucket, settled), parcels in groupby(rows_of(batches), key=itemgetter(0, 1)):
             payloads = map(itemgetter(2), parcels)
-            yield from _unpack_routes(payloads) if settled else _settle_stream(payloads, width, block)
-
-    def settle(batches: Batches) -> Batches:
-        for some in _in_lots(routes_in(rows_of(batches))):
-            yield by_reader(_merge(some, block))
+            if settled or hops_made == network.hops:
+                routes = _unpack_routes(payloads) if settled else _settle_stream(payloads, width, block)
+                for some in _in_lots(routes, len, _ROUTES_AT_ONCE):
+                    yield by_reader(_merge(some, block), bucket, hop)
+            else:
+                for some in _in_lots(map(_Windows.unpack, payloads), lambda part: len(part.prints), _WINDOWS_AT_ONCE):
+                    yield from send_on(some, bucket, hop)
 
     def merge(batches: Batches) -> Batches:
-        for _, rows in groupby(rows_of(batches), key=itemgetter(0)):
+        for _, parcels in groupby(rows_of(batches), key=itemgetter(0)):
             routes = _NO_ROUTES
-            for more in _in_lots(routes_in(rows)):
+            for more in _in_lots(_unpack_routes(map(itemgetter(2), parcels)), len, _ROUTES_AT_ONCE):
                 routes = _merge([routes, *more], block)
             yield pa.record_batch(list(routes.T), names=_ROUTE)
 
     # The sorts make a task that is run again choose the same routes, whatever order its rows arrive in.
     def exchange(parcels: DataFrame) -> DataFrame:
-        return parcels.repartition("bucket").sortWithinPartitions("bucket", "settled", "payload")
+        dealt = parcels.repartition(tasks, "bucket") if tasks > partitions else parcels.repartition("bucket")
+        return dealt.sortWithinPartitions("bucket", "settled", "payload")
 
-    windows = map_batches(texts.sortWithinPartitions("id", "text"), scatter, _PARCEL)
-    partial_routes = map_batches(exchange(windows), settle, _PARCEL)
-    return map_batches(exchange(partial_routes), merge, ", ".join(f"{name} long" for name in _ROUTE))
+    parcels = map_batches(texts.sortWithinPartitions("id", "text"), scatter, _PARCEL)
+    for hops_made in range(1, 2 * network.hops):
+        parcels = map_batches(exchange(parcels), partial(relay, hops_made=hops_made), _PARCEL)
+    return map_batches(exchange(parcels), merge, ", ".join(f"{name} long" for name in _ROUTE))
 
 
 def _parcels(parcels: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
@@ -109,14 +166,6 @@ def _parcels(parcels: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
 
 
-def _deal(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that gets any of ``keys``, with their places in rising order."""
-    targets = (keys % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    starts = _run_starts(targets[order])
-    return zip(targets[order[starts]].tolist(), np.split(order, starts[1:]))
-
-
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
     changes = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
     return np.flatnonzero(np.concatenate([[len(columns[0]) > 0], changes]))
@@ -156,12 +205,12 @@ def _merge(parts: list[np.ndarray], block: int) -> np.ndarray:
     return np.stack([fold.reduceat(values, starts) for fold, values in zip(widest, columns)], axis=1)
 
 
-def _in_lots(parts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+def _in_lots(parts: Iterator, size_of: Callable[..., int], at_once: int) -> Iterator[list]:
     lot, size = [], 0
-    for routes in parts:
-        lot.append(routes)
-        size += len(routes)
-        if size > _ROUTES_AT_ONCE:
+    for part in parts:
+        lot.append(part)
+        size += size_of(part)
+        if size > at_once:
             yield lot
             lot, size = [], 0
     if lot:

@@ -31,7 +31,7 @@ from fleetwright.llm.frames import (
     text_function,
     text_of,
 )
-from fleetwright.llm.passage_routes import find_routes
+from fleetwright.llm.passage_routes import MAX_FAN_OUT, find_routes
 from fleetwright.llm.suffix_automaton import SuffixAutomaton
 from fleetwright.llm.words import WORD, merge_ranges
 
@@ -50,7 +50,12 @@ _RESULT_TYPE = pa.struct(
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 13, id_col: str = "doc_id", text_col: str = "text", shard_words: int = 100_000
+    docs: DataFrame,
+    min_words: int = 13,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_words: int = 100_000,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut out every word inside a run of ``min_words`` words that a document with a smaller id has too.
 
@@ -64,10 +69,12 @@ def remove_repeated_passages(
     table gives an empty one.
 
     ``shard_words`` is about the size of one automaton, at some 600 bytes a word, and the most that is broadcast.
+    ``max_fan_out`` is the most buckets that a few megabytes of text send fingerprints to in one shuffle. Neither
+    changes the result.
     """
     doc_id, text = column(id_col).cast("long"), text_of(text_col)
     texts = docs.select(doc_id.alias("id"), text.alias("text")).where(F.col("id").isNotNull())
-    by_document = _repeated_spans(texts, min_words, shard_words)
+    by_document = _repeated_spans(texts, min_words, shard_words, max_fan_out)
     cut = text_function(docs.sparkSession, _cut, _RESULT)
 
     def result(found: Column) -> Column:
@@ -83,9 +90,9 @@ def remove_repeated_passages(
 
 
 @keeps_only_its_result
-def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int, max_fan_out: int) -> DataFrame:
     """The ranges of words that each text loses; they may overlap. A text is known by its id and its hash."""
-    routes = stage(find_routes(texts, min_words, shard_words))
+    routes = stage(find_routes(texts, min_words, shard_words, max_fan_out))
     routes = routes.withColumn("block", F.floor(F.col("source_first") / shard_words))
     excerpts = stage(_excerpts(texts, routes))
     references = excerpts.where("source is null").withColumn("source", F.col("id"))

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwright.llm.passage_routes import MAX_FAN_OUT, Butterfly
 from fleetwright.llm.substring_dedup import remove_repeated_passages
 from fleetwright.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, with_words_changed
@@ -59,8 +61,24 @@ def test_hand_made_cases(spark):
     )
 
 
-@pytest.mark.parametrize("width, shard_words", [(13, 100_000), (4, 250)])
-def test_agrees_with_brute_force_in_one_shard_and_in_many(spark, width, shard_words):
+@pytest.mark.parametrize("text_bytes, hops", [(30 * 10**9, 1), (10**12, 2), (10**14, 2), (10**15, 3)])
+def test_parcels_stay_few_at_any_corpus_size_and_equal_keys_meet(text_bytes, hops):
+    network = Butterfly.over(text_bytes >> 22, MAX_FAN_OUT)
+    assert network.hops == hops and network.buckets >= text_bytes >> 22
+    keys = np.random.default_rng(0).integers(2**63, size=600_000, dtype=np.uint64)
+    for hop in range(hops):
+        parcels = [own for _, own in network.deal(keys, network.buckets // 3, hop)]
+        assert len(parcels) <= MAX_FAN_OUT and sum(map(len, parcels)) == len(keys)
+    for bucket in (0, 1234, network.buckets - 1):
+        for hop in range(hops):
+            ((bucket, _),) = network.deal(keys[:1], bucket, hop)
+        assert bucket == int(keys[0]) % network.buckets
+
+
+@pytest.mark.parametrize(
+    "width, shard_words, max_fan_out", [(13, 100_000, MAX_FAN_OUT), (4, 250, MAX_FAN_OUT), (5, 250, 4)]
+)
+def test_agrees_with_brute_force_in_one_shard_and_in_many(spark, width, shard_words, max_fan_out):
     rng = random.Random(width)
     pool, boilerplate, long_text = [prose(rng, 80)], prose(rng, 20), prose(rng, 60_000)
     for _ in range(150):
@@ -71,7 +89,8 @@ def test_agrees_with_brute_force_in_one_shard_and_in_many(spark, width, shard_wo
     pool += [boilerplate * 60, (boilerplate + prose(rng, 97)) * 9]
     texts = [" ".join(words) for words in pool] + ODD_TEXTS * 2
     rows = list(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
-    cleaned = remove_repeated_passages(documents(spark, rows, 6), width, shard_words=shard_words).collect()
+    docs = documents(spark, rows, 6)
+    cleaned = remove_repeated_passages(docs, width, shard_words=shard_words, max_fan_out=max_fan_out).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, (row.text or "").encode().split()) for row in cleaned]
     assert sorted(found) == list(brute_force(rows, width))
 
