@@ -83,14 +83,18 @@ class Butterfly(NamedTuple):
     def buckets(self) -> int:
         return self.fan_out**self.hops
 
+    def first_target(self, origin: int, hop: int) -> int:
+        """The lowest bucket that a hop from ``origin`` reaches. Origins that agree in it reach the same buckets."""
+        unit = self.fan_out**hop
+        return origin - origin // unit % self.fan_out * unit
+
     def deal(self, keys: np.ndarray, origin: int, hop: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each bucket that gets any of the ``keys`` now in ``origin``, with their places in rising order."""
-        unit = self.fan_out**hop
-        other_digits = origin - origin // unit % self.fan_out * unit
+        unit, first = self.fan_out**hop, self.first_target(origin, hop)
         digits = (keys // unit % self.fan_out).astype(np.min_scalar_type(self.fan_out))
         order = np.argsort(digits, kind="stable")
         starts = _run_starts(digits[order])
-        targets = [other_digits + digit * unit for digit in digits[order[starts]].tolist()]
+        targets = [first + digit * unit for digit in digits[order[starts]].tolist()]
         return zip(targets, np.split(order, starts[1:]))
 
 
@@ -107,7 +111,8 @@ def find_routes(texts: DataFrame, width: int, block: int, max_fan_out: int = MAX
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    network = Butterfly.over(max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * partitions), max_fan_out)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    network = Butterfly.over(max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * min(partitions, cores)), max_fan_out)
     tasks = math.ceil(network.buckets / _BUCKETS_PER_TASK)
 
     def by_print(windows: _Windows, origin: int, hop: int) -> pa.RecordBatch:
@@ -130,23 +135,34 @@ def find_routes(texts: DataFrame, width: int, block: int, max_fan_out: int = MAX
             origin = (int(prints.sum()) + int(mix(ids.astype(np.uint64)).sum())) % network.buckets
             yield from send_on([_Windows(prints, ids[owners], places)], origin, 0)
 
+    def routes_in(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+        for (_, settled), parcels in groupby(rows, key=itemgetter(0, 1)):
+            payloads = map(itemgetter(2), parcels)
+            yield from _unpack_routes(payloads) if settled else _settle_stream(payloads, width, block)
+
     def relay(batches: Batches, hops_made: int) -> Batches:
-        """Windows travel until they have made all hops. The last routes that they give then make all hops too."""
+        """Windows travel until they have made all hops. The last routes that they give then make all hops too.
+
+        Neighbouring buckets with the same targets share their parcels.
+        """
         hop = hops_made % network.hops
-        for (bucket, settled), parcels in groupby(rows_of(batches), key=itemgetter(0, 1)):
-            payloads = map(itemgetter(2), parcels)
-            if settled or hops_made == network.hops:
-                routes = _unpack_routes(payloads) if settled else _settle_stream(payloads, width, block)
-                for some in _in_lots(routes, len, _ROUTES_AT_ONCE):
-                    yield by_reader(_merge(some, block), bucket, hop)
+
+        def sender(row: tuple) -> tuple[int, bool]:
+            return network.first_target(row[0], hop), row[1] or hops_made == network.hops
+
+        for (origin, gives_routes), rows in groupby(rows_of(batches), key=sender):
+            if gives_routes:
+                for some in _in_lots(routes_in(rows), len, _ROUTES_AT_ONCE):
+                    yield by_reader(_merge(some, block), origin, hop)
             else:
-                for some in _in_lots(map(_Windows.unpack, payloads), lambda part: len(part.prints), _WINDOWS_AT_ONCE):
-                    yield from send_on(some, bucket, hop)
+                windows = (_Windows.unpack(payload) for _, _, payload in rows)
+                for some in _in_lots(windows, lambda part: len(part.prints), _WINDOWS_AT_ONCE):
+                    yield from send_on(some, origin, hop)
 
     def merge(batches: Batches) -> Batches:
-        for _, parcels in groupby(rows_of(batches), key=itemgetter(0)):
+        for _, rows in groupby(rows_of(batches), key=itemgetter(0)):
             routes = _NO_ROUTES
-            for more in _in_lots(_unpack_routes(map(itemgetter(2), parcels)), len, _ROUTES_AT_ONCE):
+            for more in _in_lots(routes_in(rows), len, _ROUTES_AT_ONCE):
                 routes = _merge([routes, *more], block)
             yield pa.record_batch(list(routes.T), names=_ROUTE)
 
