@@ -6,7 +6,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +32,7 @@ from fleetwright.sources import discovery, ingest, live_sql
 from fleetwright.sources.feeds import AS_OF_SETTING, SCOPE_COLUMNS, Feeds
 from fleetwright.sources.role_files import read_role_folder
 from fleetwright.streaming import activities, alerts, health, jobs, metrics, monitor, muting
-from fleetwright.streaming.live.cpu import watch_cpu
-from fleetwright.streaming.live.jobs import watch_job_waits
-from fleetwright.streaming.live.nodes import watch_node_wait
+from fleetwright.streaming.live.watches import WATCHES, start_watch
 
 Arguments = argparse.Namespace
 Handler = Callable[[Feeds, Store, Arguments], DataFrame | None]
@@ -70,16 +67,6 @@ STREAMS = {
         feeds.stream("alerts"), feeds.stream("api_pages"), feeds.mute_rules, *rest
     ),
 }
-WATCHES = {
-    "cpu": lambda feeds: partial(watch_cpu, feeds.stream("metric_samples")),
-    "job-waits": lambda feeds: partial(watch_job_waits, feeds.stream("operations"), feeds.stream("job_polls")),
-    "hydration": lambda feeds: partial(
-        watch_node_wait, node_waits.HYDRATION, feeds.stream("operations"), feeds.stream("metric_samples"), feeds
-    ),
-    "drain": lambda feeds: partial(
-        watch_node_wait, node_waits.DRAIN, feeds.stream("operations"), feeds.stream("metric_samples"), feeds
-    ),
-}
 SCOPE_OPTIONS = {"--cluster": "cluster_tag", "--env": "deployment_env", "--region": "region"}
 
 
@@ -300,8 +287,7 @@ def _stream(feeds: Feeds, store: Store, args: Arguments) -> None:
 
 def _watch(feeds: Feeds, store: Store, args: Arguments) -> None:
     """Follow waits or CPU load live, with timeouts and alarms, keeping state only for a bounded lateness."""
-    chosen = {} if args.lateness is None else {"lateness": timedelta(minutes=args.lateness)}
-    WATCHES[args.name](feeds)(store, args.every, **chosen).awaitTermination()
+    start_watch(args.name, feeds, store, args.every, args.lateness, args.max_ahead).awaitTermination()
 
 
 def _query(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
@@ -310,6 +296,10 @@ def _query(feeds: Feeds, store: Store, args: Arguments) -> DataFrame:
     return store[TableSpec(f"queries/{args.name}")].replace(QUERIES[args.name](feeds.spark, feeds.data_dir))
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; each is named after its handler."""
     parser = argparse.ArgumentParser(prog="fleetwright", description=__doc__)
@@ -383,7 +373,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub = command(handler, scope=())
         sub.add_argument("name", choices=names)
         sub.add_argument("--every", help="trigger interval, such as '10 seconds'")
-    sub.add_argument("--lateness", type=float, metavar="MINUTES", help="how late a row may come and still count")
+    sub.add_argument("--lateness", type=_minutes, metavar="MINUTES", help="how late a row may come and still count")
+    sub.add_argument("--max-ahead", type=_minutes, metavar="MINUTES", help="how far a row may be dated after its file")
     command(_query, scope=()).add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

@@ -64,8 +64,8 @@ def follow(
 class Streams:
     """The streaming queries of one job, which are awaited and stopped like a single one."""
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
+    def __init__(self, *parts: "StreamingQuery | Streams"):
+        self.queries = [query for part in parts for query in (part.queries if isinstance(part, Streams) else [part])]
 
     def awaitTermination(self) -> None:
         """Wait until all have ended. If one fails, the others are stopped and its error is raised."""

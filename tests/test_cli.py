@@ -16,7 +16,9 @@ from fleetwright.sinks.tables import TableSpec
 from fleetwright.sources.discovery import CLUSTER_LISTS
 from fleetwright.sources.ingest import POLLED_MUTE_RULES
 from fleetwright.streaming.alerts import UNMUTED_ALERTS
+from fleetwright.streaming.live.intake import untimely_table
 from fleetwright.streaming.live.jobs import OUTCOMES as LIVE_JOB_WAITS
+from fleetwright.streaming.metrics import CPU_STEPS
 from tests.support import AS_OF, at, values, write_feeds
 
 
@@ -92,6 +94,15 @@ def test_a_watch_shows_an_open_wait(run, store):
     assert values(store[LIVE_JOB_WAITS].read(), "wait_kind", "outcome") == [("resume", "waiting")]
 
 
+def test_a_guarded_watch_counts_the_samples_that_it_keeps_out(run_on, store):
+    century = 100 * 365 * 86_400
+    run = run_on(metric_samples=[dict(ts=at(0), metric_value=0.9), dict(ts=at(century), metric_value=0.9)])
+    assert run("watch cpu --max-ahead 5") == 0
+    untimely = store[untimely_table("cpu")].read()
+    assert values(untimely, "reason", "first_at") == [("ahead", at(century)), ("late", at(0))]
+    assert values(store[CPU_STEPS].read(), "step_start") == [at(0)]
+
+
 def test_alerts_are_routed_past_the_rules_that_an_earlier_command_stored(run_on, store):
     expected = dict(cluster_tag="a_prod", region="us-west-2", description="Changefeed is Stopped")
     run = run_on(clusters=[{}], operations=[{}], alerts=[dict(expected, alert_id=1), dict(alert_id=2)])

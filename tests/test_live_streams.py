@@ -1,17 +1,19 @@
 """The streams that act on time: waits open, run out and are corrected, and their state stays bounded."""
 
-from datetime import timedelta
+import os
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import pytest
 
 from fleetwright import Feeds
-from fleetwright.cli import WATCHES
 from fleetwright.monitoring.node_waits import DRAIN, HYDRATION
 from fleetwright.session import with_setting
 from fleetwright.sinks.outbox import outbox
 from fleetwright.sql import load_sql
 from fleetwright.streaming.live import cpu, jobs, nodes
+from fleetwright.streaming.live.intake import untimely_table
+from fleetwright.streaming.live.watches import start_watch
 from fleetwright.streaming.metrics import CPU_STEPS
 from tests.rough_fleet import rough_fleet
 from tests.support import (
@@ -56,7 +58,7 @@ def running(feeds, store):
     queries = []
 
     def start(name, lateness=TEN_MINUTES):
-        queries.append(WATCHES[name](feeds)(store, "100 milliseconds", lateness))
+        queries.append(start_watch(name, feeds, store, "100 milliseconds", lateness))
 
         def arrive(feed, *rows):
             land(Path(feeds.data_dir), feed, list(rows))
@@ -132,7 +134,7 @@ def test_a_drain_that_begins_while_the_stream_runs_finds_earlier_samples_and_tim
 def test_a_restart_keeps_the_quiet_streak_and_the_previous_reading(feeds, store):
     def catch_up(*samples):
         land(Path(feeds.data_dir), "metric_samples", [sample(HYDRATION, 2, *one) for one in samples])
-        WATCHES["hydration"](feeds)(store).awaitTermination()
+        start_watch("hydration", feeds, store).awaitTermination()
         return values(store[nodes.outcome_table(HYDRATION)].read(), "outcome", "done_minute")
 
     # The wait is longer than one leg of the join, and its quiet minutes lie on either side of the first leg's end.
@@ -141,6 +143,27 @@ def test_a_restart_keeps_the_quiet_streak_and_the_previous_reading(feeds, store)
     assert catch_up((0, 1088)) == [("complete", 361)]
 
 
+def test_a_row_from_the_future_moves_no_clock_and_is_counted_with_the_late_ones(feeds, store):
+    folder = Path(feeds.data_dir)
+
+    def catch_up(written_at, *samples):
+        earlier = set(folder.glob("metric_samples.parquet/*"))
+        land(folder, "metric_samples", [sample(DRAIN, *one) for one in samples])
+        (file,) = set(folder.glob("metric_samples.parquet/*")) - earlier
+        os.utime(file, (at(written_at).replace(tzinfo=UTC).timestamp(),) * 2)
+        start_watch("drain", feeds, store, lateness=TEN_MINUTES, max_ahead=timedelta(minutes=1)).awaitTermination()
+        return values(store[nodes.outcome_table(DRAIN)].read(), "outcome", "done_minute")
+
+    land(folder, "operations", [dict(drain_from=at(0))])
+    assert catch_up(10, (1, 70, 0), (1001, 70.001, 0), (1, 400 * DAY, 0)) == [("waiting", None)]
+    assert catch_up(100, (1001, 90, 1), (1, -500, 9), (1, -501, 9)) == [("complete", 2)]
+    assert values(store[untimely_table("drain")].read(), "reason", "landed_at", "row_count", "first_at", "last_at") == [
+        ("ahead", at(10), 2, at(70.001), at(400 * DAY)),
+        ("late", at(100), 1, at(-501), at(-501)),
+    ]
+    assert not store[outbox(nodes.failure_outbox(DRAIN))].exists()
+
+
 def test_a_breach_is_posted_once_when_its_window_closes_and_a_later_row_still_revises_the_series(running, store):
     arrive = running("cpu", lateness=timedelta(seconds=30))
 
@@ -176,7 +199,7 @@ def test_rows_out_of_order_within_the_lateness_and_a_stop_change_nothing(
         batches[(arrives_at > at(-1200)) + (arrives_at > at(-400))].append(row)
 
     def catch_up():
-        WATCHES[name](Feeds(spark, str(folder)))(store, lateness=TEN_MINUTES).awaitTermination()
+        start_watch(name, Feeds(spark, str(folder)), store, lateness=TEN_MINUTES).awaitTermination()
 
     land(folder, feed, batches[0])
     land(folder, "operations", fleet["operations"][:60])
