@@ -8,6 +8,9 @@ import numpy as np
 _LEAF_SIZE = 256
 _SCALE_STEP = 1.3
 _POINTS_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 512
+# A node may always have this many children, and more only if they fill a quarter of a leaf on average.
+_FREE_CHILDREN = 32
 # Bounds are computed in floating point and widened by this share, so that rounding never prunes a result.
 _SLACK = 1e-9
 _NO_SCORE = np.iinfo(np.int64).min
@@ -27,7 +30,9 @@ class CoverTree:
     """Nested balls around some of the points. Node 0 is the root.
 
     A node's children cover its points at the next smaller scale, their centres are further apart than that
-    scale, and the first of them has the node's own centre. Nodes of a few points are left as leaves.
+    scale, and the first of them has the node's own centre. Nodes of a few points are left as leaves, and so
+    are those that would crumble into tiny children, as evenly spread points of many dimensions do: a bound for
+    each of those costs more than the products that it could save.
     """
 
     def __init__(self, vectors: np.ndarray, leaf_size: int = _LEAF_SIZE):
@@ -44,7 +49,7 @@ class CoverTree:
         self.radii = np.array(radii)
         self.centres = self.points[[members[0] for members in self.members]]
         self.sizes = np.array([len(members) for members in self.members])
-        self.is_leaf = self.sizes <= leaf_size
+        self.is_leaf = np.array([not len(children) for children in self.children])
 
     def open(self, nodes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         """``nodes`` with the chosen ones replaced by their children."""
@@ -58,7 +63,10 @@ class CoverTree:
         return self.centres[nodes[:count]]
 
     def _cover(self, members: np.ndarray, distances: np.ndarray, leaf_size: int) -> list[np.ndarray]:
-        """The members of each child, its centre first. The furthest point is a new centre until all are covered."""
+        """The members of each child, its centre first, or none if the children would be too many.
+
+        The furthest point is a new centre until all are covered.
+        """
         scale = distances.max() / _SCALE_STEP
         if not scale:
             return np.array_split(members, -(-len(members) // leaf_size))
@@ -66,6 +74,8 @@ class CoverTree:
         squares = distances**2
         nearest, gaps, centres = np.zeros(len(members), np.int64), squares.copy(), 1
         while gaps[furthest := gaps.argmax()] > scale**2:
+            if centres >= max(_FREE_CHILDREN, 4 * len(members) // leaf_size):
+                return []
             to_centre = squares + squares[furthest] - 2 * (offsets @ offsets[furthest])
             nearest[to_centre < gaps] = centres
             np.minimum(gaps, to_centre, out=gaps)
@@ -88,7 +98,7 @@ class DualTreeSearch:
         self._query_ids, self._ids, self._k = query_ids, ids, k
         self._queries, self._data = CoverTree(queries, leaf_size), CoverTree(vectors, leaf_size)
         self._exact = queries, vectors
-        self._lengths = [np.linalg.norm(tree.points, axis=1) for tree in (self._queries, self._data)]
+        self._lengths = [np.linalg.norm(tree.points, axis=1).clip(min=1) for tree in (self._queries, self._data)]
         self._scores = np.full((len(queries), k), _NO_SCORE)
         self._found = np.zeros((len(queries), k), np.int64)
         self.pairs_scored = 0
@@ -131,26 +141,50 @@ class DualTreeSearch:
         order = np.argsort(-bounds)
         return nodes[order[bounds[order] >= self._scores[queries.members[group], -1].min()]]
 
-    def _products(self, rows: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Floating point is far faster, and exact while no sum passes 2 ** 53. Unbounded integers do the rest."""
-        if self._lengths[0][rows].max() * self._lengths[1][points].max() < 2.0**52:
-            return (self._queries.points[rows] @ self._data.points[points].T).astype(np.int64)
-        unbounded = np.frompyfunc(int, 1, 1)
-        products = unbounded(self._exact[0][rows]) @ unbounded(self._exact[1][points]).T
-        return products.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
-
-    def _score(self, rows: np.ndarray, points: np.ndarray) -> None:
-        k, ids = self._k, self._ids[points]
-        scores = self._products(rows, points)
-        scores[self._query_ids[rows, None] == ids] = _NO_SCORE
-        self.pairs_scored += scores.size
-        floor = self._scores[rows, -1]
-        if len(points) > k and (floor == _NO_SCORE).any():
-            floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
-        new_rows, new_points = np.nonzero(scores >= floor[:, None])
-        owners = np.concatenate([np.repeat(np.arange(len(rows)), k), new_rows])
-        merged_scores = np.concatenate([self._scores[rows].ravel(), scores[new_rows, new_points]])
-        merged_ids = np.concatenate([self._found[rows].ravel(), ids[new_points]])
+    def _score(self, group: np.ndarray, members: np.ndarray) -> None:
+        """Score a leaf of queries against some points, in pieces that stay in the processor's cache."""
+        self.pairs_scored += len(group) * len(members)
+        kind = _exact_type(self._lengths[0][group].max() * self._lengths[1][members].max())
+        queries = [(rows, _as_type(self._exact[0][rows], kind)) for rows in _pieces(group, _QUERIES_AT_ONCE)]
+        for points in _pieces(members, _POINTS_AT_ONCE):
+            vectors = _as_type(self._exact[1][points], kind).T
+            for rows, asking in queries:
+                scores = asking @ vectors
+                if kind is object:
+                    scores = scores.clip(-SCORE_LIMIT, SCORE_LIMIT)
+                reaching = np.flatnonzero(scores.max(axis=1).astype(np.int64) >= self._scores[rows, -1])
+                if len(reaching):
+                    self._merge(rows[reaching], self._ids[points], scores[reaching])
+
+    def _merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take the ``scores`` of some queries with the points of ``ids`` into their rankings."""
+        k, floor = self._k, self._scores[rows, -1]
+        if (floor == _NO_SCORE).any():
+            scores = scores.astype(np.int64)
+            scores[self._query_ids[rows, None] == ids] = _NO_SCORE
+            if len(ids) > k:
+                floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
+        # Rounding a floor to the type of the scores cannot lift it above a score that reaches it.
+        new_rows, new_points = np.divmod(np.flatnonzero(scores >= floor.astype(scores.dtype)[:, None]), len(ids))
+        new_scores, new_ids, asking = scores[new_rows, new_points].astype(np.int64), ids[new_points], rows[new_rows]
+        beats_last = (new_scores > self._scores[asking, -1]) | (new_ids < self._found[asking, -1])
+        enters = beats_last & (new_ids != self._query_ids[asking])
+        owners = np.concatenate([np.repeat(np.arange(len(rows)), k), new_rows[enters]])
+        merged_scores = np.concatenate([self._scores[rows].ravel(), new_scores[enters]])
+        merged_ids = np.concatenate([self._found[rows].ravel(), new_ids[enters]])
         order = np.lexsort((merged_ids, ~merged_scores, owners))
         best = order[np.searchsorted(owners[order], np.arange(len(rows)))[:, None] + np.arange(k)]
         self._scores[rows], self._found[rows] = merged_scores[best], merged_ids[best]
+
+
+def _pieces(members: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(members, -(-len(members) // size))
+
+
+def _exact_type(largest_sum: float) -> type:
+    """The fastest type that holds every whole number up to ``largest_sum``. Unbounded integers do the rest."""
+    return np.float32 if largest_sum < 2.0**23 else np.float64 if largest_sum < 2.0**52 else object
+
+
+def _as_type(vectors: np.ndarray, kind: type) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(vectors) if kind is object else vectors.astype(kind)

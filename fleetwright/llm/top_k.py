@@ -29,7 +29,7 @@ def top_inner_products(
     k: int = 5,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_values: int = 1 << 20,
+    block_values: int = 1 << 23,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products with ``data``, as ``query_id``, ``rank``, the id and ``score``.
 

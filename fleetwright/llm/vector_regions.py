@@ -27,6 +27,7 @@ _SAMPLE_VALUES = 1 << 20
 
 _SAMPLE_ROWS_PER_REGION = 16
 _VALUES_AT_ONCE = 1 << 20
+_NARROW_TYPES = {"tinyint": 2**7, "smallint": 2**15, "int": 2**31}
 
 
 def deal_into_tiles(queries: DataFrame, data: DataFrame, k: int, block_values: int) -> DataFrame:
@@ -34,11 +35,14 @@ def deal_into_tiles(queries: DataFrame, data: DataFrame, k: int, block_values: i
 
     A query and a data vector share at most one tile, and exactly one if the vector may be among the query's
     ``k`` best. A crowded region is a grid of tiles, so each side of a tile holds about ``block_values`` numbers
-    at most. Both inputs are read several times, so they should be staged.
+    at most. Vectors travel in the narrowest type that holds all their numbers. Both inputs are read several
+    times, so they should be staged.
     """
-    (n_queries, query_values, query_width), (n_data, data_values, data_width) = map(_measure, (queries, data))
+    n_queries, query_values, query_width, query_extent = _measure(queries)
+    n_data, data_values, data_width, data_extent = _measure(data)
     if not n_queries or not n_data:
         return data.limit(0).withColumns({**dict.fromkeys(TILE, F.lit(0)), "is_query": F.lit(False)})
+    queries, data = (_narrowed(rows, max(query_extent, data_extent)) for rows in (queries, data))
     width = max(query_width, data_width, 1)
     cores = data.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(data_values / block_values), math.ceil(cores / math.ceil(query_values / block_values)))
@@ -72,6 +76,8 @@ def as_matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of (id, vector) rows, and their vectors padded with zeros to ``width``."""
     vectors = rows["vector"].combine_chunks()
     values = vectors.flatten().to_numpy()
+    if len(values) == len(rows) * width:
+        return rows["id"].to_numpy(), values.reshape(len(rows), width)
     matrix = np.zeros((len(rows), width), values.dtype)
     matrix[owners_and_places(pc.list_value_length(vectors).to_numpy())] = values
     return rows["id"].to_numpy(), matrix
@@ -81,8 +87,15 @@ def _values() -> Column:
     return F.sum(F.size("vector") + 1)
 
 
-def _measure(rows: DataFrame) -> tuple[int, int, int]:
-    return rows.agg(F.count("*"), _values(), F.max(F.size("vector"))).first()
+def _measure(rows: DataFrame) -> tuple[int, int, int, float]:
+    """The numbers of rows and of values, the greatest width, and the greatest size of a component."""
+    ends = [F.abs(end("vector").cast("double")) for end in (F.array_min, F.array_max)]
+    return rows.agg(F.count("*"), _values(), F.max(F.size("vector")), F.max(F.greatest(*ends, F.lit(0.0)))).first()
+
+
+def _narrowed(rows: DataFrame, extent: float) -> DataFrame:
+    fitting = [name for name, limit in _NARROW_TYPES.items() if extent < limit]
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{fitting[0]}>")) if fitting else rows
 
 
 def _by_region(rows: DataFrame, n_regions: int, *aggregates: Column) -> np.ndarray:

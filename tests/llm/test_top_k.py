@@ -104,3 +104,21 @@ def test_huge_vectors_are_ranked_exactly_and_only_a_returned_overflow_is_an_erro
     ]
     with pytest.raises(Exception, match="the score of 4 for query 0 does not fit"):
         top_inner_products(data.where("vec_id = 0"), data, k=5).collect()
+
+
+def test_evenly_spread_vectors_stay_in_large_leaves_and_are_ranked_exactly():
+    ids, vectors = np.arange(6000), np.random.default_rng(5).integers(-60, 61, (6000, 64))
+    tree = CoverTree(vectors)
+    assert tree.is_leaf.sum() < len(vectors) / 50
+    scores = vectors[:700] @ vectors.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    _, found, _ = DualTreeSearch(ids[:700], vectors[:700], ids, vectors, k=5).results()
+    assert (found.reshape(700, 5) == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+
+
+@pytest.mark.parametrize("extent, kind", [(127, "tinyint"), (128, "smallint"), (2**15, "int"), (2**31, "bigint")])
+def test_vectors_travel_in_the_narrowest_type_that_holds_them(spark, extent, kind):
+    data = vector_table(spark, np.array([[extent, 1], [-1, -2]]))
+    tiles = deal_into_tiles(data, data, 1, 1000)
+    assert dict(tiles.dtypes)["vector"] == f"array<{kind}>"
+    assert tiles.agg(F.max(F.array_max("vector"))).first()[0] == extent
