@@ -3,6 +3,9 @@
 This is a relational division: a resource belongs to a set if it has *all* the tags that the set demands, and none
 that it bans. Each set is filed under the rarest tag that it demands, and meets only the resources that have it.
 A set that only bans has to meet them all, and selects nearly all.
+
+No join here broadcasts. Both sides grow with the fleet, and Spark would judge them by their compressed files,
+which say little about the memory of the sets and traits that are made from them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.columns import is_true, sorted_set
 from fleetwright.operators.joins import salted_join
+from fleetwright.session import materialize
 from fleetwright.sinks.tables import TableSpec
 from fleetwright.sources.responses import CLUSTER_TAG_KEY
 
@@ -17,6 +21,10 @@ SELECTED_MACHINES = TableSpec("inventory/selected_machines", key=["filter_set",
 
 # The trait of every resource, under which the sets that demand nothing are filed.
 _ANYTHING = ""
+# The trait of a filter without a key, which no resource has.
+_NOTHING = "?"
+# Traits fall into at most this many families by their keys, which bounds what is collected.
+_FAMILIES = 4096
 
 
 def select_by_filters(resources: DataFrame, filters: DataFrame, id_column: str) -> DataFrame:
@@ -36,8 +44,11 @@ def select_by_filters(resources: DataFrame, filters: DataFrame, id_column: str)
     offered = resources.select(*kept, F.array_distinct(traits).alias("_traits"))
     offered = offered.withColumn("_trait", F.explode("_traits"))
     fits = (F.size(F.array_except("_demanded", "_traits")) == 0) & ~F.arrays_overlap("_banned", "_traits")
-    sets = _filed_sets(filters, offered.select("_trait"))
-    return salted_join(offered, sets, ["_trait"], [id_column], where=fits).select("filter_set", *kept)
+    sets = materialize(_filed_sets(filters, offered.select("_trait")))
+    # A resource is shuffled once for each trait, so those of the families under which nothing is filed stay behind.
+    family = F.pmod(F.xxhash64(F.substring_index("_trait", "=", 1)), F.lit(_FAMILIES))
+    offered = offered.where(family.isin([number for (number,) in sets.select(family).distinct().collect()]))
+    return salted_join(offered, sets.hint("merge"), ["_trait"], [id_column], where=fits).select("filter_set", *kept)
 
 
 def cluster_filters(clusters: DataFrame) -> DataFrame:
@@ -54,7 +65,8 @@ def audit_cluster_tags(clusters: DataFrame, instances: DataFrame) -> DataFrame:
     ``foreign`` for one that it would touch although it is not its own.
     """
     chosen = select_by_filters(instances.select("instance_id", "tags"), cluster_filters(clusters), "instance_id")
-    own = salted_join(instances, clusters.select("cluster_tag"), ["cluster_tag"], ["instance_id"], "left_semi")
+    known = clusters.select("cluster_tag").hint("merge")
+    own = salted_join(instances, known, ["cluster_tag"], ["instance_id"], "left_semi")
     sides = own.select("cluster_tag", "instance_id", F.lit("missed").alias("alone"))
     sides = sides.union(chosen.withColumn("alone", F.lit("foreign")))
     finding = F.when(F.count("*") > 1, "selected").otherwise(F.min("alone"))
@@ -62,8 +74,9 @@ def audit_cluster_tags(clusters: DataFrame, instances: DataFrame) -> DataFrame:
 
 
 def _trait(key: Column, value: Column) -> Column:
-    """A key with a value, or with null for any value, as one text."""
-    return F.to_json(F.array(key, value))
+    """A key with a value, or with null for any value, as one text. The key's length tells where it ends."""
+    ending = F.coalesce(F.concat(F.lit("="), value), F.lit("?"))
+    return F.coalesce(F.concat(F.octet_length(key).cast("string"), F.lit(":"), key, ending), F.lit(_NOTHING))
 
 
 def _filed_sets(filters: DataFrame, offered: DataFrame) -> DataFrame:
@@ -74,10 +87,10 @@ def _filed_sets(filters: DataFrame, offered: DataFrame) -> DataFrame:
         is_true(F.col("tag_value").startswith("!")).alias("bans"),
         _trait(F.col("tag_key"), F.regexp_replace("tag_value", "^!", "")).alias("_trait"),
     )
-    counts = offered.groupBy(trait).count().join(asked.select(trait).distinct(), "_trait", "left_semi")
+    counts = offered.groupBy(trait).count().join(asked.select(trait).distinct().hint("merge"), "_trait", "left_semi")
     rarest = F.min(F.when(~bans, F.struct("count", trait)))["_trait"]
     return (
-        salted_join(asked, counts, ["_trait"], ["filter_set"], "left")
+        salted_join(asked, counts.hint("merge"), ["_trait"], ["filter_set"], "left")
         .groupBy("filter_set")
         .agg(
             sorted_set(trait, ~bans).alias("_demanded"),

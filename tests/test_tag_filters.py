@@ -1,7 +1,7 @@
 import random
 
 from fleetwright.inventory import machines
-from fleetwright.inventory.tag_filters import select_by_filters
+from fleetwright.inventory.tag_filters import audit_cluster_tags, select_by_filters
 from fleetwright.sources.feeds import Feeds
 from tests.support import frame, physical_plan, values
 
@@ -47,3 +47,9 @@ def test_a_table_of_filters_selects_what_the_same_filters_as_literals_do(spark,
     rows = [(name, *one) for name, own in machines.TAG_FILTER_SETS.items() for one in own]
     selected = select_by_filters(instances, spark.createDataFrame(rows, FILTERS), "instance_id")
     assert values(selected) == values(machines.select_by_tags(instances)) != []
+
+
+def test_the_audit_broadcasts_nothing_however_small_the_files_are(spark, rough_dir):
+    feeds = Feeds(spark, rough_dir)
+    audit = audit_cluster_tags(feeds.clusters, feeds.instances)
+    assert audit.collect() and "Broadcast" not in physical_plan(audit)
