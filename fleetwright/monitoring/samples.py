@@ -21,10 +21,14 @@ def is_finite() -> Column:
     return F.abs("metric_value") < float("inf")
 
 
+def is_sample_of(metric: str) -> Column:
+    """Whether a row is a finite sample of one metric."""
+    return (F.col("metric") == metric) & (F.col("scrape_job") == SCRAPE_JOB) & is_finite()
+
+
 def samples_of(metric_samples: DataFrame, metric: str) -> DataFrame:
     """The finite samples of one metric, repeats included."""
-    wanted = (F.col("metric") == metric) & (F.col("scrape_job") == SCRAPE_JOB) & is_finite()
-    return metric_samples.where(wanted).select("cluster_tag", "node_id", "ts", "metric_value")
+    return metric_samples.where(is_sample_of(metric)).select("cluster_tag", "node_id", "ts", "metric_value")
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwright.functions.columns import first_match
 from fleetwright.functions.times import epoch_micros, from_epoch_micros
 from fleetwright.monitoring import node_waits, progress
 from fleetwright.monitoring.job_waits import POLL_COLUMNS, WAIT_KINDS, deciding_polls, judge_jobs
 from fleetwright.monitoring.node_waits import NodeWait
 from fleetwright.monitoring.progress import NODE_WAITS, WAIT
-from fleetwright.monitoring.samples import samples_of
+from fleetwright.monitoring.samples import is_sample_of
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached, in_parallel, materialize
@@ -82,6 +83,13 @@ def _by_kind(tables: dict[NodeWait, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [rows.withColumn("wait_kind", F.lit(wait.name)) for wait, rows in tables.items()])
 
 
+def _usable(samples: DataFrame) -> DataFrame:
+    """The samples that some kind of wait looks at, each with that kind."""
+    kind = first_match(*[(is_sample_of(wait.metric), wait.name) for wait in NODE_WAITS])
+    usable = samples.where(kind.isNotNull())
+    return usable.select("cluster_tag", "node_id", "ts", "metric_value", kind.alias("wait_kind"))
+
+
 class _Monitor:
     """The steps of one batch. Each can be done again after a stop, and then finds what it found before."""
 
@@ -91,12 +99,13 @@ class _Monitor:
         self.watched = self._evidence("watched_nodes", WAIT)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # Samples and polls go from their files straight into tables. Cached, they would be many times their size.
+        with cached(strand(batch, "operation")) as operations:
             before, now = self._advance_clocks(batch, batch_id)
-            usable = _by_kind({wait: samples_of(strand(batch, "sample"), wait.metric) for wait in NODE_WAITS})
+            usable = _usable(strand(batch, "sample"))
             new, samples, polls = in_parallel(
                 self.store.spark,
-                lambda: self._pick_up(strand(batch, "operation"), batch_id),
+                lambda: self._pick_up(operations, batch_id),
                 lambda: append_batch(self.store[_SAMPLES], usable, batch_id),
                 lambda: self.polls.remember(strand(batch, "poll"), batch_id),
             )

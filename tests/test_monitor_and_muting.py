@@ -152,3 +152,13 @@ def test_a_rule_is_created_extended_and_deleted_while_the_stream_runs(spark, sto
     finally:
         query.stop()
     assert values(store[MUTE_RULE.quarantine].read(), "page_id", "problem") == [(9, "not_one_json_object")]
+
+
+def test_the_monitor_keeps_no_copy_of_a_batchs_samples_or_polls_in_memory(spark, store, tmp_path, monkeypatch):
+    kept, cached = [], monitor.cached
+    monkeypatch.setattr(monitor, "cached", lambda rows: kept.append(rows.schema.simpleString()) or cached(rows))
+    polls = [dict(polled_at=at(-9)), dict(polled_at=at(60), status="paused")]
+    folder = write_feeds(tmp_path / "feeds", operations=[dict(pause_from=at(0))], job_polls=polls)
+    STREAMS["operations"](Feeds(spark, folder), store).awaitTermination()
+    assert values(store[monitor.PROGRESS].read(), "minute_no", "state") == [(1, "complete")]
+    assert not any("metric_value" in schema or "polled_at" in schema for schema in kept)
