@@ -15,7 +15,7 @@ from fleetwright.functions.columns import first_match, is_true
 from fleetwright.functions.times import instant
 from fleetwright.operators.sequences import rows_before, time_slice
 from fleetwright.operators.skew import by_key_size
-from fleetwright.sinks.tables import Store, TableSpec
+from fleetwright.sinks.tables import Store, TableSpec, by_bucket
 
 # The steps of a run, in order.
 STEPS = (
@@ -33,6 +33,8 @@ MAX_RETRIES = 3
 
 RUN = ["workflow_id", "cluster_tag"]
 ATTEMPT_COLUMNS = [*RUN, "check_type", "exec_time", "step_status"]
+# Runs are many and small, so they share buckets, in whose sorted files a scan skips to the wanted ones.
+BY_RUN = {"partition": by_bucket("workflow_id"), "former_partition": "workflow_id"}
 STEP_STATE = TableSpec("health/step_state", key=RUN)
 
 _STATE_TYPE = """struct<

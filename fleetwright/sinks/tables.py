@@ -29,18 +29,25 @@ MAX_PENDING_UPSERTS = 16
 REMEMBERED_LABELS = 16
 # Up to this many wanted keys are pushed into a scan one by one, and more as their range.
 MAX_PUSHED_KEYS = 500
+KEY_BUCKETS = 16
 
 _WRITE_NUMBER = r"/(\d{8})-\w+-\w+(/part=[^/]+)?/[^/]+$"
 _committing = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
+def by_bucket(column: str) -> str:
+    """Partitioning by a hash of ``column``, for tables whose keys belong to no period."""
+    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place in a store, its key, which is never null, and its file format.
 
     ``partition`` is a SQL expression whose value never changes for a key. Rows are kept in a folder per
     value, in files sorted by key, and each such partition is read and compacted without the others.
+    A table whose versions do not name their partitioning was begun under ``former_partition``, and keeps it.
     """
 
     name: str
@@ -48,6 +55,7 @@ class TableSpec:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition: str | None = None
+    former_partition: str | None = None
 
 
 class Table:
@@ -170,7 +178,10 @@ class Table:
             self._write(self._merge(version | {"parts": parts}, parts, kind == "upsert"), kind, folded=parts)
 
     def _partition(self) -> Column:
-        return _safe_name(F.expr(self.spec.partition).cast("string"))
+        partition = self.spec.partition
+        if self.spec.former_partition and self.exists():
+            partition = self._latest()[1].get("partition", self.spec.former_partition)
+        return _safe_name(F.expr(partition).cast("string"))
 
     def _latest(self) -> tuple[int, dict]:
         """The newest version and its number, which is 0 if there is none. The older ones are never listed."""
@@ -198,6 +209,8 @@ class Table:
         parts = Folder(self.spark, f"{self.path}/{name}").names("part=*") if self.spec.partition else [""]
         with _committing:
             number, version = self._latest()
+            if not number:
+                version["partition"] = self.spec.partition
             if not number or (kind == "whole" and not folded):
                 version.update(schema=rows.schema.jsonValue(), parts={})
             for part, writes in (folded or {}).items():

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from fleetwright.monitoring.cloud_waits import activity_rollup, activity_statuses
 from fleetwright.operators.joins import salted_join
-from fleetwright.sinks.tables import Store, TableSpec
+from fleetwright.sinks.tables import Store, TableSpec, by_bucket
 from fleetwright.sources.pages import parse_pages, quarantine_batch, usable
 from fleetwright.sources.responses import ACTIVITIES, activity_reports
-from fleetwright.streaming.runner import Streams, by_bucket, follow
+from fleetwright.streaming.runner import Streams, follow
 
 ACTIVITY_STATUSES = TableSpec(
     "streams/activities/statuses", key=["crawl_id", "activity_id"], partition=by_bucket("crawl_id")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwright.health.state import ATTEMPT_COLUMNS, RUN, replay_attempts
+from fleetwright.health.state import ATTEMPT_COLUMNS, BY_RUN, RUN, replay_attempts
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.streaming.runner import Backlog, follow
 
-RETRY_STATE = TableSpec("streams/retry_state/state", key=RUN, partition="workflow_id")
+RETRY_STATE = TableSpec("streams/retry_state/state", key=RUN, **BY_RUN)
 
 
 def follow_retry_state(check_attempts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -16,7 +16,7 @@ def follow_retry_state(check_attempts: DataFrame, store: Store, every: str | Non
     A late attempt can undo or bring about a run's giving up, so touched runs are replayed in full.
     """
     table = store[RETRY_STATE]
-    backlog = Backlog(store, "retry_state", key=RUN, partition="workflow_id")
+    backlog = Backlog(store, "retry_state", key=RUN, **BY_RUN)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(replay_attempts(backlog.add(batch, batch_id)))

@@ -8,8 +8,8 @@ from fleetwright.inventory.jobs import JOB
 from fleetwright.monitoring.job_waits import POLL_COLUMNS, deciding_polls, job_waits, judge_jobs
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached, materialize
-from fleetwright.sinks.tables import Store, TableSpec
-from fleetwright.streaming.runner import Backlog, by_bucket, by_day, follow
+from fleetwright.sinks.tables import Store, TableSpec, by_bucket
+from fleetwright.streaming.runner import Backlog, by_day, follow
 
 JOB_STATUS = TableSpec("streams/job_status/jobs", key=JOB, partition=by_bucket("cluster_tag"))
 WAIT_OUTCOMES = TableSpec(

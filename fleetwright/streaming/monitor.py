@@ -22,12 +22,11 @@ from fleetwright.monitoring.samples import is_sample_of
 from fleetwright.operators.joins import join_totals, salted_join
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached, in_parallel, materialize
-from fleetwright.sinks.tables import Store, TableSpec
+from fleetwright.sinks.tables import Store, TableSpec, by_bucket
 from fleetwright.sources.feeds import Feeds
 from fleetwright.streaming.runner import (
     Backlog,
     append_batch,
-    by_bucket,
     by_day,
     by_hour,
     follow,

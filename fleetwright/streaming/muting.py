@@ -9,10 +9,10 @@ from fleetwright.functions.columns import is_true
 from fleetwright.operators.intervals import near_intervals
 from fleetwright.operators.joins import salted_join
 from fleetwright.session import cached, in_parallel, materialize
-from fleetwright.sinks.tables import Store, Table, TableSpec
+from fleetwright.sinks.tables import Store, Table, TableSpec, by_bucket
 from fleetwright.sources.pages import quarantine_batch, usable
 from fleetwright.sources.responses import MUTE_RULE, parse_rule_pages
-from fleetwright.streaming.runner import Backlog, by_bucket, by_day, follow, interleave, strand
+from fleetwright.streaming.runner import Backlog, by_day, follow, interleave, strand
 
 DECISIONS = TableSpec("streams/muting/decisions", key=["alert_id"], partition=by_day("fired_at"))
 SPELLS = TableSpec("streams/muting/spells", key=["slug", "answer_id"], partition=by_day("expires_at"))

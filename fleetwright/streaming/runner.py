@@ -14,7 +14,6 @@ from fleetwright.sinks.outbox import post
 from fleetwright.sinks.tables import Store, Table, TableSpec
 
 MAX_LOOSE_BATCHES = 64
-KEY_BUCKETS = 16
 
 # State lies on disk instead of the heap, and a batch checkpoints only what it changed.
 STATE_SETTINGS = {
@@ -25,11 +24,6 @@ STATE_SETTINGS = {
 }
 
 
-def by_bucket(column: str) -> str:
-    """Partitioning by a hash of ``column``, for tables whose keys belong to no period."""
-    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
-
-
 def by_hour(column: str) -> str:
     """Partitioning by the hour of an instant."""
     return f"left(cast({column} AS string), 13)"
@@ -118,8 +112,11 @@ class Backlog:
     its values of the first key column are pushed into the scan.
     """
 
-    def __init__(self, store: Store, name: str, key: Sequence[str], partition: str):
-        self.table = store[TableSpec(f"streams/{name}/backlog", key=key, partition=partition)]
+    def __init__(
+        self, store: Store, name: str, key: Sequence[str], partition: str, former_partition: str | None = None
+    ):
+        spec = TableSpec(f"streams/{name}/backlog", key=key, partition=partition, former_partition=former_partition)
+        self.table = store[spec]
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Remember a batch, and return all rows so far that share a key with it."""

@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -164,3 +165,24 @@ def test_polls_after_a_wait_are_not_kept_and_do_not_open_it(spark, store, tmp_pa
         catch_up(range(500, 1000))
     assert spark.read.parquet(*map(str, Path(store.root).glob("**/backlog/*/*/*.parquet"))).count() == 2
     assert values(store[jobs.WAIT_OUTCOMES].read(), "outcome", "ended_at") == [("done", at(0))]
+
+
+def test_many_runs_share_a_few_folders_of_retry_state(spark, store, tmp_path):
+    land(tmp_path, "check_attempts", [dict(workflow_id=f"run{number}") for number in range(100)])
+    health.follow_retry_state(Feeds(spark, str(tmp_path)).stream("check_attempts"), store).awaitTermination()
+    assert store[health.RETRY_STATE].read().count() == 100
+    assert len(list(Path(store.root).glob("**/part=*"))) <= 2 * 16
+
+
+def test_retry_state_with_a_folder_for_each_run_is_continued(spark, store):
+    table = store[replace(health.RETRY_STATE, partition="workflow_id", former_partition=None)]
+    state = frame(spark, "check_attempts", [{}])
+    table.upsert(state)
+    # Made up for the test: a version file that does not name its partitioning.
+    (version,) = Path(table.path).glob("_versions/*.json")
+    version.write_text(version.read_text().replace('"partition"', '"unused"'))
+    version.with_name(f".{version.name}.crc").unlink(missing_ok=True)
+    store[health.RETRY_STATE].upsert(state.replace("Success", "Failure"))
+    assert values(store[health.RETRY_STATE].read(touching=state), "step_status") == ["Failure"]
+    assert store[health.RETRY_STATE].insert(state).isEmpty()
+    assert {folder.name for folder in Path(table.path).glob("*/part=*")} == {"part=run"}
