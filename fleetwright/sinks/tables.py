@@ -139,7 +139,7 @@ class Table:
         """Those of ``rows`` whose keys the table does not hold."""
         if not self.exists():
             return rows
-        return rows.join(self.read(touching=rows), self.key, "left_anti").select(*rows.columns)
+        return rows.join(self.read(touching=rows).hint("merge"), self.key, "left_anti").select(*rows.columns)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``rows`` by key, and return them as stored.

@@ -191,3 +191,11 @@ def test_failure_notices_go_to_their_channel_once(spark, fleet_dir, store):
         reports.post_failure_notices(store, broken, feeds.clusters)
     for channel, cluster in (("prod", "a_prod"), ("staging", "b_staging")):
         assert values(store[outbox(f"{reports.NOTICE_OUTBOX}/{channel}")].read(), "cluster_tag") == [cluster]
+
+
+def test_the_verdicts_of_many_runs_share_a_few_files_and_are_read_by_run(spark, store):
+    attempts = [dict(workflow_id=f"run{number}", check_result="pass") for number in range(100)]
+    assert results.load_past_verdicts(store, frame(spark, "check_attempts", attempts)).count() == 100
+    assert len(store[results.RESULTS].read().inputFiles()) <= 16
+    one_run = results.workflow_results(store, "run7")
+    assert values(one_run, "workflow_id") == ["run7"] and len(one_run.inputFiles()) == 1

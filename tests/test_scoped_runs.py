@@ -92,7 +92,8 @@ def test_checking_one_cluster_after_the_other_reports_each_failure_once(run, sto
         (2, ["b_prod"]),
     ]
     assert values(store[daily.CHECKED_CLUSTERS].read(), "cluster_tag") == list(TAGS)
-    assert all("part=daily-2025-03-14" in name for name in store[results.RESULTS].read().inputFiles())
+    (bucket,) = store.spark.sql("SELECT pmod(xxhash64('daily-2025-03-14'), 16)").first()
+    assert all(f"/part={bucket}/" in name for name in store[results.RESULTS].read().inputFiles())
 
 
 def test_registering_again_or_in_a_scope_changes_no_entry(spark, store):
