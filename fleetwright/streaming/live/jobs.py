@@ -1,8 +1,9 @@
 """Pause and resume waits as they happen: a job is ``waiting`` until it complies, fails, or a timer runs out."""
 
+import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from fleetwright.streaming.live.clock import ClockedProcessor, Reaction, with_ev
 from fleetwright.streaming.runner import by_day, follow, post_any
 
 LATENESS = timedelta(hours=6)
+LANES = 1024
 
 OUTCOMES = TableSpec("streams/live_job_waits/outcomes", key=[*WAIT, "job_id"], partition=by_day("starts_at"))
 FAILURE_OUTBOX = "failed_job_waits"
@@ -36,6 +38,7 @@ def watch_job_waits(
     every: str | None = None,
     lateness: timedelta = LATENESS,
     shares: int = SALTS,
+    lanes: int = LANES,
 ) -> StreamingQuery:
     """Keep ``OUTCOMES`` up to date from streams of operations and polls, and report each failed wait once.
 
@@ -43,7 +46,9 @@ def watch_job_waits(
     ``lateness`` after that, a late poll still corrects the outcome or takes the job out of the wait. Polls and
     waits that are older than ``lateness`` and a wait's length together when they arrive are ignored.
 
-    A cluster's jobs are dealt into ``shares`` keys, a number that must stay the same across restarts.
+    A cluster's jobs are dealt into ``shares``, and the shares of all clusters into ``lanes``. A lane's state is
+    read and written in one piece, so a fleet of many million jobs should have more of them. Both numbers must
+    stay the same across restarts.
     """
     endings = [ending(F.lit(kind), F.col("status")).alias(kind) for kind in WAIT_KINDS]
     polls = with_event_time(job_polls, "clock", "polled_at", timedelta(0)).select(
@@ -58,7 +63,8 @@ def watch_job_waits(
     every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
     waits = job_waits(operations).select("cluster_tag", every_share, epoch_micros("starts_at").alias("at"), *WAIT)
     events = polls.unionByName(waits, allowMissingColumns=True)
-    changes = _JobWaits(lateness, lag=timedelta(0)).apply(events, "cluster_tag", "share")
+    events = events.withColumn("lane", F.pmod(F.hash("cluster_tag", "share"), F.lit(lanes))).drop("share")
+    changes = _JobWaits(lateness, lag=timedelta(0)).apply(events, "lane")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with cached(batch.withColumns({name: from_epoch_micros(name) for name in ("starts_at", "ended_at")})) as rows:
@@ -79,60 +85,80 @@ class _Poll(NamedTuple):
     resume: str | None
 
 
+class _Memory:
+    """For a cluster's jobs in one lane: the waits that can still change, and the polls that such a wait may need."""
+
+    def __init__(self, alarm: int | None = None, waits: Iterable[list] = (), polls: Iterable[list] = ()):
+        self.alarm = alarm
+        self.waits = {tuple(wait): tuple(phase) for wait, phase in waits}
+        self.polls = {job_id: list(map(_Poll._make, own)) for job_id, own in polls}
+
+    def as_stored(self) -> tuple:
+        """The arguments from which it is made again."""
+        return self.alarm, list(self.waits.items()), list(self.polls.items())
+
+
 class _JobWaits(ClockedProcessor):
-    """For a share of a cluster's jobs: the waits that can still change, and the polls that such a wait may need."""
+    """Keeps the memories of a lane as one value, since each call to the state store costs more than many polls."""
 
     output = """operation_id string, wait_kind string, job_id bigint, outcome string, end_status string,
         ended_at bigint, cluster_tag string, starts_at bigint"""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        poll = "struct<at: bigint, status: string, is_awaited: boolean, pause: string, resume: string>"
-        self._waits = handle.getMapState("waits", "operation_id string, kind string", "start bigint, is_over boolean")
-        self._polls = handle.getMapState("polls", "job_id bigint", f"polls array<{poll}>")
+        self._memories = handle.getValueState("memories", "json string")
 
     def react(self, key: tuple, rows: Iterable[Row], now: float, is_woken: bool) -> Reaction:
-        horizon = now - self.lateness - _WAIT_MICROS
-        known = {tuple(wait): tuple(phase) for wait, phase in self._waits.iterator()}
+        (text,) = self._memories.get() or ("[]",)
+        stored = dict(json.loads(text))
+        arrived = defaultdict(list, {tag: [] for tag, (alarm, *_) in stored.items() if _has_rung(alarm, now)})
+        for row in rows:
+            arrived[row.cluster_tag].append(row)
+        for cluster_tag, own in arrived.items():
+            memory = _Memory(*stored.pop(cluster_tag, ()))
+            wishes = yield from self._review(cluster_tag, memory, own, now)
+            if memory.alarm is not None and not _has_rung(memory.alarm, now):
+                wishes.append(memory.alarm)
+            memory.alarm = min(wishes, default=None)
+            if memory.waits or memory.polls:
+                stored[cluster_tag] = memory.as_stored()
+        if stored:
+            self._memories.update((json.dumps(list(stored.items()), separators=(",", ":")),))
+        else:
+            self._memories.clear()
+        return [alarm for alarm, *_ in stored.values() if alarm is not None]
+
+    def _review(self, cluster_tag: str, memory: _Memory, rows: list[Row], now: float) -> Reaction:
+        """Take a cluster's rows into its memory, and give out the verdicts that they or the clock have changed."""
+        horizon, known = now - self.lateness - _WAIT_MICROS, memory.waits
         starts, arrived = {wait: start for wait, (start, _) in known.items()}, defaultdict(list)
         for row in rows:
             if row.at >= horizon and row.job_id is None:
                 starts.setdefault((row.operation_id, row.wait_kind), row.at)
             elif row.at >= horizon:
-                arrived[row.job_id].append(_Poll(*(row[name] for name in _Poll._fields)))
+                arrived[row.job_id].append(_Poll._make([row[name] for name in _Poll._fields]))
         waits = {wait: (start, start + _WAIT_MICROS <= now) for wait, start in starts.items()}
 
         newest = list(starts.values())
-        for job_id, old in self._histories(set(arrived), all_jobs=is_woken or waits != known):
+        all_jobs = _has_rung(memory.alarm, now) or waits != known
+        for job_id in {*arrived, *(memory.polls if all_jobs else ())}:
+            old = memory.polls.pop(job_id, [])
             polls = sorted({poll.at: poll for poll in old + arrived[job_id]}.values())
             for wait, phase in waits.items():
                 verdict = _verdict(polls, wait[1], *phase)
                 if verdict != (_verdict(old, wait[1], *known[wait]) if wait in known else _UNCOVERED):
-                    yield self.row(*wait, job_id, *verdict, key[0], phase[0])
-            self._keep(job_id, old, _still_needed(polls, horizon))
+                    yield self.row(*wait, job_id, *verdict, cluster_tag, phase[0])
+            if needed := _still_needed(polls, horizon):
+                memory.polls[job_id] = needed
             newest = [max([*newest, polls[-1].at])]
 
-        for wait, phase in waits.items():
-            if phase[0] < horizon:
-                self._waits.removeKey(wait)
-            elif phase != known.get(wait):
-                self._waits.updateValue(wait, phase)
+        memory.waits = {wait: phase for wait, phase in waits.items() if phase[0] >= horizon}
         deadlines = [start + _WAIT_MICROS for start, is_over in waits.values() if not is_over]
         return deadlines + [at + _WAIT_MICROS + self.lateness + 1 for at in newest if at >= horizon]
 
-    def _histories(self, job_ids: set[int], all_jobs: bool) -> Iterator[tuple[int, list[_Poll]]]:
-        """The remembered polls of some jobs, and with ``all_jobs`` of every other as well."""
-        if all_jobs:
-            job_ids |= {job_id for (job_id,) in self._polls.keys()}
-        for job_id in job_ids:
-            (polls,) = self._polls.getValue((job_id,)) or ([],)
-            yield job_id, list(map(_Poll._make, polls))
-
-    def _keep(self, job_id: int, old: list[_Poll], polls: list[_Poll]) -> None:
-        if not polls:
-            self._polls.removeKey((job_id,))
-        elif polls != old:
-            self._polls.updateValue((job_id,), (list(map(tuple, polls)),))
+
+def _has_rung(alarm: int | None, now: float) -> bool:
+    return alarm is not None and alarm <= now
 
 
 def _verdict(polls: list[_Poll], kind: str, start: int, is_over: bool) -> tuple:

@@ -213,3 +213,17 @@ def test_rows_out_of_order_within_the_lateness_and_a_stop_change_nothing(
     catch_up()
     sql = load_sql(statement)
     assert_matches_sql(store[table].read().select(*duck(rough_dir).sql(sql).columns), sql, rough_dir)
+
+
+def test_many_clusters_share_a_few_lanes_of_state_and_keep_their_own_outcomes(feeds, store):
+    tags, folder = [f"cluster{number}" for number in range(40)], Path(feeds.data_dir)
+    polls = [poll(job, -10, cluster_tag=tag) for tag in tags for job in (1, 2)]
+    land(folder, "job_polls", [*polls, poll(1, 300, "paused", cluster_tag=tags[0])])
+    land(folder, "operations", [dict(operation_id=tag, cluster_tag=tag, pause_from=at(0)) for tag in tags[:2]])
+    query = jobs.watch_job_waits(feeds.stream("operations"), feeds.stream("job_polls"), store, lanes=3)
+    query.awaitTermination()
+    assert values(store[jobs.OUTCOMES].read(), "outcome", "operation_id", "job_id") == [
+        ("done", tags[0], 1),
+        *[("timeout", tags[tag], job) for tag, job in ((0, 2), (1, 1), (1, 2))],
+    ]
+    assert state_rows(query) == 3
