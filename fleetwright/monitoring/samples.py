@@ -38,18 +38,25 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 def period_means(samples: DataFrame, seconds: int) -> DataFrame:
     """The ``sample_count`` and ``mean`` of each cluster's distinct samples per short, clock-aligned ``period_no``."""
-    count = F.sum(F.size("samples"))
-    total = F.sum(F.aggregate("samples.metric_value", F.lit(0.0), lambda so_far, value: so_far + value))
     periods = _bundles(samples, seconds).groupBy("period_no", "cluster_tag")
-    return periods.agg(count.alias("sample_count"), (total / count).alias("mean"))
+    return periods.agg(F.sum(F.size("samples")).alias("sample_count"), bundled_mean().alias("mean"))
 
 
-def _bundles(samples: DataFrame, seconds: int) -> DataFrame:
+def bundle_by(samples: DataFrame, period: Column) -> DataFrame:
     """Gather samples into sets, which drops repeats while shuffling a row per set instead of one per sample.
 
     A set covers a short period and a limited range of node ids, so it stays small however large its cluster is.
     """
-    period_no = period_number("ts", seconds).alias("period_no")
-    node_range = F.shiftright("node_id", BUNDLE_NODE_BITS)
+    node_range = F.shiftright("node_id", BUNDLE_NODE_BITS).alias("node_range")
     sample = F.struct("node_id", "ts", "metric_value")
-    return samples.groupBy(period_no, "cluster_tag", node_range).agg(F.collect_set(sample).alias("samples"))
+    return samples.groupBy(period, "cluster_tag", node_range).agg(F.collect_set(sample).alias("samples"))
+
+
+def bundled_mean() -> Column:
+    """The mean of the samples in a group of bundles."""
+    total = F.aggregate("samples.metric_value", F.lit(0.0), lambda so_far, value: so_far + value)
+    return F.sum(total) / F.sum(F.size("samples"))
+
+
+def _bundles(samples: DataFrame, seconds: int) -> DataFrame:
+    return bundle_by(samples, period_number("ts", seconds).alias("period_no"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwright.functions.chat import chat_payload, text_section
 from fleetwright.functions.times import duration, format_zulu, from_epoch_micros
 from fleetwright.monitoring.cpu import CPU_THRESHOLD, STEP_SECONDS, WINDOW_SECONDS
-from fleetwright.monitoring.samples import CPU, samples_of
+from fleetwright.monitoring.samples import CPU, bundle_by, bundled_mean, samples_of
 from fleetwright.operators.sequences import with_neighbours
 from fleetwright.sinks.tables import Store, TableSpec
 from fleetwright.streaming.live.clock import with_event_time
@@ -49,14 +49,15 @@ def raise_alarms(
 def closed_breaches(metric_samples: DataFrame, lateness: timedelta, threshold: float = CPU_THRESHOLD) -> DataFrame:
     """The stream of breached steps, each given out once the newest CPU sample is ``lateness`` past its end.
 
-    Repeats are dropped, tumbling windows take each step's mean, and sliding windows over those take the floor.
+    Repeats are dropped by gathering each step's samples into bundles, so the state has no row for each sample.
+    Tumbling windows take each step's mean, and sliding windows over those take the floor.
     """
     step, span = f"{STEP_SECONDS} seconds", f"{WINDOW_SECONDS} seconds"
     samples = with_event_time(samples_of(metric_samples, CPU), "sampled_at", "ts", lateness)
     means = (
-        samples.dropDuplicates(["cluster_tag", "node_id", "sampled_at"])
-        .groupBy(F.window("sampled_at", step), "cluster_tag")
-        .agg(F.avg("metric_value").alias("mean_cpu"))
+        bundle_by(samples, F.window("sampled_at", step))
+        .groupBy(F.window("window", step), "cluster_tag")
+        .agg(bundled_mean().alias("mean_cpu"))
         .withColumn("step_end", F.unix_micros("window.end"))
     )
     floors = means.groupBy(F.window("window", span, step), "cluster_tag").agg(

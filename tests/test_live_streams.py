@@ -227,3 +227,12 @@ def test_many_clusters_share_a_few_lanes_of_state_and_keep_their_own_outcomes(fe
         *[("timeout", tags[tag], job) for tag, job in ((0, 2), (1, 1), (1, 2))],
     ]
     assert state_rows(query) == 3
+
+
+def test_the_state_of_alarms_has_no_row_for_each_sample(feeds, store):
+    samples = [dict(node_id=node, ts=at(1), metric_value=1.0 if node < 256 else 0.0) for node in range(320)]
+    land(Path(feeds.data_dir), "metric_samples", [*samples, *samples[-9:], dict(ts=at(100), metric_value=0.0)])
+    query = cpu.raise_alarms(feeds.stream("metric_samples"), store)
+    query.awaitTermination()
+    assert values(store[cpu.BREACHES].read(), "step_start", "floor_cpu") == [(at(0), 0.8)]
+    assert max(state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators) < 50
