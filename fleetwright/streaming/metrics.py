@@ -10,7 +10,7 @@ from fleetwright.functions.columns import floor_div
 from fleetwright.functions.times import from_epoch_micros, from_epoch_seconds, period_number
 from fleetwright.monitoring import cpu, node_waits
 from fleetwright.monitoring.node_waits import NodeWait
-from fleetwright.monitoring.samples import CPU, samples_of
+from fleetwright.monitoring.samples import CPU, bundle_by, samples_of
 from fleetwright.operators.intervals import Timeline
 from fleetwright.operators.latest import latest_by_key
 from fleetwright.session import cached
@@ -20,17 +20,22 @@ from fleetwright.streaming.runner import Backlog, by_day, by_hour, follow
 
 CPU_STEPS = TableSpec("streams/cpu/steps", key=["step_start", "cluster_tag"], partition=by_hour("step_start"))
 
+_STEPS_PER_HOUR = 3600 // cpu.STEP_SECONDS
+
 
 def follow_cpu(metric_samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``CPU_STEPS`` equal to the breach series of all samples so far.
 
-    A sample revises the mean of its own step and the floors of the five minutes that follow.
+    A sample revises the mean of its own step and the floors of the five minutes that follow. Samples are
+    remembered in bundles, which take a fraction of the memory of single rows while they are sorted and stored.
     """
     steps = store[CPU_STEPS]
-    backlog = Backlog(store, "cpu", key=["step_no", "cluster_tag"], partition=by_hour("ts"))
+    backlog = Backlog(store, "cpu_bundles", key=["step_no", "cluster_tag"], partition=f"step_no div {_STEPS_PER_HOUR}")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        means = cpu.step_means(backlog.add(batch, batch_id).drop("step_no"))
+        bundles = bundle_by(batch, period_number("ts", cpu.STEP_SECONDS).alias("step_no"))
+        touched = backlog.add(bundles, batch_id, may_repeat=False)
+        means = cpu.step_means(touched.select("cluster_tag", F.inline("samples")))
         if not steps.exists():
             steps.upsert(cpu.with_floor(means))
             return
@@ -39,8 +44,7 @@ def follow_cpu(metric_samples: DataFrame, store: Store, every: str | None = None
             start = from_epoch_seconds(F.col("step_no") * cpu.STEP_SECONDS).alias("step_start")
             steps.upsert(_revised_steps(steps.read(touching=means.select(reach).select(start)), means))
 
-    samples = samples_of(metric_samples, CPU).withColumn("step_no", period_number("ts", cpu.STEP_SECONDS))
-    return follow(samples, store, "cpu", apply_batch, every)
+    return follow(samples_of(metric_samples, CPU), store, "cpu_bundles", apply_batch, every)
 
 
 def _revised_steps(stored: DataFrame, means: DataFrame) -> DataFrame:

@@ -118,15 +118,15 @@ class Backlog:
         spec = TableSpec(f"streams/{name}/backlog", key=key, partition=partition, former_partition=former_partition)
         self.table = store[spec]
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def add(self, rows: DataFrame, batch_id: int, may_repeat: bool = True) -> DataFrame:
         """Remember a batch, and return all rows so far that share a key with it."""
         is_first = not self.table.exists()
-        new = self.remember(rows, batch_id)
+        new = self.remember(rows, batch_id, may_repeat)
         return new if is_first else self.recall(new)
 
-    def remember(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch without its repeats, and return it as stored."""
-        return append_batch(self.table, rows.distinct(), batch_id)
+    def remember(self, rows: DataFrame, batch_id: int, may_repeat: bool = True) -> DataFrame:
+        """Store a batch without its repeats, if it may have any, and return it as stored."""
+        return append_batch(self.table, rows.distinct() if may_repeat else rows, batch_id)
 
     def recall(self, keys: DataFrame) -> DataFrame:
         """The rows of some keys. A row that came in several batches is returned as many times."""

@@ -186,3 +186,11 @@ def test_retry_state_with_a_folder_for_each_run_is_continued(spark, store):
     assert values(store[health.RETRY_STATE].read(touching=state), "step_status") == ["Failure"]
     assert store[health.RETRY_STATE].insert(state).isEmpty()
     assert {folder.name for folder in Path(table.path).glob("*/part=*")} == {"part=run"}
+
+
+def test_a_step_of_samples_is_remembered_as_one_row(spark, store, tmp_path):
+    samples = [dict(node_id=node, ts=at(node % 10), metric_value=node / 100) for node in range(101)]
+    land(tmp_path, "metric_samples", samples * 2)
+    metrics.follow_cpu(Feeds(spark, str(tmp_path)).stream("metric_samples"), store).awaitTermination()
+    assert values(store[metrics.CPU_STEPS].read(), "sample_count", "mean_cpu") == [(101, pytest.approx(0.5))]
+    assert spark.read.parquet(*map(str, Path(store.root).glob("**/backlog/**/*.parquet"))).count() == 1
